@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -44,6 +45,22 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return from_ragged(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def pack(elements: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Lists of the given lengths as a binary column, which Spark shuffles without converting each element."""
+    ends = pa.array(offsets(lengths) * elements.itemsize, pa.int32())
+    content = pa.py_buffer(np.ascontiguousarray(elements).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, ends.buffers()[1], content])
+
+
+def unpack(column: ArrowColumn, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The elements and list lengths behind a packed column."""
+    packed = _contiguous(column).cast(pa.binary())
+    _, ends, content = packed.buffers()
+    ends = np.frombuffer(ends, np.int32)[packed.offset : packed.offset + len(packed) + 1]
+    elements = np.frombuffer(content[ends[0] : ends[-1]], dtype)
+    return elements, np.diff(ends) // elements.itemsize
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts among all elements, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

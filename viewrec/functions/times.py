@@ -9,14 +9,19 @@ LAST_WEEK = 53
 UNDATED_WEEK = -1
 
 
+def _days_since_sunday(time: Column | str) -> Column:
+    """Cheaper than `dayofweek`, which builds a calendar date; day 0 of the epoch was a Thursday."""
+    return F.pmod(F.unix_date(F.to_date(time)) + 4, 7)
+
+
 def sunday_week(time: Column | str) -> Column:
     """The number of Sundays in the year through this date: 0 before the first Sunday, at most 53."""
-    return ((F.dayofyear(time) + 7 - F.dayofweek(time)) / 7).cast("int")
+    return ((F.dayofyear(time) + 6 - _days_since_sunday(time)) / 7).cast("int")
 
 
 def week_start(time: Column | str) -> Column:
     """The date of the Sunday on or before this time."""
-    return F.date_sub(time, F.dayofweek(time) - 1)
+    return F.date_sub(time, _days_since_sunday(time))
 
 
 def cuts_holding(week: Column | str, first_cut: int = 0) -> Column:

@@ -5,13 +5,15 @@ Subscribers are hashed into blocks of a bounded number of examples. Each step is
 1. A block is cogrouped with its subscribers' states and a copy of the programme states, and trains on them.
 2. The blocks' additive reports are summed per programme and turned into new programme states.
 
-A programme that everybody watches is thus spread over all blocks and costs one report from each. Nothing
-is collected or broadcast. Tasks sort their input and draw from seeded generators, so a task that is run
-again after a lost executor, or a whole rerun, gives the same numbers.
+A programme that everybody watches is thus spread over all blocks and costs one report from each; where
+blocks are very many, reports are summed in a tree. Nothing is collected or broadcast. Tasks sort their
+input and draw from seeded generators, so a task that is run again after a lost executor, or a whole rerun,
+gives the same numbers.
 (McDonald, Hall and Mann 2010, "Distributed Training Strategies for the Structured Perceptron".)
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol, Self
@@ -19,11 +21,11 @@ from typing import Protocol, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewrec.functions.batches import from_matrix, run_starts, to_matrix, to_vector
+from viewrec.functions.batches import from_matrix, pack, run_starts, to_matrix, to_vector, unpack
 from viewrec.functions.numbers import bucket_of
 from viewrec.schemas import PAIR
 from viewrec.sources.scratch import materialize
@@ -33,14 +35,12 @@ SMALL_BLOCK_EXAMPLES = 30_000
 MAX_BLOCK_EXAMPLES = 2_000_000
 PROGRAMS_PER_BLOCK = 50_000
 STEPS_PER_CHECKPOINT = 10
+MAX_TASKS = 20_000
+REPORTS_PER_SUM = 1024
 
-_STATES = (
-    T.StructType()
-    .add("side", T.StringType())
-    .add("id", T.LongType())
-    .add("block", T.IntegerType())
-    .add("state", T.ArrayType(T.FloatType()))
-)
+_KEY = [T.StructField("side", T.StringType()), T.StructField("id", T.LongType())]
+_STATES = T.StructType([*_KEY, T.StructField("state", T.ArrayType(T.FloatType()))])
+_REPORTS = T.StructType([*_KEY, T.StructField("block", T.IntegerType()), T.StructField("report", T.BinaryType())])
 
 
 @dataclass
@@ -113,15 +113,12 @@ def _side_rows(rows: pa.Table, side: str) -> pa.Table:
     return rows.filter(pc.equal(rows["side"], side)).sort_by([("id", "ascending"), ("block", "ascending")])
 
 
-def _state_rows(side: str, ids: np.ndarray, block: int, states: np.ndarray) -> pa.Table:
-    return pa.table(
-        {
-            "side": pa.repeat(side, len(ids)),
-            "id": ids,
-            "block": np.full(len(ids), block, np.int32),
-            "state": from_matrix(states.astype(np.float32, copy=False)),
-        }
-    )
+def _keyed(side: str, ids: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.Table:
+    return pa.table({"side": pa.repeat(side, len(ids)), "id": ids} | columns)
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return pack(matrix.astype(np.float32, copy=False).ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
 def _load_states(learner: Learner, states: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
@@ -142,19 +139,44 @@ def _train_block(learner: Learner, step: int, examples: pa.Table, states: pa.Tab
     order = np.argsort(rows * len(program_ids) + columns)
     block = Block(subscribers, programs, rows[order], columns[order], to_vector(examples["value"])[order])
     reports = learner.learn(block, learner.schedule()[step], np.random.default_rng([learner.seed, step, number]))
+    sides = (("subscriber", subscriber_ids, subscribers), ("program", program_ids, reports))
     return pa.concat_tables(
-        [_state_rows("subscriber", subscriber_ids, number, subscribers), _state_rows("program", program_ids, number, reports)]
+        _keyed(side, ids, block=np.full(len(ids), number, np.int32), report=_packed(values))
+        for side, ids, values in sides
     )
 
 
-def _mix_reports(learner: Learner, rows: pa.Table) -> pa.Table:
-    subscribers, reports = _side_rows(rows, "subscriber"), _side_rows(rows, "program")
-    mixed = [_state_rows("subscriber", to_vector(subscribers["id"]), 0, to_matrix(subscribers["state"], dtype=np.float32))]
-    if len(reports):
-        ids = to_vector(reports["id"])
+def _summed_reports(reports: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each side present: its ids, the first block that reported on each, and the sums of the reports."""
+    for side in reports["side"].unique().to_pylist():
+        rows = _side_rows(reports, side)
+        ids, values = to_vector(rows["id"]), unpack(rows["report"], np.float32)[0].reshape(len(rows), -1)
         starts = run_starts(ids)
-        mixed.append(_state_rows("program", ids[starts], 0, learner.combine(np.add.reduceat(to_matrix(reports["state"]), starts))))
-    return pa.concat_tables(mixed)
+        counts = np.diff(starts, append=len(ids))
+        totals = np.empty((len(starts), values.shape[1]))
+        for count in np.unique(counts):
+            alike = counts == count
+            totals[alike] = values.take(starts[alike, None] + np.arange(count), axis=0).sum(axis=1, dtype=np.float64)
+        yield side, ids[starts], to_vector(rows["block"])[starts], totals
+
+
+def _add_up(reports: pa.Table) -> pa.Table:
+    return pa.concat_tables(
+        _keyed(side, ids, block=blocks, report=_packed(totals))
+        for side, ids, blocks, totals in _summed_reports(reports)
+    )
+
+
+def _mix(learner: Learner, reports: pa.Table) -> pa.Table:
+    return pa.concat_tables(
+        _keyed(side, ids, state=from_matrix(np.float32(learner.combine(totals) if side == "program" else totals)))
+        for side, ids, _, totals in _summed_reports(reports)
+    )
+
+
+def _grouped(rows: DataFrame, number: Column, layout: Layout) -> GroupedData:
+    """Groups dealt evenly to the tasks by their number; hashing so few keys would leave some tasks idle."""
+    return rows.withColumn("group", number).repartitionById(min(layout.blocks, MAX_TASKS), "group").groupBy("group")
 
 
 def _route(states: DataFrame, layout: Layout, homes: DataFrame | None, step: int) -> DataFrame:
@@ -177,11 +199,15 @@ def _train_and_mix(blocks: GroupedData, routed: DataFrame, learner: Learner, lay
         return _train_block(learner, step, examples, states)
 
     def mix(rows: pa.Table) -> pa.Table:
-        return _mix_reports(learner, rows)
+        return _mix(learner, rows)
 
-    reports = blocks.cogroup(routed.repartitionById(layout.blocks, "block").groupBy("block")).applyInArrow(train, _STATES)
-    by_id = reports.withColumn("mixer", bucket_of(layout.blocks, "id")).repartitionById(layout.blocks, "mixer")
-    return by_id.groupBy("mixer").applyInArrow(mix, _STATES)
+    reports = blocks.cogroup(_grouped(routed, F.col("block"), layout)).applyInArrow(train, _REPORTS)
+    span = REPORTS_PER_SUM
+    while span < layout.blocks:
+        among_neighbours = F.col("block") - F.col("block") % span + bucket_of(span, "id")
+        reports = _grouped(reports, among_neighbours, layout).applyInArrow(_add_up, _REPORTS)
+        span *= REPORTS_PER_SUM
+    return _grouped(reports, bucket_of(layout.blocks, "id"), layout).applyInArrow(mix, _STATES)
 
 
 def train_in_blocks(examples: DataFrame, states: DataFrame, learner: Learner, layout: Layout) -> DataFrame:
@@ -190,15 +216,14 @@ def train_in_blocks(examples: DataFrame, states: DataFrame, learner: Learner, la
     `examples` has one `value` per pair. `states` has `side`, `id` and `state` for every id to train, at
     least those of the examples; a null state starts from random factors.
     """
-    placed = examples.select(*PAIR, F.col("value").cast("float"), bucket_of(layout.blocks, "subsr_id").alias("block"))
-    homes = None
+    home, homes = bucket_of(layout.blocks, "subsr_id"), None
     if layout.stride > 1:
-        by_program = placed.groupBy(F.lit("program").alias("side"), F.col("program_id").alias("id"))
-        homes = materialize(by_program.agg(F.collect_set("block").alias("homes")))
-    blocks = placed.repartitionById(layout.blocks, "block").groupBy("block")
+        by_program = examples.groupBy(F.lit("program").alias("side"), F.col("program_id").alias("id"))
+        homes = materialize(by_program.agg(F.collect_set(home).alias("homes")))
+    blocks = _grouped(examples.select(*PAIR, F.col("value").cast("float")), home, layout)
     for step in range(len(learner.schedule())):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             states = materialize(states)
         states = _train_and_mix(blocks, _route(states, layout, homes, step), learner, layout, step)
-    bias, factors = F.col("state")[0].cast("double"), F.slice("state", 2, learner.components)
+    bias, factors = F.col("state")[0], F.slice("state", 2, learner.components)
     return materialize(states.select("side", "id", bias.alias("bias"), factors.alias("factors")))

@@ -1,5 +1,6 @@
 """A model as two tables: a `bias` and `factors` for each subscriber and for each programme."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
 
@@ -10,7 +11,6 @@ from viewrec.functions.numbers import clip
 from viewrec.functions.vectors import dot
 from viewrec.sources import Sources, Store
 
-STORED_COMPONENTS = 30
 RATING_RANGE = (0.0, 1.0)
 SIDES = {"subscriber": "subsr_id", "program": "program_id"}
 MODEL_TABLES = ("user_factors", "program_factors")
@@ -49,21 +49,19 @@ class FactorModel:
     programs: DataFrame
     components: int
     global_mean: float = 0.0
-    rating_range: tuple[float, float] | None = None
+    rating_range: Sequence[float] | None = None
     parameters: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def from_sources(cls, sources: Sources, components: int = STORED_COMPONENTS) -> Self:
+    def from_sources(cls, sources: Sources) -> Self:
         """The model that is kept with the source tables."""
-        return cls(sources.subscriber_factors, sources.program_factors, components)
+        return cls(sources.subscriber_factors, sources.program_factors, **sources.model_settings)
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """The model last saved to `store`; raises `IncompleteStoreError` if any of it is missing."""
         store.verify(MODEL_TABLES)
-        settings = store.state["model"]
-        rating_range = settings["rating_range"] and tuple(settings["rating_range"])
-        return cls(*(store.read(table) for table in MODEL_TABLES), **settings | {"rating_range": rating_range})
+        return cls(*map(store.read, MODEL_TABLES), **store.state["model"])
 
     def save(self, store: Store, tables: dict[str, DataFrame] | None = None, **state: Any) -> None:
         """Replace the model in `store`, in one commit with any further `tables` and `state`."""
@@ -81,8 +79,8 @@ class FactorModel:
         Subscribers are joined first, while the rows are narrow. The programme table is broadcast when its
         size allows; beyond that, adaptive execution splits the partitions of popular programmes.
         """
-        subscribers = self.subscribers.select("subsr_id", F.col("bias").alias("own_bias"), F.col("factors").alias("taste"))
-        programs = self.programs.select("program_id", F.col("bias").alias("appeal"), F.col("factors").alias("traits"))
+        subscribers = self.subscribers.select("subsr_id", "bias", "factors").toDF("subsr_id", "own_bias", "taste")
+        programs = self.programs.select("program_id", "bias", "factors").toDF("program_id", "appeal", "traits")
         score = F.lit(self.global_mean)
         for term in (F.col("own_bias"), F.col("appeal"), dot("taste", "traits")):
             score += F.coalesce(term.cast("double"), F.lit(0.0))

@@ -47,9 +47,10 @@ def blend_genres(
     def mix(own: Column, of_genres: Column) -> Column:
         return own + genre_share * (of_genres - own)
 
+    mixed_factors = F.zip_with("factors", "genre_factors", mix)
     blended = programs.select(
         "program_id",
-        F.coalesce(mix(F.col("bias"), F.col("genre_bias")), "bias", "genre_bias").alias("bias"),
-        F.coalesce(F.zip_with("factors", "genre_factors", mix), "factors", "genre_factors").cast("array<float>").alias("factors"),
+        F.coalesce(mix(F.col("bias"), F.col("genre_bias")), "bias", "genre_bias").cast("float").alias("bias"),
+        F.coalesce(mixed_factors, "factors", "genre_factors").cast("array<float>").alias("factors"),
     )
     return replace(model, programs=blended, parameters=model.parameters | {"genre_prior": prior})

@@ -29,19 +29,18 @@ class Slopes(NamedTuple):
     """Gradients of bias and factors for the states at `positions`, which may repeat."""
 
     positions: np.ndarray
-    gradients: np.ndarray
+    bias: np.ndarray
+    factors: np.ndarray
 
 
-def _for_partner(vectors: np.ndarray) -> np.ndarray:
-    """The derivative of a score by the other side's bias and factors: 1, then these factors."""
-    partner = vectors.copy()
-    partner[:, 0] = 1
-    return partner
+def _vectors(states: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A copy of the bias and factors at these positions."""
+    return states.take(positions, axis=0)[..., :-2]
 
 
 def _add_rows(states: np.ndarray, positions: np.ndarray, first_column: int, amounts: np.ndarray) -> None:
-    cells = positions[:, None] * states.shape[1] + np.arange(first_column, first_column + amounts.shape[1])
-    np.add.at(states.reshape(-1), cells.ravel(), amounts.astype(states.dtype, copy=False).ravel())
+    cells = (positions * states.shape[1])[:, None] + np.arange(first_column, first_column + amounts.shape[1])
+    np.add.at(states.reshape(-1), cells.ravel(), amounts.ravel())
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ class GradientLearner(ABC):
         for _ in range(passes):
             order = random.permutation(len(block.values))
             for start in range(0, len(order), size):
-                for_subscribers, for_programs = self.slopes(block, order[start : start + size], random)
+                for_subscribers, for_programs = self.slopes(block, np.sort(order[start : start + size]), random)
                 self._descend(block.subscribers, for_subscribers)
                 self._descend(block.programs, for_programs)
         weights = block.programs[:, -2:] - sums_before + np.float32(IDLE_WEIGHT)
@@ -94,16 +93,13 @@ class GradientLearner(ABC):
         """Columns for bias and factors, widened to one column per element of a vector."""
         return np.repeat(pair, [1, self.components], axis=1)
 
-    def _penalty(self, vectors: np.ndarray) -> np.ndarray:
-        penalty = self.l2 * vectors
-        penalty[:, 0] = 0
-        return penalty
-
     def _descend(self, states: np.ndarray, slopes: Slopes) -> None:
-        squares = slopes.gradients**2
-        _add_rows(states, slopes.positions, 1 + self.components, np.column_stack([squares[:, 0], squares[:, 1:].mean(axis=1)]))
-        rates = np.float32([self.bias_rate, self.factor_rate]) / np.sqrt(states[slopes.positions, -2:])
-        _add_rows(states, slopes.positions, 0, -self._spread(rates) * slopes.gradients)
+        positions, bias, factors = slopes
+        squares = np.column_stack([bias**2, np.einsum("ij,ij->i", factors, factors) / self.components])
+        _add_rows(states, positions, 1 + self.components, squares)
+        rates = np.float32([-self.bias_rate, -self.factor_rate]) / np.sqrt(states[positions, -2:])
+        _add_rows(states, positions, 0, rates[:, :1] * bias[:, None])
+        _add_rows(states, positions, 1, np.multiply(factors, rates[:, 1:], out=factors))
 
 
 class PointwiseLearner(GradientLearner):
@@ -115,13 +111,13 @@ class PointwiseLearner(GradientLearner):
 
     def slopes(self, block: Block, batch: np.ndarray, random: np.random.Generator) -> tuple[Slopes, Slopes]:
         rows, columns = block.rows[batch], block.columns[batch]
-        subscribers, programs = block.subscribers[rows, :-2], block.programs[columns, :-2]
-        tastes = _for_partner(subscribers)
-        scores = subscribers[:, 0] + np.einsum("ij,ij->i", tastes, programs)
-        error = self.derivative(scores, block.values[batch])[:, None]
+        subscribers, programs = _vectors(block.subscribers, rows), _vectors(block.programs, columns)
+        tastes, traits = subscribers[:, 1:], programs[:, 1:]
+        scores = subscribers[:, 0] + programs[:, 0] + np.einsum("ij,ij->i", tastes, traits)
+        error = self.derivative(scores, block.values[batch])
         return (
-            Slopes(rows, error * _for_partner(programs) + self._penalty(subscribers)),
-            Slopes(columns, error * tastes + self._penalty(programs)),
+            Slopes(rows, error, error[:, None] * traits + self.l2 * tastes),
+            Slopes(columns, error, error[:, None] * tastes + self.l2 * traits),
         )
 
 
@@ -183,21 +179,21 @@ class Warp(GradientLearner):
     def slopes(self, block: Block, batch: np.ndarray, random: np.random.Generator) -> tuple[Slopes, Slopes]:
         catalog_size = len(block.programs)
         rows, liked = block.rows[batch], block.columns[batch]
-        tastes = _for_partner(block.subscribers[rows, :-2])
+        tastes = _vectors(block.subscribers, rows)[:, 1:]
         drawn = random.integers(catalog_size, size=(len(batch), self.max_sampled))
-        vectors = block.programs[np.column_stack([liked, drawn])][:, :, :-2]
-        scores = np.einsum("ij,ikj->ik", tastes, vectors)
+        contest = _vectors(block.programs, np.column_stack([liked, drawn]))
+        scores = contest[:, :, 0] + np.einsum("ij,ikj->ik", tastes, contest[:, :, 1:])
         is_rival = scores[:, 1:] > scores[:, :1] - self.margin
         is_rival[is_rival] = ~locate(block.cells, (rows[:, None] * catalog_size + drawn)[is_rival])[1]
 
         beaten = np.flatnonzero(is_rival.any(axis=1))
-        draws = is_rival[beaten].argmax(axis=1) + 1
+        draws = is_rival.argmax(axis=1)[beaten] + 1
         estimated_rank = np.maximum(1, (catalog_size - 1) // draws)
-        weight = block.values[batch[beaten]] * (np.log1p(estimated_rank) / np.log1p(catalog_size))
-        weight = weight.astype(np.float32)[:, None]
-        tastes, winners, rivals = tastes[beaten], vectors[beaten, 0], vectors[beaten, draws]
-        for_subscribers = weight * (rivals - winners + self._penalty(tastes))
-        for_subscribers[:, 0] = 0
-        for_programs = [weight * (self._penalty(winners) - tastes), weight * (self._penalty(rivals) + tastes)]
-        programs = np.concatenate([liked[beaten], drawn[beaten, draws - 1]])
-        return Slopes(rows[beaten], for_subscribers), Slopes(programs, np.concatenate(for_programs))
+        weight = np.float32(block.values[batch[beaten]] * np.log1p(estimated_rank) / np.log1p(catalog_size))
+        programs = np.stack([liked[beaten], drawn[beaten, draws - 1]])
+        tastes, (winners, rivals) = tastes.take(beaten, axis=0), _vectors(block.programs, programs)[:, :, 1:]
+        pushes = np.concatenate([self.l2 * winners - tastes, self.l2 * rivals + tastes])
+        return (
+            Slopes(rows[beaten], np.zeros_like(weight), weight[:, None] * (rivals - winners + self.l2 * tastes)),
+            Slopes(programs.ravel(), np.concatenate([-weight, weight]), np.tile(weight, 2)[:, None] * pushes),
+        )

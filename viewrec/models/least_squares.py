@@ -128,7 +128,8 @@ def fold_in(model: FactorModel, watched: DataFrame, l2: float = 1.0) -> DataFram
         for batch in batches:
             counts = to_vector(batch["viewed"].value_lengths())
             ratings, factors = batch["viewed"].flatten().flatten()
-            solved = _best_factors(shared, counts, np.arange(len(ratings)), to_matrix(factors, width), to_vector(ratings))
+            vectors = to_matrix(factors, width)
+            solved = _best_factors(shared, counts, np.arange(len(vectors)), vectors, to_vector(ratings))
             yield pa.record_batch({"subsr_id": batch["subsr_id"], "factors": from_matrix(solved)})
 
     return newcomers.mapInArrow(solve, "subsr_id bigint, factors array<double>")

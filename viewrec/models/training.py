@@ -76,7 +76,8 @@ def fit_implicit(pairs: DataFrame, learner: ImplicitLeastSquares = ImplicitLeast
     layout = _layout(pairs, is_watched())
     if layout.stride > 1:
         return _as_model(_fit_large_catalog(pairs, learner, layout), learner)
-    return _as_model(train_in_blocks(_positive_examples(pairs, is_watched()), _blank_states(pairs), learner, layout), learner)
+    examples = _positive_examples(pairs, is_watched())
+    return _as_model(train_in_blocks(examples, _blank_states(pairs), learner, layout), learner)
 
 
 def _fit_large_catalog(pairs: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> DataFrame:
@@ -98,9 +99,10 @@ def _fit_large_catalog(pairs: DataFrame, learner: ImplicitLeastSquares, layout:
         numItemBlocks=layout.blocks,
         seed=learner.seed,
     ).fit(matrix.interactions)
-    factors = F.coalesce("features", F.array_repeat(F.lit(0.0).cast("float"), learner.components)).alias("factors")
+    zero = F.lit(0.0).cast("float")
+    factors = F.coalesce("features", F.array_repeat(zero, learner.components)).alias("factors")
     sides = (
-        index.join(side.toDF(position, "features"), position, "left").select(key, F.lit(0.0).alias("bias"), factors)
+        index.join(side.toDF(position, "features"), position, "left").select(key, zero.alias("bias"), factors)
         for index, side in ((matrix.subscriber_index, solved.userFactors), (matrix.program_index, solved.itemFactors))
         for key, position in [index.columns]
     )

@@ -115,7 +115,9 @@ def click_conversion(events: DataFrame) -> DataFrame:
         .groupBy(*PAIR, F.date_sub("log_dt", 1).alias("day"))
         .agg(F.min("log_dt").alias("log_dt"), F.lit(0).alias("clicks"), F.lit(True).alias("viewed"))
     )
-    from_here_on = Window.partitionBy(*PAIR, "day").orderBy(F.desc("log_dt"))
+    # Leading with a hash lets the sort settle nearly all comparisons on its 8-byte prefix.
+    pair_day = Window.partitionBy(F.xxhash64(*PAIR, "day"), *PAIR, "day")
+    from_here_on = pair_day.orderBy(F.desc("log_dt")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     next_viewing = F.min(F.when(F.col("viewed"), F.col("log_dt"))).over(from_here_on)
     delays = moments.unionByName(next_day_openers).withColumn("delay", seconds_between(F.col("log_dt"), next_viewing))
     converts = F.col("delay") <= SECONDS_PER_DAY

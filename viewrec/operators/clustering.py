@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.functions.batches import from_matrix, to_matrix, to_vector
-from viewrec.functions.vectors import divided, dot
 from viewrec.sources.scratch import materialize
 
 PILOT_PER_CENTRE = 40
@@ -17,8 +16,8 @@ PILOT_ATTEMPTS = 8
 PILOT_PASSES = 10
 DISTANCES_PER_STEP = 2_000_000
 
-# Coordinates are summed as whole multiples of this step. Integer sums are the same in any order, which
-# keeps reruns identical.
+# Coordinates are summed as whole multiples of this step and of its square. Integer sums are the same in any
+# order, which keeps reruns identical.
 GRID = 2.0**-28
 
 
@@ -32,9 +31,16 @@ class Tally(NamedTuple):
 
 def unit_vectors(table: DataFrame, key: str) -> DataFrame:
     """A scratch table of the non-zero `factors` scaled to length 1, with `id` and a `bias` of 0."""
-    measured = table.withColumn("length", F.sqrt(dot("factors", "factors"))).where(F.col("length") > 0)
-    scaled = F.when(F.col("length") > 0, divided("factors", F.col("length")))
-    return materialize(measured.select(F.col(key).alias("id"), F.lit(0.0).alias("bias"), scaled.alias("factors")))
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["factors"])
+            kept = vectors.any(axis=1)
+            scaled = vectors[kept] / np.linalg.norm(vectors[kept], axis=1, keepdims=True)
+            ids = batch[key].filter(kept)
+            yield pa.record_batch({"id": ids, "bias": np.zeros(len(ids)), "factors": from_matrix(scaled)})
+
+    return materialize(table.select(key, "factors").mapInArrow(scale, "id bigint, bias double, factors array<double>"))
 
 
 def centre_distances(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
@@ -87,23 +93,24 @@ def tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = N
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
-        sums = np.zeros((count, width + 2), np.int64)
+        sums = np.zeros((count, 2 * width + 2), np.int64)
         for batch in batches:
             vectors = to_matrix(batch["factors"], width)
             cells = nearest_centre(vectors, now)
             moved = np.ones(len(cells), bool) if before is None else cells != nearest_centre(vectors, before)
-            np.add.at(sums, cells, np.column_stack([np.rint(vectors / GRID), np.ones(len(cells)), moved]).astype(np.int64))
+            rest, steps = np.modf(vectors / GRID)
+            np.add.at(sums, cells, np.column_stack([steps, rest / GRID, np.ones(len(cells)), moved]).astype(np.int64))
         slots = np.flatnonzero(sums)
         yield pa.record_batch({"slot": slots, "part": sums.ravel()[slots]})
 
     parts = points.select("factors").mapInArrow(partial_sums, "slot bigint, part bigint")
     summed = parts.groupBy("slot").agg(F.sum("part").alias("total")).toArrow()
     shared.unpersist()
-    totals = np.zeros((count, width + 2))
+    totals = np.zeros((count, 2 * width + 2))
     totals.flat[to_vector(summed["slot"])] = to_vector(summed["total"])
-    counts = totals[:, [width]]
-    means = np.where(counts > 0, totals[:, :width] * GRID / np.maximum(counts, 1), centres)
-    return Tally(counts[:, 0], means, int(totals[:, -1].sum()))
+    steps, rest, counts, moved = np.split(totals, [width, -2, -1], axis=1)
+    means = np.where(counts > 0, (steps + rest * GRID) * GRID / np.maximum(counts, 1), centres)
+    return Tally(counts[:, 0], means, int(moved.sum()))
 
 
 def segment_subscribers(
@@ -132,7 +139,8 @@ def segment_subscribers(
         for batch in batches:
             vectors = to_matrix(batch["factors"], width)
             cells = nearest_centre(vectors, centres)
-            yield pa.record_batch({"subsr_id": batch["id"], "cell": cells, "distance": ((vectors - means[cells]) ** 2).sum(axis=1)})
+            distances = ((vectors - means[cells]) ** 2).sum(axis=1)
+            yield pa.record_batch({"subsr_id": batch["id"], "cell": cells, "distance": distances})
 
     assigned = materialize(points.mapInArrow(assign, "subsr_id bigint, cell bigint, distance double"))
     names = assigned.groupBy("cell").agg(F.min("subsr_id").alias("segment"))

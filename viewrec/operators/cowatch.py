@@ -2,8 +2,9 @@
 
 The shared-viewer counts are the product of the sparse watch matrix with its transpose. A self-join would
 emit a row for every two programmes of every subscriber. Instead each block of subscribers multiplies its own
-part of the matrix and emits one summed row per programme. These rows are merged in a tree, so a programme
-that everybody watches reaches no task more than `MERGE_FAN_IN` times. The counts are exact.
+part of the matrix and emits one summed row per programme. The work for a very long history is shared out
+among blocks, and the rows are merged in a tree, so that a programme which everybody watches reaches no task
+more than `MERGE_FAN_IN` times. The counts are exact.
 """
 
 import math
@@ -16,31 +17,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrec.functions.batches import from_ragged, offsets, run_starts, to_ragged, to_vector
+from viewrec.functions.batches import offsets, pack, run_starts, to_vector, unpack
+from viewrec.functions.numbers import bucket_of
 from viewrec.operators.popularity import viewer_counts
 from viewrec.operators.recommend import LIST_LENGTH
 from viewrec.schemas import PAIR
+from viewrec.sources.scratch import materialize, materialize_all
 
 PAIRS_PER_BLOCK = 4_000_000
-PRODUCTS_PER_STEP = 1_000_000
+PRODUCTS_PER_STEP = 500_000
 MERGE_FAN_IN = 64
 SIMILARITY_SCALE = 10**9
 
-_PARTIAL_ROWS = (
-    "program_id bigint, viewers bigint, neighbours array<bigint>, their_viewers array<bigint>, shared array<bigint>"
-)
+# A row of the product is a programme with its packed cells: a neighbour, its viewers, and those in common.
+_CELL = np.dtype([("neighbour", np.int64), ("viewers", np.int64), ("shared", np.int64)])
+_PRODUCT_ROWS = "program_id bigint, cells binary"
 _NEIGHBOURS = "program_id bigint, rank int, neighbour_id bigint, shared_viewers bigint, similarity double"
 
 
-def _partial_rows(
-    owners: np.ndarray, viewers: np.ndarray, neighbours: np.ndarray, their_viewers: np.ndarray, shared: np.ndarray
-) -> pa.RecordBatch:
-    """Matrix cells, sorted by owner, packed into one row per owner."""
+def _product_rows(owners: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     starts = run_starts(owners)
-    lengths = np.diff(starts, append=len(owners))
-    lists = {"neighbours": neighbours, "their_viewers": their_viewers, "shared": shared}
-    packed = {name: from_ragged(values, lengths) for name, values in lists.items()}
-    return pa.record_batch({"program_id": owners[starts], "viewers": viewers[starts]} | packed)
+    return pa.record_batch({"program_id": owners[starts], "cells": pack(cells, np.diff(starts, append=len(owners)))})
 
 
 def _multiply_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,96 +46,105 @@ def _multiply_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return
     block = pa.Table.from_batches(batches).sort_by("subsr_id")
     programs, first, columns = np.unique(to_vector(block["program_id"]), return_index=True, return_inverse=True)
-    viewers = to_vector(block["viewers"])[first]
+    blank_cells = np.rec.fromarrays([programs, to_vector(block["viewers"])[first], 0 * programs], _CELL)
     starts = run_starts(to_vector(block["subsr_id"]))
     lengths = np.diff(starts, append=len(block))
 
-    by_program = np.argsort(columns, kind="stable")
-    owners = columns[by_program]
-    history_start, history_length = (np.repeat(values, lengths)[by_program] for values in (starts, lengths))
-    program_starts = run_starts(owners)
-    work_before = offsets(history_length)[program_starts]
-    cuts = program_starts[run_starts(work_before // PRODUCTS_PER_STEP)]
+    assigned = np.flatnonzero(to_vector(block["assigned"]))
+    assigned = assigned[np.argsort(columns[assigned])]
+    owners = columns[assigned]
+    history_start, history_length = (np.repeat(values, lengths)[assigned] for values in (starts, lengths))
+    owner_starts = run_starts(owners)
+    cuts = owner_starts[run_starts(offsets(history_length)[owner_starts] // PRODUCTS_PER_STEP)]
     for low, high in pairwise([*cuts, len(owners)]):
         spans = history_length[low:high]
         entries = np.repeat(history_start[low:high] - offsets(spans)[:-1], spans) + np.arange(spans.sum())
-        cells, shared = np.unique(np.repeat(owners[low:high] * len(programs), spans) + columns[entries], return_counts=True)
-        own, other = np.divmod(cells, len(programs))
-        own, other, shared = (values[own != other] for values in (own, other, shared))
-        yield _partial_rows(programs[own], viewers[own], programs[other], viewers[other], shared)
+        products = np.repeat(owners[low:high] * len(programs), spans) + columns[entries]
+        places, shared = np.unique(products, return_counts=True)
+        own, other = np.divmod(places, len(programs))
+        cells = blank_cells.take(other)
+        cells["shared"] = shared
+        yield _product_rows(programs[own], cells)
 
 
 def _whole_programs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Re-cut batches that are sorted by programme so that no programme's rows are divided."""
+    """Re-cut batches that are sorted by programme into one table per programme."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*held, batch])
-        last = run_starts(to_vector(rows["program_id"]))[-1]
-        held = rows.slice(last).to_batches()
-        if last:
-            yield rows.slice(0, last)
+        starts = run_starts(to_vector(rows["program_id"]))
+        yield from (rows[low:high] for low, high in pairwise(starts))
+        held = rows[starts[-1] :].to_batches()
     if held:
         yield pa.Table.from_batches(held)
 
 
-def _summed_cells(rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """The arguments of `_partial_rows` after adding up equal cells; sorted by owner, then neighbour."""
-    neighbours, lengths = to_ragged(rows["neighbours"])
-    encoded = pa.array(neighbours).dictionary_encode()
-    other = to_vector(encoded.dictionary).argsort().argsort()[to_vector(encoded.indices)]
-    owners = to_vector(rows["program_id"])
-    row = np.repeat(np.searchsorted(owners, owners), lengths)
-    cells = row * len(encoded.dictionary) + other
-    order = np.argsort(cells, kind="stable")
-    starts = run_starts(cells[order])
-    first = order[starts]
-    shared = np.add.reduceat(to_ragged(rows["shared"])[0][order], starts)
-    viewers, their_viewers = to_vector(rows["viewers"]), to_ragged(rows["their_viewers"])[0]
-    return owners[row[first]], viewers[row[first]], neighbours[first], their_viewers[first], shared
+def _summed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each programme with its cells from all blocks added up, in order of neighbour id."""
+    for rows in _whole_programs(batches):
+        parts, _ = unpack(rows["cells"], _CELL)
+        parts = parts.take(np.argsort(parts["neighbour"], kind="stable"))
+        starts = run_starts(parts["neighbour"])
+        cells = parts.take(starts)
+        cells["shared"] = np.add.reduceat(parts["shared"], starts)
+        yield rows["program_id"][0].as_py(), cells
 
 
 def _merge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_programs(batches):
-        yield _partial_rows(*_summed_cells(rows))
+    for program, cells in _summed_rows(batches):
+        yield _product_rows(np.full(len(cells), program), cells)
 
 
 def _best_neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_programs(batches):
-        owners, viewers, neighbours, their_viewers, shared = _summed_cells(rows)
-        cosine = shared / np.sqrt(viewers.astype(np.float64) * their_viewers)
-        scaled = np.floor(cosine * SIMILARITY_SCALE + 0.5).astype(np.int64)
-        starts = run_starts(owners)
-        own_start = np.repeat(starts, np.diff(starts, append=len(owners)))
-        rank = np.arange(1, len(owners) + 1) - own_start
-        best = np.argsort(own_start * (SIMILARITY_SCALE + 1) - scaled, kind="stable")[rank <= count]
+    for program, cells in _summed_rows(batches):
+        is_itself = cells["neighbour"] == program
+        others = cells[~is_itself]
+        cosine = others["shared"] / np.sqrt(others["viewers"] * cells["viewers"][is_itself].astype(np.float64))
+        similarity = np.floor(cosine * SIMILARITY_SCALE + 0.5) / SIMILARITY_SCALE
+        best = np.argsort(-similarity, kind="stable")[:count]
         yield pa.record_batch(
             {
-                "program_id": owners[best],
-                "rank": rank[rank <= count].astype(np.int32),
-                "neighbour_id": neighbours[best],
-                "shared_viewers": shared[best],
-                "similarity": scaled[best] / SIMILARITY_SCALE,
+                "program_id": np.full(len(best), program),
+                "rank": np.arange(1, len(best) + 1, dtype=np.int32),
+                "neighbour_id": others["neighbour"][best],
+                "shared_viewers": others["shared"][best],
+                "similarity": similarity[best],
             }
         )
 
 
+def _in_blocks(watched: DataFrame, blocks: int) -> DataFrame:
+    """One partition per block. A long history goes to several, each `assigned` some of its programmes."""
+    shares = F.least(F.ceil(F.count("*") ** 2 / PRODUCTS_PER_STEP), F.lit(blocks)).cast("int")
+    long_histories = watched.groupBy("subsr_id").agg(shares.alias("shares")).where(F.col("shares") > 1)
+    viewers, long_histories = materialize_all(viewer_counts(watched), long_histories)
+    copies = (
+        watched.join(viewers, "program_id")
+        .join(long_histories, "subsr_id", "left")
+        .fillna(1, ["shares"])
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    )
+    block = (bucket_of(blocks, "subsr_id") + F.col("share")) % blocks
+    assigned = bucket_of(F.col("shares"), "program_id") == F.col("share")
+    placed = copies.select(*PAIR, "viewers", assigned.alias("assigned"), block.alias("block"))
+    return placed.repartitionById(blocks, "block")
+
+
 def nearest_by_viewers(watched: DataFrame, count: int = 10) -> DataFrame:
     """For each programme, the `count` others most similar by the cosine of their sets of viewers.
 
     `watched` is a stored table of watched pairs. Similarities have nine decimals; ties go to the lower id.
     """
     parallelism = watched.sparkSession.sparkContext.defaultParallelism
-    blocks = max(parallelism, math.ceil(watched.count() / PAIRS_PER_BLOCK))
-    sized = watched.select(PAIR).join(viewer_counts(watched), "program_id")
-    rows = sized.repartition(blocks, "subsr_id").mapInArrow(_multiply_block, _PARTIAL_ROWS)
-    source, sources, spread = F.spark_partition_id(), blocks, blocks
+    sources = max(parallelism, math.ceil(watched.count() / PAIRS_PER_BLOCK))
+    rows, source = _in_blocks(watched, sources).mapInArrow(_multiply_block, _PRODUCT_ROWS), F.spark_partition_id()
     while sources > MERGE_FAN_IN:
-        sources, spread = math.ceil(sources / MERGE_FAN_IN), MERGE_FAN_IN
-        task = (source / MERGE_FAN_IN).cast("int") * spread + F.pmod(F.xxhash64("program_id"), F.lit(spread)).cast("int")
-        gathered = rows.withColumn("task", task).repartitionById(sources * spread, "task")
-        rows = gathered.sortWithinPartitions("program_id").mapInArrow(_merge_rows, _PARTIAL_ROWS)
-        source = (F.spark_partition_id() / spread).cast("int")
-    gathered = rows.repartition(spread, "program_id").sortWithinPartitions("program_id")
+        sources = math.ceil(sources / MERGE_FAN_IN)
+        task = source - source % MERGE_FAN_IN + bucket_of(MERGE_FAN_IN, "program_id")
+        gathered = rows.withColumn("task", task).repartitionById(sources * MERGE_FAN_IN, "task")
+        rows = gathered.sortWithinPartitions("program_id").mapInArrow(_merge_rows, _PRODUCT_ROWS)
+        source = (F.spark_partition_id() / MERGE_FAN_IN).cast("int")
+    gathered = rows.repartition(parallelism, "program_id").sortWithinPartitions("program_id")
     return gathered.mapInArrow(partial(_best_neighbours, count), _NEIGHBOURS)
 
 
@@ -149,17 +155,18 @@ def lists_from_neighbours(watched: DataFrame, neighbours: DataFrame, length: int
     which removes watched candidates in the same aggregate instead of a second join.
     """
     weight = F.round(F.col("similarity") * SIMILARITY_SCALE).cast("long")
-    votes = neighbours.select("program_id", "neighbour_id", weight.alias("weight"), F.lit(False).alias("veto"))
-    vetoes = neighbours.where(F.col("rank") == 1).select("program_id", "program_id", F.lit(0), F.lit(True))
+    strength = F.row_number().over(Window.partitionBy("neighbour_id").orderBy("similarity", F.desc("program_id")))
+    votes = neighbours.select("program_id", "neighbour_id", weight.alias("weight"), strength.alias("strength"))
+    vetoes = neighbours.where(F.col("rank") == 1).select("program_id", F.col("program_id").alias("neighbour_id"))
     candidates = (
         watched.select(PAIR)
         .repartition("subsr_id")
-        .join(votes.union(vetoes), "program_id")
+        .join(materialize(votes.unionByName(vetoes, allowMissingColumns=True)), "program_id")
         .groupBy("subsr_id", "neighbour_id")
         .agg(
             F.sum("weight").alias("total"),
-            F.bool_or("veto").alias("veto"),
-            F.min(F.struct(-F.col("weight"), "program_id"))["program_id"].alias("because_of"),
+            F.bool_or(F.col("weight").isNull()).alias("veto"),
+            F.max_by("program_id", "strength").alias("because_of"),
         )
         .where(~F.col("veto"))
     )

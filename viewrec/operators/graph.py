@@ -94,9 +94,12 @@ def connected_components(watched: DataFrame) -> DataFrame:
         ties.where(F.col("high") == F.col("low")).select("subsr_id", F.col("low").alias("anchor")),
         ties.select(F.col("high").alias("program_id"), F.col("high").alias("anchor")).distinct(),
     )
-    nodes = materialize(anchors.join(roots, "anchor", "left").select("side", "id", F.coalesce("root", "anchor").alias("component")))
+    component = F.coalesce("root", "anchor").alias("component")
+    nodes = materialize(anchors.join(roots, "anchor", "left").select("side", "id", component))
     is_program = F.col("side") == "program"
-    sizes = nodes.groupBy("component").agg(F.count_if(~is_program).alias("subscribers"), F.count_if(is_program).alias("programs"))
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(~is_program).alias("subscribers"), F.count_if(is_program).alias("programs")
+    )
     return nodes.join(materialize(sizes), "component").select("side", "id", "component", "subscribers", "programs")
 
 
@@ -111,10 +114,11 @@ def walk_from_subscriber(watched: DataFrame, subscriber: int, steps: int = 20, r
         raise ValueError("a walk takes at least one step")
     onward, own_links, is_origin = 1 - restart, Window.partitionBy("subsr_id"), F.col("subsr_id") == subscriber
     program_totals = materialize(watched.groupBy("program_id").agg(F.sum("rating").alias("program_total")))
-    weighted = watched.join(program_totals, "program_id").withColumn("inflow", onward * F.col("rating") / F.col("program_total"))
+    carried = onward * F.col("rating")
+    weighted = watched.join(program_totals, "program_id").withColumn("inflow", carried / F.col("program_total"))
 
     def with_outflow(links: DataFrame) -> DataFrame:
-        return links.drop("program_total").withColumn("outflow", onward * F.col("rating") / F.sum("rating").over(own_links))
+        return links.drop("program_total").withColumn("outflow", carried / F.sum("rating").over(own_links))
 
     with links_by_subscriber(weighted, with_outflow) as links:
         origin_mass = 1.0 if steps % 2 else restart

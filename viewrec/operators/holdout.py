@@ -7,14 +7,18 @@ order nor partitioning, and a task that is run again makes it the same way.
 import math
 from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewrec.functions.batches import offsets, to_vector
 from viewrec.schemas import PAIR
 
 TEST_FRACTION = 0.25
-HASH_DIGITS = 32
-DIGITS_PER_PASS = 3
+
+# The leading hex digits that serve as a hash's position on a 64-bit scale.
+POSITION_DIGITS = 15
+GROUPS_PER_DOUBLING = 1024
 
 
 def pair_hash(seed: int) -> Column:
@@ -22,29 +26,40 @@ def pair_hash(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *(F.col(name).cast("string") for name in PAIR)))
 
 
-def _highest_test_hash(hashes: DataFrame, fraction: float) -> str:
-    """The hash that ceil(`fraction` * n) of the n hashes do not exceed, found without sorting them.
+def _ranges_around(hashes: DataFrame, guess: int) -> pa.Table:
+    """Counts per range of positions; ranges are narrow near `guess` and widen with distance, 123,000 at most."""
+    distance = F.col("position") - guess
+    ranges = hashes.groupBy(F.signum(distance) * F.floor(F.log2(F.abs(distance) + 1) * GROUPS_PER_DOUBLING))
+    counted = ranges.agg(F.min("position").alias("low"), F.max("position").alias("high"), F.count("*").alias("size"))
+    return counted.select("low", "high", "size").toArrow().sort_by("low")
+
+
+def _test_boundary(hashes: DataFrame, fraction: float) -> str:
+    """A text that exactly ceil(`fraction` * n) of the n hashes do not exceed, found without sorting them.
 
-    Each pass counts the hashes by three more hex digits, which returns at most 4,096 rows, and narrows
-    the search to the group that holds the boundary. Four passes are enough for a trillion pairs.
+    Hashes are uniform, so the boundary can be guessed closely. A pass counts them in ranges around the guess,
+    and the search goes on only inside the range that the boundary divides. That is usually one pass for a
+    million pairs and two for a trillion.
     """
-    missing = None
-    highest = ""
-    for digits in range(DIGITS_PER_PASS, HASH_DIGITS + DIGITS_PER_PASS, DIGITS_PER_PASS):
-        counted = hashes.groupBy(F.substring("hash", 1, digits)).agg(F.max("hash").alias("top"), F.count("*").alias("n"))
-        groups = counted.select("top", "n").toArrow().sort_by("top").to_pydict()
+    hashes = hashes.withColumn("position", F.conv(F.substring("hash", 1, POSITION_DIGITS), 16, 10).cast("long"))
+    missing, guess = None, round(fraction * 16**POSITION_DIGITS)
+    while True:
+        ranges = _ranges_around(hashes, guess)
+        before = offsets(to_vector(ranges["size"]))
         if missing is None:
-            missing = math.ceil(Fraction(str(fraction)) * sum(groups["n"]))
+            missing = math.ceil(Fraction(str(fraction)) * int(before[-1]))
         if missing == 0:
-            break
-        for highest, size in zip(groups["top"], groups["n"]):
-            if size == missing:
-                return highest
-            if size > missing:
-                break
-            missing -= size
-        hashes = hashes.where(F.col("hash").startswith(highest[:digits]))
-    return highest
+            return ""
+        divided = int(before.searchsorted(missing)) - 1
+        low, high, size = (column[divided].as_py() for column in ranges.columns)
+        missing -= int(before[divided])
+        if missing == size:
+            return f"{high:0{POSITION_DIGITS}x}".ljust(32, "f")
+        # A single comparison, because `between` would hash every row twice.
+        hashes = hashes.where(F.abs(2 * F.col("position") - (low + high)) <= high - low)
+        if low == high:
+            return hashes.orderBy("hash").limit(missing).agg(F.max("hash")).first()[0]
+        guess = low + (high - low) * missing // size
 
 
 def mark_holdout(pairs: DataFrame, eligible: Column, fraction: float = TEST_FRACTION, seed: int = 0) -> DataFrame:
@@ -54,7 +69,7 @@ def mark_holdout(pairs: DataFrame, eligible: Column, fraction: float = TEST_FRAC
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"the test fraction must lie between 0 and 1, not {fraction}")
-    boundary = _highest_test_hash(pairs.where(eligible).select(pair_hash(seed).alias("hash")), fraction)
+    boundary = _test_boundary(pairs.where(eligible).select(pair_hash(seed).alias("hash")), fraction)
     return pairs.withColumn("is_test", F.coalesce(eligible & (pair_hash(seed) <= boundary), F.lit(False)))
 
 

@@ -80,8 +80,8 @@ def apply_corrections(log: DataFrame, corrections: DataFrame) -> DataFrame:
     A row remembers the `line_id` that last set it, so an older or repeated line changes nothing. An outer
     join and an anti join stand in for a full outer join, because Spark can split a hot key only in those.
     """
-    updates = corrections.select(*VIEWING_KEY, F.col("use_tms").alias("new_use_tms"), F.col("line_id").alias("new_line_id"))
-    is_newer = F.col("new_line_id").isNotNull() & (F.col("line_id").isNull() | (F.col("new_line_id") > F.col("line_id")))
+    updates = corrections.select(*VIEWING_KEY, "use_tms", "line_id").toDF(*VIEWING_KEY, "new_use_tms", "new_line_id")
+    is_newer = F.coalesce(F.col("new_line_id") > F.col("line_id"), F.col("new_line_id").isNotNull())
     updated = log.join(updates, VIEWING_KEY, "left").withColumns(
         {
             "use_tms": F.when(is_newer, F.col("new_use_tms")).otherwise(F.col("use_tms")),

@@ -5,7 +5,7 @@ A score is both biases plus the dot product of both factor vectors. *Offers* hav
 multiply a batch of seekers by a bounded table of offers and emit only the winners.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -35,7 +35,7 @@ class Ranking:
     """Keep the `length` best scores, ties to the lower id, after the optional clipping and rounding."""
 
     length: int
-    clip: tuple[float, float] | None = None
+    clip: Sequence[float] | None = None
     decimals: int | None = None
 
     def finish(self, scores: np.ndarray) -> np.ndarray:
@@ -207,7 +207,8 @@ def match_within_cells(seekers: DataFrame, offers: DataFrame, width: int, rankin
     entries = F.arrays_zip(F.transform("scores", lambda score: -score).alias("cost"), "ids")
     best = F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, ranking.length)
     merged = partial_lists.groupBy("id").agg(best.alias("best"))
-    return merged.select("id", F.col("best.ids").alias("ids"), F.transform("best.cost", lambda cost: -cost).alias("scores"))
+    scores = F.transform("best.cost", lambda cost: -cost)
+    return merged.select("id", F.col("best.ids").alias("ids"), scores.alias("scores"))
 
 
 class Matcher:

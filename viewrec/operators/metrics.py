@@ -100,7 +100,8 @@ def list_quality(lists: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
 def overlap_diversity(lists: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row over the non-empty lists: `subscribers`, `diversity` by shared programmes, and `coverage`."""
-    entries = lists.select(F.size("program_ids").alias("length"), F.posexplode("program_ids").alias("place", "program_id"))
+    entry = F.posexplode("program_ids").alias("place", "program_id")
+    entries = lists.select(F.size("program_ids").alias("length"), entry)
     programs = entries.groupBy("program_id").agg(
         F.sum(1 / F.sqrt("length")).alias("weight"), F.count_if(F.col("place") == 0).alias("lists_led")
     )

@@ -4,7 +4,7 @@ No candidate is scored per subscriber. Someone who has seen s programmes finds t
 first n + s places, so the work follows the size of the histories and not that of the catalogue.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrec.functions.numbers import share
@@ -13,6 +13,7 @@ from viewrec.operators.numbering import number_rows
 from viewrec.operators.pairs import is_watched, pair_first_weeks
 from viewrec.operators.recommend import LIST_LENGTH
 from viewrec.schemas import PAIR
+from viewrec.session import concurrently
 from viewrec.sources.scratch import materialize
 
 
@@ -33,48 +34,62 @@ def chart_lists(
     One row per entry: the columns of `subscribers`, `rank` from 1, and the columns of `programs`.
     """
     chart = materialize(number_rows(programs, [merit.desc(), "program_id"], "place"))
-    taken = seen_pairs.select(PAIR).join(chart, "program_id").groupBy("subsr_id").agg(F.collect_set("place").alias("taken"))
+    seen_places = seen_pairs.select(PAIR).join(chart, "program_id")
+    taken = seen_places.groupBy("subsr_id").agg(F.collect_set("place").alias("taken"))
     places = _first_free_places(F.coalesce("taken", F.array()), length)
-    entries = subscribers.join(taken, "subsr_id", "left").select(*subscribers.columns, F.posexplode(places).alias("index", "place"))
-    return entries.join(chart, "place").select(*subscribers.columns, (F.col("index") + 1).alias("rank"), *programs.columns)
+    entry = F.posexplode(places).alias("index", "place")
+    entries = subscribers.join(taken, "subsr_id", "left").select(*subscribers.columns, entry).join(chart, "place")
+    return entries.select(*subscribers.columns, (F.col("index") + 1).alias("rank"), *programs.columns)
 
 
-def backtest_popularity(events: DataFrame, first_week: int, length: int = LIST_LENGTH) -> DataFrame:
-    """For every cut from `first_week` up: how well its most-watched lists foretold the next week's new pairs."""
-    pairs = materialize(pair_first_weeks(events.where(is_watched())).select(*PAIR, "log_week"))
-    run_week = F.col("run_week")
-    tested = pairs.select("subsr_id", (F.col("log_week") - 1).alias("run_week")).where(run_week >= first_week).distinct()
+def _weekly_charts(pairs: DataFrame, first_week: int) -> DataFrame:
+    """For each cut that a later week can test: every programme's zero-based `place`, and the number `charted`."""
+    arrivals = pairs.groupBy("program_id", "log_week").count()
+    testable = pairs.select((F.col("log_week") - 1).alias("run_week")).distinct()
     viewers = (
-        pairs.groupBy("program_id", "log_week")
-        .count()
-        .withColumn("run_week", F.explode(cuts_holding("log_week", first_week)))
-        .join(tested.select("run_week").distinct(), "run_week", "left_semi")
+        arrivals.withColumn("run_week", F.explode(cuts_holding("log_week", first_week)))
+        .join(F.broadcast(testable), "run_week", "left_semi")
         .groupBy("run_week", "program_id")
         .agg(F.sum("count").alias("viewers"))
     )
     numbered = number_rows(viewers, ["run_week", F.desc("viewers"), "program_id"], "number")
     extents = numbered.groupBy("run_week").agg(F.min("number").alias("first"), F.count("*").alias("charted"))
     place = (F.col("number") - F.col("first")).alias("place")
-    charts = materialize(numbered.join(extents, "run_week").select("run_week", "program_id", place, "charted"))
-
-    is_target = F.col("log_week") > run_week
-    subscribers = (
-        pairs.join(tested, "subsr_id")
-        .where(F.col("log_week") <= run_week + 1)
-        .join(charts.drop("charted"), ["run_week", "program_id"], "left")
-        .groupBy("subsr_id", "run_week")
-        .agg(
-            F.collect_list(F.when(~is_target, F.col("place"))).alias("taken"),
-            F.collect_list(F.when(is_target, F.col("place"))).alias("wanted"),
-            F.count_if(is_target).alias("targets"),
-        )
-        .join(charts.where(F.col("place") == 0).select("run_week", "charted"), "run_week", "left")
-        .withColumn("hits", F.size(F.array_intersect(_first_free_places(F.col("taken"), length), "wanted")))
+    return numbered.join(F.broadcast(extents), "run_week").select("run_week", "program_id", place, "charted")
+
+
+def _weekly_trials(pairs: DataFrame, first_week: int) -> DataFrame:
+    """Each subscriber and cut with `targets` in the week after, and the size of their `history` in the cut."""
+    arrivals = pairs.groupBy("subsr_id", (F.col("log_week") - 1).alias("run_week")).agg(F.count("*").alias("targets"))
+    history = F.sum("targets").over(Window.partitionBy("subsr_id").orderBy("run_week")) - F.col("targets")
+    return arrivals.withColumn("history", history).where(F.col("run_week") >= first_week)
+
+
+def backtest_popularity(events: DataFrame, first_week: int, length: int = LIST_LENGTH) -> DataFrame:
+    """For every cut from `first_week` up: how well its most-watched lists foretold the next week's new pairs."""
+    pairs = materialize(pair_first_weeks(events.where(is_watched())).select(*PAIR, "log_week"))
+    charts, trials = concurrently(
+        events.sparkSession,
+        [
+            lambda: materialize(_weekly_charts(pairs, first_week)),
+            lambda: materialize(_weekly_trials(pairs, first_week)),
+        ],
+    )
+    is_target, place = F.col("log_week") > F.col("run_week"), F.col("place")
+    listed = _first_free_places(F.collect_list(F.when(~is_target, place)), length)
+    outcomes = (
+        pairs.repartition("subsr_id")
+        .join(trials, "subsr_id")
+        .where(F.col("log_week") <= F.col("run_week") + 1)
+        .join(charts, ["run_week", "program_id"])
+        .where(place < F.col("history") + length)
+        .groupBy("subsr_id", "run_week", "targets", "history", "charted")
+        .agg(F.size(F.array_intersect(listed, F.collect_list(F.when(is_target, place)))).alias("hits"))
     )
-    list_length = F.least(F.lit(length), F.coalesce("charted", F.lit(0)) - F.size("taken"))
-    return subscribers.groupBy("run_week").agg(
-        F.count("*").alias("subscribers"),
+    sums = outcomes.groupBy("run_week").agg(
         F.sum("hits").alias("hits"),
-        F.avg(share("hits", list_length)).alias("precision"),
-        F.avg(share("hits", "targets")).alias("recall"),
+        F.sum(share("hits", F.least(F.lit(length), F.col("charted") - F.col("history")))).alias("precision"),
+        F.sum(share("hits", "targets")).alias("recall"),
     )
+    weeks = trials.groupBy("run_week").agg(F.count("*").alias("subscribers")).join(sums, "run_week", "left").fillna(0)
+    return weeks.withColumns({name: F.col(name) / F.col("subscribers") for name in ("precision", "recall")})

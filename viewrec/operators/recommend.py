@@ -55,7 +55,8 @@ def list_entries(lists: DataFrame) -> DataFrame:
     """One row per entry: `subsr_id`, `rank` from 1, `program_id` and `pred_rating`."""
     entries = lists.select("subsr_id", "scores", F.posexplode("program_ids").alias("place", "program_id"))
     place = F.col("place")
-    return entries.select("subsr_id", (place + 1).alias("rank"), "program_id", F.col("scores")[place].alias("pred_rating"))
+    score = F.col("scores")[place]
+    return entries.select("subsr_id", (place + 1).alias("rank"), "program_id", score.alias("pred_rating"))
 
 
 def wide_lists(lists: DataFrame, length: int = LIST_LENGTH) -> DataFrame:

@@ -24,7 +24,7 @@ from viewrec.operators.matching import (
     with_matches,
 )
 from viewrec.session import concurrently
-from viewrec.sources.scratch import materialize
+from viewrec.sources.scratch import materialize_all
 
 PILOT_SIZE = 512
 TASTES = 24
@@ -34,7 +34,8 @@ PILOT_RECALL = 0.98
 def _as_seekers(factors: np.ndarray) -> pa.Table:
     count = len(factors)
     nothing = from_ragged(np.empty(0, np.int64), np.zeros(count, int))
-    return pa.table({"id": np.arange(count), "bias": np.zeros(count), "factors": from_matrix(factors), "excluded": nothing})
+    vectors = {"id": np.arange(count), "bias": np.zeros(count), "factors": from_matrix(factors)}
+    return pa.table(vectors | {"excluded": nothing})
 
 
 def _needed_depth(pilot: np.ndarray, centres: np.ndarray, orders: np.ndarray, offers: Vectors, length: int) -> int:
@@ -42,11 +43,14 @@ def _needed_depth(pilot: np.ndarray, centres: np.ndarray, orders: np.ndarray, of
     exact = match_batch(_as_seekers(pilot), offers, Ranking(2 * length))
     if not len(exact.rows):
         return len(offers.ids)
-    places = np.argsort(orders, axis=1)[nearest_centre(pilot, centres)[exact.rows], np.searchsorted(offers.ids, exact.ids)]
+    tastes = nearest_centre(pilot, centres)
+    places = np.argsort(orders, axis=1)[tastes[exact.rows], np.searchsorted(offers.ids, exact.ids)]
     return max(length, int(np.quantile(places, PILOT_RECALL, method="higher")) + 1)
 
 
-def _match_bounded(seekers: DataFrame, offers: Vectors, centres: np.ndarray, pilot: np.ndarray, ranking: Ranking) -> DataFrame:
+def _match_bounded(
+    seekers: DataFrame, offers: Vectors, centres: np.ndarray, pilot: np.ndarray, ranking: Ranking
+) -> DataFrame:
     orders = np.argsort(-(centres @ offers.factors.T + offers.bias), axis=1, kind="stable").astype(np.int32)
     depth = max(1, _needed_depth(pilot, centres, orders, offers, ranking.length))
     shared = seekers.sparkSession.sparkContext.broadcast((tuple(offers), orders))
@@ -67,25 +71,36 @@ def _match_bounded(seekers: DataFrame, offers: Vectors, centres: np.ndarray, pil
     return with_matches(seekers, match)
 
 
-def match_shortlists(seekers: DataFrame, offers: DataFrame, tastes: DataFrame, width: int, ranking: Ranking) -> DataFrame:
+def _favourites(offers: DataFrame, centres: np.ndarray, per_taste: int) -> Vectors:
+    """The offers among the best `per_taste` of any centre."""
+    width = centres.shape[1]
+    lists = Matcher(offers, width, Ranking(per_taste)).match(offers.sparkSession.createDataFrame(_as_seekers(centres)))
+    return collect_if_small(offers.join(lists.select(F.explode("ids").alias("id")), "id", "left_semi"), width)
+
+
+def match_shortlists(
+    seekers: DataFrame, offers: DataFrame, tastes: DataFrame, width: int, ranking: Ranking
+) -> DataFrame:
     """Near-best offers with their true scores; the pilot is drawn from the vectors in `tastes`.
 
     Each seeker's shortlist is lengthened by their number of exclusions, so every list is full. If the offers
-    exceed the broadcast limit, Spark first narrows them to the favourites of each taste, and seekers who
-    exclude too many for that are matched exactly.
+    exceed the broadcast limit, Spark first narrows them to the favourites of each taste. Seekers who exclude
+    too many for that are matched exactly, and so is everyone if the favourites fail the pilot.
     """
     spark = seekers.sparkSession
     drawn = tastes.select(VECTOR_COLUMNS).orderBy(F.xxhash64("id")).limit(PILOT_SIZE)
     sample, small = concurrently(spark, [drawn.toArrow, lambda: collect_if_small(offers, width)])
     factors = to_matrix(sample["factors"], width)
-    centres = np.vstack([np.zeros(width), pilot_centres(factors[::2], TASTES)])
+    centres, pilot = np.vstack([np.zeros(width), pilot_centres(factors[::2], TASTES)]), factors[1::2]
     if small is not None:
-        return _match_bounded(seekers, small, centres, factors[1::2], ranking)
+        return _match_bounded(seekers, small, centres, pilot, ranking)
 
-    seekers, offers = materialize(seekers), materialize(offers)
+    seekers, offers = materialize_all(seekers, offers)
     per_taste = broadcast_limit(width) // len(centres)
-    favourites = Matcher(offers, width, Ranking(per_taste)).match(spark.createDataFrame(_as_seekers(centres)))
-    narrowed = collect_if_small(offers.join(favourites.select(F.explode("ids").alias("id")), "id", "left_semi"), width)
-    fits = 2 * (F.size("excluded") + ranking.length) <= per_taste
-    approximate = _match_bounded(seekers.where(fits), narrowed, centres, factors[1::2], ranking)
-    return approximate.unionByName(Matcher(offers, width, ranking).match(seekers.where(~fits)))
+    exact, narrowed = Matcher(offers, width, ranking), _favourites(offers, centres, per_taste)
+    wanted, _ = to_ragged(exact.match(spark.createDataFrame(_as_seekers(pilot))).toArrow()["ids"])
+    if np.isin(wanted, narrowed.ids).sum() < PILOT_RECALL * len(wanted):
+        return exact.match(seekers)
+    fits = 2 * (F.coalesce(F.array_size("excluded"), F.lit(0)) + ranking.length) <= per_taste
+    approximate = _match_bounded(seekers.where(fits), narrowed, centres, pilot, ranking)
+    return approximate.unionByName(exact.match(seekers.where(~fits)))

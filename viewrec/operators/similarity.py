@@ -72,7 +72,8 @@ def _with_cells(points: DataFrame, centres: np.ndarray, probes: int) -> DataFram
             for distances in centre_distances(to_matrix(batch["factors"]), shared.value):
                 own.append(distances.argmin(axis=1))
                 near.append(np.argpartition(distances, probes - 1, axis=1)[:, :probes].copy())
-            yield batch.append_column("cell", pa.array(np.concatenate(own))).append_column("cells", from_matrix(np.vstack(near)))
+            homed = batch.append_column("cell", pa.array(np.concatenate(own)))
+            yield homed.append_column("cells", from_matrix(np.vstack(near)))
 
     return points.mapInArrow(place, "id bigint, bias double, factors array<double>, cell bigint, cells array<bigint>")
 
@@ -96,7 +97,7 @@ def approximate_neighbours(table: DataFrame, key: str, width: int, count: int =
     drawn = _excluding_self(points.orderBy(F.xxhash64("id")).limit(PILOT_SIZE))
     centres, pilot = concurrently(points.sparkSession, [find_centres, drawn.toArrow])
     placed = materialize(_with_cells(points, centres, _needed_probes(points, pilot, centres, ranking)))
-    copy = F.row_number().over(Window.partitionBy("factors").orderBy("id"))
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("factors")).orderBy("id"))
     offers = placed.select(*VECTOR_COLUMNS, "cell", copy.alias("copy")).where(F.col("copy") <= count + 1)
     found = match_within_cells(_excluding_self(placed), offers, width, ranking)
     lists = materialize(found.where(F.size("ids") == count))

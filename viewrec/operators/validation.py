@@ -26,7 +26,8 @@ def _total(rows: Column | str) -> Column:
 
 def _tally(table: Table, groups: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """One report row per rule; a rule gives the number of failing rows in each group of `copies`."""
-    totals = groups.agg(_total("copies").alias("total_rows"), *(_total(rows).alias(rule) for rule, rows in rules.items()))
+    failures = (_total(rows).alias(rule) for rule, rows in rules.items())
+    totals = groups.agg(_total("copies").alias("total_rows"), *failures)
     report = totals.unpivot("total_rows", list(rules), "rule", "failed_rows")
     return report.select(F.lit(table.name).alias("table_name"), "rule", "total_rows", "failed_rows")
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from viewrec.models.factors import FactorModel, count_by_side, stack_sides
 from viewrec.operators.logs import distinct_ids, through_week, valid_rows, watch_events
+from viewrec.operators.matrices import histories
 from viewrec.operators.pairs import is_watched, pair_universe
+from viewrec.operators.recommend import Recommender
 from viewrec.sources import Sources, Store
 
 _TABLES = ("catalog", "subscribers", "seen_pairs")
@@ -37,6 +39,12 @@ class Bundle:
         store.verify(_TABLES)
         return cls(FactorModel.load(store), *map(store.read, _TABLES), store.state["run_week"], store.state["metrics"])
 
+    def lists(self) -> DataFrame:
+        """The list of every subscriber in the bundle, among the model's programmes; nothing else is read."""
+        listed = distinct_ids(self.subscribers, "subsr_id")
+        seen = listed.join(histories(self.seen_pairs, F.lit(True)), "subsr_id", "left")
+        return Recommender(self.model, self.model.programs).lists(seen)
+
     def inventory(self) -> DataFrame:
         """Each factor row with the `run_week`, its number of `seen_pairs`, and whether its id is `listed`."""
         listed = stack_sides(distinct_ids(self.subscribers, "subsr_id"), distinct_ids(self.catalog, "program_id"))
@@ -52,4 +60,5 @@ class Bundle:
 def publish_stored_model(sources: Sources, output: str, week: int) -> None:
     """Publish the stored model as a bundle whose seen pairs are those watched through `week`."""
     seen = pair_universe(through_week(watch_events(sources.watches), week).where(is_watched()))
-    Bundle(FactorModel.from_sources(sources), valid_rows(sources.catalog), sources.subscribers, seen, week).publish(output)
+    model = FactorModel.from_sources(sources)
+    Bundle(model, valid_rows(sources.catalog), sources.subscribers, seen, week).publish(output)

@@ -126,7 +126,8 @@ def compare_learners(sources: Sources, learners: Sequence[GradientLearner]) -> D
     def trial(number: int, learner: GradientLearner) -> DataFrame:
         lists = trial_lists(marked, is_watched(), partial(fit_ranking, observed=is_watched(), learner=learner))
         setup = {"number": F.lit(number), "loss": F.lit(learner.loss), "components": F.lit(learner.components)}
-        return materialize(list_quality(lists).withColumns(setup).select(*setup, "test_subscribers", "precision", "recall"))
+        quality = list_quality(lists).withColumns(setup)
+        return materialize(quality.select(*setup, "test_subscribers", "precision", "recall"))
 
     trials = concurrently(sources.spark, [partial(trial, *numbered) for numbered in enumerate(learners)])
     results = reduce(DataFrame.unionByName, trials)

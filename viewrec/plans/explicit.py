@@ -43,7 +43,8 @@ def run_explicit_trial(sources: Sources, learner: SquaredError = SquaredError())
     both_errors = F.struct(rmse(model.global_mean).alias("mean_rmse"), rmse(F.col("pred_rating")).alias("rmse"))
     errors = model.predict(held_out_pairs(marked)).agg(both_errors).scalar()
     quality = list_quality(Recommender(model, marked).lists(holdout_histories(marked, is_rated())))
-    return quality.withColumn("errors", errors).select("test_pairs", "test_subscribers", "errors.*", "precision", "recall")
+    report = quality.withColumn("errors", errors)
+    return report.select("test_pairs", "test_subscribers", "errors.*", "precision", "recall")
 
 
 def run_baseline_trial(sources: Sources) -> DataFrame:

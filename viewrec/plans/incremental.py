@@ -10,24 +10,19 @@ from viewrec.operators.pairs import pair_totals
 from viewrec.plans.prepare import source_events
 from viewrec.schemas import PAIR
 from viewrec.sources import Sources, Store
-from viewrec.sources.keyed import KeyedTable
-from viewrec.sources.scratch import materialize
+from viewrec.sources.keyed import TotalsTable
+
+_PAIR_TOTALS = {"rating": F.max, "watch_cnt": F.sum, "click_cnt": F.sum, "last_click": F.max}
 
 
 def merge_pair_totals(sources: Sources, output: str, weeks: Collection[int]) -> DataFrame:
     """Add these weeks to the stored per-pair `totals` and return them. Weeks merged before are ignored."""
-    store = Store(sources.spark, output)
-    totals = KeyedTable(store, "totals", PAIR)
-    merged = set(store.state.get("merged_weeks", []))
+    totals = TotalsTable(Store(sources.spark, output), "totals", PAIR, _PAIR_TOTALS)
+    merged = set(totals.store.state.get("merged_weeks", []))
     new_weeks = sorted(set(weeks) - merged)
     if new_weeks or not totals.exists:
         added = pair_totals(source_events(sources).where(F.col("log_week").isin(new_weeks)))
-        changed = added.drop("last_seen").fillna(0, ["watch_cnt", "click_cnt"])
-        if totals.exists:
-            combined = {"rating": F.max, "watch_cnt": F.sum, "click_cnt": F.sum, "last_click": F.max}
-            both = totals.with_stored_rows(materialize(changed))
-            changed = both.groupBy(PAIR).agg(*(combine(name).alias(name) for name, combine in combined.items()))
-        totals.upsert(changed, merged_weeks=sorted(merged.union(new_weeks)))
+        totals.upsert(added.fillna(0, ["watch_cnt", "click_cnt"]), merged_weeks=sorted(merged.union(new_weeks)))
     return totals.read()
 
 

@@ -48,7 +48,9 @@ def prepare_week(sources: Sources, output: str, week: int) -> DataFrame:
     return store.read("ratings")
 
 
-def prepare_train_test(sources: Sources, output: str, fraction: float = holdout.TEST_FRACTION, seed: int = 0) -> DataFrame:
+def prepare_train_test(
+    sources: Sources, output: str, fraction: float = holdout.TEST_FRACTION, seed: int = 0
+) -> DataFrame:
     """Store `train`, all pairs with the test ratings masked, and `test`; return all pairs with both views."""
     marked = holdout.mark_holdout(ratings_table(sources), is_rated(), fraction, seed)
     tables = {"train": holdout.masked_pairs(marked), "test": holdout.held_out_pairs(marked)}

@@ -44,7 +44,8 @@ def baseline_lists(sources: Sources) -> DataFrame:
     def biases(key: str, table: DataFrame, name: str) -> DataFrame:
         return distinct_ids(pairs, key).join(table, key, "left").select(key, F.coalesce("bias", F.lit(0.0)).alias(name))
 
-    subscribers, programs = biases("subsr_id", model.subscribers, "patience"), biases("program_id", model.programs, "appeal")
+    subscribers = biases("subsr_id", model.subscribers, "patience")
+    programs = biases("program_id", model.programs, "appeal")
     entries = chart_lists(subscribers, pairs.where(is_watched()), programs, F.round("appeal", 9))
     prediction = model.global_mean + F.col("patience") + F.col("appeal")
     return entries.select("subsr_id", "rank", "program_id", prediction.alias("pred_rating"))

@@ -25,7 +25,7 @@ _ID = ["side", "id"]
 def _replace_model(model: FactorModel, output: str, **tables: DataFrame) -> DataFrame:
     store = Store(model.programs.sparkSession, output)
     model.save(store, tables)
-    return FactorModel.load(store).stacked()
+    return FactorModel.load(store).stacked().withColumn("bias", F.col("bias").cast("double"))
 
 
 def _with_support(rows: DataFrame, pairs: DataFrame, observed: Column, name: str) -> DataFrame:
@@ -61,9 +61,10 @@ def train_implicit(sources: Sources, output: str, learner: ImplicitLeastSquares
     return _with_support(rows, pairs, is_watched(), "watched_pairs")
 
 
-def update_stored_model(sources: Sources, output: str, learner: Warp = Warp()) -> DataFrame:
+def update_stored_model(sources: Sources, output: str, learner: Warp | None = None) -> DataFrame:
     """Go on training the stored model with current viewing; `is_new` marks the ids that this adds."""
-    stored = FactorModel.from_sources(sources, learner.components)
+    stored = FactorModel.from_sources(sources)
+    learner = learner or Warp(components=stored.components)
     rows = _replace_model(continue_training(stored, ratings_table(sources), is_watched(), learner), output)
     flagged = rows.join(stored.stacked().select(*_ID, F.lit(True).alias("stored")), _ID, "left")
     return flagged.select(*_ID, F.col("stored").isNull().alias("is_new"), "bias", "factors")

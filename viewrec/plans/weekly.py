@@ -53,7 +53,8 @@ class WeeklyJob:
         fit = partial(fit_ranking, observed=is_watched(), learner=self.learner)
         result = evaluate_and_refit(tables.ratings, is_watched(), tables.subscribers, fit)
         seen = tables.ratings.where(is_watched()).select(PAIR)
-        Bundle(result.model, tables.catalog, tables.subscribers, seen, week, result.metrics).publish(f"{self.output}/model")
+        bundle = Bundle(result.model, tables.catalog, tables.subscribers, seen, week, result.metrics)
+        bundle.publish(f"{self.output}/model")
         return result
 
     def run(self) -> DataFrame:

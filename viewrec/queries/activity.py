@@ -9,7 +9,7 @@ from viewrec.plans.incremental import update_audience_summaries
 from viewrec.plans.prepare import source_events
 from viewrec.plans.weekly import FIRST_WEEK
 from viewrec.sources import Sources
-from viewrec.sources.scratch import scratch_folder
+from viewrec.sources.scratch import materialize, scratch_folder
 
 
 def weekly_cut_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +42,5 @@ def genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's taste, as their ratings spread over the genres of the corrected catalogue."""
     sources = Sources.from_parquet(spark, data_dir)
     corrected = catalog.patch_genres(catalog.valid_catalog(sources.catalog), sources.genre_patches)
-    return catalog.genre_profiles(watched_pairs(watch_events(sources.watches)), catalog.program_genres(corrected))
+    genres = materialize(catalog.program_genres(corrected))
+    return catalog.genre_profiles(watched_pairs(watch_events(sources.watches)), genres)

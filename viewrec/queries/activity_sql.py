@@ -51,7 +51,8 @@ GENRE_AFFINITY = statement(
     logs(),
     LINKS,
     CORRECTED_CATALOG,
-    "named AS (SELECT DISTINCT program_id, trim(unnest(string_split(program_genre, ',')), ' ') AS genre FROM corrected)",
+    """named AS (
+    SELECT DISTINCT program_id, trim(unnest(string_split(program_genre, ',')), ' ') AS genre FROM corrected)""",
     "genres AS (SELECT *, count(*) OVER (PARTITION BY program_id) AS n FROM named WHERE genre <> '')",
     """SELECT subsr_id, genre, count(*) AS programs, sum(rating / n) AS weight,
        weight / sum(weight) OVER (PARTITION BY subsr_id) AS share

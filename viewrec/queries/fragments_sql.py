@@ -61,7 +61,8 @@ def id_diversity(audience: str, lists: str = "lists") -> str:
     """A SELECT of the audience's size and of 1 minus the mean cosine over all its pairs of lists."""
     unit = f"""(SELECT subsr_id, rank,
         program_id / nullif(sqrt(sum(program_id::DOUBLE ** 2) OVER (PARTITION BY subsr_id)), 0) AS part FROM {lists})"""
-    cosines = f"SELECT coalesce(sum(a.part * b.part), 0) FROM {unit} a JOIN {unit} b USING (rank) WHERE a.subsr_id <> b.subsr_id"
+    cosines = f"""SELECT coalesce(sum(a.part * b.part), 0)
+        FROM {unit} a JOIN {unit} b USING (rank) WHERE a.subsr_id <> b.subsr_id"""
     return f"""SELECT count(DISTINCT subsr_id) AS subscribers,
        1 - ({cosines}) / nullif(subscribers * (subscribers - 1), 0) AS diversity
 FROM {audience}"""
@@ -77,10 +78,12 @@ def biases(ratings: str, passes: int = 1) -> str:
     shrunken = "count(*) AS ratings, sum(rating - (FROM centre) - bias) / (10 + count(*)) AS bias FROM known"
     for number in range(1, passes + 1):
         steps += [
-            f"program_{number} AS (SELECT program_id, {shrunken} JOIN subscriber_{number - 1} USING (subsr_id) GROUP BY 1)",
+            f"""program_{number} AS (
+                SELECT program_id, {shrunken} JOIN subscriber_{number - 1} USING (subsr_id) GROUP BY 1)""",
             f"subscriber_{number} AS (SELECT subsr_id, {shrunken} JOIN program_{number} USING (program_id) GROUP BY 1)",
         ]
-    return ",\n".join([*steps, f"program_bias AS (FROM program_{passes})", f"subscriber_bias AS (FROM subscriber_{passes})"])
+    steps += [f"program_bias AS (FROM program_{passes})", f"subscriber_bias AS (FROM subscriber_{passes})"]
+    return ",\n".join(steps)
 
 
 FIRST_CUT = logs("week <= 40")

@@ -65,7 +65,9 @@ BIAS_BASELINE_LISTS = statement(
     LINKS,
     biases(f"pairs WHERE {RATED}"),
     """SELECT subsr_id,
-       row_number() OVER (PARTITION BY subsr_id ORDER BY round(coalesce(p.bias, 0), 9) DESC, program_id)::INTEGER AS rank,
+       row_number() OVER (
+           PARTITION BY subsr_id ORDER BY round(coalesce(p.bias, 0), 9) DESC, program_id
+       )::INTEGER AS rank,
        program_id, (FROM centre) + coalesce(s.bias, 0) + coalesce(p.bias, 0) AS pred_rating
 FROM (SELECT * FROM (SELECT DISTINCT subsr_id FROM pairs), (SELECT DISTINCT program_id FROM pairs))
 ANTI JOIN links USING (subsr_id, program_id)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewrec.models.factors import STORED_COMPONENTS
 from viewrec.operators import cowatch, graph, similarity
 from viewrec.operators.clustering import segment_subscribers
 from viewrec.operators.logs import watch_events
 from viewrec.operators.pairs import watched_pairs
 from viewrec.queries.lists import SAMPLE_SUBSCRIBER
+from viewrec.schemas import STORED_COMPONENTS
 from viewrec.sources import Sources
 from viewrec.sources.scratch import materialize
 

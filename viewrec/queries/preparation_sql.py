@@ -18,7 +18,8 @@ from viewrec.queries.fragments_sql import (
 
 def _rules(table: str, **failures: str) -> list[str]:
     return [
-        f"SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS total_rows, {failed} AS failed_rows FROM {table}"
+        f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS total_rows, {failed} AS failed_rows
+        FROM {table}"""
         for rule, failed in failures.items()
     ]
 
@@ -34,7 +35,8 @@ def _log_rules(table: str) -> list[str]:
         null_id=_rows_where("subsr_id IS NULL OR program_id IS NULL"),
         null_time=_rows_where("log_dt IS NULL"),
         unknown_subscriber="count(subsr_id) - " + _rows_where("subsr_id IN (FROM userinfo)"),
-        unknown_program="count(program_id) - " + _rows_where("program_id IN (SELECT program_id FROM vodinfo WHERE e_bool = 0)"),
+        unknown_program="count(program_id) - "
+        + _rows_where("program_id IN (SELECT program_id FROM vodinfo WHERE e_bool = 0)"),
         repeated_row=f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))",
     )
 
@@ -46,7 +48,8 @@ def _id_rules(table: str, key: str) -> list[str]:
 SOURCE_VALIDATION_REPORT = "\nUNION ALL\n".join(
     _log_rules("vods_sumut")
     + _log_rules("contlog")
-    + _rules("vods_sumut", no_ratio=_rows_where(f"{RATIO} IS NULL"), odd_ratio=_rows_where(f"{RATIO} NOT BETWEEN 0 AND 1"))
+    + _rules("vods_sumut", no_ratio=_rows_where(f"{RATIO} IS NULL"))
+    + _rules("vods_sumut", odd_ratio=_rows_where(f"{RATIO} NOT BETWEEN 0 AND 1"))
     + _rules("vodinfo", excluded=_rows_where("e_bool IS DISTINCT FROM 0"))
     + _id_rules("vodinfo", "program_id")
     + _id_rules("userinfo", "subsr_id")
@@ -67,8 +70,10 @@ CLICK_RECENCY_DAYS = statement(FIRST_CUT, _CLICK_AGES, "SELECT subsr_id, program
 PAIR_FEATURES = statement(
     FIRST_CUT,
     _CLICK_AGES,
-    "clicked AS (SELECT subsr_id, program_id, count(program_name) AS n, min(recency) AS age FROM click_ages GROUP BY ALL)",
-    "viewed AS (SELECT subsr_id, program_id, count(rating) AS n, max(rating) AS best FROM activity WHERE is_watch GROUP BY ALL)",
+    """clicked AS (
+    SELECT subsr_id, program_id, count(program_name) AS n, min(recency) AS age FROM click_ages GROUP BY ALL)""",
+    """viewed AS (
+    SELECT subsr_id, program_id, count(rating) AS n, max(rating) AS best FROM activity WHERE is_watch GROUP BY ALL)""",
     """SELECT subsr_id, program_id,
        if(c.n IS NULL, NULL, least(c.n, (SELECT quantile_cont(n, 0.95) FROM clicked))) AS click_cnt,
        (SELECT max(age) FROM clicked) - age AS click_recency, best AS watch_tms_max,

@@ -78,7 +78,8 @@ METRICS_BY_LIST_LENGTH = statement(
     _hits(50),
     "lengths AS (SELECT unnest([5, 10, 20, 50]) AS list_length)",
     """judged AS (
-    SELECT list_length, avg(hit::INTEGER) AS precision, sum(hit::INTEGER) / targets AS recall, max(hit::INTEGER) AS any_hit
+    SELECT list_length, avg(hit::INTEGER) AS precision, sum(hit::INTEGER) / targets AS recall,
+           max(hit::INTEGER) AS any_hit
     FROM wanted JOIN hits USING (subsr_id) JOIN lengths ON rank <= list_length
     GROUP BY list_length, subsr_id, targets)""",
     """SELECT list_length, avg(precision) AS precision, avg(recall) AS recall, avg(any_hit) AS hit_rate
@@ -126,7 +127,9 @@ BIAS_BASELINE_RMSE = statement(
     split(RATED),
     biases(f"marked WHERE {RATED} AND NOT is_test"),
     """SELECT (SELECT count(*) FROM known) AS train_pairs, count(*) AS test_pairs,
-       sqrt(avg((least(greatest((FROM centre) + coalesce(s.bias, 0) + coalesce(p.bias, 0), 0), 1) - rating) ** 2)) AS rmse
+       sqrt(avg(
+           (least(greatest((FROM centre) + coalesce(s.bias, 0) + coalesce(p.bias, 0), 0), 1) - rating) ** 2
+       )) AS rmse
 FROM marked LEFT JOIN subscriber_bias s USING (subsr_id) LEFT JOIN program_bias p USING (program_id)
 WHERE is_test""",
 )

@@ -12,7 +12,8 @@ _PARSED_LINES = r"""fields AS (
     SELECT line_id, [nullif(nullif(x, ''), 'None') FOR x IN string_split(line_text, ',')] AS f FROM watch_lines),
 parsed AS (
     SELECT line_id, f,
-        [if(regexp_full_match(x, '[0-9]{1,18}(\.0)?'), try_cast(split_part(x, '.', 1) AS BIGINT), NULL) FOR x IN f[1:2]] AS ids,
+        [if(regexp_full_match(x, '[0-9]{1,18}(\.0)?'), try_cast(split_part(x, '.', 1) AS BIGINT), NULL)
+            FOR x IN f[1:2]] AS ids,
         if(regexp_full_match(f[5], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND f[5] >= '0001',
            try_strptime(f[5], '%Y-%m-%d %H:%M:%S'), NULL) AS log_dt,
         [if(regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?'), try_cast(x AS DOUBLE), NULL) FOR x IN f[6:7]] AS seconds,

@@ -9,6 +9,7 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -21,9 +22,12 @@ ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write `frame` to a new folder. A lone column is always quoted, or its nulls would be blank lines."""
-    writer = frame.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, quoteAll=len(frame.columns) == 1)
+    """Write `frame` to a new folder.
+
+    Every field is quoted where a line could otherwise be blank, or a file begin with a byte order mark.
+    """
+    quote_all = len(frame.columns) == 1 or frame.dtypes[0][1] == "string"
+    frame.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, quoteAll=quote_all)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

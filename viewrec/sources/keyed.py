@@ -1,10 +1,12 @@
-"""A stored table with one row per key, in which an update writes only the rows that changed."""
+"""Stored tables with one row per non-null key, which jobs update batch by batch."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.sources.store import Segment, Store
@@ -12,57 +14,76 @@ from viewrec.sources.store import Segment, Store
 MAX_SEGMENTS = 8
 
 
-class KeyedTable:
-    """A base segment followed by segments of updates; for each key the newest row counts."""
+@dataclass(frozen=True)
+class KeyedTable(ABC):
+    """The table `name` in a store."""
 
-    def __init__(self, store: Store, name: str, key: Sequence[str]):
-        self.store = store
-        self.name = name
-        self.key = list(key)
+    store: Store
+    name: str
+    key: list[str]
 
     @property
     def exists(self) -> bool:
-        """Whether any rows were ever committed."""
+        """Whether anything was ever committed."""
         return self.name in self.store
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current row of every key."""
-        self.store.verify([self.name])
-        return self._newest(self._layers(self.store.segments(self.name)))
 
-    def with_stored_rows(self, rows: DataFrame) -> DataFrame:
-        """`rows` together with the stored rows of the same keys, ready to be aggregated into updates."""
-        if not self.exists:
-            return rows
-        keys = rows.select(self.key)
-        layers = self._layers(self.store.segments(self.name))
-        return rows.unionByName(self._newest([layer.join(keys, self.key, "left_semi") for layer in layers]))
+    @abstractmethod
+    def upsert(self, rows: DataFrame, **state: Any) -> None:
+        """Update known keys and insert new ones, reading `rows` once, and record `state` in the same commit."""
+
+
+@dataclass(frozen=True)
+class TotalsTable(KeyedTable):
+    """New rows are combined with the stored ones, by one aggregate function per column, into a new table."""
+
+    combine: dict[str, Callable[[str], Column]]
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.name)
 
     def upsert(self, rows: DataFrame, **state: Any) -> None:
-        """Replace or insert `rows`, one per non-null key, and record `state` in the same commit.
-
-        Once segments pile up, the updates are folded into one. The base is rewritten only when the
-        updates have reached half its size, which keeps the cost in proportion to what changed.
-        """
-        segments = self.store.segments(self.name)
-        kept = len(segments)
-        if kept >= MAX_SEGMENTS:
-            kept = 1 if 2 * sum(segment.size for segment in segments[1:]) < segments[0].size else 0
+        rows = rows.select(*self.key, *self.combine)
+        if self.exists:
+            rows = self.read().unionByName(rows)
+        totals = rows.groupBy(self.key).agg(*(total(column).alias(column) for column, total in self.combine.items()))
         change = self.store.change()
-        change.replace(self.name, self._newest([*self._layers(segments[kept:]), rows]), keep=segments[:kept])
+        change.replace(self.name, totals)
         change.commit(**state)
 
-    def _layers(self, segments: Sequence[Segment]) -> list[DataFrame]:
-        return [self.store.read(self.name, [segment]) for segment in segments]
-
-    def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        base, *updates = layers
-        if not updates:
-            return base
-        numbered = [layer.withColumn("layer", F.lit(number)) for number, layer in enumerate(updates)]
-        stacked = reduce(DataFrame.unionByName, numbered)
-        latest = updates[0]
-        if len(updates) > 1:
-            row = F.max_by(F.struct(*base.columns), "layer").alias("row")
-            latest = stacked.groupBy(self.key).agg(row).select("row.*")
-        return base.join(stacked.select(self.key), self.key, "left_anti").unionByName(latest)
+
+class LatestRowTable(KeyedTable):
+    """New rows replace stored ones. Only they are written, which suits small, frequent updates of a large table.
+
+    The table is a base segment followed by segments of updates, in which the newest row of a key counts.
+    """
+
+    def read(self) -> DataFrame:
+        return self._newest(self.store.segments(self.name))
+
+    def upsert(self, rows: DataFrame, **state: Any) -> None:
+        change = self.store.change()
+        change.append(self.name, rows)
+        change.commit(**state)
+        if len(self.store.segments(self.name)) > MAX_SEGMENTS:
+            self._fold()
+
+    def _fold(self) -> None:
+        """Fold the updates into one segment, and into the base only once they have reached half its size."""
+        base, *updates = segments = self.store.segments(self.name)
+        kept = 1 if 2 * sum(segment.size for segment in updates) < base.size else 0
+        change = self.store.change()
+        change.replace(self.name, self._newest(segments[kept:]), keep=segments[:kept])
+        change.commit()
+
+    def _newest(self, segments: Sequence[Segment]) -> DataFrame:
+        if len(segments) <= 1:
+            return self.store.read(self.name, segments)
+        base, *updates = (self.store.read(self.name, [segment]) for segment in segments)
+        numbered = (rows.withColumn("update", F.lit(number)) for number, rows in enumerate(updates))
+        changed = reduce(DataFrame.unionByName, numbered)
+        values = (F.max_by(column, "update").alias(column) for column in base.columns if column not in self.key)
+        return base.join(changed, self.key, "left_anti").unionByName(changed.groupBy(self.key).agg(*values))

@@ -2,8 +2,9 @@
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from functools import cached_property
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +13,16 @@ from viewrec.schemas import Table
 from viewrec.sources.store import Store
 
 
+@dataclass(frozen=True)
 class Sources:
-    """Source tables by role. Each is opened on first use and checked against its declared schema."""
+    """Source tables by role. Each is opened on first use and checked against its declared schema.
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
-        self.spark = spark
-        self._open_table = open_table
+    `model_settings` describes the model in the two factor tables, as `FactorModel.save` records it.
+    """
+
+    spark: SparkSession
+    open_table: Callable[[Table], DataFrame]
+    model_settings: dict[str, Any] = field(default_factory=lambda: {"components": schemas.STORED_COMPONENTS})
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
@@ -27,17 +32,24 @@ class Sources:
     @classmethod
     def from_store(cls, store: Store) -> Self:
         """Tables that an earlier job stored, such as a database extract."""
-        return cls(store.spark, lambda table: store.read(table.name))
+        return cls(store.spark, lambda table: store.read(table.name)).preferring(store)
 
     def replacing(self, frames: dict[str, DataFrame]) -> Self:
         """The same sources with some tables, given by name, taken from elsewhere."""
-        return type(self)(
-            self.spark, lambda table: frames[table.name] if table.name in frames else self._open_table(table)
-        )
+
+        def open_table(table: Table) -> DataFrame:
+            return frames[table.name] if table.name in frames else self.open_table(table)
+
+        return replace(self, open_table=open_table)
+
+    def preferring(self, store: Store) -> Self:
+        """The same sources, except for the tables that `store` holds, such as an extract or a trained model."""
+        stored = {table.name: store.read(table.name) for table in schemas.TABLES if table.name in store}
+        return replace(self.replacing(stored), model_settings=store.state.get("model", self.model_settings))
 
     def read(self, table: Table) -> DataFrame:
         """Open a table; raises `SchemaError` on a missing or wrongly typed column."""
-        return table.conform(self._open_table(table))
+        return table.conform(self.open_table(table))
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which the source tables go by their own names, leaving no views in the session."""

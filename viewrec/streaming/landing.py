@@ -56,9 +56,9 @@ def quarantined_rows(spark: SparkSession, log: Table, output: str) -> DataFrame:
 def landing_summary(spark: SparkSession, output: str) -> DataFrame:
     """The stored `row_count` and distinct `subscribers` per `log_name`, `status` and `log_week`."""
     week = F.coalesce(sunday_week("log_dt"), F.lit(UNDATED_WEEK)).alias("log_week")
-    logs = [_all_rows(spark, log, output).select(F.lit(log.name).alias("log_name"), "status", week, "subsr_id") for log in LOGS]
+    logs = [_all_rows(spark, log, output).withColumn("log_name", F.lit(log.name)) for log in LOGS]
     return (
-        reduce(DataFrame.unionByName, logs)
+        reduce(DataFrame.unionByName, (rows.select("log_name", "status", week, "subsr_id") for rows in logs))
         .groupBy("log_name", "status", "log_week")
         .agg(F.count("*").alias("row_count"), F.count_distinct("subsr_id").alias("subscribers"))
     )

@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewrec.models import FactorModel
-from viewrec.operators.logs import dated
 from viewrec.operators.matrices import histories
 from viewrec.operators.pairs import is_watched
 from viewrec.operators.recommend import Recommender
 from viewrec.schemas import PAIR
 from viewrec.sources import Store
-from viewrec.sources.keyed import KeyedTable
+from viewrec.sources.keyed import KeyedTable, LatestRowTable, TotalsTable
 from viewrec.streaming.runtime import upsert_batches
 
 
 def fresh_lists_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_list_refresh` keeps: one list per viewer."""
-    return KeyedTable(Store(spark, output), "lists", ["subsr_id"])
+    return LatestRowTable(Store(spark, output), "lists", ["subsr_id"])
 
 
-def start_list_refresh(events: DataFrame, model: FactorModel, output: str, interval: str | None = None) -> StreamingQuery:
+def start_list_refresh(
+    events: DataFrame, model: FactorModel, output: str, interval: str | None = None
+) -> StreamingQuery:
     """After each batch, rank the model's programmes anew for the subscribers who watched something in it.
 
     The state is each viewer's set of watched programmes, which the catalogue bounds.
@@ -32,7 +33,7 @@ def start_list_refresh(events: DataFrame, model: FactorModel, output: str, inter
 
 def list_uptake_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_list_uptake` keeps."""
-    return KeyedTable(Store(spark, output), "uptake", ["log_date"])
+    return TotalsTable(Store(spark, output), "uptake", ["log_date"], {"viewings": F.sum, "recommended": F.sum})
 
 
 def start_list_uptake(
@@ -42,16 +43,12 @@ def start_list_uptake(
 
     A batch is reduced to counts per pair and day before it meets the lists, so a busy account stays small.
     """
-    table = list_uptake_table(events.sparkSession, output)
-    viewings = dated(events).where(is_watched() & (F.col("log_week") > after_week))
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("log_date").agg(*(F.sum(name).alias(name) for name in ("viewings", "recommended")))
+    later = events.where(is_watched() & (F.col("log_week") > after_week))
+    viewings = later.select(*PAIR, F.to_date("log_dt").alias("log_date"))
 
-    def add_batch(batch: DataFrame) -> DataFrame:
+    def compare(batch: DataFrame) -> DataFrame:
         counted = batch.groupBy(*PAIR, "log_date").agg(F.count("*").alias("viewings"))
         followed = F.when(F.array_contains("program_ids", F.col("program_id")), F.col("viewings")).otherwise(0)
-        days = by_day(counted.join(lists, "subsr_id", "left").withColumn("recommended", followed))
-        return by_day(days.unionByName(table.read())) if table.exists else days
+        return counted.join(lists, "subsr_id", "left").withColumn("recommended", followed)
 
-    return upsert_batches(viewings.select(*PAIR, F.col("log_dt").cast("date").alias("log_date")), table, interval, add_batch)
+    return upsert_batches(viewings, list_uptake_table(events.sparkSession, output), interval, compare)

@@ -1,16 +1,22 @@
 """What the streaming jobs share: the file source, triggers, and a sink that applies each batch once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewrec.schemas import Table
 from viewrec.sources.keyed import KeyedTable
-from viewrec.sources.scratch import cached
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark, state outgrows the executors' heap, so it is kept on disk and checkpointed by changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving_rows(spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -36,23 +42,28 @@ def upsert_batches(
     """Start a query that upserts `to_rows` of each batch of `updates` into `table`.
 
     The batch number is committed with the rows. If Spark replays a batch after a stop, it is still computed,
-    so that the streaming state catches up, but not applied again. State is kept in RocksDB unless the session
-    chooses otherwise, because without a watermark it outgrows the executors' heap.
+    so that the streaming state catches up, but not applied again.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            has_news = batch.count() > 0 and number > table.store.state.get("last_batch", -1)
-            if has_news or not table.exists:
-                table.upsert(to_rows(batch), last_batch=number)
+        if number > table.store.state.get("last_batch", -1):
+            table.upsert(to_rows(batch), last_batch=number)
+        else:
+            batch.count()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
-    writer = triggered(writer, f"{table.store.root}/_checkpoint", interval)
-    settings = updates.sparkSession.conf
-    if settings.get(_STATE_PROVIDER, None) is not None:
-        return writer.start()
-    settings.set(_STATE_PROVIDER, _ON_DISK_STATE)
+    with _state_defaults(updates.sparkSession):
+        return triggered(writer, f"{table.store.root}/_checkpoint", interval).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for just as long as a query needs to copy them."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
-        return writer.start()
+        yield
     finally:
-        settings.unset(_STATE_PROVIDER)
+        for key in unset:
+            spark.conf.unset(key)

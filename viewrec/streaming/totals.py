@@ -9,7 +9,7 @@ from viewrec.operators.logs import dated
 from viewrec.operators.pairs import pair_totals, watched_flag
 from viewrec.schemas import PAIR
 from viewrec.sources import Store
-from viewrec.sources.keyed import KeyedTable
+from viewrec.sources.keyed import KeyedTable, LatestRowTable, TotalsTable
 from viewrec.streaming.runtime import upsert_batches
 
 _PROGRAM_WEEK = ["week_start", "program_id"]
@@ -17,7 +17,7 @@ _PROGRAM_WEEK = ["week_start", "program_id"]
 
 def pair_ratings_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_pair_ratings` keeps."""
-    return KeyedTable(Store(spark, output), "pair_ratings", PAIR)
+    return LatestRowTable(Store(spark, output), "pair_ratings", PAIR)
 
 
 def start_pair_ratings(events: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -28,7 +28,8 @@ def start_pair_ratings(events: DataFrame, output: str, interval: str | None = No
 
 def weekly_audience_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_weekly_audience` keeps."""
-    return KeyedTable(Store(spark, output), "weekly_audience", _PROGRAM_WEEK)
+    combine = {"audience": F.sum, "watch_rows": F.max, "click_rows": F.max}
+    return TotalsTable(Store(spark, output), "weekly_audience", _PROGRAM_WEEK, combine)
 
 
 def start_weekly_audience(events: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -38,7 +39,6 @@ def start_weekly_audience(events: DataFrame, output: str, interval: str | None =
     programme spreads over all partitions. A member is new if their first batch is also their latest, and the
     stored audience grows by the new members. A second grouping of the same aggregate keeps the row totals.
     """
-    table = weekly_audience_table(events.sparkSession, output)
     member = [*_PROGRAM_WEEK, "subsr_id"]
     updates = (
         dated(events)
@@ -50,11 +50,5 @@ def start_weekly_audience(events: DataFrame, output: str, interval: str | None =
             F.count_if(~F.col("is_watch")).alias("click_rows"),
         )
     )
-    joined = (F.col("is_new") & F.col("subsr_id").isNotNull()).cast("long").alias("audience")
-
-    def combined(rows: DataFrame) -> DataFrame:
-        totals = (F.max(name).alias(name) for name in ("watch_rows", "click_rows"))
-        return rows.groupBy(_PROGRAM_WEEK).agg(F.sum("audience").alias("audience"), *totals)
-
-    changes = updates.select(*_PROGRAM_WEEK, joined, "watch_rows", "click_rows")
-    return upsert_batches(changes, table, interval, lambda batch: combined(table.with_stored_rows(combined(batch))))
+    changes = updates.withColumn("audience", (F.col("is_new") & F.col("subsr_id").isNotNull()).cast("long"))
+    return upsert_batches(changes, weekly_audience_table(events.sparkSession, output), interval)
