@@ -1,6 +1,8 @@
-"""Comparing a Spark result with DuckDB's over the same tables."""
+"""Looking at Spark results and plans, and comparing results with DuckDB's over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from typing import Any
 
 import duckdb
@@ -54,6 +56,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _alike(found, wanted), f"{found} != {wanted}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """A small result as sorted tuples."""
     return _sorted_rows(frame.toArrow())

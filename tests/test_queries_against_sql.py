@@ -1,10 +1,11 @@
 """Every query whose result SQL can state must equal DuckDB's, on realistic, awkward and empty tables."""
 
+import re
 from functools import partial
 
 import pytest
 
-from tests.comparison import assert_same_rows, duckdb_result
+from tests.comparison import assert_same_rows, duckdb_result, physical_plan
 from viewrec.queries import (
     activity,
     activity_sql,
@@ -80,12 +81,15 @@ STATED_QUERIES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES])
-def test_query_equals_its_sql(spark, small_dir, awkward_dir, empty_dir, query, sql):
+def test_query_equals_its_sql_with_a_sound_plan(spark, small_dir, awkward_dir, empty_dir, query, sql):
     def compare(data_dir):
         try:
-            assert_same_rows(query(spark, data_dir), duckdb_result(data_dir, sql))
+            result = query(spark, data_dir)
+            assert_same_rows(result, duckdb_result(data_dir, sql))
         except Exception as error:
             error.add_note(f"tables: {data_dir}")
             raise
+        return result
 
-    concurrently(spark, [partial(compare, data_dir) for data_dir in (small_dir, awkward_dir, empty_dir)])
+    result, *_ = concurrently(spark, [partial(compare, data_dir) for data_dir in (small_dir, awkward_dir, empty_dir)])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

@@ -54,6 +54,8 @@ def pack(elements: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def unpack(column: ArrowColumn, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The elements and list lengths behind a packed column."""
+    if not len(column):
+        return np.empty(0, dtype), np.empty(0, np.int32)
     packed = _contiguous(column).cast(pa.binary())
     _, ends, content = packed.buffers()
     ends = np.frombuffer(ends, np.int32)[packed.offset : packed.offset + len(packed) + 1]

@@ -37,7 +37,9 @@ PROGRAMS_PER_BLOCK = 50_000
 STEPS_PER_CHECKPOINT = 10
 MAX_TASKS = 20_000
 REPORTS_PER_SUM = 1024
+EXAMPLES_PER_ROW = 50_000
 
+_EXAMPLE = np.dtype([("subsr_id", np.int64), ("program_id", np.int64), ("value", np.float32)])
 _KEY = [T.StructField("side", T.StringType()), T.StructField("id", T.LongType())]
 _STATES = T.StructType([*_KEY, T.StructField("state", T.ArrayType(T.FloatType()))])
 _REPORTS = T.StructType([*_KEY, T.StructField("block", T.IntegerType()), T.StructField("report", T.BinaryType())])
@@ -130,14 +132,23 @@ def _load_states(learner: Learner, states: pa.Table, side: str) -> tuple[np.ndar
     return ids, matrix
 
 
-def _train_block(learner: Learner, step: int, examples: pa.Table, states: pa.Table) -> pa.Table:
+def _pack_examples(rows: pa.Table) -> pa.Table:
+    """A block's examples as a few long rows, so that the steps neither sort nor convert them one by one."""
+    rows = rows.sort_by([(name, "ascending") for name in PAIR])
+    examples = np.rec.fromarrays([to_vector(rows[name]) for name in _EXAMPLE.names], _EXAMPLE)
+    lengths = np.diff(np.arange(0, len(rows), EXAMPLES_PER_ROW), append=len(rows))
+    return pa.table({"home": rows["group"][: len(lengths)], "examples": pack(examples, lengths)})
+
+
+def _train_block(learner: Learner, step: int, packed: pa.Table, states: pa.Table) -> pa.Table:
     number = states["block"][0].as_py()
+    examples, _ = unpack(packed["examples"], _EXAMPLE)
     subscriber_ids, subscribers = _load_states(learner, states, "subscriber")
     program_ids, programs = _load_states(learner, states, "program")
-    rows = np.searchsorted(subscriber_ids, to_vector(examples["subsr_id"]))
-    columns = np.searchsorted(program_ids, to_vector(examples["program_id"]))
-    order = np.argsort(rows * len(program_ids) + columns)
-    block = Block(subscribers, programs, rows[order], columns[order], to_vector(examples["value"])[order])
+    rows = np.searchsorted(subscriber_ids, examples["subsr_id"])
+    columns = np.searchsorted(program_ids, examples["program_id"])
+    order = np.argsort(rows * len(program_ids) + columns, kind="stable")
+    block = Block(subscribers, programs, rows[order], columns[order], examples["value"][order])
     reports = learner.learn(block, learner.schedule()[step], np.random.default_rng([learner.seed, step, number]))
     sides = (("subscriber", subscriber_ids, subscribers), ("program", program_ids, reports))
     return pa.concat_tables(
@@ -220,7 +231,8 @@ def train_in_blocks(examples: DataFrame, states: DataFrame, learner: Learner, la
     if layout.stride > 1:
         by_program = examples.groupBy(F.lit("program").alias("side"), F.col("program_id").alias("id"))
         homes = materialize(by_program.agg(F.collect_set(home).alias("homes")))
-    blocks = _grouped(examples.select(*PAIR, F.col("value").cast("float")), home, layout)
+    by_home = _grouped(examples.select(*PAIR, F.col("value").cast("float")), home, layout)
+    blocks = _grouped(by_home.applyInArrow(_pack_examples, "home int, examples binary"), F.col("home"), layout)
     for step in range(len(learner.schedule())):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             states = materialize(states)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.functions.batches import offsets, to_vector
+from viewrec.functions.numbers import clip
 from viewrec.schemas import PAIR
 
 TEST_FRACTION = 0.25
@@ -19,6 +20,7 @@ TEST_FRACTION = 0.25
 # The leading hex digits that serve as a hash's position on a 64-bit scale.
 POSITION_DIGITS = 15
 GROUPS_PER_DOUBLING = 1024
+REACH_DIVISOR = 32
 
 
 def pair_hash(seed: int) -> Column:
@@ -26,9 +28,12 @@ def pair_hash(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *(F.col(name).cast("string") for name in PAIR)))
 
 
-def _ranges_around(hashes: DataFrame, guess: int) -> pa.Table:
-    """Counts per range of positions; ranges are narrow near `guess` and widen with distance, 123,000 at most."""
-    distance = F.col("position") - guess
+def _ranges_around(hashes: DataFrame, guess: int, reach: int) -> pa.Table:
+    """Counts per range of positions, of which there are at most 113,000 however many hashes there are.
+
+    Ranges are narrow near `guess` and widen with the distance; beyond `reach`, each side is a single range.
+    """
+    distance = clip(F.col("position") - guess, -reach, reach)
     ranges = hashes.groupBy(F.signum(distance) * F.floor(F.log2(F.abs(distance) + 1) * GROUPS_PER_DOUBLING))
     counted = ranges.agg(F.min("position").alias("low"), F.max("position").alias("high"), F.count("*").alias("size"))
     return counted.select("low", "high", "size").toArrow().sort_by("low")
@@ -42,9 +47,10 @@ def _test_boundary(hashes: DataFrame, fraction: float) -> str:
     million pairs and two for a trillion.
     """
     hashes = hashes.withColumn("position", F.conv(F.substring("hash", 1, POSITION_DIGITS), 16, 10).cast("long"))
-    missing, guess = None, round(fraction * 16**POSITION_DIGITS)
+    low, high = 0, 16**POSITION_DIGITS
+    missing, guess = None, round(fraction * high)
     while True:
-        ranges = _ranges_around(hashes, guess)
+        ranges = _ranges_around(hashes, guess, (high - low) // REACH_DIVISOR + 1)
         before = offsets(to_vector(ranges["size"]))
         if missing is None:
             missing = math.ceil(Fraction(str(fraction)) * int(before[-1]))

@@ -52,8 +52,9 @@ def histories(rows: DataFrame, seen: Column) -> DataFrame:
 
 def single_history(rows: DataFrame, seen: Column, subscriber: int) -> DataFrame:
     """The history of one subscriber; it is empty, not absent, if they have no rows."""
-    own_rows = rows.where(F.col("subsr_id") == subscriber)
-    return own_rows.agg(F.lit(subscriber).cast("long").alias("subsr_id"), programs_where(seen).alias("seen"))
+    # A plain literal would be folded into later join conditions and turn them into nested loops.
+    key = F.coalesce(F.max("subsr_id"), F.lit(subscriber)).alias("subsr_id")
+    return rows.where(F.col("subsr_id") == subscriber).agg(key, programs_where(seen).alias("seen"))
 
 
 def holdout_histories(marked: DataFrame, observed: Column) -> DataFrame:

@@ -4,12 +4,15 @@ A *list* is one row per subscriber with the arrays `program_ids` and `scores`, b
 metrics, the wide table and the JSON documents need no further shuffle.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.models.factors import FactorModel
 from viewrec.operators.logs import distinct_ids
 from viewrec.operators.matching import Matcher, Ranking
+from viewrec.operators.matrices import single_history
 from viewrec.operators.shortlists import match_shortlists
 
 LIST_LENGTH = 10
@@ -41,6 +44,11 @@ class Recommender:
         """The exact list of each subscriber in `histories`, without what they have `seen`; other columns stay."""
         return _as_lists(self._matcher.match(_seekers(self._model, histories)))
 
+    def single_list(self, subscriber: int, rows: DataFrame, seen: Column) -> DataFrame:
+        """The list of one subscriber, reading only their own pairs or events and their own factors."""
+        model = replace(self._model, subscribers=self._model.subscribers.where(F.col("subsr_id") == subscriber))
+        return _as_lists(self._matcher.match(_seekers(model, single_history(rows, seen, subscriber))))
+
 
 def approximate_lists(
     model: FactorModel, candidates: DataFrame, histories: DataFrame, length: int = LIST_LENGTH

@@ -7,7 +7,7 @@ from viewrec.models import SquaredError, fit_explicit
 from viewrec.models.biases import fit_biases
 from viewrec.operators.holdout import held_out_pairs, mark_holdout, masked_pairs
 from viewrec.operators.logs import watch_events
-from viewrec.operators.matrices import holdout_histories, single_history
+from viewrec.operators.matrices import holdout_histories
 from viewrec.operators.metrics import list_quality, rmse
 from viewrec.operators.pairs import is_rated, rated_pairs
 from viewrec.operators.recommend import Recommender
@@ -27,7 +27,7 @@ def run_explicit_recommendation(
     Returns the entries as read back. Programmes that the subscriber has only in the test quarter can appear.
     """
     train = masked_pairs(mark_holdout(ratings_table(sources), is_rated()))
-    top_ten = Recommender(fit_explicit(train, learner), train).lists(single_history(train, is_rated(), subscriber))
+    top_ten = Recommender(fit_explicit(train, learner), train).single_list(subscriber, train, is_rated())
     write_list_document(top_ten, f"{output}/{LIST_FILE}")
     entries = read_list_documents(sources.spark, [f"{output}/{LIST_FILE}"], one_per_file=True)
     return entries.select("subsr_id", (F.col("list_index") + 1).alias("rank"), "program_id", "pred_rating")

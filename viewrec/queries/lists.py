@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewrec.functions.numbers import clip
 from viewrec.models.factors import RATING_RANGE, FactorModel
 from viewrec.operators.logs import distinct_ids, watch_events
-from viewrec.operators.matrices import histories, single_history
+from viewrec.operators.matrices import histories
 from viewrec.operators.pairs import is_watched, pair_universe, watched_pairs
 from viewrec.operators.popularity import chart_lists, viewer_counts
 from viewrec.operators.recommend import Recommender, approximate_lists, list_entries, wide_lists
@@ -31,8 +31,8 @@ def score_logged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_subscriber(spark: SparkSession, data_dir: str, subscriber: int = SAMPLE_SUBSCRIBER) -> DataFrame:
     """One subscriber's ten best unwatched programmes under the stored model."""
     sources = Sources.from_parquet(spark, data_dir)
-    history = single_history(watch_events(sources.watches), is_watched(), subscriber)
-    return list_entries(Recommender(FactorModel.from_sources(sources), source_events(sources)).lists(history))
+    recommender = Recommender(FactorModel.from_sources(sources), source_events(sources))
+    return list_entries(recommender.single_list(subscriber, watch_events(sources.watches), is_watched()))
 
 
 def recommend_for_all(spark: SparkSession, data_dir: str) -> DataFrame:
