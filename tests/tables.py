@@ -31,7 +31,7 @@ TITLES = [
     "None",
     "\ttab",
     "드라마",
-    "드",
+    "\u1103\u1173",
     "🎬",
 ]
 GENRES = [None, "", "드라마", " 드라마 ,코미디,", "SF,sf,SF", ",,", "여행,\t토크", "코미디, 여행"]

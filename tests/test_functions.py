@@ -76,3 +76,11 @@ def test_a_source_with_a_missing_or_wrong_column_is_rejected(awkward):
 def test_a_source_may_have_narrower_types_other_case_and_extra_columns(spark):
     conformed = schemas.SUBSCRIBERS.conform(frame(spark, "note string, SUBSR_ID int", [("x", 1)]))
     assert conformed.dtypes == [("subsr_id", "bigint")]
+
+
+def test_float_ids_and_text_times_are_converted_on_request(awkward):
+    clicks = awkward.clicks.where("program_id IS NULL OR program_id < 100")
+    loose = {"program_id": F.coalesce("program_id", F.lit(math.nan)), "log_dt": F.col("log_dt").cast("string")}
+    assert rows(awkward.replacing({"contlog": clicks.withColumns(loose)}).converting().clicks) == rows(clicks)
+    with pytest.raises(Exception, match="column log_dt: soon is no timestamp_ntz"):
+        rows(schemas.CLICKS.convert(clicks.withColumn("log_dt", F.lit("soon"))))

@@ -15,6 +15,7 @@ from viewrec.operators.holdout import mark_holdout, masked_pairs
 from viewrec.operators.metrics import list_quality
 from viewrec.operators.pairs import is_watched
 from viewrec.plans.evaluation import trial_lists
+from viewrec.plans.serving import FEW_VIEWERS
 from viewrec.plans.training import train_genre_model
 from viewrec.queries import fragments_sql, training
 from viewrec.session import concurrently
@@ -205,6 +206,15 @@ def test_genres_rank_programmes_whose_viewing_was_withheld(spark, medium_dir, gr
     assert full > max(0.65, biased + 0.1)
 
 
+def test_discovery_lists_hold_only_little_watched_programmes_and_some_unwatched_ones(spark, small_dir):
+    watched = rating_grid(small_dir) > 0
+    entries = fitted(training.genre_discovery_lists, spark, small_dir)
+    viewers = watched.sum().reindex(entries.program_id, fill_value=0)
+    assert len(entries) == 10 * watched.any(axis=1).sum()
+    assert (viewers.min(), viewers.max()) == (0, FEW_VIEWERS)
+    assert not watched.stack().reindex(zip(entries.subsr_id, entries.program_id), fill_value=False).any()
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -37,6 +37,7 @@ STATED_QUERIES = [
     (preparation.weekly_prepare_run, preparation_sql.WEEKLY_RATINGS),
     (preparation.train_test_prepare_run, preparation_sql.TRAIN_TEST_SPLIT),
     (preparation.indexed_interactions, preparation_sql.INDEXED_INTERACTIONS),
+    (preparation.weighted_interactions, preparation_sql.WEIGHTED_INTERACTIONS),
     (preparation.rating_matrix, preparation_sql.RATING_MATRIX),
     (preparation.seen_matrix, preparation_sql.SEEN_MATRIX),
     (preparation.holdout_targets, preparation_sql.HOLDOUT_TARGETS),
@@ -52,8 +53,10 @@ STATED_QUERIES = [
     (lists.recommendations_wide, lists_sql.WIDE_LISTS),
     (lists.recommendations_json_publish, lists_sql.DOCUMENT_ENTRIES),
     (lists.titled_lists_with_fallback, lists_sql.TITLED_LISTS),
+    (lists.bundle_lists, lists_sql.BUNDLE_LISTS),
     (lists.bias_baseline_lists, lists_sql.BIAS_BASELINE_LISTS),
     (lists.popularity_lists, lists_sql.POPULARITY_LISTS),
+    (quality.recommendation_hits, quality_sql.RECOMMENDATION_HITS),
     (quality.holdout_running_hits, quality_sql.HOLDOUT_RUNNING_HITS),
     (quality.subscriber_ranking_metrics, quality_sql.SUBSCRIBER_RANKING_METRICS),
     (quality.holdout_list_diversity, quality_sql.HOLDOUT_LIST_DIVERSITY),

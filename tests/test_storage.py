@@ -15,6 +15,7 @@ from viewrec import schemas
 from viewrec.operators.logs import through_week
 from viewrec.plans.extract import DATABASE_TABLES, export_csv, export_query, extract_database
 from viewrec.sources import Sources, Store, keyed, list_documents, scratch
+from viewrec.sources.dashboard import MetricHistory
 from viewrec.sources.database import Database
 from viewrec.sources.store import IncompleteStoreError
 
@@ -73,7 +74,8 @@ def test_upserts_keep_the_newest_row_while_segments_are_folded(spark, output, mo
 
 
 def test_csv_gives_awkward_text_back_to_spark_and_to_other_readers(spark, output):
-    texts = [*TITLES, "﻿mark", "nul\0byte", '""', "\n", "\r", " ", "\\N", '\\"', ",", "end\n"]
+    # Made-up text that is meant to break a CSV writer.
+    texts = [*TITLES, "\ufeffmark", "nul\0byte", '""', "\n", "\r", " ", "\\N", '\\"', ",", "end\n"]
     texts += [first + second for first in texts[1:] for second in texts[1:]]
     original = [(text, number, datetime(2023, 3, 12, 2, 30, 0, number)) for number, text in enumerate(texts)]
     returned = export_csv(frame(spark, "text string, n bigint, at timestamp_ntz", original), output)
@@ -104,6 +106,15 @@ def test_list_documents_keep_ids_and_scores_exactly(spark, output):
     assert rows(list_documents.read_list_documents(spark, [output])) == entries
 
 
+def test_a_series_is_continued_and_keeps_one_point_per_week_in_order(spark, tmp_path):
+    series = tmp_path / "map.json"
+    series.write_text(json.dumps({"columns": [["MAP(2023.08.01)"]], "values": [[0.9]]}))
+    for week, value in [(41, 0.5), (40, None), (41, 0.25)]:
+        MetricHistory(spark, str(tmp_path)).record(week, {"map_at_k": value})
+    assert json.loads(series.read_text()) == {"columns": [["MAP(2023.08.01)"]], "values": [[0.9], [None], [0.25]]}
+    assert MetricHistory(spark, str(tmp_path)).next_week(first_week=1) == 42
+
+
 @pytest.fixture(scope="module")
 def storable(awkward):
     """The awkward sources without the non-finite numbers that a database cannot hold."""

@@ -61,7 +61,7 @@ def _open_sources(spark: SparkSession, arguments: Namespace) -> Sources:
         sources = sources.replacing(logs)
     for folder in arguments.stored:
         sources = sources.preferring(Store(spark, folder))
-    return sources
+    return sources.converting() if arguments.convert_types else sources
 
 
 def _run_job(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
@@ -119,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--sources", required=True, help="a folder of <table>.parquet source tables")
         command.add_argument("--stored", action="append", default=[], help="a job's output to take source tables from")
         command.add_argument("--landed", help="the output of stream-landing, to take both logs from")
+        command.add_argument("--convert-types", action="store_true", help="accept ids as floats and times as text")
         for option, settings in options.items():
             command.add_argument(f"--{option.replace('_', '-')}", **settings)
 

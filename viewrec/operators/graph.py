@@ -49,10 +49,13 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
 
 
 def _star_step(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step (Kiveris et al. 2014), built on partial aggregates."""
+    """One large-star and one small-star step (Kiveris et al. 2014).
+
+    Minima come from partial aggregates and are stored, so that Spark can split the join partition of a hub.
+    """
 
     def lowest_neighbours(of: DataFrame, name: str) -> DataFrame:
-        return of.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+        return materialize(of.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest")))
 
     lifted = edges.join(lowest_neighbours(edges, "low"), "low", "left")
     large = materialize(lifted.select("high", F.coalesce("lowest", "low").alias("low")).distinct())

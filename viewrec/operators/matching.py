@@ -23,6 +23,7 @@ MAX_BROADCAST_VALUES = 8_000_000
 OFFERS_PER_TILE = 50_000
 SEEKERS_PER_GROUP = 50_000
 SCORES_PER_STEP = 1_000_000
+MIN_SEEKERS_PER_STEP = 32
 RESCORED_PER_STEP = 20_000
 
 VECTOR_COLUMNS = ["id", "bias", "factors"]
@@ -122,7 +123,7 @@ def match_batch(batch: Rows, offers: Vectors, ranking: Ranking) -> Matches:
     slack = 2 * (width + 3) * np.finfo(np.float32).eps + resolution / scale
     lowest, highest = ((limit - seekers.bias) / scale for limit in ranking.clip or (-np.inf, np.inf))
 
-    step = max(1, SCORES_PER_STEP // len(offers.ids))
+    step = max(MIN_SEEKERS_PER_STEP, SCORES_PER_STEP // len(offers.ids))
     for start in range(0, len(batch), step):
         part = slice(start, start + step)
         rough = left[part] @ right

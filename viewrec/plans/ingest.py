@@ -14,7 +14,11 @@ from viewrec.sources.scratch import materialize
 
 
 def _not_yet_in(lines: DataFrame, store: Store, table: str) -> DataFrame:
-    return lines.join(store.read(table).select("line_id"), "line_id", "left_anti") if table in store else lines
+    """The lines that a table lacks. Numbers rise with receipt, so the lower bound skips most stored files."""
+    if table not in store:
+        return lines
+    stored = store.read(table).where(F.col("line_id") >= lines.agg(F.min("line_id")).scalar())
+    return lines.join(stored.select("line_id"), "line_id", "left_anti")
 
 
 def ingest_lines(sources: Sources, output: str) -> DataFrame:

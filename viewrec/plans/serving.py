@@ -17,7 +17,9 @@ from viewrec.plans.prepare import ratings_table, source_events
 from viewrec.session import concurrently
 from viewrec.sources import Sources, Store
 from viewrec.sources.list_documents import read_list_documents, write_list_documents
-from viewrec.sources.scratch import materialize_all
+from viewrec.sources.scratch import materialize, materialize_all
+
+FEW_VIEWERS = 3
 
 
 def stored_model_lists(sources: Sources, seen: Column, week: int | None = None) -> DataFrame:
@@ -28,9 +30,9 @@ def stored_model_lists(sources: Sources, seen: Column, week: int | None = None)
 
 def stored_weekly_lists(sources: Sources, week: int) -> DataFrame:
     """The stored model's lists for the eligible subscribers who are logged in the cut at `week`."""
-    events = source_events(sources, week)
-    eligible = below_largest_logged(sources.subscribers, events)
-    return served_lists(FactorModel.from_sources(sources), events, is_watched(), eligible)
+    pairs = ratings_table(sources, week)
+    eligible = below_largest_logged(sources.subscribers, pairs)
+    return served_lists(FactorModel.from_sources(sources), pairs, is_watched(), eligible)
 
 
 def baseline_lists(sources: Sources) -> DataFrame:
@@ -51,6 +53,18 @@ def baseline_lists(sources: Sources) -> DataFrame:
     return entries.select("subsr_id", "rank", "program_id", prediction.alias("pred_rating"))
 
 
+def discovery_lists(sources: Sources, model: FactorModel, max_viewers: int = FEW_VIEWERS) -> DataFrame:
+    """Every viewer's list among the valid catalogue programmes that few or none have watched.
+
+    Such programmes rarely outscore a hit, so they get a shelf of their own. It takes a genre-aware model.
+    """
+    watched = materialize(watched_pairs(watch_events(sources.watches)))
+    established = viewer_counts(watched).where(F.col("viewers") > max_viewers)
+    listed = model.programs.join(valid_catalog(sources.catalog), "program_id", "left_semi")
+    candidates = listed.join(established, "program_id", "left_anti")
+    return Recommender(model, candidates).lists(histories(watched, is_watched()))
+
+
 def publish_list_documents(sources: Sources, output: str) -> DataFrame:
     """Replace the JSON `documents`, one line per subscriber, and return their entries as read back.
 

@@ -18,6 +18,7 @@ from viewrec.schemas import PAIR
 from viewrec.sources import Sources, Store
 from viewrec.sources.dashboard import MetricHistory
 
+# The last week of the first cut: ten weeks of logs, which begin in week 31.
 FIRST_WEEK = 40
 
 

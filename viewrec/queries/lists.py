@@ -11,6 +11,7 @@ from viewrec.operators.pairs import is_watched, pair_universe, watched_pairs
 from viewrec.operators.popularity import chart_lists, viewer_counts
 from viewrec.operators.recommend import Recommender, approximate_lists, list_entries, wide_lists
 from viewrec.plans import serving
+from viewrec.plans.bundle import Bundle, publish_stored_model
 from viewrec.plans.prepare import source_events
 from viewrec.plans.weekly import FIRST_WEEK
 from viewrec.schemas import PAIR
@@ -62,6 +63,13 @@ def titled_lists_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.publish_titled_lists(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "lists"))
 
 
+def bundle_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed subscriber's top ten, served from a published bundle without reading the logs again."""
+    output = scratch_folder(spark, "bundle")
+    publish_stored_model(Sources.from_parquet(spark, data_dir), output, FIRST_WEEK)
+    return list_entries(Bundle.load(spark, output).lists())
+
+
 def bias_baseline_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists straight from the logs, by mean rating and shrunken biases."""
     return serving.baseline_lists(Sources.from_parquet(spark, data_dir))

@@ -60,6 +60,8 @@ TITLED_LISTS = statement(
     "SELECT subsr_id, rank, program_id, program_name, source, score FROM lists JOIN titles USING (program_id)",
 )
 
+BUNDLE_LISTS = statement(FIRST_CUT, model_lists(audience=_LISTED, candidates="program_factors"), _ENTRIES)
+
 BIAS_BASELINE_LISTS = statement(
     logs(),
     LINKS,

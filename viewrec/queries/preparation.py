@@ -86,6 +86,12 @@ def indexed_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepare_indexed_matrix(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "matrix"))
 
 
+def weighted_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the weekly model trains on: the first cut's watched pairs, each weighted by its rating."""
+    viewings = logs.through_week(logs.watch_events(Sources.from_parquet(spark, data_dir).watches), FIRST_WEEK)
+    return matrices.weighted_interactions(pairs.watched_pairs(viewings), is_watched())
+
+
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber-by-programme matrix of ratings, one sparse row per subscriber."""
     return matrices.rating_rows(pairs.pair_ratings(source_events(Sources.from_parquet(spark, data_dir))))

@@ -126,6 +126,10 @@ INDEXED_INTERACTIONS = statement(
 FROM pairs QUALIFY rating IS NOT NULL""",
 )
 
+WEIGHTED_INTERACTIONS = statement(
+    FIRST_CUT, "SELECT subsr_id, program_id, 1 AS interaction, rating AS weight FROM pairs WHERE rating > 0"
+)
+
 RATING_MATRIX = statement(
     logs(),
     f"""SELECT subsr_id, coalesce(list(program_id ORDER BY program_id) FILTER ({RATED}), []) AS program_ids,

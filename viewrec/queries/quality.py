@@ -13,8 +13,8 @@ from viewrec.operators.recommend import LIST_LENGTH, Recommender
 from viewrec.operators.subscribers import flag_present
 from viewrec.plans import evaluation
 from viewrec.plans.explicit import run_baseline_trial
-from viewrec.plans.prepare import ratings_table, source_events
-from viewrec.plans.serving import stored_model_lists, stored_weekly_lists
+from viewrec.plans.prepare import ratings_table
+from viewrec.plans.serving import stored_weekly_lists
 from viewrec.plans.weekly import FIRST_WEEK
 from viewrec.sources import Sources
 from viewrec.sources.scratch import scratch_folder
@@ -27,6 +27,17 @@ def _holdout_lists(spark: SparkSession, data_dir: str, length: int = LIST_LENGTH
     return evaluation.holdout_lists(FactorModel.from_sources(sources), ratings_table(sources), is_watched(), length)
 
 
+def _all_lists_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sources = Sources.from_parquet(spark, data_dir)
+    pairs = ratings_table(sources)
+    return Recommender(FactorModel.from_sources(sources), pairs).lists(histories(pairs, is_watched())), pairs
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out pairs that the stored model's lists recover."""
+    return metrics.hit_pairs(_holdout_lists(spark, data_dir))
+
+
 def holdout_running_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank by rank, which recommendations hit a held-out programme and how the hits build up."""
     return metrics.running_hits(_holdout_lists(spark, data_dir))
@@ -49,8 +60,7 @@ def population_list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_overlap_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How personal the lists are by shared programmes, and how much of the candidates they cover."""
-    sources = Sources.from_parquet(spark, data_dir)
-    return metrics.overlap_diversity(stored_model_lists(sources, is_watched()), source_events(sources))
+    return metrics.overlap_diversity(*_all_lists_and_pairs(spark, data_dir))
 
 
 def metrics_by_list_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +80,7 @@ def metrics_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each logged programme is recommended, next to how often it is watched."""
-    sources = Sources.from_parquet(spark, data_dir)
-    pairs = ratings_table(sources)
-    lists = Recommender(FactorModel.from_sources(sources), pairs).lists(histories(pairs, is_watched()))
+    lists, pairs = _all_lists_and_pairs(spark, data_dir)
     return metrics.exposure(lists, viewer_counts(pairs))
 
 

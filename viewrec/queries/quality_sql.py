@@ -52,6 +52,8 @@ def _metric_rows(selects: dict[str, str]) -> str:
     )
 
 
+RECOMMENDATION_HITS = statement(logs(), _hits(), "SELECT subsr_id, program_id FROM hits WHERE hit")
+
 HOLDOUT_RUNNING_HITS = statement(logs(), _hits(), "SELECT * FROM hits")
 
 SUBSCRIBER_RANKING_METRICS = statement(logs(), _JUDGED, "SELECT * FROM judged")

@@ -8,11 +8,13 @@ from viewrec.models.biases import fit_biases
 from viewrec.models.least_squares import fold_in
 from viewrec.operators.logs import watch_events
 from viewrec.operators.pairs import rated_pairs, watched_pairs
+from viewrec.operators.recommend import list_entries
 from viewrec.plans import explicit, training, weekly
 from viewrec.plans.evaluation import compare_learners
 from viewrec.plans.logistic import run_logistic_snapshot
+from viewrec.plans.serving import discovery_lists
 from viewrec.queries.lists import SAMPLE_SUBSCRIBER
-from viewrec.sources import Sources
+from viewrec.sources import Sources, Store
 from viewrec.sources.scratch import scratch_folder
 
 BIAS_PASSES = 10
@@ -91,6 +93,13 @@ def genre_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_genre_model(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "model"))
 
 
+def genre_discovery_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every viewer, ten programmes that few or none have watched, chosen by the genre-aware model."""
+    sources, output = Sources.from_parquet(spark, data_dir), scratch_folder(spark, "model")
+    training.train_genre_model(sources, output)
+    return list_entries(discovery_lists(sources, FactorModel.load(Store(spark, output))))
+
+
 def fold_in_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors for subscribers who joined after the stored model was trained, one row per element."""
     sources = Sources.from_parquet(spark, data_dir)

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewrec.functions.numbers import nan_to_null
+
 PAIR = ["subsr_id", "program_id"]
 STORED_COMPONENTS = 30
 
@@ -55,6 +57,22 @@ class Table:
         columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
         return frame.select(*columns, *(["log_week"] if "log_week" in found else []))
 
+    def convert(self, frame: DataFrame) -> DataFrame:
+        """Cast columns to their declared types, for exports that hold ids as floats or times as text.
+
+        NaN becomes null; any other value that cannot be converted fails the job.
+        """
+        found = {name.lower(): kind for name, kind in frame.dtypes}
+        present = [field for field in self.schema if field.name in found]
+        differing = [field for field in present if found[field.name] != field.dataType.simpleString()]
+        return frame.withColumns({field.name: _converted(field, found[field.name]) for field in differing})
+
+
+def _converted(field: T.StructField, actual: str) -> Column:
+    value = nan_to_null(field.name) if actual in ("float", "double") else F.col(field.name)
+    message = F.format_string(f"column {field.name}: %s is no {field.dataType.simpleString()}", value.cast("string"))
+    return F.coalesce(value.try_cast(field.dataType), F.when(value.isNotNull(), F.raise_error(message)))
+
 
 def _table(name: str, **columns: T.DataType) -> Table:
     return Table(name, T.StructType([T.StructField(column, kind) for column, kind in columns.items()]))

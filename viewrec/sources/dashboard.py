@@ -42,8 +42,9 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 class MetricHistory:
     """One point per week and metric, kept in a store and mirrored to one series document per metric.
 
-    The history also serves as the week cursor: a week is finished once its points are committed. With at
-    most six points for each of 54 weeks, it is small enough to live in the commit itself.
+    The history also serves as the week cursor: a week is finished once its points are committed. At six
+    numbers a week it is small enough to live in the commit itself. Series documents that are already in the
+    folder when the history begins are continued, not replaced.
     """
 
     def __init__(self, spark: SparkSession, folder: str, series_start: str = SERIES_START):
@@ -64,6 +65,8 @@ class MetricHistory:
         The documents are rebuilt from the committed points and the commit comes last, so a run that
         stops in between is repeated and still leaves one point per week.
         """
+        if "inherited" not in self._store.state:
+            self._store.change().commit(inherited=self._existing_series())
         points = [point for point in self._points if point["run_week"] != run_week]
         points += [
             {"run_week": run_week, "metric": METRIC_NAMES[column], "watched_pairs": watched_pairs, "value": value}
@@ -71,13 +74,22 @@ class MetricHistory:
         ]
         points.sort(key=lambda point: point["run_week"])
         for name in dict.fromkeys(point["metric"] for point in points):
+            values = [[point["value"]] for point in points if point["metric"] == name]
             series = {
                 "columns": [[f"{name}({self._series_start})"]],
-                "values": [[point["value"]] for point in points if point["metric"] == name],
+                "values": self._store.state["inherited"].get(name, []) + values,
             }
-            files.write_json(self._store.spark, f"{self._store.root}/{name.lower()}.json", series)
+            files.write_json(self._store.spark, self._series_path(name), series)
         self._store.change().commit(points=points)
 
     def read(self) -> DataFrame:
         """The committed points: `run_week`, `metric`, `watched_pairs`, `value`."""
         return self._store.spark.createDataFrame(pa.Table.from_pylist(self._points, _POINT))
+
+    def _series_path(self, name: str) -> str:
+        return f"{self._store.root}/{name.lower()}.json"
+
+    def _existing_series(self) -> dict[str, list]:
+        spark = self._store.spark
+        present = [name for name in METRIC_NAMES.values() if files.exists(spark, self._series_path(name))]
+        return {name: files.read_json(spark, self._series_path(name))["values"] for name in present}

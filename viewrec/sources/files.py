@@ -16,6 +16,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     file_system, location = _open(spark, path)

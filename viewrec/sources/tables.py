@@ -47,6 +47,10 @@ class Sources:
         stored = {table.name: store.read(table.name) for table in schemas.TABLES if table.name in store}
         return replace(self.replacing(stored), model_settings=store.state.get("model", self.model_settings))
 
+    def converting(self) -> Self:
+        """The same sources, with wrongly typed columns converted instead of refused."""
+        return replace(self, open_table=lambda table: table.convert(self.open_table(table)))
+
     def read(self, table: Table) -> DataFrame:
         """Open a table; raises `SchemaError` on a missing or wrongly typed column."""
         return table.conform(self.open_table(table))
