@@ -13,7 +13,8 @@ from viewrec.sources import Sources
 def spark():
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
     }

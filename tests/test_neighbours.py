@@ -46,6 +46,14 @@ def test_cowatching_is_the_same_through_a_merge_tree(spark, small_dir, monkeypat
     assert_same_rows(neighbours.cowatch_neighbours(spark, small_dir), expected)
 
 
+@pytest.mark.parametrize(("tables", "long_history"), [("small_dir", 60), ("small_dir", 1), ("awkward_dir", 12)])
+def test_cowatching_is_the_same_with_long_histories_set_aside(spark, request, monkeypatch, tables, long_history):
+    monkeypatch.setattr(cowatch, "LONG_HISTORY", long_history)
+    data_dir = request.getfixturevalue(tables)
+    expected = duckdb_result(data_dir, neighbours_sql.COWATCH_NEIGHBOURS)
+    assert_same_rows(neighbours.cowatch_neighbours(spark, data_dir), expected)
+
+
 def test_long_chains_are_found_when_no_task_may_hold_the_edges(spark, monkeypatch):
     monkeypatch.setattr(graph, "MAX_EDGES_PER_TASK", 20)
     chains = np.random.default_rng(0).permutation(160).reshape(2, 80).tolist()

@@ -3,9 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this width a written-out sum still fits a method that the JVM compiles, and beats an array lambda.
+MAX_UNROLLED_WIDTH = 32
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product; null if either vector is null."""
+
+def dot(left: str, right: str, width: int | None = None) -> Column:
+    """The dot product of two vector columns, null if either is null. Giving their `width` makes it faster."""
+    if width and width <= MAX_UNROLLED_WIDTH:
+        return F.expr(" + ".join(f"double(get({left}, {place})) * get({right}, {place})" for place in range(width)))
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 

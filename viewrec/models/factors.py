@@ -82,7 +82,7 @@ class FactorModel:
         subscribers = self.subscribers.select("subsr_id", "bias", "factors").toDF("subsr_id", "own_bias", "taste")
         programs = self.programs.select("program_id", "bias", "factors").toDF("program_id", "appeal", "traits")
         score = F.lit(self.global_mean)
-        for term in (F.col("own_bias"), F.col("appeal"), dot("taste", "traits")):
+        for term in (F.col("own_bias"), F.col("appeal"), dot("taste", "traits", self.components)):
             score += F.coalesce(term.cast("double"), F.lit(0.0))
         return (
             pairs.join(subscribers, "subsr_id", "left")

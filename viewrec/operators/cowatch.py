@@ -2,9 +2,12 @@
 
 The shared-viewer counts are the product of the sparse watch matrix with its transpose. A self-join would
 emit a row for every two programmes of every subscriber. Instead each block of subscribers multiplies its own
-part of the matrix and emits one summed row per programme. The work for a very long history is shared out
-among blocks, and the rows are merged in a tree, so that a programme which everybody watches reaches no task
-more than `MERGE_FAN_IN` times. The counts are exact.
+part of the matrix and emits one summed row per programme. These rows are merged in a tree, so a programme
+that everybody watches reaches no task more than `MERGE_FAN_IN` times.
+
+An account that has watched much of the catalogue would make the product dense, so the longest histories are
+set aside. Each programme carries one bit of `marks` per such account, and two programmes share as many of
+them as they have bits in common. The result is exact either way.
 """
 
 import math
@@ -19,18 +22,22 @@ from pyspark.sql import functions as F
 
 from viewrec.functions.batches import offsets, pack, run_starts, to_vector, unpack
 from viewrec.functions.numbers import bucket_of
-from viewrec.operators.popularity import viewer_counts
+from viewrec.operators.matching import Matcher, Ranking
 from viewrec.operators.recommend import LIST_LENGTH
+from viewrec.operators.similarity import SIMILARITY_DECIMALS
 from viewrec.schemas import PAIR
-from viewrec.sources.scratch import materialize, materialize_all
+from viewrec.session import concurrently
+from viewrec.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = 4_000_000
 PRODUCTS_PER_STEP = 500_000
 MERGE_FAN_IN = 64
-SIMILARITY_SCALE = 10**9
+LONG_HISTORY = 1000
+MARK_BITS = 63
+SIMILARITY_SCALE = 10**SIMILARITY_DECIMALS
 
-# A row of the product is a programme with its packed cells: a neighbour, its viewers, and those in common.
-_CELL = np.dtype([("neighbour", np.int64), ("viewers", np.int64), ("shared", np.int64)])
+# A row of the product is a programme with its packed cells: a neighbour, its figures, and the shared count.
+_CELL = np.dtype([("neighbour", np.int64), ("viewers", np.int64), ("marks", np.int64), ("shared", np.int64)])
 _PRODUCT_ROWS = "program_id bigint, cells binary"
 _NEIGHBOURS = "program_id bigint, rank int, neighbour_id bigint, shared_viewers bigint, similarity double"
 
@@ -40,20 +47,24 @@ def _product_rows(owners: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"program_id": owners[starts], "cells": pack(cells, np.diff(starts, append=len(owners)))})
 
 
+def _blank_cells(programs: pa.Table | pa.RecordBatch) -> np.ndarray:
+    figures = [to_vector(programs[name]) for name in ("program_id", "viewers", "marks")]
+    return np.asarray(np.rec.fromarrays([*figures, np.zeros(len(programs))], _CELL))
+
+
 def _multiply_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count shared viewers within one block, a bounded slice of programmes at a time."""
     if not (batches := list(batches)):
         return
     block = pa.Table.from_batches(batches).sort_by("subsr_id")
     programs, first, columns = np.unique(to_vector(block["program_id"]), return_index=True, return_inverse=True)
-    blank_cells = np.rec.fromarrays([programs, to_vector(block["viewers"])[first], 0 * programs], _CELL)
+    blank_cells = _blank_cells(block.take(first))
     starts = run_starts(to_vector(block["subsr_id"]))
     lengths = np.diff(starts, append=len(block))
 
-    assigned = np.flatnonzero(to_vector(block["assigned"]))
-    assigned = assigned[np.argsort(columns[assigned])]
-    owners = columns[assigned]
-    history_start, history_length = (np.repeat(values, lengths)[assigned] for values in (starts, lengths))
+    by_program = np.argsort(columns)
+    owners = columns[by_program]
+    history_start, history_length = (np.repeat(values, lengths)[by_program] for values in (starts, lengths))
     owner_starts = run_starts(owners)
     cuts = owner_starts[run_starts(offsets(history_length)[owner_starts] // PRODUCTS_PER_STEP)]
     for low, high in pairwise([*cuts, len(owners)]):
@@ -98,8 +109,9 @@ def _merge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _best_neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for program, cells in _summed_rows(batches):
         is_itself = cells["neighbour"] == program
-        others = cells[~is_itself]
-        cosine = others["shared"] / np.sqrt(others["viewers"] * cells["viewers"][is_itself].astype(np.float64))
+        itself, others = cells.compress(is_itself), cells.compress(~is_itself)
+        shared = others["shared"] + np.bitwise_count(others["marks"] & itself["marks"])
+        cosine = shared / np.sqrt(others["viewers"] * itself["viewers"].astype(np.float64))
         similarity = np.floor(cosine * SIMILARITY_SCALE + 0.5) / SIMILARITY_SCALE
         best = np.argsort(-similarity, kind="stable")[:count]
         yield pa.record_batch(
@@ -107,27 +119,56 @@ def _best_neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 "program_id": np.full(len(best), program),
                 "rank": np.arange(1, len(best) + 1, dtype=np.int32),
                 "neighbour_id": others["neighbour"][best],
-                "shared_viewers": others["shared"][best],
+                "shared_viewers": shared[best],
                 "similarity": similarity[best],
             }
         )
 
 
-def _in_blocks(watched: DataFrame, blocks: int) -> DataFrame:
-    """One partition per block. A long history goes to several, each `assigned` some of its programmes."""
-    shares = F.least(F.ceil(F.count("*") ** 2 / PRODUCTS_PER_STEP), F.lit(blocks)).cast("int")
-    long_histories = watched.groupBy("subsr_id").agg(shares.alias("shares")).where(F.col("shares") > 1)
-    viewers, long_histories = materialize_all(viewer_counts(watched), long_histories)
-    copies = (
-        watched.join(viewers, "program_id")
-        .join(long_histories, "subsr_id", "left")
-        .fillna(1, ["shares"])
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+def _longest_histories(watched: DataFrame) -> list[int]:
+    lengths = watched.groupBy("subsr_id").count().where(F.col("count") > LONG_HISTORY)
+    return [row.subsr_id for row in lengths.orderBy(F.desc("count"), "subsr_id").take(MARK_BITS)]
+
+
+def _program_figures(watched: DataFrame, set_aside: list[int]) -> DataFrame:
+    bits = (F.when(F.col("subsr_id") == subscriber, 1 << bit) for bit, subscriber in enumerate(set_aside))
+    marks = F.bit_or(F.coalesce(*bits, F.lit(0).cast("long")))
+    return watched.groupBy("program_id").agg(F.count("*").alias("viewers"), marks.alias("marks"))
+
+
+def _rows_from_marks(programs: DataFrame, accounts: int, count: int) -> DataFrame:
+    """Blank cells for the neighbours that a programme may owe to the set-aside accounts alone.
+
+    Other viewers only add to a similarity, so such a neighbour must already be among the best by marks.
+    Programmes with equal figures tie, which leaves only their lowest ids in the running.
+    """
+    vector = F.array(*(F.getbit("marks", F.lit(bit)) / F.sqrt("viewers") for bit in range(accounts)))
+    marked = programs.where(F.col("marks") != 0).withColumns(
+        {"id": F.col("program_id"), "bias": F.lit(0.0), "factors": vector, "excluded": F.array("program_id")}
     )
-    block = (bucket_of(blocks, "subsr_id") + F.col("share")) % blocks
-    assigned = bucket_of(F.col("shares"), "program_id") == F.col("share")
-    placed = copies.select(*PAIR, "viewers", assigned.alias("assigned"), block.alias("block"))
-    return placed.repartitionById(blocks, "block")
+    copy = F.row_number().over(Window.partitionBy("marks", "viewers").orderBy("id"))
+    offers = marked.withColumn("copy", copy).where(F.col("copy") <= count + 1)
+    best = Matcher(offers, accounts, Ranking(2 * count, decimals=SIMILARITY_DECIMALS)).match(marked)
+    wanted = best.select("id", F.explode(F.array_append("ids", F.col("id"))).alias("program_id"))
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _product_rows(to_vector(batch["id"]), _blank_cells(batch))
+
+    return wanted.join(programs, "program_id").mapInArrow(as_rows, _PRODUCT_ROWS)
+
+
+def _product(pairs: DataFrame, blocks: int) -> DataFrame:
+    """The rows of the product, at most `MERGE_FAN_IN` partial ones per programme."""
+    rows = pairs.repartition(blocks, "subsr_id").mapInArrow(_multiply_block, _PRODUCT_ROWS)
+    block = F.spark_partition_id()
+    while blocks > MERGE_FAN_IN:
+        blocks = math.ceil(blocks / MERGE_FAN_IN)
+        task = block - block % MERGE_FAN_IN + bucket_of(MERGE_FAN_IN, "program_id")
+        gathered = rows.withColumn("task", task).repartitionById(blocks * MERGE_FAN_IN, "task")
+        rows = gathered.sortWithinPartitions("program_id").mapInArrow(_merge_rows, _PRODUCT_ROWS)
+        block = (F.spark_partition_id() / MERGE_FAN_IN).cast("int")
+    return rows
 
 
 def nearest_by_viewers(watched: DataFrame, count: int = 10) -> DataFrame:
@@ -135,15 +176,14 @@ def nearest_by_viewers(watched: DataFrame, count: int = 10) -> DataFrame:
 
     `watched` is a stored table of watched pairs. Similarities have nine decimals; ties go to the lower id.
     """
-    parallelism = watched.sparkSession.sparkContext.defaultParallelism
-    sources = max(parallelism, math.ceil(watched.count() / PAIRS_PER_BLOCK))
-    rows, source = _in_blocks(watched, sources).mapInArrow(_multiply_block, _PRODUCT_ROWS), F.spark_partition_id()
-    while sources > MERGE_FAN_IN:
-        sources = math.ceil(sources / MERGE_FAN_IN)
-        task = source - source % MERGE_FAN_IN + bucket_of(MERGE_FAN_IN, "program_id")
-        gathered = rows.withColumn("task", task).repartitionById(sources * MERGE_FAN_IN, "task")
-        rows = gathered.sortWithinPartitions("program_id").mapInArrow(_merge_rows, _PRODUCT_ROWS)
-        source = (F.spark_partition_id() / MERGE_FAN_IN).cast("int")
+    spark = watched.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    pair_count, set_aside = concurrently(spark, [watched.count, partial(_longest_histories, watched)])
+    programs = materialize(_program_figures(watched, set_aside))
+    ordinary = watched.select(PAIR).where(~F.col("subsr_id").isin(set_aside)).join(programs, "program_id")
+    rows = _product(ordinary, max(parallelism, math.ceil(pair_count / PAIRS_PER_BLOCK)))
+    if set_aside:
+        rows = rows.union(_rows_from_marks(programs, len(set_aside), count))
     gathered = rows.repartition(parallelism, "program_id").sortWithinPartitions("program_id")
     return gathered.mapInArrow(partial(_best_neighbours, count), _NEIGHBOURS)
 
