@@ -1,19 +1,62 @@
 """The command line, and jobs that feed each other through their output folders."""
 
 import inspect
+import json
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows
 from viewrec import cli
+from viewrec.models import FactorModel, Warp
+from viewrec.queries import preparation, training
 from viewrec.sources import Store
+from viewrec.sources.store import IncompleteStoreError
 from viewrec.streaming import landing, lists
 
+REQUIRED_OPTIONS = {"week": "40", "weeks": "41", "query": "SELECT 1", "subscriber": "0"}
+
+
+def parsed_options(name, *options):
+    arguments = cli.build_parser().parse_args([name, "--sources", "in", "--output", "out", *options])
+    return cli.job_options(cli.JOBS[name], arguments)
+
 
 @pytest.mark.parametrize("name", cli.JOBS)
-def test_every_job_accepts_its_options(name):
-    job, options = cli.JOBS[name]
-    inspect.signature(job).bind("sources", "output", **options)
+def test_every_job_accepts_its_options_and_keeps_its_defaults(name):
+    signature = inspect.signature(cli.JOBS[name])
+    given = [f"--{option}={value}" for option, value in REQUIRED_OPTIONS.items() if option in signature.parameters]
+    options = parsed_options(name, *given)
+    signature.bind("sources", "output", **options)
+    assert all(options[name] == signature.parameters[name].default for name in options.keys() - REQUIRED_OPTIONS)
+
+
+def test_model_settings_reach_the_learner():
+    options = parsed_options("weekly", "--first-week", "35", "--components", "8", "--seed", "3")
+    assert options == {"first_week": 35, "learner": Warp(components=8, seed=3)}
+
+
+def test_a_report_is_stored_under_its_name_and_shown_in_the_status(spark, awkward_dir, output, capsys):
+    for _ in range(2):
+        cli.main(["report", "watch_ratios", "--sources", awkward_dir, "--output", output])
+    capsys.readouterr()
+    cli.main(["status", "--output", output])
+    status = json.loads(capsys.readouterr().out)
+    stored = spark.read.parquet(*status["tables"]["watch_ratios"])
+    assert_same_rows(stored, preparation.watch_ratios(spark, awkward_dir))
+    assert len(status["superseded"]) == 1
+
+
+def test_a_mistyped_stored_folder_fails_the_job(spark, awkward_dir, output):
+    with pytest.raises(IncompleteStoreError, match="no committed source table"):
+        cli.main(["publish-documents", "--sources", awkward_dir, "--stored", f"{output}-typo", "--output", output])
+
+
+def test_new_subscribers_are_added_to_an_otherwise_unchanged_model(spark, awkward, awkward_dir, output):
+    cli.main(["add-subscribers", "--sources", awkward_dir, "--output", output])
+    before, after = FactorModel.from_sources(awkward).stacked(), FactorModel.load(Store(spark, output)).stacked()
+    newcomers = training.fold_in_subscribers(spark, awkward_dir).select("subsr_id").distinct()
+    assert before.exceptAll(after).isEmpty()
+    assert [row[1:2] for row in rows(after.exceptAll(before))] == rows(newcomers) != []
 
 
 def test_a_landed_log_prepares_the_same_week_as_the_source(spark, awkward, awkward_dir, tmp_path):
@@ -31,7 +74,8 @@ def test_a_trained_model_can_be_bundled_and_followed(spark, awkward, awkward_dir
     cli.main(["train-logistic", "--sources", awkward_dir, "--output", model])
     assert "factors" in capsys.readouterr().out
     cli.main(["publish-bundle", "--sources", awkward_dir, "--stored", model, "--week", "40", "--output", bundle])
-    assert_same_rows(Store(spark, bundle).read("program_factors"), Store(spark, model).read("program_factors"))
+    trained = Store(spark, model).read("program_factors").select("program_id", "bias", "factors")
+    assert_same_rows(Store(spark, bundle).read("program_factors"), trained)
     awkward.watches.write.parquet(f"{inbox}/vods_sumut")
     cli.main(["stream-uptake", "--inbox", inbox, "--bundle", bundle, "--output", uptake])
     assert lists.list_uptake_table(spark, uptake).read().where("recommended > 0").count() > 0

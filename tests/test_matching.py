@@ -86,8 +86,9 @@ def test_tiles_give_the_same_lists_as_brute_force(spark, tiny_limits):
     [
         (lists.recommendations_wide, lists_sql.WIDE_LISTS),
         (quality.metrics_by_activity, quality_sql.METRICS_BY_ACTIVITY),
+        (quality.model_backtest, quality_sql.MODEL_BACKTEST),
     ],
-    ids=["wide lists", "metrics"],
+    ids=["wide lists", "metrics", "several lists per subscriber"],
 )
 def test_queries_do_not_change_beyond_the_broadcast_limit(spark, awkward_dir, tiny_limits, query, sql):
     assert_same_rows(query(spark, awkward_dir), duckdb_result(awkward_dir, sql))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import duckdb_result, rows
 from tests.tables import frame
-from viewrec.models import FactorModel, ImplicitLeastSquares, Warp, blocks, fit_implicit, fit_ranking
+from viewrec.models import FactorModel, ImplicitLeastSquares, Logistic, Warp, blocks, fit_implicit, fit_ranking
 from viewrec.models.blocks import Layout
 from viewrec.operators.holdout import mark_holdout, masked_pairs
 from viewrec.operators.metrics import list_quality
@@ -97,6 +97,7 @@ def test_blocks_stay_bounded_at_any_size():
 def test_both_ranking_models_find_planted_tastes(planted, monkeypatch, programs_per_block):
     """Lists that ignore taste would reach a recall of about 0.055 here, and perfect ones about 0.25."""
     monkeypatch.setattr(blocks, "PROGRAMS_PER_BLOCK", programs_per_block)
+    monkeypatch.setattr("viewrec.models.least_squares.MAX_BROADCAST_PROGRAMS", programs_per_block)
     assert held_out_recall(planted, lambda pairs: fit_ranking(pairs, is_watched(), Warp())) > 0.2
     least_squares = ImplicitLeastSquares(components=4, epochs=4)
     assert held_out_recall(planted, lambda pairs: fit_implicit(pairs, least_squares)) > 0.2
@@ -109,11 +110,27 @@ def test_training_repeats_exactly_however_rows_lie_and_lineage_is_cut(planted, m
     assert rows(fit_ranking(pairs.orderBy(F.desc("rating")).repartition(5), is_watched(), learner).stacked()) == first
 
 
-@pytest.mark.parametrize("tree", [False, True], ids=["reports summed at once", "reports summed in a tree"])
-def test_least_squares_programmes_solve_the_dense_problem(planted, monkeypatch, tree):
-    if tree:
-        for name, value in {"MIN_BLOCKS": 7, "REPORTS_PER_SUM": 2, "MAX_TASKS": 3}.items():
+def test_reports_summed_in_a_tree_mix_like_reports_summed_by_the_blocks(planted, monkeypatch):
+    def trained(**limits):
+        for name, value in limits.items():
             monkeypatch.setattr(blocks, name, value)
+        model = fit_ranking(planted, is_watched(), Logistic()).stacked()
+        return np.array([[*row[1:-1], *row[-1]] for row in rows(model)])
+
+    directly = trained(MIN_BLOCKS=7, REPORTS_PER_BLOCK=7)
+    assert trained(REPORTS_PER_BLOCK=1, REPORTS_PER_SUM=2, MAX_TASKS=3) == pytest.approx(directly, abs=1e-5)
+
+
+def test_learners_refuse_impossible_settings():
+    for learner, setting in [(Warp, {"components": 0}), (Logistic, {"epochs": -1}), (ImplicitLeastSquares, {"l2": 0})]:
+        with pytest.raises(ValueError, match="needs a component"):
+            learner(**setting)
+
+
+@pytest.mark.parametrize("limits", [{}, {"MIN_BLOCKS": 7, "MAX_TASKS": 3}], ids=["a task per block", "shared tasks"])
+def test_least_squares_programmes_solve_the_dense_problem(planted, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(blocks, name, value)
     pairs = planted.drop("is_test")
     ratings = pairs.toPandas().pivot(index="subsr_id", columns="program_id", values="rating")
     model = fit_implicit(pairs, ImplicitLeastSquares(components=5, epochs=2, l2=0.5)).stacked().toArrow().to_pandas()

@@ -51,6 +51,7 @@ STATED_QUERIES = [
     (lists.recommend_for_subscriber, lists_sql.SINGLE_LIST),
     (lists.recommend_for_all, lists_sql.ALL_LISTS),
     (lists.recommendations_wide, lists_sql.WIDE_LISTS),
+    (lists.list_changes, lists_sql.LIST_CHANGES),
     (lists.recommendations_json_publish, lists_sql.DOCUMENT_ENTRIES),
     (lists.titled_lists_with_fallback, lists_sql.TITLED_LISTS),
     (lists.bundle_lists, lists_sql.BUNDLE_LISTS),
@@ -59,6 +60,7 @@ STATED_QUERIES = [
     (quality.recommendation_hits, quality_sql.RECOMMENDATION_HITS),
     (quality.holdout_running_hits, quality_sql.HOLDOUT_RUNNING_HITS),
     (quality.subscriber_ranking_metrics, quality_sql.SUBSCRIBER_RANKING_METRICS),
+    (quality.ranking_metric_intervals, quality_sql.RANKING_METRIC_INTERVALS),
     (quality.holdout_list_diversity, quality_sql.HOLDOUT_LIST_DIVERSITY),
     (quality.population_list_diversity, quality_sql.POPULATION_LIST_DIVERSITY),
     (quality.list_overlap_diversity, quality_sql.LIST_OVERLAP_DIVERSITY),
@@ -69,6 +71,7 @@ STATED_QUERIES = [
     (quality.metric_history_append, quality_sql.METRIC_HISTORY),
     (quality.bias_baseline_rmse, quality_sql.BIAS_BASELINE_RMSE),
     (quality.popularity_backtest, quality_sql.POPULARITY_BACKTEST),
+    (quality.model_backtest, quality_sql.MODEL_BACKTEST),
     (activity.weekly_cut_growth, activity_sql.WEEKLY_CUT_GROWTH),
     (activity.rating_changes, activity_sql.RATING_CHANGES),
     (activity.model_staleness_by_week, activity_sql.MODEL_STALENESS_BY_WEEK),

@@ -1,9 +1,13 @@
 """The command line: one subcommand per job, for any scheduler to call."""
 
-import argparse
+import inspect
+import json
+import logging
 import os
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewrec.operators.logs import log_events, watch_events
 from viewrec.plans import bundle, evaluation, explicit, extract, incremental, ingest, prepare, serving, training, weekly
 from viewrec.plans.logistic import run_logistic_snapshot
+from viewrec.queries.index import reports
 from viewrec.schemas import CLICKS, WATCHES, Table
 from viewrec.session import build_session
 from viewrec.sources import Sources, Store
@@ -20,39 +25,82 @@ from viewrec.sources.scratch import materialize
 from viewrec.streaming import landing, lists, totals
 from viewrec.streaming.runtime import arriving_rows
 
-_INTEGER = {"type": int, "required": True}
-_INTEGERS = {"type": int, "nargs": "+", "required": True}
-
-# Each job takes the sources, an output folder and the options listed with it.
-JOBS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict[str, Any]]]] = {
-    "validate": (prepare.validate_sources, {}),
-    "extract-week": (extract.extract_next_week, {"first_week": {"type": int, "default": extract.FIRST_EXTRACT_WEEK}}),
-    "export-csv": (extract.export_query, {"query": {"required": True}}),
-    "ingest-lines": (ingest.ingest_lines, {}),
-    "merge-corrections": (ingest.merge_corrections, {}),
-    "merge-totals": (incremental.merge_pair_totals, {"weeks": _INTEGERS}),
-    "summarise-audience": (incremental.update_audience_summaries, {"weeks": {"type": int, "nargs": "+"}}),
-    "correct-catalog": (prepare.correct_catalog, {}),
-    "prepare-week": (prepare.prepare_week, {"week": _INTEGER}),
-    "prepare-split": (prepare.prepare_train_test, {}),
-    "prepare-matrix": (prepare.prepare_indexed_matrix, {}),
-    "weekly": (weekly.run_weekly, {"first_week": {"type": int, "default": weekly.FIRST_WEEK}}),
-    "logistic-snapshot": (run_logistic_snapshot, {}),
-    "explicit-top-ten": (explicit.run_explicit_recommendation, {"subscriber": _INTEGER}),
-    "train-explicit": (training.train_explicit, {}),
-    "train-logistic": (training.train_logistic, {}),
-    "train-warp": (training.train_warp, {}),
-    "train-implicit": (training.train_implicit, {}),
-    "train-genres": (training.train_genre_model, {}),
-    "update-model": (training.update_stored_model, {}),
-    "publish-bundle": (bundle.publish_stored_model, {"week": _INTEGER}),
-    "publish-documents": (serving.publish_list_documents, {}),
-    "publish-titled-lists": (serving.publish_titled_lists, {}),
-    "publish-refitted-lists": (weekly.publish_refitted_lists, {"week": _INTEGER}),
-    "publish-metrics": (evaluation.publish_metrics_snapshot, {}),
-    "track-metrics": (evaluation.track_stored_model, {"weeks": _INTEGERS}),
+Handler = Callable[[SparkSession, Namespace], DataFrame | None]
+AddCommand = Callable[[str, Callable, Handler], ArgumentParser]
+
+# Each job takes the sources and an output folder. Its further parameters become options of the subcommand.
+JOBS: dict[str, Callable[..., DataFrame | None]] = {
+    "validate": prepare.validate_sources,
+    "extract-week": extract.extract_next_week,
+    "export-csv": extract.export_query,
+    "ingest-lines": ingest.ingest_lines,
+    "merge-corrections": ingest.merge_corrections,
+    "merge-totals": incremental.merge_pair_totals,
+    "summarise-audience": incremental.update_audience_summaries,
+    "correct-catalog": prepare.correct_catalog,
+    "prepare-week": prepare.prepare_week,
+    "prepare-split": prepare.prepare_train_test,
+    "prepare-matrix": prepare.prepare_indexed_matrix,
+    "weekly": weekly.run_weekly,
+    "logistic-snapshot": run_logistic_snapshot,
+    "explicit-top-ten": explicit.run_explicit_recommendation,
+    "train-explicit": training.train_explicit,
+    "train-logistic": training.train_logistic,
+    "train-warp": training.train_warp,
+    "train-implicit": training.train_implicit,
+    "train-genres": training.train_genre_model,
+    "update-model": training.update_stored_model,
+    "add-subscribers": training.add_new_subscribers,
+    "publish-bundle": bundle.publish_stored_model,
+    "publish-documents": serving.publish_list_documents,
+    "publish-titled-lists": serving.publish_titled_lists,
+    "publish-discovery-lists": serving.publish_discovery_lists,
+    "publish-refitted-lists": weekly.publish_refitted_lists,
+    "publish-metrics": evaluation.publish_metrics_snapshot,
+    "track-metrics": evaluation.track_stored_model,
 }
 
+STREAMS = {
+    "stream-landing": landing.start_landing,
+    "stream-ratings": totals.start_pair_ratings,
+    "stream-audience": totals.start_weekly_audience,
+    "stream-lists": lists.start_list_refresh,
+    "stream-uptake": lists.start_list_uptake,
+}
+
+_JOB_OPTIONS: dict[str, dict[str, Any]] = {
+    "week": {"type": int, "help": "the last week of the cut"},
+    "weeks": {"type": int, "nargs": "+", "help": "the weeks to take"},
+    "first_week": {"type": int, "help": "the week of the first run; later runs follow the stored cursor"},
+    "query": {"help": "Spark SQL over the source tables"},
+    "subscriber": {"type": int, "help": "the subscriber's id"},
+    "fraction": {"type": float, "help": "the share of ratings to hold out"},
+    "seed": {"type": int, "help": "the seed of all random choices"},
+    "components": {"type": int, "help": "the number of factors per id"},
+    "epochs": {"type": int, "help": "the number of passes over the training pairs"},
+    "l2": {"type": float, "help": "the penalty on large factors"},
+    "max_viewers": {"type": int, "help": "the most viewers that a listed programme may have"},
+}
+
+# The settings that stand for a job's `learner` parameter.
+_LEARNER_OPTIONS = ("components", "epochs", "l2", "seed")
+
+
+def _job_parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def job_options(job: Callable, arguments: Namespace) -> dict[str, Any]:
+    """The keyword arguments that parsed options give to a job."""
+    options = {}
+    for parameter in _job_parameters(job):
+        if parameter.name == "learner":
+            settings = {name: getattr(arguments, name) for name in _LEARNER_OPTIONS}
+            options["learner"] = replace(parameter.default, **settings)
+        else:
+            options[parameter.name] = getattr(arguments, parameter.name)
+    return options
+
 
 def _open_sources(spark: SparkSession, arguments: Namespace) -> Sources:
     sources = Sources.from_parquet(spark, arguments.sources)
@@ -65,9 +113,15 @@ def _open_sources(spark: SparkSession, arguments: Namespace) -> Sources:
 
 
 def _run_job(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
-    job, options = JOBS[arguments.command]
-    chosen = {name: getattr(arguments, name) for name in options}
-    return job(_open_sources(spark, arguments), arguments.output, **chosen)
+    job = JOBS[arguments.command]
+    return job(_open_sources(spark, arguments), arguments.output, **job_options(job, arguments))
+
+
+def _run_report(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Compute a ready-made report and store it under its name."""
+    store = Store(spark, arguments.output)
+    store.publish({arguments.name: reports()[arguments.name](spark, arguments.sources)})
+    return store.read(arguments.name)
 
 
 def _run_database_job(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -80,21 +134,26 @@ def _run_database_job(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return extract.extract_database(spark, database, arguments.output, arguments.week)
 
 
+def _show_status(spark: SparkSession, arguments: Namespace) -> None:
+    """Print an output folder's state, its current tables, and the folders that may be expired, as JSON."""
+    store = Store(spark, arguments.output)
+    tables = {name: store.paths(name) for name in store.tables}
+    print(json.dumps({"state": store.state, "tables": tables, "superseded": store.superseded()}, indent=2))
+
+
 def _start_streams(spark: SparkSession, arguments: Namespace) -> list[StreamingQuery]:
     def arriving(log: Table) -> DataFrame:
         return arriving_rows(spark, arguments.inbox, log, arguments.files_per_batch)
 
-    sink = arguments.output, arguments.interval
+    start = partial(STREAMS[arguments.command], output=arguments.output, interval=arguments.interval)
     if arguments.command == "stream-landing":
-        return [landing.start_landing(arriving(log), log, *sink) for log in landing.LOGS]
-    if arguments.command == "stream-ratings":
-        return [totals.start_pair_ratings(log_events(arriving(WATCHES), arriving(CLICKS)), *sink)]
-    if arguments.command == "stream-audience":
-        return [totals.start_weekly_audience(log_events(arriving(WATCHES), arriving(CLICKS)), *sink)]
+        return [start(arriving(log), log) for log in landing.LOGS]
+    if "bundle" not in arguments:
+        return [start(log_events(arriving(WATCHES), arriving(CLICKS)))]
     viewings, published = watch_events(arriving(WATCHES)), bundle.Bundle.load(spark, arguments.bundle)
     if arguments.command == "stream-lists":
-        return [lists.start_list_refresh(viewings, published.model, *sink)]
-    return [lists.start_list_uptake(viewings, materialize(published.lists()), published.run_week, *sink)]
+        return [start(viewings, published.model)]
+    return [start(viewings, materialize(published.lists()), published.run_week)]
 
 
 def _run_streams(spark: SparkSession, arguments: Namespace) -> None:
@@ -103,26 +162,31 @@ def _run_streams(spark: SparkSession, arguments: Namespace) -> None:
         running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="viewrec", description="Video-on-demand recommendation jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
+def _add_option(command: ArgumentParser, name: str, default: Any) -> None:
+    settings = _JOB_OPTIONS[name]
+    if default is inspect.Parameter.empty:
+        settings = settings | {"required": True}
+    elif default is not None:
+        settings = settings | {"default": default, "help": f"{settings['help']} (default: {default})"}
+    command.add_argument(f"--{name.replace('_', '-')}", **settings)
 
-    def add(name: str, job: Callable, run: Callable) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--output", required=True, help="the folder that holds the job's results and state")
-        command.set_defaults(run=run)
-        return command
 
-    for name, (job, options) in JOBS.items():
+def _add_batch_jobs(add: AddCommand) -> None:
+    for name, job in JOBS.items():
         command = add(name, job, _run_job)
         command.add_argument("--sources", required=True, help="a folder of <table>.parquet source tables")
         command.add_argument("--stored", action="append", default=[], help="a job's output to take source tables from")
         command.add_argument("--landed", help="the output of stream-landing, to take both logs from")
         command.add_argument("--convert-types", action="store_true", help="accept ids as floats and times as text")
-        for option, settings in options.items():
-            command.add_argument(f"--{option.replace('_', '-')}", **settings)
+        for parameter in _job_parameters(job):
+            if parameter.name == "learner":
+                for setting in _LEARNER_OPTIONS:
+                    _add_option(command, setting, getattr(parameter.default, setting))
+            else:
+                _add_option(command, parameter.name, parameter.default)
+
 
+def _add_database_job(add: AddCommand) -> None:
     command = add("extract-database", extract.extract_database, _run_database_job)
     command.add_argument("--url", required=True, help="the JDBC address")
     command.add_argument("--connections", type=int, default=Database.connections, help="parallel reads per table")
@@ -130,26 +194,44 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("--week", type=int, help="the last week of the logs to take")
     selection.add_argument("--query", help="export the result of this SQL as CSV instead")
 
-    streams = {
-        "stream-landing": landing.start_landing,
-        "stream-ratings": totals.start_pair_ratings,
-        "stream-audience": totals.start_weekly_audience,
-        "stream-lists": lists.start_list_refresh,
-        "stream-uptake": lists.start_list_uptake,
-    }
-    for name, job in streams.items():
+
+def _add_stream_jobs(add: AddCommand) -> None:
+    for name, job in STREAMS.items():
         command = add(name, job, _run_streams)
         command.add_argument("--inbox", required=True, help="Parquet files arrive in its vods_sumut/ and contlog/")
         command.add_argument("--interval", help='such as "5 minutes"; without it, take what has arrived and stop')
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="the most files of a log that one batch takes")
         if name in ("stream-lists", "stream-uptake"):
             command.add_argument("--bundle", required=True, help="the folder of a published model bundle")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all subcommands. Parsed arguments carry the function that does the work as `run`."""
+    parser = ArgumentParser(prog="viewrec", description="Video-on-demand recommendation jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
+
+    def add(name: str, described_by: Callable, run: Handler) -> ArgumentParser:
+        summary = described_by.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("--output", required=True, help="the folder that holds the job's results and state")
+        command.set_defaults(run=run)
+        return command
+
+    _add_database_job(add)
+    _add_batch_jobs(add)
+    _add_stream_jobs(add)
+    report = add("report", _run_report, _run_report)
+    report.add_argument("name", choices=reports(), metavar="NAME", help="one of %(choices)s")
+    report.add_argument("--sources", required=True, help="a folder of <table>.parquet source tables")
+    add("status", _show_status, _show_status)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    arguments = _parser().parse_args(argv)
+    """Run one job, logging its progress, and print the first rows of its result."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("viewrec").setLevel(logging.INFO)
     result = arguments.run(build_session(), arguments)
     if result is not None:
         result.show()

@@ -2,8 +2,8 @@
 
 from viewrec.models.factors import FactorModel
 from viewrec.models.gradient import Logistic, SquaredError, Warp
-from viewrec.models.least_squares import ImplicitLeastSquares
-from viewrec.models.training import fit_explicit, fit_implicit, fit_ranking
+from viewrec.models.least_squares import ImplicitLeastSquares, fit_implicit
+from viewrec.models.training import fit_explicit, fit_ranking
 
 __all__ = [
     "FactorModel",

@@ -1,86 +1,53 @@
-"""The distributed training loop that all factor models share: local passes, then parameter mixing.
+"""The distributed training loop of the gradient models: local passes, then parameter mixing.
 
-Subscribers are hashed into blocks of a bounded number of examples. Each step is two shuffles:
+Subscribers are hashed into blocks of a bounded number of examples. The model travels between steps as a
+table of *reports*, vectors that can be added up and whose sum gives an id's state. In each step:
 
-1. A block is cogrouped with its subscribers' states and a copy of the programme states, and trains on them.
-2. The blocks' additive reports are summed per programme and turned into new programme states.
+1. A block is cogrouped with the reports on its subscribers and on the programmes, and trains on them.
+2. The blocks' new reports are summed per programme, in a tree where blocks are very many.
 
-A programme that everybody watches is thus spread over all blocks and costs one report from each; where
-blocks are very many, reports are summed in a tree. Nothing is collected or broadcast. Tasks sort their
-input and draw from seeded generators, so a task that is run again after a lost executor, or a whole rerun,
-gives the same numbers.
+A programme that everybody watches is thus spread over all blocks and costs one report from each. Nothing is
+collected or broadcast. Tasks sort their input and draw from seeded generators, so a task that is run again
+after a lost executor, or a whole rerun, gives the same numbers.
 (McDonald, Hall and Mann 2010, "Distributed Training Strategies for the Structured Perceptron".)
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Protocol, Self
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewrec.functions.batches import from_matrix, pack, run_starts, to_matrix, to_vector, unpack
 from viewrec.functions.numbers import bucket_of
+from viewrec.models.gradient import Block, GradientLearner
 from viewrec.schemas import PAIR
 from viewrec.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 MIN_BLOCKS = 4
 SMALL_BLOCK_EXAMPLES = 30_000
 MAX_BLOCK_EXAMPLES = 2_000_000
 PROGRAMS_PER_BLOCK = 50_000
+EXAMPLES_PER_ROW = 50_000
 STEPS_PER_CHECKPOINT = 10
 MAX_TASKS = 20_000
+
+# How many reports on one programme a summing task takes, and how few the blocks add up for themselves.
 REPORTS_PER_SUM = 1024
-EXAMPLES_PER_ROW = 50_000
+REPORTS_PER_BLOCK = 4
 
 _EXAMPLE = np.dtype([("subsr_id", np.int64), ("program_id", np.int64), ("value", np.float32)])
-_KEY = [T.StructField("side", T.StringType()), T.StructField("id", T.LongType())]
-_STATES = T.StructType([*_KEY, T.StructField("state", T.ArrayType(T.FloatType()))])
-_REPORTS = T.StructType([*_KEY, T.StructField("block", T.IntegerType()), T.StructField("report", T.BinaryType())])
-
-
-@dataclass
-class Block:
-    """One task's share of training. Example `n` links state `rows[n]` to state `columns[n]` with `values[n]`.
-
-    Examples are sorted by row, then column.
-    """
-
-    subscribers: np.ndarray
-    programs: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    @cached_property
-    def cells(self) -> np.ndarray:
-        """Each example's place in the row-major subscriber-by-programme matrix, ascending."""
-        return self.rows * len(self.programs) + self.columns
-
-
-class Learner(Protocol):
-    """What a kind of model does inside the loop. A state begins with the bias, followed by the factors."""
-
-    components: int
-    seed: int
-
-    def schedule(self) -> list[int]:
-        """The number of local passes in each step."""
-
-    def start(self, noise: np.ndarray) -> np.ndarray:
-        """First states from one row of uniform numbers in [-0.5, 0.5) per id."""
-
-    def learn(self, block: Block, passes: int, random: np.random.Generator) -> np.ndarray:
-        """Update the block's subscriber states in place and return one additive report per programme."""
-
-    def combine(self, totals: np.ndarray) -> np.ndarray:
-        """Programme states from the sums of their reports."""
+_REPORTS = "side string, id bigint, block int, examples bigint, report binary"
+_FITTED = "side string, id bigint, examples bigint, bias float, factors array<float>"
 
 
 @dataclass(frozen=True)
@@ -101,141 +68,157 @@ class Layout:
         """A programme is offered to every `stride`-th block; 1 while a block can hold the whole catalogue."""
         return max(1, math.ceil(self.programs / PROGRAMS_PER_BLOCK))
 
+    @property
+    def tasks(self) -> int:
+        """The number of tasks that share the blocks."""
+        return min(self.blocks, MAX_TASKS)
 
-def _id_noise(ids: np.ndarray, width: int, salt: int) -> np.ndarray:
-    """Uniform numbers that depend only on the id, so all blocks start a programme alike (SplitMix64)."""
-    streams = np.random.default_rng(salt).integers(2**63, size=width, dtype=np.uint64)
-    mixed = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + streams
-    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(multiplier)
-    return (mixed >> np.uint64(11)) / 2.0**53 - 0.5
-
+    def group(self, rows: DataFrame, number: Column) -> GroupedData:
+        """Groups dealt evenly to the tasks by their number; hashing so few keys would leave some tasks idle."""
+        return rows.withColumn("group", number).repartitionById(self.tasks, "group").groupBy("group")
 
-def _side_rows(rows: pa.Table, side: str) -> pa.Table:
-    return rows.filter(pc.equal(rows["side"], side)).sort_by([("id", "ascending"), ("block", "ascending")])
 
+class _Reports(NamedTuple):
+    """Inside a task: one report per id of a side, with the block it came from and the examples behind it."""
 
-def _keyed(side: str, ids: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.Table:
-    return pa.table({"side": pa.repeat(side, len(ids)), "id": ids} | columns)
+    side: str
+    ids: np.ndarray
+    blocks: np.ndarray
+    examples: np.ndarray
+    vectors: np.ndarray
 
+    @classmethod
+    def summed(cls, rows: pa.Table, side: str) -> Self:
+        """Add up the rows of each id in order of block, which makes the sum repeatable."""
+        rows = rows.filter(pc.field("side") == side).sort_by([("id", "ascending"), ("block", "ascending")])
+        ids, blocks, examples = (to_vector(rows[name]) for name in ("id", "block", "examples"))
+        elements, lengths = unpack(rows["report"], np.float32)
+        starts = run_starts(ids)
+        vectors = np.add.reduceat(elements.reshape(len(ids), lengths.max(initial=0)), starts)
+        return cls(side, ids[starts], blocks[starts], np.add.reduceat(examples, starts), vectors)
 
-def _packed(matrix: np.ndarray) -> pa.Array:
-    return pack(matrix.astype(np.float32, copy=False).ravel(), np.full(len(matrix), matrix.shape[1]))
+    def as_rows(self) -> pa.RecordBatch:
+        count, width = self.vectors.shape
+        return pa.record_batch(
+            {
+                "side": pa.repeat(self.side, count),
+                "id": self.ids,
+                "block": self.blocks.astype(np.int32),
+                "examples": self.examples,
+                "report": pack(self.vectors.ravel(), np.full(count, width)),
+            }
+        )
 
 
-def _load_states(learner: Learner, states: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = _side_rows(states, side)
-    ids, is_new = to_vector(rows["id"]), to_vector(rows["state"].is_null())
-    fresh = learner.start(_id_noise(ids[is_new], learner.components, 2 * learner.seed + (side == "program")))
-    matrix = to_matrix(rows["state"], fresh.shape[1], np.float32)
-    matrix[is_new] = fresh
-    return ids, matrix
+def _sides(rows: pa.Table | pa.RecordBatch) -> list[str]:
+    return rows["side"].unique().to_pylist()
 
 
 def _pack_examples(rows: pa.Table) -> pa.Table:
     """A block's examples as a few long rows, so that the steps neither sort nor convert them one by one."""
     rows = rows.sort_by([(name, "ascending") for name in PAIR])
     examples = np.rec.fromarrays([to_vector(rows[name]) for name in _EXAMPLE.names], _EXAMPLE)
-    lengths = np.diff(np.arange(0, len(rows), EXAMPLES_PER_ROW), append=len(rows))
-    return pa.table({"home": rows["group"][: len(lengths)], "examples": pack(examples, lengths)})
-
-
-def _train_block(learner: Learner, step: int, packed: pa.Table, states: pa.Table) -> pa.Table:
-    number = states["block"][0].as_py()
-    examples, _ = unpack(packed["examples"], _EXAMPLE)
-    subscriber_ids, subscribers = _load_states(learner, states, "subscriber")
-    program_ids, programs = _load_states(learner, states, "program")
-    rows = np.searchsorted(subscriber_ids, examples["subsr_id"])
-    columns = np.searchsorted(program_ids, examples["program_id"])
-    order = np.argsort(rows * len(program_ids) + columns, kind="stable")
-    block = Block(subscribers, programs, rows[order], columns[order], examples["value"][order])
-    reports = learner.learn(block, learner.schedule()[step], np.random.default_rng([learner.seed, step, number]))
-    sides = (("subscriber", subscriber_ids, subscribers), ("program", program_ids, reports))
-    return pa.concat_tables(
-        _keyed(side, ids, block=np.full(len(ids), number, np.int32), report=_packed(values))
-        for side, ids, values in sides
+    starts = np.arange(0, len(rows), EXAMPLES_PER_ROW)
+    chunks = pack(examples, np.diff(starts, append=len(rows)))
+    return pa.table({"home": rows["group"][: len(starts)], "start": starts, "chunk": chunks})
+
+
+def _first_reports(learner: GradientLearner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for side in _sides(batch):
+            rows = batch.filter(pc.equal(batch["side"], side))
+            ids, known = to_vector(rows["id"]), to_vector(rows["vector"].is_valid())
+            states = learner.fresh_states(ids, side)
+            states[known] = learner.resumed_states(to_matrix(rows["vector"], 1 + learner.components)[known])
+            zeros = np.zeros(len(ids), np.int64)
+            yield _Reports(side, ids, zeros, zeros, learner.report(states, states)).as_rows()
+
+
+def _train_block(learner: GradientLearner, step: int, packed: pa.Table, rows: pa.Table) -> pa.Table:
+    number = rows["group"][0].as_py()
+    examples, _ = unpack(packed.sort_by("start")["chunk"], _EXAMPLE)
+    received = [_Reports.summed(rows, side) for side in ("subscriber", "program")]
+    positions = [np.searchsorted(reports.ids, examples[key]) for reports, key in zip(received, PAIR)]
+    before = [learner.mix(reports.vectors) for reports in received]
+    after = [states.copy() for states in before]
+
+    random = np.random.default_rng([learner.seed, step, number])
+    learner.learn(Block(*after, *positions, examples["value"].copy()), learner.schedule()[step], random)
+
+    return pa.Table.from_batches(
+        reports._replace(
+            blocks=np.full(len(new), number),
+            examples=np.bincount(used, minlength=len(new)),
+            vectors=learner.report(new, old),
+        ).as_rows()
+        for reports, used, old, new in zip(received, positions, before, after)
     )
 
 
-def _summed_reports(reports: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each side present: its ids, the first block that reported on each, and the sums of the reports."""
-    for side in reports["side"].unique().to_pylist():
-        rows = _side_rows(reports, side)
-        ids, values = to_vector(rows["id"]), unpack(rows["report"], np.float32)[0].reshape(len(rows), -1)
-        starts = run_starts(ids)
-        counts = np.diff(starts, append=len(ids))
-        totals = np.empty((len(starts), values.shape[1]))
-        for count in np.unique(counts):
-            alike = counts == count
-            totals[alike] = values.take(starts[alike, None] + np.arange(count), axis=0).sum(axis=1, dtype=np.float64)
-        yield side, ids[starts], to_vector(rows["block"])[starts], totals
-
-
-def _add_up(reports: pa.Table) -> pa.Table:
-    return pa.concat_tables(
-        _keyed(side, ids, block=blocks, report=_packed(totals))
-        for side, ids, blocks, totals in _summed_reports(reports)
-    )
+def _add_up(rows: pa.Table) -> pa.Table:
+    return pa.Table.from_batches(_Reports.summed(rows, side).as_rows() for side in _sides(rows))
 
 
-def _mix(learner: Learner, reports: pa.Table) -> pa.Table:
-    return pa.concat_tables(
-        _keyed(side, ids, state=from_matrix(np.float32(learner.combine(totals) if side == "program" else totals)))
-        for side, ids, _, totals in _summed_reports(reports)
-    )
+def _fitted_rows(learner: GradientLearner, rows: pa.Table) -> pa.Table:
+    totals = _add_up(rows)
+    states = learner.mix(unpack(totals["report"], np.float32)[0])
+    keys = {name: totals[name] for name in ("side", "id", "examples")}
+    return pa.table(keys | {"bias": states[:, 0], "factors": from_matrix(states[:, 1 : 1 + learner.components])})
 
 
-def _grouped(rows: DataFrame, number: Column, layout: Layout) -> GroupedData:
-    """Groups dealt evenly to the tasks by their number; hashing so few keys would leave some tasks idle."""
-    return rows.withColumn("group", number).repartitionById(min(layout.blocks, MAX_TASKS), "group").groupBy("group")
+def _sum_reports(reports: DataFrame, layout: Layout, at_most: int) -> DataFrame:
+    """Sum the reports of neighbouring blocks, level by level, until a programme has no more than `at_most`."""
+    span = 1
+    while layout.blocks > span * at_most:
+        span *= REPORTS_PER_SUM
+        task = F.col("block") - F.col("block") % span + bucket_of(min(span, layout.blocks), "id")
+        reports = layout.group(reports, task).applyInArrow(_add_up, _REPORTS)
+    return reports
 
 
-def _route(states: DataFrame, layout: Layout, homes: DataFrame | None, step: int) -> DataFrame:
-    """Copy each state to the blocks that train it.
+def _route(reports: DataFrame, layout: Layout, homes: DataFrame | None, step: int) -> GroupedData:
+    """Copy each report to the blocks that train its id.
 
     Where the catalogue is too large for one block, a block gets the programmes of its own examples, which
     `homes` lists, plus a share of the others that changes with every step, to draw negatives from.
     """
-    first = bucket_of(layout.stride, "id", F.lit(step))
+    first = bucket_of(layout.stride, "id", F.lit(step)) if layout.stride > 1 else F.lit(0)
     offered = F.when(first < layout.blocks, F.sequence(first, F.lit(layout.blocks - 1), F.lit(layout.stride)))
     if homes is not None:
-        states = states.join(homes, ["side", "id"], "left")
+        reports = reports.join(homes, ["side", "id"], "left")
         offered = F.array_distinct(F.flatten(F.array_compact(F.array(offered, "homes"))))
-    blocks = F.when(F.col("side") == "program", offered).otherwise(F.array(bucket_of(layout.blocks, "id")))
-    return states.select("side", "id", F.explode(blocks).alias("block"), "state")
-
+    targets = F.when(F.col("side") == "program", offered).otherwise(F.array(bucket_of(layout.blocks, "id")))
+    return layout.group(reports.withColumn("group", F.explode(targets)).drop("homes"), F.col("group"))
 
-def _train_and_mix(blocks: GroupedData, routed: DataFrame, learner: Learner, layout: Layout, step: int) -> DataFrame:
-    def train(examples: pa.Table, states: pa.Table) -> pa.Table:
-        return _train_block(learner, step, examples, states)
 
-    def mix(rows: pa.Table) -> pa.Table:
-        return _mix(learner, rows)
+def _train_step(blocks: GroupedData, reports: GroupedData, learner: GradientLearner, step: int) -> DataFrame:
+    def train(packed: pa.Table, rows: pa.Table) -> pa.Table:
+        return _train_block(learner, step, packed, rows)
 
-    reports = blocks.cogroup(_grouped(routed, F.col("block"), layout)).applyInArrow(train, _REPORTS)
-    span = REPORTS_PER_SUM
-    while span < layout.blocks:
-        among_neighbours = F.col("block") - F.col("block") % span + bucket_of(span, "id")
-        reports = _grouped(reports, among_neighbours, layout).applyInArrow(_add_up, _REPORTS)
-        span *= REPORTS_PER_SUM
-    return _grouped(reports, bucket_of(layout.blocks, "id"), layout).applyInArrow(mix, _STATES)
+    return blocks.cogroup(reports).applyInArrow(train, _REPORTS)
 
 
-def train_in_blocks(examples: DataFrame, states: DataFrame, learner: Learner, layout: Layout) -> DataFrame:
-    """Train and return a scratch table of `side`, `id`, `bias` and `factors`.
+def train_in_blocks(examples: DataFrame, ids: DataFrame, learner: GradientLearner, layout: Layout) -> DataFrame:
+    """Train and return a scratch table of `side`, `id`, the id's number of `examples`, `bias` and `factors`.
 
-    `examples` has one `value` per pair. `states` has `side`, `id` and `state` for every id to train, at
-    least those of the examples; a null state starts from random factors.
+    `examples` has one `value` per pair. `ids` has the `side` and `id` of everything to train, at least those
+    of the examples, and the `vector` of bias and factors to go on from, or null for a random start.
     """
+    steps = len(learner.schedule())
+    logger.info("training %s in %d steps over %d blocks", learner, steps, layout.blocks)
     home, homes = bucket_of(layout.blocks, "subsr_id"), None
     if layout.stride > 1:
         by_program = examples.groupBy(F.lit("program").alias("side"), F.col("program_id").alias("id"))
         homes = materialize(by_program.agg(F.collect_set(home).alias("homes")))
-    by_home = _grouped(examples.select(*PAIR, F.col("value").cast("float")), home, layout)
-    blocks = _grouped(by_home.applyInArrow(_pack_examples, "home int, examples binary"), F.col("home"), layout)
-    for step in range(len(learner.schedule())):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
-            states = materialize(states)
-        states = _train_and_mix(blocks, _route(states, layout, homes, step), learner, layout, step)
-    bias, factors = F.col("state")[0], F.slice("state", 2, learner.components)
-    return materialize(states.select("side", "id", bias.alias("bias"), factors.alias("factors")))
+    by_home = layout.group(examples.select(*PAIR, F.col("value").cast("float")), home)
+    blocks = layout.group(by_home.applyInArrow(_pack_examples, "home int, start bigint, chunk binary"), F.col("home"))
+
+    reports = ids.mapInArrow(partial(_first_reports, learner), _REPORTS)
+    for step in range(steps):
+        if step:
+            reports = _sum_reports(reports, layout, REPORTS_PER_BLOCK)
+            reports = materialize(reports) if step % STEPS_PER_CHECKPOINT == 0 else reports
+        reports = _train_step(blocks, _route(reports, layout, homes, step), learner, step)
+
+    by_id = layout.group(_sum_reports(reports, layout, REPORTS_PER_SUM), bucket_of(layout.blocks, "id"))
+    return materialize(by_id.applyInArrow(lambda rows: _fitted_rows(learner, rows), _FITTED))

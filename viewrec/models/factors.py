@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.functions.numbers import clip
@@ -13,6 +13,7 @@ from viewrec.sources import Sources, Store
 
 RATING_RANGE = (0.0, 1.0)
 SIDES = {"subscriber": "subsr_id", "program": "program_id"}
+SIDE_AND_ID = ["side", "id"]
 MODEL_TABLES = ("user_factors", "program_factors")
 
 
@@ -32,11 +33,6 @@ def split_sides(stacked: DataFrame) -> list[DataFrame]:
     ]
 
 
-def count_by_side(pairs: DataFrame, condition: Column, name: str) -> DataFrame:
-    """For every `side` and `id` in `pairs`, how many of its pairs meet `condition`."""
-    return stack_sides(*(pairs.groupBy(key).agg(F.count_if(condition).alias(name)) for key in SIDES.values()))
-
-
 @dataclass(frozen=True)
 class FactorModel:
     """Scores a pair as `global_mean` plus both biases plus the dot product; an unknown id adds zeros.
@@ -70,7 +66,7 @@ class FactorModel:
         store.publish(factors | (tables or {}), model=settings, **state)
 
     def stacked(self) -> DataFrame:
-        """Both tables as one: `side`, `id`, `bias`, `factors`."""
+        """Both tables as one, keyed by `side` and `id`."""
         return stack_sides(self.subscribers, self.programs)
 
     def score(self, pairs: DataFrame) -> DataFrame:

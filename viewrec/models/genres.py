@@ -24,16 +24,15 @@ def _mean_vector(width: int, weight: Column) -> list[Column]:
     return [mean(F.col("bias")).alias("bias"), factors.cast("array<float>").alias("factors")]
 
 
-def genre_vectors(model: FactorModel, genres: DataFrame, viewers: DataFrame, prior: float = GENRE_PRIOR) -> DataFrame:
-    """Each genre's `bias` and `factors`: the mean over its watched programmes, well-known ones counting most."""
-    examples = genres.join(model.programs, "program_id").join(viewers.where(F.col("viewers") > 0), "program_id")
-    weight = F.col("viewers") / (F.col("viewers") + prior) / F.col("genre_count")
-    return examples.groupBy("genre").agg(*_mean_vector(model.components, weight))
+def genre_vectors(model: FactorModel, genres: DataFrame, prior: float = GENRE_PRIOR) -> DataFrame:
+    """Each genre's `bias` and `factors`: the mean over its trained programmes, well-known ones counting most."""
+    viewers = F.col("examples")
+    weight = viewers / (viewers + prior) / F.col("genre_count")
+    trained = genres.join(model.programs.where(viewers > 0), "program_id")
+    return trained.groupBy("genre").agg(*_mean_vector(model.components, weight))
 
 
-def blend_genres(
-    model: FactorModel, vectors: DataFrame, genres: DataFrame, viewers: DataFrame, prior: float = GENRE_PRIOR
-) -> FactorModel:
+def blend_genres(model: FactorModel, vectors: DataFrame, genres: DataFrame, prior: float = GENRE_PRIOR) -> FactorModel:
     """The model with genre `vectors` blended into its programmes, and a row for each new one that has genres."""
     typical = (
         genres.join(vectors, "genre")
@@ -41,8 +40,8 @@ def blend_genres(
         .agg(*_mean_vector(model.components, F.lit(1.0)))
         .toDF("program_id", "genre_bias", "genre_factors")
     )
-    programs = model.programs.join(typical, "program_id", "full").join(viewers, "program_id", "left")
-    genre_share = prior / (prior + F.coalesce("viewers", F.lit(0)))
+    programs = model.programs.join(typical, "program_id", "full").fillna(0, ["examples"])
+    genre_share = prior / (prior + F.col("examples"))
 
     def mix(own: Column, of_genres: Column) -> Column:
         return own + genre_share * (of_genres - own)
@@ -50,6 +49,7 @@ def blend_genres(
     mixed_factors = F.zip_with("factors", "genre_factors", mix)
     blended = programs.select(
         "program_id",
+        "examples",
         F.coalesce(mix(F.col("bias"), F.col("genre_bias")), "bias", "genre_bias").cast("float").alias("bias"),
         F.coalesce(mixed_factors, "factors", "genre_factors").cast("array<float>").alias("factors"),
     )

@@ -7,12 +7,12 @@ keeps all that its one block learnt and a popular one does not overshoot.
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 
 from viewrec.functions.batches import locate
-from viewrec.models.blocks import Block
 
 BATCHES_PER_PASS = 8
 MIN_BATCH, MAX_BATCH = 32, 1024
@@ -25,6 +25,25 @@ TRAINED_SUMS = (2.0, 0.25)
 IDLE_WEIGHT = 1e-12
 
 
+@dataclass
+class Block:
+    """One task's share of training. Example `n` links state `rows[n]` to state `columns[n]` with `values[n]`.
+
+    Examples are sorted by row, then column.
+    """
+
+    subscribers: np.ndarray
+    programs: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @cached_property
+    def cells(self) -> np.ndarray:
+        """Each example's place in the row-major subscriber-by-programme matrix, ascending."""
+        return self.rows * len(self.programs) + self.columns
+
+
 class Slopes(NamedTuple):
     """Gradients of bias and factors for the states at `positions`, which may repeat."""
 
@@ -33,6 +52,15 @@ class Slopes(NamedTuple):
     factors: np.ndarray
 
 
+def _id_noise(ids: np.ndarray, width: int, salt: int) -> np.ndarray:
+    """Uniform numbers in [-0.5, 0.5) that depend only on the id and not on its task (SplitMix64)."""
+    streams = np.random.default_rng(salt).integers(2**63, size=width, dtype=np.uint64)
+    mixed = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + streams
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(multiplier)
+    return (mixed >> np.uint64(11)) / 2.0**53 - 0.5
+
+
 def _vectors(states: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """A copy of the bias and factors at these positions."""
     return states.take(positions, axis=0)[..., :-2]
@@ -58,6 +86,10 @@ class GradientLearner(ABC):
     max_local_epochs: int = 5
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.components < 1 or self.epochs < 0 or self.seed < 0:
+            raise ValueError(f"a learner needs a component, and neither epochs nor seed may be negative: {self}")
+
     @abstractmethod
     def slopes(self, block: Block, batch: np.ndarray, random: np.random.Generator) -> tuple[Slopes, Slopes]:
         """The subscriber and programme gradients of the examples in `batch`."""
@@ -69,11 +101,17 @@ class GradientLearner(ABC):
             steps.append(min(max(self.min_local_epochs, done), self.max_local_epochs, self.epochs - done))
         return steps or [0]
 
-    def start(self, noise: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.zeros(len(noise)), noise / self.components, np.tile(FRESH_SUMS, (len(noise), 1))])
+    def fresh_states(self, ids: np.ndarray, side: str) -> np.ndarray:
+        """States with no bias and small random factors."""
+        factors = _id_noise(ids, self.components, 2 * self.seed + (side == "program")) / self.components
+        return np.float32(np.column_stack([np.zeros(len(ids)), factors, np.tile(FRESH_SUMS, (len(ids), 1))]))
 
-    def learn(self, block: Block, passes: int, random: np.random.Generator) -> np.ndarray:
-        sums_before = block.programs[:, -2:].copy()
+    def resumed_states(self, vectors: np.ndarray) -> np.ndarray:
+        """States that go on from trained biases and factors, in smaller steps than fresh ones."""
+        return np.float32(np.column_stack([vectors, np.tile(TRAINED_SUMS, (len(vectors), 1))]))
+
+    def learn(self, block: Block, passes: int, random: np.random.Generator) -> None:
+        """Pass over the block's examples in random mini-batches, updating its states in place."""
         size = int(np.clip(len(block.values) // BATCHES_PER_PASS, MIN_BATCH, MAX_BATCH))
         for _ in range(passes):
             order = random.permutation(len(block.values))
@@ -81,11 +119,16 @@ class GradientLearner(ABC):
                 for_subscribers, for_programs = self.slopes(block, np.sort(order[start : start + size]), random)
                 self._descend(block.subscribers, for_subscribers)
                 self._descend(block.programs, for_programs)
-        weights = block.programs[:, -2:] - sums_before + np.float32(IDLE_WEIGHT)
-        weighted = block.programs[:, :-2] * self._spread(weights)
-        return np.column_stack([weighted, weights, sums_before, np.ones(len(weights), np.float32)])
 
-    def combine(self, totals: np.ndarray) -> np.ndarray:
+    def report(self, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Per id, what a block adds to the mix: its weighted vector, both weights, both earlier sums, and 1."""
+        weights = after[:, -2:] - before[:, -2:] + np.float32(IDLE_WEIGHT)
+        weighted = after[:, :-2] * self._spread(weights)
+        return np.column_stack([weighted, weights, before[:, -2:], np.ones(len(after), np.float32)])
+
+    def mix(self, totals: np.ndarray) -> np.ndarray:
+        """States from the sums of their reports."""
+        totals = totals.reshape(-1, 1 + self.components + 5)
         weighted, weights, sums_before, reports = np.split(totals, [-5, -3, -1], axis=1)
         return np.column_stack([weighted / self._spread(weights), sums_before / reports + weights])
 

@@ -2,24 +2,49 @@
 
 A watched pair has target 1 and weight 1 plus its rating; every other combination has target 0 and weight 1.
 The unwatched combinations enter only through the Gram matrix of the other side, so they are never listed.
+
+MLlib's solver gathers all viewers of a programme in one task, which a hit programme would overflow. Here each
+partition solves its own subscribers and emits only its share of every programme's normal equations. The
+shares add up, so the result is that of one undivided solver. MLlib serves a catalogue too large to broadcast.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import ClassVar
+from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.functions.batches import from_matrix, offsets, to_matrix, to_vector
-from viewrec.models.blocks import Block
-from viewrec.models.factors import FactorModel
+from viewrec.functions.batches import from_matrix, offsets, pack, to_matrix, to_ragged, to_vector, unpack
+from viewrec.functions.numbers import bucket_of
+from viewrec.models.blocks import Layout
+from viewrec.models.factors import SIDES, FactorModel
+from viewrec.operators.matrices import indexed_matrix, sparse_rows
+from viewrec.operators.pairs import is_watched
+from viewrec.sources.scratch import cached, materialize, materialize_all
 
+MAX_BROADCAST_PROGRAMS = 50_000
 EXAMPLES_PER_STEP = 8192
 
 
+@dataclass(frozen=True)
+class ImplicitLeastSquares:
+    """The settings of the least-squares model, which has no biases."""
+
+    components: int = 30
+    epochs: int = 10
+    l2: float = 1.0
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.components < 1 or self.epochs < 1 or self.l2 <= 0:
+            raise ValueError(f"least squares needs a component, an epoch and a positive penalty: {self}")
+
+
 def _watched_terms(
     counts: np.ndarray, partners: np.ndarray, factors: np.ndarray, ratings: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -44,58 +69,119 @@ def _solve(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _best_factors(
-    shared: np.ndarray, counts: np.ndarray, partners: np.ndarray, factors: np.ndarray, ratings: np.ndarray
+    gram: np.ndarray, counts: np.ndarray, partners: np.ndarray, factors: np.ndarray, ratings: np.ndarray
 ) -> np.ndarray:
-    """Each owner's minimiser, given the regularised Gram matrix `shared`; zeros for owners without pairs."""
-    solved = np.zeros((len(counts), len(shared)))
+    """Each owner's minimiser, given the other side's regularised `gram` matrix; zeros for owners without pairs."""
+    solved = np.zeros((len(counts), len(gram)))
     for owners, left, right in _watched_terms(counts, partners, factors, ratings):
-        solved[owners] = _solve(shared + left, right)
+        solved[owners] = _solve(gram + left, right)
     return solved
 
 
-@dataclass(frozen=True)
-class ImplicitLeastSquares:
-    """Alternating least squares without biases, for blocks that each hold the whole catalogue.
-
-    A block solves its subscribers exactly and reports its share of every programme's normal equations.
-    The shares add up, so the result is that of one undivided solver.
-    """
-
-    loss: ClassVar[str] = "implicit"
-
-    components: int = 30
-    epochs: int = 10
-    l2: float = 1.0
-    seed: int = 0
-
-    def schedule(self) -> list[int]:
-        return [1] * max(1, self.epochs)
-
-    def start(self, noise: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.zeros(len(noise)), noise / np.sqrt(self.components)])
-
-    def learn(self, block: Block, passes: int, random: np.random.Generator) -> np.ndarray:
-        programs = block.programs[:, 1:].astype(np.float64)
-        shared = programs.T @ programs + self.l2 * np.eye(self.components)
-        counts = np.bincount(block.rows, minlength=len(block.subscribers))
-        subscribers = _best_factors(shared, counts, block.columns, programs, block.values)
-        block.subscribers[:, 1:] = subscribers
+def _tastes(rows: pa.RecordBatch, ids: np.ndarray, traits: np.ndarray, l2: float) -> np.ndarray:
+    """The best factors for a batch of sparse subscriber rows, given the `traits` of the sorted programme `ids`."""
+    (watched, counts), (ratings, _) = to_ragged(rows["program_ids"]), to_ragged(rows["ratings"])
+    gram = traits.T @ traits + l2 * np.eye(traits.shape[1])
+    return _best_factors(gram, counts, np.searchsorted(ids, watched), traits, ratings)
+
+
+def _subscriber_factors(programs: Broadcast, l2: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        factors = from_matrix(np.float32(_tastes(rows, *programs.value, l2)))
+        yield pa.record_batch({"subsr_id": rows["subsr_id"], "factors": factors})
+
+
+def _equation_shares(programs: Broadcast, l2: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per programme, a partition's share of its equations: the right side, then the left side's upper triangle."""
+    ids, traits = programs.value
+    width = traits.shape[1]
+    upper = np.triu_indices(width)
+    shares, gram = np.zeros((len(ids), width + len(upper[0]))), np.zeros((width, width))
+    for rows in batches:
+        tastes = _tastes(rows, ids, traits, l2)
+        (watched, counts), (ratings, _) = to_ragged(rows["program_ids"]), to_ragged(rows["ratings"])
+        by_program = np.argsort(watched, kind="stable")
+        viewers = np.repeat(np.arange(len(rows)), counts)[by_program]
+        audiences = np.bincount(np.searchsorted(ids, watched[by_program]), minlength=len(ids))
+        for owners, left, right in _watched_terms(audiences, viewers, tastes, ratings[by_program]):
+            shares[owners] += np.column_stack([right, left[:, *upper]])
+        gram += tastes.T @ tastes
+    shares[:, width:] += gram[upper]
+    packed = pack(np.float32(shares).ravel(), np.full(len(ids), shares.shape[1]))
+    yield pa.record_batch({"program_id": ids, "share": packed})
+
+
+def _solve_programs(shares: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> pa.Table:
+    """Add up the shares and solve; the result is no larger than the programme table that was broadcast."""
+    width = learner.components
+    upper = np.triu_indices(width)
+    left_side = np.zeros((width, width), int)
+    left_side[upper] = left_side.T[upper] = width + np.arange(len(upper[0]))
+
+    def solve(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("program_id")
+        ids = rows["program_id"].unique()
+        elements, lengths = unpack(rows["share"], np.float32)
+        totals = elements.reshape(len(ids), -1, lengths[0]).sum(axis=1, dtype=np.float64)
+        factors = _solve(totals.take(left_side, axis=1) + learner.l2 * np.eye(width), totals[:, :width])
+        return pa.table({"program_id": ids, "factors": from_matrix(np.float32(factors))})
+
+    groups = layout.group(shares, bucket_of(layout.tasks, "program_id"))
+    return groups.applyInArrow(solve, "program_id bigint, factors array<float>").toArrow().sort_by("program_id")
+
+
+def _alternate(pairs: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
+    """The `factors` of the viewers and of their programmes, which have been counted and may be broadcast."""
+    spark, watched = pairs.sparkSession, pairs.where(is_watched())
+    ids = np.sort(to_vector(watched.select("program_id").distinct().toArrow()["program_id"]))
+    traits = np.random.default_rng(learner.seed).uniform(-0.5, 0.5, (len(ids), learner.components))
+    traits /= np.sqrt(learner.components)
+    with cached(sparse_rows(watched.repartition(layout.tasks, "subsr_id"))) as rows:
+        for _ in range(learner.epochs):
+            shared = spark.sparkContext.broadcast((ids, traits))
+            shares = rows.mapInArrow(partial(_equation_shares, shared, learner.l2), "program_id bigint, share binary")
+            programs = _solve_programs(shares, learner, layout)
+            traits = to_matrix(programs["factors"], learner.components)
+        last_tastes = partial(_subscriber_factors, shared, learner.l2)
+        subscribers = materialize(rows.mapInArrow(last_tastes, "subsr_id bigint, factors array<float>"))
+    return [subscribers, spark.createDataFrame(programs)]
+
+
+def _alternate_with_mllib(pairs: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
+    """Like `_alternate`. MLlib needs 32-bit indexes, and multiplies its penalty by an id's number of pairs."""
+    matrix = indexed_matrix(pairs.where(is_watched()), is_watched())
+    solved = ALS(
+        userCol="user_index",
+        itemCol="item_index",
+        ratingCol="weight",
+        implicitPrefs=True,
+        rank=learner.components,
+        maxIter=learner.epochs,
+        regParam=learner.l2 * matrix.subscriber_index.count() / matrix.interactions.count(),
+        numUserBlocks=layout.tasks,
+        numItemBlocks=layout.tasks,
+        seed=learner.seed,
+    ).fit(matrix.interactions)
+    return materialize_all(
+        matrix.subscriber_index.join(solved.userFactors.toDF("user_index", "factors"), "user_index"),
+        matrix.program_index.join(solved.itemFactors.toDF("item_index", "factors"), "item_index"),
+    )
 
-        upper = np.triu_indices(self.components)
-        reports = np.zeros((len(programs), self.components + len(upper[0])), np.float32)
-        order = np.argsort(block.columns, kind="stable")
-        counts = np.bincount(block.columns, minlength=len(programs))
-        for owners, left, right in _watched_terms(counts, block.rows[order], subscribers, block.values[order]):
-            reports[owners] = np.column_stack([right, left[:, *upper]])
-        reports[:, self.components :] += (subscribers.T @ subscribers)[upper].astype(np.float32)
-        return reports
 
-    def combine(self, totals: np.ndarray) -> np.ndarray:
-        upper = np.triu_indices(self.components)
-        place = np.zeros((self.components, self.components), int)
-        place[upper] = place.T[upper] = self.components + np.arange(len(upper[0]))
-        factors = _solve(totals[:, place] + self.l2 * np.eye(self.components), totals[:, : self.components])
-        return np.column_stack([np.zeros(len(totals)), factors])
+def fit_implicit(pairs: DataFrame, learner: ImplicitLeastSquares = ImplicitLeastSquares()) -> FactorModel:
+    """Fit the watched ones of the stored table `pairs` by alternating least squares; other ids get zero factors."""
+    layout = Layout.of(*pairs.where(is_watched()).agg(F.count("*"), F.count_distinct("program_id")).first())
+    solver = _alternate if layout.programs <= MAX_BROADCAST_PROGRAMS else _alternate_with_mllib
+    zero = F.lit(0.0).cast("float")
+    factors = F.coalesce("factors", F.array_repeat(zero, learner.components)).alias("factors")
+    sides = (
+        pairs.groupBy(key)
+        .agg(F.count_if(is_watched()).alias("examples"))
+        .join(solved, key, "left")
+        .select(key, "examples", zero.alias("bias"), factors)
+        for key, solved in zip(SIDES.values(), solver(pairs, learner, layout))
+    )
+    return FactorModel(*sides, learner.components, parameters={"loss": "implicit"} | asdict(learner))
 
 
 def gram_matrix(table: DataFrame, width: int) -> np.ndarray:
@@ -116,7 +202,7 @@ def gram_matrix(table: DataFrame, width: int) -> np.ndarray:
 def fold_in(model: FactorModel, watched: DataFrame, l2: float = 1.0) -> DataFrame:
     """Least-squares `factors` for each subscriber who is new to `model` and watched a programme it knows."""
     width = model.components
-    shared = gram_matrix(model.programs, width) + l2 * np.eye(width)
+    gram = gram_matrix(model.programs, width) + l2 * np.eye(width)
     newcomers = (
         watched.join(model.subscribers, "subsr_id", "left_anti")
         .join(model.programs, "program_id")
@@ -129,7 +215,7 @@ def fold_in(model: FactorModel, watched: DataFrame, l2: float = 1.0) -> DataFram
             counts = to_vector(batch["viewed"].value_lengths())
             ratings, factors = batch["viewed"].flatten().flatten()
             vectors = to_matrix(factors, width)
-            solved = _best_factors(shared, counts, np.arange(len(vectors)), vectors, to_vector(ratings))
+            solved = _best_factors(gram, counts, np.arange(len(vectors)), vectors, to_vector(ratings))
             yield pa.record_batch({"subsr_id": batch["subsr_id"], "factors": from_matrix(solved)})
 
     return newcomers.mapInArrow(solve, "subsr_id bigint, factors array<double>")

@@ -1,23 +1,20 @@
-"""Fitting factor models to a table of pairs.
+"""Fitting the gradient models to a table of pairs.
 
 Each function reads its pairs more than once, so pass a stored or materialised table. Models are keyed by
-the real 64-bit ids; no index has to be built first.
+the real 64-bit ids, and their tables also give each id's number of training `examples`.
 """
 
 from dataclasses import asdict, replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.models.blocks import Layout, train_in_blocks
-from viewrec.models.factors import RATING_RANGE, SIDES, FactorModel, split_sides, stack_sides
-from viewrec.models.gradient import TRAINED_SUMS, GradientLearner, SquaredError
-from viewrec.models.least_squares import ImplicitLeastSquares
+from viewrec.models.factors import RATING_RANGE, SIDE_AND_ID, SIDES, FactorModel, split_sides, stack_sides
+from viewrec.models.gradient import GradientLearner, SquaredError
 from viewrec.operators.logs import distinct_ids
-from viewrec.operators.matrices import indexed_matrix, weighted_interactions
-from viewrec.operators.pairs import is_rated, is_watched
-from viewrec.sources.scratch import materialize
+from viewrec.operators.matrices import weighted_interactions
+from viewrec.operators.pairs import is_rated
 
 
 def _layout(pairs: DataFrame, observed: Column) -> Layout:
@@ -29,15 +26,15 @@ def _ids(pairs: DataFrame) -> DataFrame:
     return stack_sides(*(distinct_ids(pairs, key) for key in SIDES.values()))
 
 
-def _blank_states(pairs: DataFrame) -> DataFrame:
-    return _ids(pairs).withColumn("state", F.lit(None).cast("array<float>"))
+def _untrained_ids(pairs: DataFrame) -> DataFrame:
+    return _ids(pairs).withColumn("vector", F.lit(None).cast("array<float>"))
 
 
 def _positive_examples(pairs: DataFrame, observed: Column) -> DataFrame:
     return weighted_interactions(pairs, observed).withColumn("value", F.greatest("weight", F.lit(0.0)))
 
 
-def _as_model(fitted: DataFrame, learner: GradientLearner | ImplicitLeastSquares) -> FactorModel:
+def _as_model(fitted: DataFrame, learner: GradientLearner) -> FactorModel:
     return FactorModel(*split_sides(fitted), learner.components, parameters={"loss": learner.loss} | asdict(learner))
 
 
@@ -47,7 +44,7 @@ def fit_explicit(pairs: DataFrame, learner: SquaredError = SquaredError()) -> Fa
     count, programs, mean = rated.agg(F.count("*"), F.count_distinct("program_id"), F.avg("rating")).first()
     mean = round(mean or 0.0, 12)
     examples = rated.withColumn("value", F.col("rating") - mean)
-    fitted = train_in_blocks(examples, _blank_states(rated), learner, Layout.of(count, programs))
+    fitted = train_in_blocks(examples, _untrained_ids(rated), learner, Layout.of(count, programs))
     return replace(_as_model(fitted, learner), global_mean=mean, rating_range=RATING_RANGE)
 
 
@@ -57,53 +54,15 @@ def fit_ranking(pairs: DataFrame, observed: Column, learner: GradientLearner) ->
     Every id of `pairs` gets a row, and every programme can be drawn as a negative.
     """
     examples = _positive_examples(pairs, observed)
-    return _as_model(train_in_blocks(examples, _blank_states(pairs), learner, _layout(pairs, observed)), learner)
+    return _as_model(train_in_blocks(examples, _untrained_ids(pairs), learner, _layout(pairs, observed)), learner)
 
 
 def continue_training(model: FactorModel, pairs: DataFrame, observed: Column, learner: GradientLearner) -> FactorModel:
     """Like `fit_ranking`, but known ids go on from `model` in smaller steps; ids outside `pairs` stay as they are."""
     if learner.components != model.components:
         raise ValueError(f"the model has {model.components} components, the learner {learner.components}")
-    ids, known = _ids(pairs), model.stacked()
-    state = F.concat(F.array("bias"), "factors", F.lit(list(TRAINED_SUMS))).cast("array<float>")
-    states = ids.join(known.select("side", "id", state.alias("state")), ["side", "id"], "left")
-    fitted = train_in_blocks(_positive_examples(pairs, observed), states, learner, _layout(pairs, observed))
-    return _as_model(fitted.unionByName(known.join(fitted, ["side", "id"], "left_anti")), learner)
-
-
-def fit_implicit(pairs: DataFrame, learner: ImplicitLeastSquares = ImplicitLeastSquares()) -> FactorModel:
-    """Fit the watched pairs by confidence-weighted least squares; ids without any get zero factors."""
-    layout = _layout(pairs, is_watched())
-    if layout.stride > 1:
-        return _as_model(_fit_large_catalog(pairs, learner, layout), learner)
-    examples = _positive_examples(pairs, is_watched())
-    return _as_model(train_in_blocks(examples, _blank_states(pairs), learner, layout), learner)
-
-
-def _fit_large_catalog(pairs: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> DataFrame:
-    """MLlib's solver, which also divides the programmes, for a catalogue that no block can hold.
-
-    It needs 32-bit indexes, and it multiplies its penalty by an id's number of pairs.
-    """
-    matrix = indexed_matrix(pairs, is_watched())
-    pairs_per_subscriber = max(1.0, matrix.interactions.count() / matrix.subscriber_index.count())
-    solved = ALS(
-        userCol="user_index",
-        itemCol="item_index",
-        ratingCol="weight",
-        implicitPrefs=True,
-        rank=learner.components,
-        maxIter=learner.epochs,
-        regParam=learner.l2 / pairs_per_subscriber,
-        numUserBlocks=layout.blocks,
-        numItemBlocks=layout.blocks,
-        seed=learner.seed,
-    ).fit(matrix.interactions)
-    zero = F.lit(0.0).cast("float")
-    factors = F.coalesce("features", F.array_repeat(zero, learner.components)).alias("factors")
-    sides = (
-        index.join(side.toDF(position, "features"), position, "left").select(key, zero.alias("bias"), factors)
-        for index, side in ((matrix.subscriber_index, solved.userFactors), (matrix.program_index, solved.itemFactors))
-        for key, position in [index.columns]
-    )
-    return materialize(stack_sides(*sides))
+    known = model.stacked().withColumn("examples", F.lit(0))
+    vectors = known.select(*SIDE_AND_ID, F.concat(F.array("bias"), "factors").alias("vector"))
+    ids = _ids(pairs).join(vectors, SIDE_AND_ID, "left")
+    fitted = train_in_blocks(_positive_examples(pairs, observed), ids, learner, _layout(pairs, observed))
+    return _as_model(fitted.unionByName(known.join(fitted, SIDE_AND_ID, "left_anti")), learner)

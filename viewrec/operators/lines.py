@@ -21,11 +21,11 @@ _CONVERSIONS = {"subsr_id": parse_id, "program_id": parse_id, "log_dt": parse_lo
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.split("line_text", ","))
+    return lines.withColumn("fields", F.transform(F.split("line_text", ","), blank_to_null))
 
 
 def _field(column: str) -> Column:
-    return blank_to_null(F.get("fields", WATCHES.columns.index(column)))
+    return F.get("fields", WATCHES.columns.index(column))
 
 
 def _values() -> dict[str, Column]:

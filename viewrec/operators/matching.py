@@ -26,9 +26,13 @@ SCORES_PER_STEP = 1_000_000
 MIN_SEEKERS_PER_STEP = 32
 RESCORED_PER_STEP = 20_000
 
+# A safe bound on the rounding error of a dot product in doubles, relative to the lengths of its vectors.
+PRODUCT_ERROR = 1e-13
+
 VECTOR_COLUMNS = ["id", "bias", "factors"]
 
 Rows = pa.Table | pa.RecordBatch
+Cells = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,11 @@ class Ranking:
     clip: Sequence[float] | None = None
     decimals: int | None = None
 
+    @property
+    def resolution(self) -> float:
+        """How far apart two raw scores can be and still tie after rounding."""
+        return 0.0 if self.decimals is None else 10.0**-self.decimals
+
     def finish(self, scores: np.ndarray) -> np.ndarray:
         """Raw scores as they are compared and reported."""
         if self.clip:
@@ -97,47 +106,52 @@ def _nth_best_floor(scores: np.ndarray, length: int) -> np.ndarray:
     return np.partition(scores, -place, axis=1)[:, -place]
 
 
+def _excluded_cells(batch: Rows, offers: Vectors) -> Cells:
+    """The seeker rows, ascending, and offer columns of the combinations that may not be listed."""
+    ids, counts = to_ragged(batch["excluded"])
+    columns, is_offer = locate(offers.ids, ids)
+    return np.repeat(np.arange(len(batch)), counts)[is_offer], columns[is_offer]
+
+
+def _contenders(batch: Rows, seekers: Vectors, offers: Vectors, ranking: Ranking) -> Iterator[Cells]:
+    """For a few seekers at a time, the cells of the score matrix that are within rounding error of their best."""
+    left = np.column_stack([seekers.bias, np.ones(len(seekers.ids)), seekers.factors])
+    right = np.column_stack([np.ones(len(offers.ids)), offers.bias, offers.factors])
+    slack = PRODUCT_ERROR * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max() + ranking.resolution
+    right = np.ascontiguousarray(right.T)
+    excluded_rows, excluded_columns = _excluded_cells(batch, offers)
+    step = max(MIN_SEEKERS_PER_STEP, SCORES_PER_STEP // len(offers.ids))
+    for start in range(0, len(left), step):
+        scores = left[start : start + step] @ right
+        if ranking.clip:
+            np.clip(scores, *ranking.clip, out=scores)
+        masked = slice(*np.searchsorted(excluded_rows, [start, start + step]))
+        scores[excluded_rows[masked] - start, excluded_columns[masked]] = -np.inf
+        floor = _nth_best_floor(scores, ranking.length) - slack[start : start + step]
+        rows, columns = np.divmod(np.flatnonzero(scores > floor[:, None]), len(offers.ids))
+        yield rows + start, columns
+
+
+def _cell_scores(seekers: Vectors, offers: Vectors, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    scores = seekers.bias[rows] + offers.bias[columns]
+    for start in range(0, len(rows), RESCORED_PER_STEP):
+        some = slice(start, start + RESCORED_PER_STEP)
+        scores[some] += (seekers.factors[rows[some]] * offers.factors[columns[some]]).sum(axis=1)
+    return scores
+
+
 def match_batch(batch: Rows, offers: Vectors, ranking: Ranking) -> Matches:
     """Rank `offers`, which are sorted by id, for one batch of seekers.
 
-    A single-precision product, scaled into [-1, 1], finds the few offers that can be among the best within
-    its rounding error. Those are scored again in doubles, one by one, so equal vectors tie exactly and no
-    result depends on how the rows were batched.
+    A matrix product rounds each cell in its own way, so it only picks the contenders. Those are scored again
+    one by one, which makes equal vectors tie exactly and keeps results independent of how rows were batched.
     """
     found = [Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if not len(offers.ids):
-        return found[0]
-    width = offers.factors.shape[1]
-    seekers = Vectors.of(batch, width)
-    excluded_ids, excluded_counts = to_ragged(batch["excluded"])
-    excluded_columns, is_offer = locate(offers.ids, excluded_ids)
-    excluded_rows = np.repeat(np.arange(len(batch)), excluded_counts)[is_offer]
-    excluded_columns = excluded_columns[is_offer]
-
-    left = np.column_stack([np.ones(len(batch)), seekers.factors])
-    right = np.column_stack([offers.bias, offers.factors])
-    left_norms, right_norm = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1).max() or 1.0
-    left, right = (left / left_norms[:, None]).astype(np.float32), (right / right_norm).T.astype(np.float32)
-    scale = left_norms * right_norm
-    resolution = 1e-12 * np.abs(seekers.bias) + (0 if ranking.decimals is None else 10.0**-ranking.decimals)
-    slack = 2 * (width + 3) * np.finfo(np.float32).eps + resolution / scale
-    lowest, highest = ((limit - seekers.bias) / scale for limit in ranking.clip or (-np.inf, np.inf))
-
-    step = max(MIN_SEEKERS_PER_STEP, SCORES_PER_STEP // len(offers.ids))
-    for start in range(0, len(batch), step):
-        part = slice(start, start + step)
-        rough = left[part] @ right
-        masked = slice(*np.searchsorted(excluded_rows, [start, start + step]))
-        rough[excluded_rows[masked] - start, excluded_columns[masked]] = -np.inf
-        floor = np.minimum(_nth_best_floor(rough, ranking.length), highest[part]) - slack[part]
-        floor[floor <= lowest[part]] = -np.inf
-        rows, columns = np.divmod(np.flatnonzero(rough > floor.astype(np.float32)[:, None]), len(offers.ids))
-        rows += start
-        scores = seekers.bias[rows] + offers.bias[columns]
-        for first in range(0, len(rows), RESCORED_PER_STEP):
-            some = slice(first, first + RESCORED_PER_STEP)
-            scores[some] += (seekers.factors[rows[some]] * offers.factors[columns[some]]).sum(axis=1)
-        found.append(Matches(rows, offers.ids[columns], ranking.finish(scores)).best(ranking.length))
+    if len(offers.ids):
+        seekers = Vectors.of(batch, offers.factors.shape[1])
+        for rows, columns in _contenders(batch, seekers, offers, ranking):
+            scores = ranking.finish(_cell_scores(seekers, offers, rows, columns))
+            found.append(Matches(rows, offers.ids[columns], scores).best(ranking.length))
     return Matches.joined(found)
 
 
@@ -223,10 +237,11 @@ class Matcher:
         self._table = materialize(offers.withColumn("cell", F.lit(0))) if small is None else None
 
     def match(self, seekers: DataFrame) -> DataFrame:
-        """One row per seeker: its `id` and extra columns, with the best `ids` and their `scores`."""
+        """One row per seeker: its `id`, which may repeat, and extra columns, with the best `ids` and `scores`."""
         shared, ranking = self._broadcast, self._ranking
         if shared is not None:
             return with_matches(seekers, lambda batch: match_batch(batch, Vectors(*shared.value), ranking))
-        seekers = materialize(seekers)
-        lists = match_within_cells(seekers.withColumn("cells", F.lit([0])), self._table, self._width, ranking)
-        return seekers.drop("bias", "factors", "excluded").join(lists, "id")
+        seekers = materialize(seekers.withColumn("_row", F.monotonically_increasing_id()))
+        by_row = seekers.withColumns({"id": F.col("_row"), "cells": F.lit([0])})
+        lists = match_within_cells(by_row, self._table, self._width, ranking).withColumnRenamed("id", "_row")
+        return seekers.drop("bias", "factors", "excluded").join(lists, "_row").drop("_row")

@@ -3,7 +3,7 @@
 A sparse row lists each programme at most once, so its length is bounded by the catalogue and not the log.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,20 +68,45 @@ def holdout_histories(marked: DataFrame, observed: Column) -> DataFrame:
     )
 
 
+def next_week_histories(first_weeks: DataFrame, first_cut: int) -> DataFrame:
+    """Each subscriber and `run_week` from `first_cut` up after which they watched something new.
+
+    `first_weeks` has the `log_week` in which each pair was first watched. `seen` holds the programmes of the
+    cut, and `targets` those of the week after.
+    """
+
+    def first_watched(condition: Callable[[Column], Column]) -> Column:
+        return F.filter("firsts", lambda pair: condition(pair["log_week"]))["program_id"]
+
+    run_week = F.col("run_week")
+    return (
+        first_weeks.groupBy("subsr_id")
+        .agg(F.collect_list(F.struct("log_week", "program_id")).alias("firsts"))
+        .withColumn("run_week", F.explode(F.array_distinct("firsts.log_week")))
+        .withColumn("run_week", run_week - 1)
+        .where(run_week >= first_cut)
+        .select(
+            "subsr_id",
+            "run_week",
+            first_watched(lambda week: week <= run_week).alias("seen"),
+            first_watched(lambda week: week == run_week + 1).alias("targets"),
+        )
+    )
+
+
 def _program_count(pairs: DataFrame) -> Column:
     return pairs.agg(F.count_distinct("program_id")).scalar()
 
 
-def rating_rows(pairs: DataFrame) -> DataFrame:
-    """One sparse row per subscriber: rated `program_ids`, their `ratings`, and the number of `empty_cells`."""
+def sparse_rows(pairs: DataFrame) -> DataFrame:
+    """One row per subscriber: their rated `program_ids`, ascending, and the matching `ratings`."""
     cells = F.sort_array(F.collect_list(F.when(is_rated(), F.struct("program_id", "rating"))))
-    rows = pairs.groupBy("subsr_id").agg(cells.alias("cells"))
-    return rows.select(
-        "subsr_id",
-        F.col("cells.program_id").alias("program_ids"),
-        F.col("cells.rating").alias("ratings"),
-        (_program_count(pairs) - F.size("cells")).alias("empty_cells"),
-    )
+    return pairs.groupBy("subsr_id").agg(cells["program_id"].alias("program_ids"), cells["rating"].alias("ratings"))
+
+
+def rating_rows(pairs: DataFrame) -> DataFrame:
+    """The sparse rows with their number of `empty_cells` among all programmes of `pairs`."""
+    return sparse_rows(pairs).withColumn("empty_cells", _program_count(pairs) - F.size("program_ids"))
 
 
 def seen_rows(pairs: DataFrame, seen: Column) -> DataFrame:

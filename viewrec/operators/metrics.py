@@ -15,6 +15,9 @@ from viewrec.operators.recommend import LIST_LENGTH
 
 RANKING_METRICS = ("precision", "recall", "map_at_k", "mar_at_k")
 
+# The half-width of a 95% confidence interval, in standard errors.
+INTERVAL_REACH = 1.96
+
 # The activity bands, each with the smallest number of training pairs that belongs to it.
 ACTIVITY_BANDS = {"none": 0, "light": 1, "medium": 5, "heavy": 20}
 
@@ -98,6 +101,25 @@ def list_quality(lists: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     )
 
 
+def metric_intervals(lists: DataFrame) -> DataFrame:
+    """Each ranking `metric` with its `mean` over the `subscribers`, and a 95% interval from `low` to `high`.
+
+    A move of a dashboard series that stays inside the interval can be chance. Null below two subscribers.
+    """
+
+    def estimate(metric: str) -> Column:
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.count("*").alias("subscribers"),
+            F.avg(metric).alias("mean"),
+            F.try_divide(F.stddev_samp(metric), F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+
+    estimates = with_ranking_metrics(lists).agg(F.array(*map(estimate, RANKING_METRICS)).alias("estimates"))
+    mean, reach = F.col("mean"), INTERVAL_REACH * F.col("standard_error")
+    return estimates.select(F.inline("estimates")).withColumns({"low": mean - reach, "high": mean + reach})
+
+
 def overlap_diversity(lists: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row over the non-empty lists: `subscribers`, `diversity` by shared programmes, and `coverage`."""
     entry = F.posexplode("program_ids").alias("place", "program_id")
@@ -137,9 +159,10 @@ def activity_band(training_pairs: Column) -> Column:
 
 
 def quality_by_group(lists: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `subscribers`, mean `precision` and mean `recall` of each group of lists."""
+    """The `subscribers`, `hits`, mean `precision` and mean `recall` of each group of lists."""
+    counts = F.count("*").alias("subscribers"), F.sum(_hit_count("program_ids")).alias("hits")
     means = (F.avg(metric).alias(metric) for metric in ("precision", "recall"))
-    return with_ranking_metrics(lists).groupBy(*by).agg(F.count("*").alias("subscribers"), *means)
+    return with_ranking_metrics(lists).groupBy(*by).agg(*counts, *means)
 
 
 def exposure(lists: DataFrame, programs: DataFrame) -> DataFrame:

@@ -1,32 +1,31 @@
 """Gap-free row numbers over a whole table, without moving it into one partition."""
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.functions.batches import offsets, to_vector
 from viewrec.operators.logs import distinct_ids
 from viewrec.sources.scratch import materialize
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """`frame` with each row's zero-based position in `order`, which must have no ties.
+    """A scratch table of `frame` with each row's zero-based position in `order`, which must have no ties.
 
     Every range partition of the sort numbers its own rows. One shift per partition, the only thing
-    that is collected and broadcast, then joins the ranges up.
+    that is collected, then joins the ranges up.
     """
     slots = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     slotted = materialize(frame.orderBy(*order).withColumns(slots))
-    ranges = slotted.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_slot").alias("first"))
-    ranges = ranges.toArrow().sort_by("_range")
-    shift = offsets(to_vector(ranges["rows"]))[:-1] - to_vector(ranges["first"])
-    shifts = frame.sparkSession.createDataFrame(pa.table({"_range": ranges["_range"], "_shift": shift}))
-    numbered = slotted.join(F.broadcast(shifts), "_range")
-    return numbered.select(*frame.columns, (F.col("_slot") + F.col("_shift")).alias(name))
+    shifts, rows_before = [], 0
+    for number, rows, first_slot in sorted(slotted.groupBy("_range").agg(F.count("*"), F.min("_slot")).collect()):
+        shifts += [rows_before - first_slot] * (number + 1 - len(shifts))
+        rows_before += rows
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return slotted.select(*frame.columns, (F.col("_slot") + shift).alias(name))
 
 
 def dense_index(frame: DataFrame, column: str, name: str) -> DataFrame:
     """Each distinct id in `column` with its zero-based position in ascending order, as a scratch table."""
-    return materialize(number_rows(distinct_ids(frame, column), [column], name))
+    return number_rows(distinct_ids(frame, column), [column], name)

@@ -33,7 +33,7 @@ def chart_lists(
 
     One row per entry: the columns of `subscribers`, `rank` from 1, and the columns of `programs`.
     """
-    chart = materialize(number_rows(programs, [merit.desc(), "program_id"], "place"))
+    chart = number_rows(programs, [merit.desc(), "program_id"], "place")
     seen_places = seen_pairs.select(PAIR).join(chart, "program_id")
     taken = seen_places.groupBy("subsr_id").agg(F.collect_set("place").alias("taken"))
     places = _first_free_places(F.coalesce("taken", F.array()), length)

@@ -18,8 +18,10 @@ from viewrec.operators.shortlists import match_shortlists
 LIST_LENGTH = 10
 
 
-def _offers(model: FactorModel, candidates: DataFrame) -> DataFrame:
-    known = distinct_ids(candidates, "program_id").join(model.programs, "program_id", "left")
+def _offers(model: FactorModel, candidates: DataFrame | None) -> DataFrame:
+    known = model.programs
+    if candidates is not None:
+        known = distinct_ids(candidates, "program_id").join(known, "program_id", "left")
     return known.select(F.col("program_id").alias("id"), F.coalesce("bias", F.lit(0.0)).alias("bias"), "factors")
 
 
@@ -34,9 +36,9 @@ def _as_lists(matches: DataFrame) -> DataFrame:
 
 
 class Recommender:
-    """Ranks the programmes that occur in `candidates` under a model. Build it once and use it many times."""
+    """Ranks the programmes that occur in `candidates`, or else all of the model's. Build it once, use it often."""
 
-    def __init__(self, model: FactorModel, candidates: DataFrame, length: int = LIST_LENGTH):
+    def __init__(self, model: FactorModel, candidates: DataFrame | None = None, length: int = LIST_LENGTH):
         self._model = model
         self._matcher = Matcher(_offers(model, candidates), model.components, Ranking(length, model.rating_range))
 
@@ -70,3 +72,25 @@ def list_entries(lists: DataFrame) -> DataFrame:
 def wide_lists(lists: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """One column per rank, `vod_0` being the best; null beyond the end of a short list."""
     return lists.select("subsr_id", *(F.get("program_ids", place).alias(f"vod_{place}") for place in range(length)))
+
+
+def changed_entries(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """The pairs whose `change` is `added`, `dropped` or `moved`, with their `old_rank` and `new_rank`."""
+    old, new = (
+        lists.select("subsr_id", F.col("program_ids").alias(name))
+        for name, lists in (("old", old_lists), ("new", new_lists))
+    )
+    either = F.array_distinct(F.flatten(F.array_compact(F.array("old", "new"))))
+    ranks = {
+        f"{name}_rank": F.nullifzero(F.array_position(name, F.col("program_id"))).cast("int") for name in ("old", "new")
+    }
+    before, after = F.col("old_rank"), F.col("new_rank")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "dropped").when(before != after, "moved")
+    return (
+        old.join(new, "subsr_id", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .withColumn("program_id", F.explode(either))
+        .withColumns(ranks)
+        .select("subsr_id", "program_id", change.alias("change"), before, after)
+        .where(F.col("change").isNotNull())
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewrec import schemas
 from viewrec.functions.numbers import watch_ratio
 from viewrec.operators.logs import distinct_ids, is_excluded, lacks_id, valid_rows
+from viewrec.operators.subscribers import flag_present
 from viewrec.schemas import Table
 
 
@@ -32,16 +33,27 @@ def _tally(table: Table, groups: DataFrame, rules: dict[str, Column]) -> DataFra
     return report.select(F.lit(table.name).alias("table_name"), "rule", "total_rows", "failed_rows")
 
 
-def _log_rules(table: Table, log: DataFrame, **conditions: Column) -> DataFrame:
-    conditions |= {"excluded": is_excluded(), "null_id": lacks_id(), "null_time": F.col("log_dt").isNull()}
-    rules = {rule: _all_copies(condition) for rule, condition in conditions.items()}
-    return _tally(table, _copies(log, *table.columns), rules | {"repeated_row": F.col("copies") - 1})
+def _is_unknown(column: str) -> Column:
+    return F.col(column).isNotNull() & ~F.col("listed")
 
 
-def _unknown_id_rule(table: Table, log: DataFrame, rule: str, listed: DataFrame) -> DataFrame:
-    (column,) = listed.columns
-    ids = _copies(log, column).join(listed.withColumn("listed", F.lit(True)), column, "left")
-    return _tally(table, ids, {rule: _all_copies(F.col(column).isNotNull() & F.col("listed").isNull())})
+def _log_report(table: Table, log: DataFrame, subscribers: DataFrame, programs: DataFrame, **more: Column) -> DataFrame:
+    """All rules of a log from one scan. Failures are summed per subscriber before the subscriber list is joined."""
+    conditions = more | {
+        "excluded": is_excluded(),
+        "null_id": lacks_id(),
+        "null_time": F.col("log_dt").isNull(),
+        "unknown_program": _is_unknown("program_id"),
+    }
+    rules = {rule: _all_copies(condition) for rule, condition in conditions.items()}
+    rules["repeated_row"] = F.col("copies") - 1
+    per_subscriber = (
+        flag_present(_copies(log, *table.columns), programs, "program_id", "listed")
+        .groupBy("subsr_id")
+        .agg(F.sum("copies").alias("copies"), *(F.sum(rows).alias(rule) for rule, rows in rules.items()))
+    )
+    summed = {rule: F.col(rule) for rule in rules} | {"unknown_subscriber": _all_copies(_is_unknown("subsr_id"))}
+    return _tally(table, flag_present(per_subscriber, subscribers, "subsr_id", "listed"), summed)
 
 
 def _id_rules(column: str) -> dict[str, Column]:
@@ -57,16 +69,11 @@ def validation_report(watches: DataFrame, clicks: DataFrame, catalog: DataFrame,
     catalog_ids = catalog.groupBy("program_id").agg(
         F.count("*").alias("copies"), F.count_if(is_excluded()).alias("flagged")
     )
-    listed = {
-        "unknown_subscriber": distinct_ids(subscribers, "subsr_id"),
-        "unknown_program": distinct_ids(valid_rows(catalog), "program_id"),
-    }
+    listed = distinct_ids(subscribers, "subsr_id"), distinct_ids(valid_rows(catalog), "program_id")
     parts = [
-        _log_rules(schemas.WATCHES, watches, no_ratio=ratio.isNull(), odd_ratio=~ratio.between(0, 1)),
-        _log_rules(schemas.CLICKS, clicks),
+        _log_report(schemas.WATCHES, watches, *listed, no_ratio=ratio.isNull(), odd_ratio=~ratio.between(0, 1)),
+        _log_report(schemas.CLICKS, clicks, *listed),
         _tally(schemas.CATALOG, catalog_ids, _id_rules("program_id") | {"excluded": F.col("flagged")}),
         _tally(schemas.SUBSCRIBERS, _copies(subscribers, "subsr_id"), _id_rules("subsr_id")),
     ]
-    for table, log in ((schemas.WATCHES, watches), (schemas.CLICKS, clicks)):
-        parts += [_unknown_id_rule(table, log, rule, ids) for rule, ids in listed.items()]
     return reduce(DataFrame.unionByName, parts)

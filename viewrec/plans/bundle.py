@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrec.models.factors import FactorModel, count_by_side, stack_sides
+from viewrec.models.factors import SIDE_AND_ID, SIDES, FactorModel, stack_sides
 from viewrec.operators.logs import distinct_ids, through_week, valid_rows, watch_events
 from viewrec.operators.matrices import histories
 from viewrec.operators.pairs import is_watched, pair_universe
@@ -43,16 +43,17 @@ class Bundle:
         """The list of every subscriber in the bundle, among the model's programmes; nothing else is read."""
         listed = distinct_ids(self.subscribers, "subsr_id")
         seen = listed.join(histories(self.seen_pairs, F.lit(True)), "subsr_id", "left")
-        return Recommender(self.model, self.model.programs).lists(seen)
+        return Recommender(self.model).lists(seen)
 
     def inventory(self) -> DataFrame:
         """Each factor row with the `run_week`, its number of `seen_pairs`, and whether its id is `listed`."""
         listed = stack_sides(distinct_ids(self.subscribers, "subsr_id"), distinct_ids(self.catalog, "program_id"))
+        seen = stack_sides(*(self.seen_pairs.groupBy(key).count() for key in SIDES.values()))
         return (
             self.model.stacked()
-            .select("side", "id", F.lit(self.run_week).alias("run_week"), "bias", "factors")
-            .join(count_by_side(self.seen_pairs, F.lit(True), "seen_pairs"), ["side", "id"], "left")
-            .join(listed.withColumn("listed", F.lit(True)), ["side", "id"], "left")
+            .select(*SIDE_AND_ID, F.lit(self.run_week).alias("run_week"), "bias", "factors")
+            .join(seen.withColumnRenamed("count", "seen_pairs"), SIDE_AND_ID, "left")
+            .join(listed.withColumn("listed", F.lit(True)), SIDE_AND_ID, "left")
             .fillna({"seen_pairs": 0, "listed": False})
         )
 

@@ -11,8 +11,9 @@ from viewrec.functions.numbers import round_metric
 from viewrec.models import FactorModel, fit_ranking
 from viewrec.models.gradient import GradientLearner
 from viewrec.operators.holdout import mark_holdout, masked_pairs
-from viewrec.operators.matrices import histories, holdout_histories
-from viewrec.operators.metrics import RANKING_METRICS, list_diversity, list_quality
+from viewrec.operators.logs import watch_events
+from viewrec.operators.matrices import histories, holdout_histories, next_week_histories
+from viewrec.operators.metrics import RANKING_METRICS, list_diversity, list_quality, quality_by_group
 from viewrec.operators.pairs import is_watched, pair_first_weeks
 from viewrec.operators.recommend import LIST_LENGTH, Recommender
 from viewrec.plans.prepare import ratings_table, source_events
@@ -119,6 +120,17 @@ def track_stored_model(sources: Sources, output: str, weeks: Sequence[int]) -> D
     return dashboard.MetricHistory(sources.spark, output).read().drop("watched_pairs")
 
 
+def backtest_stored_model(sources: Sources, first_week: int) -> DataFrame:
+    """For every cut from `first_week` up: how well the stored model's lists foretold the next week's new pairs.
+
+    A random test set lets later viewing explain earlier viewing; this test only ever looks forward. Candidates
+    are the model's own programmes, and the columns are those of the popularity backtest, for comparison.
+    """
+    first_weeks = pair_first_weeks(watch_events(sources.watches).where(is_watched()))
+    lists = Recommender(FactorModel.from_sources(sources)).lists(next_week_histories(first_weeks, first_week))
+    return quality_by_group(lists, ["run_week"])
+
+
 def compare_learners(sources: Sources, learners: Sequence[GradientLearner]) -> DataFrame:
     """Train every learner on the same split and mark the `best`: highest recall, then fewest components."""
     marked = materialize(mark_holdout(ratings_table(sources), is_watched()))

@@ -1,7 +1,5 @@
 """Preparation jobs: from the raw sources to the tables that training reads."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from viewrec.operators import holdout
@@ -25,27 +23,22 @@ def ratings_table(sources: Sources, week: int | None = None) -> DataFrame:
     return materialize(pair_ratings(source_events(sources, week)))
 
 
-@dataclass(frozen=True)
-class WeeklyTables:
-    """One weekly cut: its ratings, the catalogue with audiences, and the subscribers who may be served."""
-
-    ratings: DataFrame
-    catalog: DataFrame
-    subscribers: DataFrame
-
-
-def weekly_tables(sources: Sources, week: int) -> WeeklyTables:
-    """Derive the tables of the cut at `week` from one pass over the logs."""
-    ratings = ratings_table(sources, week).select("*", watched_flag())
-    catalog = with_audience(valid_catalog(sources.catalog), ratings)
-    return WeeklyTables(ratings, catalog, below_largest_logged(sources.subscribers, ratings))
+def serving_tables(sources: Sources, ratings: DataFrame) -> dict[str, DataFrame]:
+    """For the stored ratings of a weekly cut: the `catalog` with audiences, and the `subscribers` to serve."""
+    return {
+        "catalog": with_audience(valid_catalog(sources.catalog), ratings),
+        "subscribers": below_largest_logged(sources.subscribers, ratings),
+    }
 
 
 def prepare_week(sources: Sources, output: str, week: int) -> DataFrame:
     """Replace the `ratings`, `catalog` and `subscribers` of a weekly cut in `output`; return the ratings."""
-    store = Store(sources.spark, output)
-    store.publish(vars(weekly_tables(sources, week)), run_week=week)
-    return store.read("ratings")
+    change = Store(sources.spark, output).change()
+    change.replace("ratings", pair_ratings(source_events(sources, week)).select("*", watched_flag()))
+    ratings = change.read("ratings")
+    change.replace_all(serving_tables(sources, ratings))
+    change.commit(run_week=week)
+    return ratings
 
 
 def prepare_train_test(

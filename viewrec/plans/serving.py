@@ -1,5 +1,7 @@
 """Jobs that publish the stored model's lists for the front end."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from viewrec.models.biases import fit_biases
 from viewrec.operators.catalog import program_titles, valid_catalog
 from viewrec.operators.logs import distinct_ids, watch_events
 from viewrec.operators.matrices import histories
-from viewrec.operators.pairs import is_rated, is_watched, watched_pairs
+from viewrec.operators.pairs import is_rated, is_watched, pair_first_weeks, watched_pairs
 from viewrec.operators.popularity import chart_lists, viewer_counts
-from viewrec.operators.recommend import Recommender, list_entries
+from viewrec.operators.recommend import Recommender, changed_entries, list_entries
 from viewrec.operators.subscribers import below_largest_logged
 from viewrec.plans.evaluation import served_lists
 from viewrec.plans.prepare import ratings_table, source_events
@@ -35,6 +37,18 @@ def stored_weekly_lists(sources: Sources, week: int) -> DataFrame:
     return served_lists(FactorModel.from_sources(sources), pairs, is_watched(), eligible)
 
 
+def stored_list_changes(sources: Sources, old_week: int, new_week: int) -> DataFrame:
+    """What a wider cut changes in the stored model's lists, so that a cache can be patched instead of reloaded."""
+    model = FactorModel.from_sources(sources)
+    first_weeks = materialize(pair_first_weeks(source_events(sources, new_week)))
+
+    def lists_at(week: int) -> DataFrame:
+        cut = first_weeks.where(F.col("log_week") <= week)
+        return Recommender(model, cut).lists(histories(cut, F.col("watched_week") <= week))
+
+    return changed_entries(*concurrently(sources.spark, [partial(lists_at, week) for week in (old_week, new_week)]))
+
+
 def baseline_lists(sources: Sources) -> DataFrame:
     """List entries for every logged subscriber from the bias baseline, which needs no stored model.
 
@@ -65,6 +79,13 @@ def discovery_lists(sources: Sources, model: FactorModel, max_viewers: int = FEW
     return Recommender(model, candidates).lists(histories(watched, is_watched()))
 
 
+def publish_discovery_lists(sources: Sources, output: str, max_viewers: int = FEW_VIEWERS) -> DataFrame:
+    """Replace the `lists` of little-watched programmes, chosen by a stored genre-aware model."""
+    store = Store(sources.spark, output)
+    store.publish({"lists": list_entries(discovery_lists(sources, FactorModel.from_sources(sources), max_viewers))})
+    return store.read("lists")
+
+
 def publish_list_documents(sources: Sources, output: str) -> DataFrame:
     """Replace the JSON `documents`, one line per subscriber, and return their entries as read back.
 

@@ -3,24 +3,24 @@
 Each returns the model as loaded back, one row per `side` and `id`.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.models import FactorModel, ImplicitLeastSquares, Logistic, SquaredError, Warp
-from viewrec.models.factors import count_by_side
+from viewrec.models.factors import SIDE_AND_ID
 from viewrec.models.genres import blend_genres, genre_vectors
-from viewrec.models.training import continue_training, fit_explicit, fit_implicit, fit_ranking
+from viewrec.models.least_squares import fit_implicit, fold_in
+from viewrec.models.training import continue_training, fit_explicit, fit_ranking
 from viewrec.operators.catalog import patch_genres, program_genres, valid_catalog
 from viewrec.operators.logs import watch_events
-from viewrec.operators.pairs import is_rated, is_watched, rated_pairs
-from viewrec.operators.popularity import viewer_counts
+from viewrec.operators.pairs import is_rated, is_watched, rated_pairs, watched_pairs
 from viewrec.plans.prepare import ratings_table
 from viewrec.session import concurrently
 from viewrec.sources import Sources, Store
 from viewrec.sources.scratch import materialize
 
-_ID = ["side", "id"]
-
 
 def _replace_model(model: FactorModel, output: str, **tables: DataFrame) -> DataFrame:
     store = Store(model.programs.sparkSession, output)
@@ -28,46 +28,34 @@ def _replace_model(model: FactorModel, output: str, **tables: DataFrame) -> Data
     return FactorModel.load(store).stacked().withColumn("bias", F.col("bias").cast("double"))
 
 
-def _with_support(rows: DataFrame, pairs: DataFrame, observed: Column, name: str) -> DataFrame:
-    counted = rows.join(count_by_side(pairs, observed, name), _ID, "left").fillna(0, [name])
-    return counted.select(*_ID, name, *rows.drop(*_ID).columns)
+def _flag_new(rows: DataFrame, earlier: FactorModel) -> DataFrame:
+    flagged = rows.join(earlier.stacked().select(*SIDE_AND_ID, F.lit(True).alias("stored")), SIDE_AND_ID, "left")
+    return flagged.select(*SIDE_AND_ID, F.col("stored").isNull().alias("is_new"), "bias", "factors")
 
 
 def train_explicit(sources: Sources, output: str, learner: SquaredError = SquaredError()) -> DataFrame:
     """Train the rating model on all ratings."""
-    rated = materialize(rated_pairs(watch_events(sources.watches)))
-    model = fit_explicit(rated, learner)
-    rows = _replace_model(model, output).select(*_ID, F.lit(model.global_mean).alias("global_mean"), "bias", "factors")
-    return _with_support(rows, rated, is_rated(), "ratings")
+    model = fit_explicit(materialize(rated_pairs(watch_events(sources.watches))), learner)
+    figures = F.col("examples").alias("ratings"), F.lit(model.global_mean).alias("global_mean")
+    return _replace_model(model, output).select(*SIDE_AND_ID, *figures, "bias", "factors")
 
 
 def train_logistic(sources: Sources, output: str, learner: Logistic = Logistic()) -> DataFrame:
     """Train the logistic model on all rated pairs."""
-    pairs = ratings_table(sources)
-    return _with_support(_replace_model(fit_ranking(pairs, is_rated(), learner), output), pairs, is_rated(), "ratings")
+    model = fit_ranking(ratings_table(sources), is_rated(), learner)
+    return _replace_model(model, output).withColumnRenamed("examples", "ratings")
 
 
 def train_warp(sources: Sources, output: str, learner: Warp = Warp()) -> DataFrame:
     """Train the ranking model on all watched pairs."""
-    pairs = ratings_table(sources)
-    rows = _replace_model(fit_ranking(pairs, is_watched(), learner), output)
-    return _with_support(rows, pairs, is_watched(), "watched_pairs")
+    model = fit_ranking(ratings_table(sources), is_watched(), learner)
+    return _replace_model(model, output).withColumnRenamed("examples", "watched_pairs")
 
 
 def train_implicit(sources: Sources, output: str, learner: ImplicitLeastSquares = ImplicitLeastSquares()) -> DataFrame:
     """Train the least-squares yardstick, which has no biases, on all watched pairs."""
-    pairs = ratings_table(sources)
-    rows = _replace_model(fit_implicit(pairs, learner), output).drop("bias")
-    return _with_support(rows, pairs, is_watched(), "watched_pairs")
-
-
-def update_stored_model(sources: Sources, output: str, learner: Warp | None = None) -> DataFrame:
-    """Go on training the stored model with current viewing; `is_new` marks the ids that this adds."""
-    stored = FactorModel.from_sources(sources)
-    learner = learner or Warp(components=stored.components)
-    rows = _replace_model(continue_training(stored, ratings_table(sources), is_watched(), learner), output)
-    flagged = rows.join(stored.stacked().select(*_ID, F.lit(True).alias("stored")), _ID, "left")
-    return flagged.select(*_ID, F.col("stored").isNull().alias("is_new"), "bias", "factors")
+    model = fit_implicit(ratings_table(sources), learner)
+    return _replace_model(model, output).withColumnRenamed("examples", "watched_pairs").drop("bias")
 
 
 def train_genre_model(sources: Sources, output: str, learner: Warp = Warp()) -> DataFrame:
@@ -76,15 +64,31 @@ def train_genre_model(sources: Sources, output: str, learner: Warp = Warp()) ->
     The genre vectors are stored with it as `genre_factors`, so a new release can be placed without training.
     """
     catalog = patch_genres(valid_catalog(sources.catalog), sources.genre_patches)
-    pairs = ratings_table(sources)
-    model, genres, viewers = concurrently(
+    model, genres = concurrently(
         sources.spark,
         [
-            lambda: fit_ranking(pairs, is_watched(), learner),
+            lambda: fit_ranking(ratings_table(sources), is_watched(), learner),
             lambda: materialize(program_genres(catalog)),
-            lambda: materialize(viewer_counts(pairs)),
         ],
     )
-    vectors = materialize(genre_vectors(model, genres, viewers))
-    rows = _replace_model(blend_genres(model, vectors, genres, viewers), output, genre_factors=vectors)
-    return _with_support(rows, pairs, is_watched(), "watched_pairs")
+    vectors = materialize(genre_vectors(model, genres))
+    rows = _replace_model(blend_genres(model, vectors, genres), output, genre_factors=vectors)
+    return rows.withColumnRenamed("examples", "watched_pairs")
+
+
+def update_stored_model(sources: Sources, output: str, epochs: int = Warp.epochs) -> DataFrame:
+    """Go on training the stored model with current viewing; `is_new` marks the ids that this adds."""
+    stored = FactorModel.from_sources(sources)
+    learner = Warp(components=stored.components, epochs=epochs)
+    updated = continue_training(stored, ratings_table(sources), is_watched(), learner)
+    return _flag_new(_replace_model(updated, output), stored)
+
+
+def add_new_subscribers(sources: Sources, output: str) -> DataFrame:
+    """Extend the stored model, without any training, by the viewers who joined since; `is_new` marks them."""
+    stored = FactorModel.from_sources(sources)
+    newcomers = fold_in(stored, watched_pairs(watch_events(sources.watches))).withColumns(
+        {"bias": F.lit(0.0).cast("float"), "factors": F.col("factors").cast("array<float>")}
+    )
+    extended = replace(stored, subscribers=stored.subscribers.unionByName(newcomers))
+    return _flag_new(_replace_model(extended, output), stored)

@@ -1,5 +1,6 @@
 """The weekly job: widen the cut by a week, evaluate and refit the ranking model, publish model and metrics."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,11 +14,13 @@ from viewrec.operators.recommend import list_entries
 from viewrec.operators.subscribers import below_largest_logged
 from viewrec.plans.bundle import Bundle
 from viewrec.plans.evaluation import Assessment, evaluate_and_refit, served_lists
-from viewrec.plans.prepare import ratings_table, weekly_tables
+from viewrec.plans.prepare import ratings_table, serving_tables
 from viewrec.schemas import PAIR
 from viewrec.sources import Sources, Store
 from viewrec.sources.dashboard import MetricHistory
 
+logger = logging.getLogger(__name__)
+
 # The last week of the first cut: ten weeks of logs, which begin in week 31.
 FIRST_WEEK = 40
 
@@ -50,25 +53,30 @@ class WeeklyJob:
 
     def publish_model(self, week: int) -> Assessment:
         """Evaluate and refit the model on the cut at `week` and replace the bundle; the cursor stays."""
-        tables = weekly_tables(self.sources, week)
+        ratings = ratings_table(self.sources, week)
+        tables = serving_tables(self.sources, ratings)
         fit = partial(fit_ranking, observed=is_watched(), learner=self.learner)
-        result = evaluate_and_refit(tables.ratings, is_watched(), tables.subscribers, fit)
-        seen = tables.ratings.where(is_watched()).select(PAIR)
-        bundle = Bundle(result.model, tables.catalog, tables.subscribers, seen, week, result.metrics)
+        result = evaluate_and_refit(ratings, is_watched(), tables["subscribers"], fit)
+        seen = ratings.where(is_watched()).select(PAIR)
+        bundle = Bundle(result.model, **tables, seen_pairs=seen, run_week=week, metrics=result.metrics)
         bundle.publish(f"{self.output}/model")
         return result
 
     def run(self) -> DataFrame:
         """Finish the next week and return one row: `run_week`, its pair counts and its six metrics."""
         week = self.next_week()
+        logger.info("starting week %d", week)
         result = self.publish_model(week)
         self.history().record(week, result.metrics, result.observed_pairs)
+        logger.info("finished week %d with %d watched pairs: %s", week, result.observed_pairs, result.metrics)
         return result.as_row("watched_pairs").select(F.lit(week).alias("run_week"), "*")
 
 
-def run_weekly(sources: Sources, output: str, first_week: int = FIRST_WEEK) -> DataFrame:
-    """Run the weekly job once with its standard WARP model."""
-    return WeeklyJob(sources, output, first_week).run()
+def run_weekly(
+    sources: Sources, output: str, first_week: int = FIRST_WEEK, learner: GradientLearner = Warp()
+) -> DataFrame:
+    """Take the next week: evaluate and refit the ranking model, and publish it with its metrics."""
+    return WeeklyJob(sources, output, first_week, learner).run()
 
 
 def publish_refitted_lists(sources: Sources, output: str, week: int, learner: GradientLearner = Warp()) -> DataFrame:

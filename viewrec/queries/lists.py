@@ -53,6 +53,11 @@ def recommendations_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_lists(serving.stored_weekly_lists(Sources.from_parquet(spark, data_dir), FIRST_WEEK))
 
 
+def list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries that the week after the first cut adds to, drops from or moves within the stored model's lists."""
+    return serving.stored_list_changes(Sources.from_parquet(spark, data_dir), FIRST_WEEK, FIRST_WEEK + 1)
+
+
 def recommendations_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every list as a JSON document and return the entries as read back."""
     return serving.publish_list_documents(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "documents"))

@@ -7,6 +7,7 @@ from viewrec.queries.fragments_sql import (
     SCORE,
     SERVED,
     VALID_CATALOG,
+    WATCHED,
     biases,
     logs,
     model_lists,
@@ -37,6 +38,18 @@ WIDE_LISTS = statement(
     + " FROM served LEFT JOIN lists USING (subsr_id) GROUP BY 1",
 )
 
+LIST_CHANGES = statement(
+    logs("week <= 41"),
+    "earlier AS (SELECT * FROM activity WHERE week <= 40)",
+    model_lists("earlier", f"earlier WHERE {WATCHED}", "earlier", name="old_lists"),
+    model_lists(name="new_lists"),
+    """SELECT subsr_id, program_id,
+       CASE WHEN a.rank IS NULL THEN 'added' WHEN b.rank IS NULL THEN 'dropped' ELSE 'moved' END AS change,
+       a.rank AS old_rank, b.rank AS new_rank
+FROM old_lists a FULL JOIN new_lists b USING (subsr_id, program_id)
+WHERE a.rank IS DISTINCT FROM b.rank""",
+)
+
 DOCUMENT_ENTRIES = statement(
     logs(),
     model_lists(seen=f"pairs WHERE {RATED}"),

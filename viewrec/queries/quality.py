@@ -48,6 +48,11 @@ def subscriber_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_ranking_metrics(_holdout_lists(spark, data_dir)).select("subsr_id", *metrics.RANKING_METRICS)
 
 
+def ranking_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four ranking metrics with 95% intervals, to tell a real change in a series from chance."""
+    return metrics.metric_intervals(_holdout_lists(spark, data_dir))
+
+
 def holdout_list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike each other the test subscribers' lists are, as vectors of ids."""
     return metrics.list_diversity(_holdout_lists(spark, data_dir))
@@ -75,7 +80,7 @@ def metrics_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     recommender, tested = evaluation.holdout_setup(model, ratings_table(sources), is_watched())
     banded = tested.withColumn("band", metrics.activity_band(F.size("seen")))
     lists = recommender.lists(flag_present(banded, model.subscribers, "subsr_id", "known"))
-    return metrics.quality_by_group(lists, ["band", "known"])
+    return metrics.quality_by_group(lists, ["band", "known"]).drop("hits")
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +108,8 @@ def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how well most-watched lists would have foretold the next week's new viewing."""
     return backtest_popularity(watch_events(Sources.from_parquet(spark, data_dir).watches), FIRST_WEEK)
+
+
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how well the stored model's lists would have foretold the next week's new viewing."""
+    return evaluation.backtest_stored_model(Sources.from_parquet(spark, data_dir), FIRST_WEEK)

@@ -4,6 +4,7 @@ from viewrec.queries.fragments_sql import (
     DATED,
     FIRST_CUT,
     RATED,
+    SCORE,
     SERVED,
     TESTED,
     TRAINED,
@@ -58,6 +59,18 @@ HOLDOUT_RUNNING_HITS = statement(logs(), _hits(), "SELECT * FROM hits")
 
 SUBSCRIBER_RANKING_METRICS = statement(logs(), _JUDGED, "SELECT * FROM judged")
 
+RANKING_METRIC_INTERVALS = statement(
+    logs(),
+    _JUDGED,
+    "\nUNION ALL\n".join(
+        f"""SELECT '{metric}' AS metric, count(*) AS subscribers, avg({metric}) AS mean,
+       stddev_samp({metric}) / sqrt(count(*)) AS standard_error,
+       mean - 1.96 * standard_error AS low, mean + 1.96 * standard_error AS high
+FROM judged"""
+        for metric in ("precision", "recall", "map_at_k", "mar_at_k")
+    ),
+)
+
 HOLDOUT_LIST_DIVERSITY = statement(logs(), _hits(), id_diversity(TESTED))
 
 POPULATION_LIST_DIVERSITY = statement(FIRST_CUT, SERVED, model_lists(audience="served"), id_diversity("served"))
@@ -136,22 +149,36 @@ FROM marked LEFT JOIN subscriber_bias s USING (subsr_id) LEFT JOIN program_bias
 WHERE is_test""",
 )
 
-POPULARITY_BACKTEST = statement(
-    DATED,
-    f"firsts AS (SELECT subsr_id, program_id, min(week) AS week FROM activity WHERE {WATCHED} GROUP BY 1, 2)",
-    "wanted AS (SELECT subsr_id, week - 1 AS run_week, count(*) AS targets FROM firsts WHERE week > 40 GROUP BY 1, 2)",
-    """charts AS (
-    SELECT run_week, program_id, count(*) AS viewers
-    FROM (SELECT DISTINCT run_week FROM wanted) JOIN firsts ON week <= run_week GROUP BY 1, 2)""",
-    """lists AS (
+
+def _backtest(merits: str) -> str:
+    """Weekly quality of lists by falling `merit`, which a SELECT gives for each row of `wanted` and candidate."""
+    return statement(
+        DATED,
+        f"firsts AS (SELECT subsr_id, program_id, min(week) AS week FROM activity WHERE {WATCHED} GROUP BY 1, 2)",
+        """wanted AS (
+    SELECT subsr_id, week - 1 AS run_week, count(*) AS targets FROM firsts WHERE week > 40 GROUP BY 1, 2)""",
+        f"""lists AS (
     SELECT subsr_id, run_week, coalesce(week = run_week + 1, false) AS hit
-    FROM wanted JOIN charts USING (run_week) LEFT JOIN firsts USING (subsr_id, program_id)
+    FROM ({merits}) LEFT JOIN firsts USING (subsr_id, program_id)
     WHERE week IS NULL OR week > run_week
-    QUALIFY row_number() OVER (PARTITION BY subsr_id, run_week ORDER BY viewers DESC, program_id) <= 10)""",
-    """judged AS (
+    QUALIFY row_number() OVER (PARTITION BY subsr_id, run_week ORDER BY merit DESC, program_id) <= 10)""",
+        """judged AS (
     SELECT run_week, targets, count(hit) AS length, count(*) FILTER (hit) AS found
     FROM wanted LEFT JOIN lists USING (subsr_id, run_week) GROUP BY subsr_id, run_week, targets)""",
-    """SELECT run_week, count(*) AS subscribers, sum(found)::BIGINT AS hits,
+        """SELECT run_week, count(*) AS subscribers, sum(found)::BIGINT AS hits,
        avg(found / greatest(length, 1)) AS precision, avg(found / targets) AS recall
 FROM judged GROUP BY 1""",
+    )
+
+
+POPULARITY_BACKTEST = _backtest(
+    """SELECT * FROM wanted JOIN (
+        SELECT run_week, program_id, count(*) AS merit
+        FROM (SELECT DISTINCT run_week FROM wanted) JOIN firsts ON week <= run_week GROUP BY 1, 2
+    ) USING (run_week)"""
+)
+
+MODEL_BACKTEST = _backtest(
+    f"""SELECT subsr_id, run_week, program_id, {SCORE} AS merit
+    FROM wanted LEFT JOIN user_factors u USING (subsr_id), program_factors p"""
 )

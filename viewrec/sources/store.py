@@ -5,6 +5,7 @@ every write goes to a new folder under `<root>/<table>/`, and one small file in
 names the folders that make up each table. Readers follow the newest commit, and nothing is deleted.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from viewrec.session import concurrently
 from viewrec.sources import files
 
+logger = logging.getLogger(__name__)
+
 Writer = Callable[[DataFrame, str], None]
 
 
@@ -50,6 +53,11 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._commit["tables"]
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of the committed tables."""
+        return sorted(self._commit["tables"])
+
     @property
     def state(self) -> dict[str, Any]:
         """What the writing job noted with its tables, such as a cursor or model parameters."""
@@ -83,7 +91,7 @@ class Store:
     def superseded(self) -> list[str]:
         """Folders that the newest commit does not use, for a retention rule to expire while no job writes."""
         unused = []
-        for table in self._commit["tables"]:
+        for table in self.tables:
             in_use = {segment.path.split("/")[1] for segment in self.segments(table)}
             names = files.list_names(self.spark, f"{self.root}/{table}", "v*-*")
             unused += [f"{self.root}/{table}/{name}" for name in names if name not in in_use]
@@ -96,7 +104,7 @@ class Store:
     def publish(self, tables: dict[str, DataFrame], **state: Any) -> None:
         """Replace these tables, written side by side, and record `state` in the same commit."""
         change = self.change()
-        concurrently(self.spark, [partial(change.replace, name, frame) for name, frame in tables.items()])
+        change.replace_all(tables)
         change.commit(**state)
 
     def _entry(self, table: str) -> dict[str, Any]:
@@ -122,6 +130,16 @@ class Change:
         writer(frame, f"{self.store.root}/{folder}")
         self._stage(table, frame.schema, [*keep, self._segment(folder)])
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables, written side by side."""
+        concurrently(self.store.spark, [partial(self.replace, name, frame) for name, frame in tables.items()])
+
+    def read(self, table: str) -> DataFrame:
+        """A Parquet table as this change has written it, so that its other tables can be derived from it."""
+        entry = self._tables[table]
+        paths = [f"{self.store.root}/{segment['path']}" for segment in entry["segments"]]
+        return self.store.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+
     def append(self, table: str, frame: DataFrame) -> None:
         """Add the rows of `frame` to the table."""
         self.replace(table, frame, keep=self.store.segments(table))
@@ -145,6 +163,7 @@ class Change:
         path = f"{self.store.root}/_commits/{self._version:010d}.json"
         files.write_json(self.store.spark, path, commit, overwrite=False)
         self.store._commit = commit
+        logger.info("committed version %d of %s, writing %s", self._version, self.store.root, sorted(self._tables))
 
     def _new_folder(self, table: str) -> str:
         return f"{table}/v{self._version}-{uuid4().hex}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewrec import schemas
 from viewrec.schemas import Table
-from viewrec.sources.store import Store
+from viewrec.sources.store import IncompleteStoreError, Store
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,8 @@ class Sources:
     def preferring(self, store: Store) -> Self:
         """The same sources, except for the tables that `store` holds, such as an extract or a trained model."""
         stored = {table.name: store.read(table.name) for table in schemas.TABLES if table.name in store}
+        if not stored:
+            raise IncompleteStoreError(f"{store.root} holds no committed source table")
         return replace(self.replacing(stored), model_settings=store.state.get("model", self.model_settings))
 
     def converting(self) -> Self:

@@ -28,7 +28,7 @@ def start_list_refresh(
     """
     watched = histories(events.where(is_watched()), is_watched())
     table = fresh_lists_table(events.sparkSession, output)
-    return upsert_batches(watched, table, interval, Recommender(model, model.programs).lists)
+    return upsert_batches(watched, table, interval, Recommender(model).lists)
 
 
 def list_uptake_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -1,5 +1,6 @@
 """What the streaming jobs share: the file source, triggers, and a sink that applies each batch once."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from viewrec.schemas import Table
 from viewrec.sources.keyed import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 # Without a watermark, state outgrows the executors' heap, so it is kept on disk and checkpointed by changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,8 +23,8 @@ _STATE_SETTINGS = {
 
 
 def arriving_rows(spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in `<inbox>/<table name>`, with the declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    """A stream of the Parquet files that appear anywhere under `<inbox>/<table name>`, with the declared schema."""
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{inbox}/{table.name}")
@@ -49,6 +52,7 @@ def upsert_batches(
         if number > table.store.state.get("last_batch", -1):
             table.upsert(to_rows(batch), last_batch=number)
         else:
+            logger.info("batch %d is already in %s", number, table.name)
             batch.count()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
