@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.comparison import duckdb_result, rows
 from tests.tables import frame
-from viewrec.models import FactorModel, ImplicitLeastSquares, Logistic, Warp, blocks, fit_implicit, fit_ranking
+from viewrec.models import (
+    FactorModel,
+    ImplicitLeastSquares,
+    Logistic,
+    Warp,
+    blocks,
+    fit_explicit,
+    fit_implicit,
+    fit_ranking,
+)
 from viewrec.models.blocks import Layout
 from viewrec.operators.holdout import mark_holdout, masked_pairs
 from viewrec.operators.metrics import list_quality
@@ -121,6 +130,39 @@ def test_reports_summed_in_a_tree_mix_like_reports_summed_by_the_blocks(planted,
     assert trained(REPORTS_PER_BLOCK=1, REPORTS_PER_SUM=2, MAX_TASKS=3) == pytest.approx(directly, abs=1e-5)
 
 
+def test_a_million_like_blocks_leave_the_same_state_and_step_size_as_one():
+    learner = Warp()
+    before = learner.fresh_states(np.arange(5), "program")
+    after = before + np.float32(np.random.default_rng(0).random(before.shape))
+    assert learner.mix(10**6 * learner.report(after, before)) == pytest.approx(after, rel=1e-5)
+    idle = 10**5 * learner.report(before, before)
+    assert learner.mix(learner.report(after, before) + idle) == pytest.approx(after, rel=1e-3)
+
+
+def test_planted_tastes_are_also_found_by_many_small_blocks(planted, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_BLOCKS", 64)
+    monkeypatch.setattr(blocks, "MAX_TASKS", 8)
+    assert held_out_recall(planted, lambda pairs: fit_ranking(pairs, is_watched(), Warp())) > 0.2
+
+
+def test_a_divided_catalogue_keeps_the_programmes_that_nobody_watched(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "PROGRAMS_PER_BLOCK", 10)
+    pairs = frame(spark, RATINGS, [(program % 3, program, 1.0 if program < 5 else None) for program in range(80)])
+    model = fit_ranking(pairs, is_watched(), Warp(epochs=2))
+    assert rows(model.programs.select("program_id", "examples")) == [(n, int(n < 5)) for n in range(80)]
+
+
+def test_an_absurd_rating_leaves_every_model_finite(spark, planted):
+    pairs = planted.drop("is_test").union(frame(spark, RATINGS, [(0, 1000, 1e200), (1000, 0, 1e30), (1, 1001, -1e99)]))
+    fits = [
+        partial(fit_explicit, pairs),
+        partial(fit_implicit, pairs, ImplicitLeastSquares(epochs=3)),
+        *(partial(fit_ranking, pairs, is_watched(), learner) for learner in (Logistic(), Warp())),
+    ]
+    for model in concurrently(spark, fits):
+        assert np.isfinite([[bias, *factors] for *_, bias, factors in rows(model.stacked())]).all()
+
+
 def test_learners_refuse_impossible_settings():
     for learner, setting in [(Warp, {"components": 0}), (Logistic, {"epochs": -1}), (ImplicitLeastSquares, {"l2": 0})]:
         with pytest.raises(ValueError, match="needs a component"):

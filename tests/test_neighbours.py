@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, duckdb_result, rows
 from tests.tables import frame
-from viewrec.operators import cowatch, graph, links, matching
+from viewrec.operators import cowatch, graph, links, matching, shared_viewers
 from viewrec.operators.clustering import segment_subscribers
 from viewrec.operators.similarity import approximate_neighbours
 from viewrec.queries import neighbours, neighbours_sql, training, training_sql
@@ -39,9 +39,9 @@ def vectors(request, medium_dir):
 
 
 def test_cowatching_is_the_same_through_a_merge_tree(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(cowatch, "PAIRS_PER_BLOCK", 100)
-    monkeypatch.setattr(cowatch, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr(cowatch, "PRODUCTS_PER_STEP", 500)
+    monkeypatch.setattr(shared_viewers, "PAIRS_PER_BLOCK", 100)
+    monkeypatch.setattr(shared_viewers, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(shared_viewers, "PRODUCTS_PER_STEP", 500)
     expected = duckdb_result(small_dir, neighbours_sql.COWATCH_NEIGHBOURS)
     assert_same_rows(neighbours.cowatch_neighbours(spark, small_dir), expected)
 

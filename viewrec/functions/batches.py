@@ -75,6 +75,11 @@ def run_starts(sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
+def places_in_runs(rows: np.ndarray) -> np.ndarray:
+    """For ascending row numbers, each entry's zero-based place among those of its row."""
+    return np.arange(len(rows)) - offsets(np.bincount(rows))[rows]
+
+
 def locate(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each wanted key, its position in the non-empty `sorted_keys` and whether it is really there."""
     positions = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)

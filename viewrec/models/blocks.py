@@ -61,7 +61,8 @@ class Layout:
     def of(cls, examples: int, programs: int) -> Self:
         """Blocks grow in both number and size until they are full, since tiny blocks learn poorly."""
         balanced = 2 ** math.ceil(math.log2(max(1, examples / SMALL_BLOCK_EXAMPLES)) / 2)
-        return cls(max(MIN_BLOCKS, balanced, math.ceil(examples / MAX_BLOCK_EXAMPLES)), programs)
+        needed = math.ceil(max(examples / MAX_BLOCK_EXAMPLES, programs / PROGRAMS_PER_BLOCK))
+        return cls(max(MIN_BLOCKS, balanced, needed), programs)
 
     @property
     def stride(self) -> int:
@@ -90,7 +91,7 @@ class _Reports(NamedTuple):
     @classmethod
     def summed(cls, rows: pa.Table, side: str) -> Self:
         """Add up the rows of each id in order of block, which makes the sum repeatable."""
-        rows = rows.filter(pc.field("side") == side).sort_by([("id", "ascending"), ("block", "ascending")])
+        rows = rows.filter(pc.equal(rows["side"], side)).sort_by([("id", "ascending"), ("block", "ascending")])
         ids, blocks, examples = (to_vector(rows[name]) for name in ("id", "block", "examples"))
         elements, lengths = unpack(rows["report"], np.float32)
         starts = run_starts(ids)
@@ -183,7 +184,7 @@ def _route(reports: DataFrame, layout: Layout, homes: DataFrame | None, step: in
     `homes` lists, plus a share of the others that changes with every step, to draw negatives from.
     """
     first = bucket_of(layout.stride, "id", F.lit(step)) if layout.stride > 1 else F.lit(0)
-    offered = F.when(first < layout.blocks, F.sequence(first, F.lit(layout.blocks - 1), F.lit(layout.stride)))
+    offered = F.sequence(first, F.lit(layout.blocks - 1), F.lit(layout.stride))
     if homes is not None:
         reports = reports.join(homes, ["side", "id"], "left")
         offered = F.array_distinct(F.flatten(F.array_compact(F.array(offered, "homes"))))

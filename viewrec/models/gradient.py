@@ -2,12 +2,12 @@
 
 An id's state is its bias, its factors, and two sums of squared gradients: one for the bias and one that the
 factors share. Blocks are mixed by an average weighted with the gradient each has seen, so a rare programme
-keeps all that its one block learnt and a popular one does not overshoot.
+keeps all that its one block learnt and a popular one does not overshoot. The sums are averaged too: added up,
+they would shrink the steps with every further block, until a large cluster learnt nothing.
 """
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from functools import cached_property
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -29,7 +29,7 @@ IDLE_WEIGHT = 1e-12
 class Block:
     """One task's share of training. Example `n` links state `rows[n]` to state `columns[n]` with `values[n]`.
 
-    Examples are sorted by row, then column.
+    Examples are sorted by row, then column, so their `cells` in the row-major matrix ascend.
     """
 
     subscribers: np.ndarray
@@ -38,10 +38,8 @@ class Block:
     columns: np.ndarray
     values: np.ndarray
 
-    @cached_property
-    def cells(self) -> np.ndarray:
-        """Each example's place in the row-major subscriber-by-programme matrix, ascending."""
-        return self.rows * len(self.programs) + self.columns
+    def __post_init__(self) -> None:
+        self.cells = self.rows * len(self.programs) + self.columns
 
 
 class Slopes(NamedTuple):
@@ -121,20 +119,18 @@ class GradientLearner(ABC):
                 self._descend(block.programs, for_programs)
 
     def report(self, after: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Per id, what a block adds to the mix: its weighted vector, both weights, both earlier sums, and 1."""
+        """Per id, what a block adds to the mix: its weighted state, then the weights of bias and factors."""
         weights = after[:, -2:] - before[:, -2:] + np.float32(IDLE_WEIGHT)
-        weighted = after[:, :-2] * self._spread(weights)
-        return np.column_stack([weighted, weights, before[:, -2:], np.ones(len(after), np.float32)])
+        return np.column_stack([after * self._per_element(weights), weights])
 
     def mix(self, totals: np.ndarray) -> np.ndarray:
         """States from the sums of their reports."""
-        totals = totals.reshape(-1, 1 + self.components + 5)
-        weighted, weights, sums_before, reports = np.split(totals, [-5, -3, -1], axis=1)
-        return np.column_stack([weighted / self._spread(weights), sums_before / reports + weights])
+        weighted, weights = np.hsplit(totals.reshape(-1, self.components + 5), [-2])
+        return weighted / self._per_element(weights)
 
-    def _spread(self, pair: np.ndarray) -> np.ndarray:
-        """Columns for bias and factors, widened to one column per element of a vector."""
-        return np.repeat(pair, [1, self.components], axis=1)
+    def _per_element(self, weights: np.ndarray) -> np.ndarray:
+        """The weights of bias and factors, widened to one column per element of a state."""
+        return weights.take([0, *[1] * self.components, 0, 1], axis=1)
 
     def _descend(self, states: np.ndarray, slopes: Slopes) -> None:
         positions, bias, factors = slopes

@@ -24,7 +24,7 @@ from viewrec.functions.numbers import bucket_of
 from viewrec.models.blocks import Layout
 from viewrec.models.factors import SIDES, FactorModel
 from viewrec.operators.matrices import indexed_matrix, sparse_rows
-from viewrec.operators.pairs import is_watched
+from viewrec.operators.pairs import is_watched, trainable_rating
 from viewrec.sources.scratch import cached, materialize, materialize_all
 
 MAX_BROADCAST_PROGRAMS = 50_000
@@ -130,9 +130,9 @@ def _solve_programs(shares: DataFrame, learner: ImplicitLeastSquares, layout: La
     return groups.applyInArrow(solve, "program_id bigint, factors array<float>").toArrow().sort_by("program_id")
 
 
-def _alternate(pairs: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
+def _alternate(watched: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
     """The `factors` of the viewers and of their programmes, which have been counted and may be broadcast."""
-    spark, watched = pairs.sparkSession, pairs.where(is_watched())
+    spark = watched.sparkSession
     ids = np.sort(to_vector(watched.select("program_id").distinct().toArrow()["program_id"]))
     traits = np.random.default_rng(learner.seed).uniform(-0.5, 0.5, (len(ids), learner.components))
     traits /= np.sqrt(learner.components)
@@ -147,9 +147,9 @@ def _alternate(pairs: DataFrame, learner: ImplicitLeastSquares, layout: Layout)
     return [subscribers, spark.createDataFrame(programs)]
 
 
-def _alternate_with_mllib(pairs: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
+def _alternate_with_mllib(watched: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
     """Like `_alternate`. MLlib needs 32-bit indexes, and multiplies its penalty by an id's number of pairs."""
-    matrix = indexed_matrix(pairs.where(is_watched()), is_watched())
+    matrix = indexed_matrix(watched, is_watched())
     solved = ALS(
         userCol="user_index",
         itemCol="item_index",
@@ -170,7 +170,8 @@ def _alternate_with_mllib(pairs: DataFrame, learner: ImplicitLeastSquares, layou
 
 def fit_implicit(pairs: DataFrame, learner: ImplicitLeastSquares = ImplicitLeastSquares()) -> FactorModel:
     """Fit the watched ones of the stored table `pairs` by alternating least squares; other ids get zero factors."""
-    layout = Layout.of(*pairs.where(is_watched()).agg(F.count("*"), F.count_distinct("program_id")).first())
+    watched = pairs.where(is_watched()).withColumn("rating", trainable_rating(F.col("rating")))
+    layout = Layout.of(*watched.agg(F.count("*"), F.count_distinct("program_id")).first())
     solver = _alternate if layout.programs <= MAX_BROADCAST_PROGRAMS else _alternate_with_mllib
     zero = F.lit(0.0).cast("float")
     factors = F.coalesce("factors", F.array_repeat(zero, learner.components)).alias("factors")
@@ -179,7 +180,7 @@ def fit_implicit(pairs: DataFrame, learner: ImplicitLeastSquares = ImplicitLeast
         .agg(F.count_if(is_watched()).alias("examples"))
         .join(solved, key, "left")
         .select(key, "examples", zero.alias("bias"), factors)
-        for key, solved in zip(SIDES.values(), solver(pairs, learner, layout))
+        for key, solved in zip(SIDES.values(), solver(watched, learner, layout))
     )
     return FactorModel(*sides, learner.components, parameters={"loss": "implicit"} | asdict(learner))
 

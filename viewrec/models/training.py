@@ -14,7 +14,7 @@ from viewrec.models.factors import RATING_RANGE, SIDE_AND_ID, SIDES, FactorModel
 from viewrec.models.gradient import GradientLearner, SquaredError
 from viewrec.operators.logs import distinct_ids
 from viewrec.operators.matrices import weighted_interactions
-from viewrec.operators.pairs import is_rated
+from viewrec.operators.pairs import is_rated, trainable_rating
 
 
 def _layout(pairs: DataFrame, observed: Column) -> Layout:
@@ -31,7 +31,8 @@ def _untrained_ids(pairs: DataFrame) -> DataFrame:
 
 
 def _positive_examples(pairs: DataFrame, observed: Column) -> DataFrame:
-    return weighted_interactions(pairs, observed).withColumn("value", F.greatest("weight", F.lit(0.0)))
+    weight = trainable_rating(F.greatest("weight", F.lit(0.0)))
+    return weighted_interactions(pairs, observed).withColumn("value", weight)
 
 
 def _as_model(fitted: DataFrame, learner: GradientLearner) -> FactorModel:
@@ -43,7 +44,7 @@ def fit_explicit(pairs: DataFrame, learner: SquaredError = SquaredError()) -> Fa
     rated = pairs.where(is_rated())
     count, programs, mean = rated.agg(F.count("*"), F.count_distinct("program_id"), F.avg("rating")).first()
     mean = round(mean or 0.0, 12)
-    examples = rated.withColumn("value", F.col("rating") - mean)
+    examples = rated.withColumn("value", trainable_rating(F.col("rating") - mean))
     fitted = train_in_blocks(examples, _untrained_ids(rated), learner, Layout.of(count, programs))
     return replace(_as_model(fitted, learner), global_mean=mean, rating_range=RATING_RANGE)
 

@@ -1,128 +1,33 @@
 """Programmes that the same subscribers watch, and recommendations from that alone.
 
-The shared-viewer counts are the product of the sparse watch matrix with its transpose. A self-join would
-emit a row for every two programmes of every subscriber. Instead each block of subscribers multiplies its own
-part of the matrix and emits one summed row per programme. These rows are merged in a tree, so a programme
-that everybody watches reaches no task more than `MERGE_FAN_IN` times.
-
-An account that has watched much of the catalogue would make the product dense, so the longest histories are
-set aside. Each programme carries one bit of `marks` per such account, and two programmes share as many of
-them as they have bits in common. The result is exact either way.
+An account that has watched much of the catalogue would link every programme to every other, so the longest
+histories are set aside before shared viewers are counted. Each programme carries one bit of `marks` per such
+account, and two programmes share as many of them as they have bits in common. The result is exact either way.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrec.functions.batches import offsets, pack, run_starts, to_vector, unpack
-from viewrec.functions.numbers import bucket_of
+from viewrec.functions.batches import places_in_runs, to_vector
+from viewrec.operators import shared_viewers
+from viewrec.operators.links import spread_by_subscriber
 from viewrec.operators.matching import Matcher, Ranking
 from viewrec.operators.recommend import LIST_LENGTH
-from viewrec.operators.similarity import SIMILARITY_DECIMALS
+from viewrec.operators.similarity import NEIGHBOURS, SIMILARITY_DECIMALS
 from viewrec.schemas import PAIR
 from viewrec.session import concurrently
 from viewrec.sources.scratch import materialize
 
-PAIRS_PER_BLOCK = 4_000_000
-PRODUCTS_PER_STEP = 500_000
-MERGE_FAN_IN = 64
 LONG_HISTORY = 1000
 MARK_BITS = 63
 SIMILARITY_SCALE = 10**SIMILARITY_DECIMALS
 
-# A row of the product is a programme with its packed cells: a neighbour, its figures, and the shared count.
-_CELL = np.dtype([("neighbour", np.int64), ("viewers", np.int64), ("marks", np.int64), ("shared", np.int64)])
-_PRODUCT_ROWS = "program_id bigint, cells binary"
-_NEIGHBOURS = "program_id bigint, rank int, neighbour_id bigint, shared_viewers bigint, similarity double"
-
-
-def _product_rows(owners: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    starts = run_starts(owners)
-    return pa.record_batch({"program_id": owners[starts], "cells": pack(cells, np.diff(starts, append=len(owners)))})
-
-
-def _blank_cells(programs: pa.Table | pa.RecordBatch) -> np.ndarray:
-    figures = [to_vector(programs[name]) for name in ("program_id", "viewers", "marks")]
-    return np.asarray(np.rec.fromarrays([*figures, np.zeros(len(programs))], _CELL))
-
-
-def _multiply_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count shared viewers within one block, a bounded slice of programmes at a time."""
-    if not (batches := list(batches)):
-        return
-    block = pa.Table.from_batches(batches).sort_by("subsr_id")
-    programs, first, columns = np.unique(to_vector(block["program_id"]), return_index=True, return_inverse=True)
-    blank_cells = _blank_cells(block.take(first))
-    starts = run_starts(to_vector(block["subsr_id"]))
-    lengths = np.diff(starts, append=len(block))
-
-    by_program = np.argsort(columns)
-    owners = columns[by_program]
-    history_start, history_length = (np.repeat(values, lengths)[by_program] for values in (starts, lengths))
-    owner_starts = run_starts(owners)
-    cuts = owner_starts[run_starts(offsets(history_length)[owner_starts] // PRODUCTS_PER_STEP)]
-    for low, high in pairwise([*cuts, len(owners)]):
-        spans = history_length[low:high]
-        entries = np.repeat(history_start[low:high] - offsets(spans)[:-1], spans) + np.arange(spans.sum())
-        products = np.repeat(owners[low:high] * len(programs), spans) + columns[entries]
-        places, shared = np.unique(products, return_counts=True)
-        own, other = np.divmod(places, len(programs))
-        cells = blank_cells.take(other)
-        cells["shared"] = shared
-        yield _product_rows(programs[own], cells)
-
-
-def _whole_programs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Re-cut batches that are sorted by programme into one table per programme."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*held, batch])
-        starts = run_starts(to_vector(rows["program_id"]))
-        yield from (rows[low:high] for low, high in pairwise(starts))
-        held = rows[starts[-1] :].to_batches()
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _summed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each programme with its cells from all blocks added up, in order of neighbour id."""
-    for rows in _whole_programs(batches):
-        parts, _ = unpack(rows["cells"], _CELL)
-        parts = parts.take(np.argsort(parts["neighbour"], kind="stable"))
-        starts = run_starts(parts["neighbour"])
-        cells = parts.take(starts)
-        cells["shared"] = np.add.reduceat(parts["shared"], starts)
-        yield rows["program_id"][0].as_py(), cells
-
-
-def _merge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for program, cells in _summed_rows(batches):
-        yield _product_rows(np.full(len(cells), program), cells)
-
-
-def _best_neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for program, cells in _summed_rows(batches):
-        is_itself = cells["neighbour"] == program
-        itself, others = cells.compress(is_itself), cells.compress(~is_itself)
-        shared = others["shared"] + np.bitwise_count(others["marks"] & itself["marks"])
-        cosine = shared / np.sqrt(others["viewers"] * itself["viewers"].astype(np.float64))
-        similarity = np.floor(cosine * SIMILARITY_SCALE + 0.5) / SIMILARITY_SCALE
-        best = np.argsort(-similarity, kind="stable")[:count]
-        yield pa.record_batch(
-            {
-                "program_id": np.full(len(best), program),
-                "rank": np.arange(1, len(best) + 1, dtype=np.int32),
-                "neighbour_id": others["neighbour"][best],
-                "shared_viewers": shared[best],
-                "similarity": similarity[best],
-            }
-        )
+_NEIGHBOUR_ROWS = "program_id bigint, rank int, neighbour_id bigint, shared_viewers bigint, similarity double"
 
 
 def _longest_histories(watched: DataFrame) -> list[int]:
@@ -153,39 +58,48 @@ def _rows_from_marks(programs: DataFrame, accounts: int, count: int) -> DataFram
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _product_rows(to_vector(batch["id"]), _blank_cells(batch))
+            yield shared_viewers.product_rows(to_vector(batch["id"]), shared_viewers.blank_cells(batch))
 
-    return wanted.join(programs, "program_id").mapInArrow(as_rows, _PRODUCT_ROWS)
+    return wanted.join(programs, "program_id").mapInArrow(as_rows, shared_viewers.PRODUCT_ROWS)
 
 
-def _product(pairs: DataFrame, blocks: int) -> DataFrame:
-    """The rows of the product, at most `MERGE_FAN_IN` partial ones per programme."""
-    rows = pairs.repartition(blocks, "subsr_id").mapInArrow(_multiply_block, _PRODUCT_ROWS)
-    block = F.spark_partition_id()
-    while blocks > MERGE_FAN_IN:
-        blocks = math.ceil(blocks / MERGE_FAN_IN)
-        task = block - block % MERGE_FAN_IN + bucket_of(MERGE_FAN_IN, "program_id")
-        gathered = rows.withColumn("task", task).repartitionById(blocks * MERGE_FAN_IN, "task")
-        rows = gathered.sortWithinPartitions("program_id").mapInArrow(_merge_rows, _PRODUCT_ROWS)
-        block = (F.spark_partition_id() / MERGE_FAN_IN).cast("int")
-    return rows
+def _best_neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rank each programme's cells. Its own figures come from the cell in which it is its own neighbour."""
+    for gathered in batches:
+        programs = to_vector(gathered["program_id"])
+        rows, cells = shared_viewers.summed_cells(gathered)
+        is_own = cells["neighbour"] == programs[rows]
+        own = cells.compress(is_own)
+        shared = cells["shared"] + np.bitwise_count(cells["marks"] & own["marks"][rows])
+        cosine = shared / np.sqrt(own["viewers"][rows].astype(np.float64) * cells["viewers"])
+        scaled = np.floor(cosine * SIMILARITY_SCALE + 0.5).astype(np.int64)
+
+        linked = np.flatnonzero(~is_own & (shared > 0))
+        ranked = linked[np.argsort((rows * (SIMILARITY_SCALE + 1) - scaled)[linked], kind="stable")]
+        best = ranked[places_in_runs(rows[ranked]) < count]
+        yield pa.record_batch(
+            {
+                "program_id": programs[rows[best]],
+                "rank": places_in_runs(rows[best]).astype(np.int32) + 1,
+                "neighbour_id": cells["neighbour"][best],
+                "shared_viewers": shared[best],
+                "similarity": scaled[best] / SIMILARITY_SCALE,
+            }
+        )
 
 
-def nearest_by_viewers(watched: DataFrame, count: int = 10) -> DataFrame:
+def nearest_by_viewers(watched: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """For each programme, the `count` others most similar by the cosine of their sets of viewers.
 
     `watched` is a stored table of watched pairs. Similarities have nine decimals; ties go to the lower id.
     """
-    spark = watched.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    pair_count, set_aside = concurrently(spark, [watched.count, partial(_longest_histories, watched)])
+    pair_count, set_aside = concurrently(watched.sparkSession, [watched.count, partial(_longest_histories, watched)])
     programs = materialize(_program_figures(watched, set_aside))
     ordinary = watched.select(PAIR).where(~F.col("subsr_id").isin(set_aside)).join(programs, "program_id")
-    rows = _product(ordinary, max(parallelism, math.ceil(pair_count / PAIRS_PER_BLOCK)))
+    rows = shared_viewers.partial_products(ordinary, pair_count)
     if set_aside:
-        rows = rows.union(_rows_from_marks(programs, len(set_aside), count))
-    gathered = rows.repartition(parallelism, "program_id").sortWithinPartitions("program_id")
-    return gathered.mapInArrow(partial(_best_neighbours, count), _NEIGHBOURS)
+        rows = rows.unionByName(_rows_from_marks(programs, len(set_aside), count))
+    return shared_viewers.gather(rows).mapInArrow(partial(_best_neighbours, count), _NEIGHBOUR_ROWS)
 
 
 def lists_from_neighbours(watched: DataFrame, neighbours: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -199,8 +113,7 @@ def lists_from_neighbours(watched: DataFrame, neighbours: DataFrame, length: int
     votes = neighbours.select("program_id", "neighbour_id", weight.alias("weight"), strength.alias("strength"))
     vetoes = neighbours.where(F.col("rank") == 1).select("program_id", F.col("program_id").alias("neighbour_id"))
     candidates = (
-        watched.select(PAIR)
-        .repartition("subsr_id")
+        spread_by_subscriber(watched.select(PAIR), fan_out=NEIGHBOURS)
         .join(materialize(votes.unionByName(vetoes, allowMissingColumns=True)), "program_id")
         .groupBy("subsr_id", "neighbour_id")
         .agg(

@@ -1,9 +1,10 @@
-"""Rated pairs laid out for algorithms that pass values from programmes to subscribers and back.
+"""Pairs laid out by subscriber, for algorithms that pass values from programmes to subscribers and back.
 
-The pairs are shuffled by subscriber once and cached. A step then joins one value per programme, aggregates
-by subscriber in place, and shuffles only partial sums per programme.
+The pairs are shuffled by subscriber once. A step then joins one value per programme, aggregates by subscriber
+in place, and shuffles only partial sums per programme.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,16 @@ from viewrec.sources.scratch import cached
 
 MAX_BROADCAST_PROGRAMS = 1_000_000
 STEPS_PER_CHECKPOINT = 10
+ROWS_PER_TASK = 5_000_000
+
+
+def spread_by_subscriber(pairs: DataFrame, fan_out: int) -> DataFrame:
+    """A stored table of pairs in enough partitions for a step that turns each pair into `fan_out` rows.
+
+    Adaptive execution sizes partitions by their input alone, and would leave such a step too few tasks.
+    """
+    needed = math.ceil(pairs.count() * fan_out / ROWS_PER_TASK)
+    return pairs.repartition(max(pairs.sparkSession.sparkContext.defaultParallelism, needed), "subsr_id")
 
 
 @dataclass(frozen=True)

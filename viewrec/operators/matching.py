@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewrec.functions.batches import from_ragged, locate, offsets, to_matrix, to_ragged, to_vector
+from viewrec.functions.batches import from_ragged, locate, places_in_runs, to_matrix, to_ragged, to_vector
 from viewrec.functions.numbers import bucket_of
 from viewrec.sources.scratch import materialize
 
@@ -88,8 +88,8 @@ class Matches(NamedTuple):
     def best(self, length: int) -> Self:
         """Order any entries and keep the first `length` of each row."""
         order = np.lexsort((self.ids, -self.scores, self.rows))
-        place = np.arange(len(order)) - offsets(np.bincount(self.rows))[self.rows[order]]
-        return type(self)(*(values[order[place < length]] for values in self))
+        kept = order[places_in_runs(self.rows[order]) < length]
+        return type(self)(*(values[kept] for values in self))
 
     def as_lists(self, row_count: int) -> dict[str, pa.ListArray]:
         lengths = np.bincount(self.rows, minlength=row_count)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrec.functions.numbers import share
-from viewrec.functions.times import cuts_holding
+from viewrec.functions.times import LAST_WEEK, cuts_holding
+from viewrec.operators.links import spread_by_subscriber
 from viewrec.operators.numbering import number_rows
 from viewrec.operators.pairs import is_watched, pair_first_weeks
 from viewrec.operators.recommend import LIST_LENGTH
@@ -78,7 +79,7 @@ def backtest_popularity(events: DataFrame, first_week: int, length: int = LIST_L
     is_target, place = F.col("log_week") > F.col("run_week"), F.col("place")
     listed = _first_free_places(F.collect_list(F.when(~is_target, place)), length)
     outcomes = (
-        pairs.repartition("subsr_id")
+        spread_by_subscriber(pairs, fan_out=LAST_WEEK - first_week)
         .join(trials, "subsr_id")
         .where(F.col("log_week") <= F.col("run_week") + 1)
         .join(charts, ["run_week", "program_id"])

@@ -14,6 +14,7 @@ from viewrec.operators.matching import VECTOR_COLUMNS, Matcher, Ranking, Vectors
 from viewrec.session import concurrently
 from viewrec.sources.scratch import materialize
 
+NEIGHBOURS = 10
 SIMILARITY_DECIMALS = 9
 MAX_CELLS = 65_536
 PILOT_SIZE = 200
@@ -32,7 +33,7 @@ def _neighbour_entries(matches: DataFrame, key: str) -> DataFrame:
     )
 
 
-def exact_neighbours(table: DataFrame, key: str, width: int, count: int = 10) -> DataFrame:
+def exact_neighbours(table: DataFrame, key: str, width: int, count: int = NEIGHBOURS) -> DataFrame:
     """For each non-zero vector, the `count` most similar others: `rank`, `neighbour_id`, rounded `similarity`."""
     points = unit_vectors(table, key)
     matcher = Matcher(points, width, Ranking(count, decimals=SIMILARITY_DECIMALS))
@@ -78,7 +79,7 @@ def _with_cells(points: DataFrame, centres: np.ndarray, probes: int) -> DataFram
     return points.mapInArrow(place, "id bigint, bias double, factors array<double>, cell bigint, cells array<bigint>")
 
 
-def approximate_neighbours(table: DataFrame, key: str, width: int, count: int = 10) -> DataFrame:
+def approximate_neighbours(table: DataFrame, key: str, width: int, count: int = NEIGHBOURS) -> DataFrame:
     """For each non-zero vector, `count` near others with their true `similarity`, found through an inverted file.
 
     The n vectors are clustered into about sqrt(n) / 2 cells and each searches only its nearest cells; a pilot
