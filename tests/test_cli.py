@@ -2,6 +2,7 @@
 
 import inspect
 import json
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.comparison import assert_same_rows, rows
 from viewrec import cli
 from viewrec.models import FactorModel, Warp
 from viewrec.queries import preparation, training
+from viewrec.queries.index import reports
 from viewrec.sources import Store
 from viewrec.sources.store import IncompleteStoreError
 from viewrec.streaming import landing, lists
@@ -79,3 +81,9 @@ def test_a_trained_model_can_be_bundled_and_followed(spark, awkward, awkward_dir
     awkward.watches.write.parquet(f"{inbox}/vods_sumut")
     cli.main(["stream-uptake", "--inbox", inbox, "--bundle", bundle, "--output", uptake])
     assert lists.list_uptake_table(spark, uptake).read().where("recommended > 0").count() > 0
+
+
+@pytest.mark.parametrize(("page", "names"), [("jobs", [*cli.JOBS, *cli.STREAMS]), ("reports", list(reports()))])
+def test_every_job_and_report_is_documented(page, names):
+    text = (Path(__file__).parents[1] / "docs" / f"{page}.md").read_text()
+    assert [name for name in names if f"| `{name}` |" not in text] == []

@@ -101,6 +101,15 @@ def test_a_weekly_run_that_stops_between_series_is_repeated_once(awkward, tmp_pa
         assert series[0] == series[1] and len(series[0]["values"]) == 2
 
 
+def test_three_weeks_with_a_restart_leave_one_point_per_week_and_metric(spark, small_dir):
+    history = rows(training.weekly_refresh_restart(spark, small_dir))
+    watched = f"SELECT count(*) FROM pairs WHERE {WATCHED}"
+    sizes = {week: single_row(small_dir, logs(f"week <= {week}"), watched)[0] for week in (40, 41, 42)}
+    expected = [(week, name, size) for week, size in sizes.items() for name in sorted(DASHBOARD_NAMES)]
+    assert [point[:3] for point in history] == expected
+    assert all(0 <= value <= 1 and value == round(value, 5) for *_, value in history)
+
+
 def test_refitted_lists_foretell_later_viewing_better_than_most_watched(spark, medium_dir):
     viewed = duckdb_result(medium_dir, statement(logs("week > 40"), LINKS, "SELECT subsr_id, program_id FROM links"))
     later = set(zip(*viewed.to_pydict().values()))

@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_same_rows, duckdb_result, rows
 from tests.tables import frame
 from viewrec.operators import cowatch, graph, links, matching, shared_viewers
-from viewrec.operators.clustering import segment_subscribers
+from viewrec.operators.clustering import distinct_sample, segment_subscribers, unit_vectors
 from viewrec.operators.similarity import approximate_neighbours
 from viewrec.queries import neighbours, neighbours_sql, training, training_sql
 
@@ -113,3 +113,9 @@ def test_segments_are_settled_and_named_by_their_lowest_member(spark, vectors):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert np.allclose(found.distance, distances[np.arange(len(own)), own], rtol=1e-9, atol=1e-12)
     assert (found.distance <= distances.min(axis=1, initial=np.inf) + 1e-9).sum() >= 0.98 * len(found)
+
+
+def test_a_sample_is_full_although_nearly_all_vectors_are_copies(spark):
+    different = np.random.default_rng(0).normal(size=(6, 3))
+    points = unit_vectors(factor_table(spark, different[[*range(6), *[0] * 600]]), "subsr_id")
+    assert len(np.unique(distinct_sample(points, 3, 5), axis=0)) == 5

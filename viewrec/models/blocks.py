@@ -214,7 +214,8 @@ def train_in_blocks(examples: DataFrame, ids: DataFrame, learner: GradientLearne
     by_home = layout.group(examples.select(*PAIR, F.col("value").cast("float")), home)
     blocks = layout.group(by_home.applyInArrow(_pack_examples, "home int, start bigint, chunk binary"), F.col("home"))
 
-    reports = ids.mapInArrow(partial(_first_reports, learner), _REPORTS)
+    # Left alone, the few programmes would share one task, which would then copy them all to every block.
+    reports = ids.repartition(layout.tasks, "id").mapInArrow(partial(_first_reports, learner), _REPORTS)
     for step in range(steps):
         if step:
             reports = _sum_reports(reports, layout, REPORTS_PER_BLOCK)

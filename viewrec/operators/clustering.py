@@ -15,6 +15,8 @@ PILOT_PER_CENTRE = 40
 PILOT_ATTEMPTS = 8
 PILOT_PASSES = 10
 DISTANCES_PER_STEP = 2_000_000
+OVERSAMPLING = 4
+HASH_RANGE = 2**62
 
 # Coordinates are summed as whole multiples of this step and of its square. Integer sums are the same in any
 # order, which keeps reruns identical.
@@ -81,9 +83,21 @@ def pilot_centres(sample: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
 
 
 def distinct_sample(points: DataFrame, width: int, size: int) -> np.ndarray:
-    """A repeatable random choice of at most `size` different vectors."""
-    sample = points.select("factors").distinct().orderBy(F.xxhash64("factors")).limit(size)
-    return to_matrix(sample.toArrow()["factors"], width)
+    """A repeatable random choice of at most `size` different vectors: those with the lowest hashes.
+
+    Only vectors with low enough hashes are shuffled, unless copies leave too few different ones among them.
+    """
+    place = F.pmod(F.xxhash64("factors"), HASH_RANGE)
+
+    def lowest(share: float) -> pa.Table:
+        drawn = points.select("factors").where(place < round(share * HASH_RANGE)).distinct()
+        return drawn.orderBy(place).limit(size).toArrow()
+
+    share = min(1.0, OVERSAMPLING * size / max(1, points.count()))
+    sample = lowest(share)
+    if len(sample) < size and share < 1:
+        sample = lowest(1.0)
+    return to_matrix(sample["factors"], width)
 
 
 def tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> Tally:

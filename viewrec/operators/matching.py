@@ -5,13 +5,14 @@ A score is both biases plus the dot product of both factor vectors. *Offers* hav
 multiply a batch of seekers by a bounded table of offers and emit only the winners.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,7 @@ from viewrec.sources.scratch import materialize
 MAX_BROADCAST_VALUES = 8_000_000
 OFFERS_PER_TILE = 50_000
 SEEKERS_PER_GROUP = 50_000
+COPIES_PER_TASK = 500_000
 SCORES_PER_STEP = 1_000_000
 MIN_SEEKERS_PER_STEP = 32
 RESCORED_PER_STEP = 20_000
@@ -30,6 +32,7 @@ RESCORED_PER_STEP = 20_000
 PRODUCT_ERROR = 1e-13
 
 VECTOR_COLUMNS = ["id", "bias", "factors"]
+_TASK = ["cell", "tile", "group"]
 
 Rows = pa.Table | pa.RecordBatch
 Cells = tuple[np.ndarray, np.ndarray]
@@ -180,26 +183,33 @@ def collect_if_small(offers: DataFrame, width: int) -> Vectors | None:
     return Vectors.of(head.sort_by("id"), width) if len(head) <= limit else None
 
 
-def match_within_cells(seekers: DataFrame, offers: DataFrame, width: int, ranking: Ranking) -> DataFrame:
-    """Each seeker's `id` with the best `ids` and `scores` among the offers whose `cell` is in its `cells`.
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    A cell's offers are split into tiles and its seekers into groups, so a task's input is bounded however
-    crowded the cell is. Both inputs are read twice; seekers whose cells hold no offer give no row.
-    """
-    visits = seekers.select(*VECTOR_COLUMNS, "excluded", F.explode("cells").alias("cell"))
-    tiles = offers.groupBy("cell").agg(F.ceil(F.count("*") / OFFERS_PER_TILE).cast("int").alias("tiles"))
-    groups = visits.groupBy("cell").agg(F.ceil(F.count("*") / SEEKERS_PER_GROUP).cast("int").alias("groups"))
-    layout = materialize(tiles.join(groups, "cell"))
 
-    def every(count: str):
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _cell_layout(visits: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per cell, its number of `offers`, the `tiles` that they fill, and the `groups` that its seekers fill."""
+    size = F.count("*")
+    tiles = offers.groupBy("cell").agg(size.alias("offers"), F.ceil(size / OFFERS_PER_TILE).cast("int").alias("tiles"))
+    groups = visits.groupBy("cell").agg(F.ceil(size / SEEKERS_PER_GROUP).cast("int").alias("groups"))
+    return materialize(tiles.join(groups, "cell"))
 
-    tiled_offers = offers.join(layout, "cell").select(
-        "cell", bucket_of(F.col("tiles"), "id").alias("tile"), every("groups").alias("group"), *VECTOR_COLUMNS
-    )
-    grouped_seekers = (
+
+def _offers_by_task(offers: DataFrame, layout: DataFrame) -> GroupedData:
+    """Each offer copied to every group of its cell, by enough tasks for the copies however few the offers are."""
+    copies, groups = layout.agg(F.sum(F.col("offers") * F.col("groups")), F.max("groups")).first()
+    if copies and groups > 1:
+        offers = offers.repartition(math.ceil(copies / COPIES_PER_TASK), "id")
+    tile = bucket_of(F.col("tiles"), "id").alias("tile")
+    copied = offers.join(layout, "cell").select("cell", tile, _each_of("groups").alias("group"), *VECTOR_COLUMNS)
+    return copied.groupBy(_TASK)
+
+
+def _seekers_by_task(visits: DataFrame, layout: DataFrame) -> GroupedData:
+    """Each visit copied to every tile of its cell, with only those exclusions that lie in the tile."""
+    return (
         visits.join(layout, "cell")
-        .withColumn("tile", every("tiles"))
+        .withColumn("tile", _each_of("tiles"))
         .select(
             "cell",
             "tile",
@@ -207,25 +217,36 @@ def match_within_cells(seekers: DataFrame, offers: DataFrame, width: int, rankin
             *(F.col(name).alias(name) for name in VECTOR_COLUMNS),
             F.filter("excluded", lambda offer: bucket_of(F.col("tiles"), offer) == F.col("tile")).alias("excluded"),
         )
+        .groupBy(_TASK)
     )
 
-    def match_tile(group: pa.Table, tile: pa.Table) -> pa.Table:
-        matches = match_batch(group, Vectors.of(tile.sort_by("id"), width), ranking)
-        return pa.table({"id": group["id"]} | matches.as_lists(len(group)))
 
-    task = ["cell", "tile", "group"]
-    partial_lists = (
-        grouped_seekers.groupBy(task)
-        .cogroup(tiled_offers.groupBy(task))
-        .applyInArrow(match_tile, "id bigint, ids array<bigint>, scores array<double>")
-    )
+def _merged_lists(partial_lists: DataFrame, length: int) -> DataFrame:
     entries = F.arrays_zip(F.transform("scores", lambda score: -score).alias("cost"), "ids")
-    best = F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, ranking.length)
+    best = F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, length)
     merged = partial_lists.groupBy("id").agg(best.alias("best"))
     scores = F.transform("best.cost", lambda cost: -cost)
     return merged.select("id", F.col("best.ids").alias("ids"), scores.alias("scores"))
 
 
+def match_within_cells(seekers: DataFrame, offers: DataFrame, width: int, ranking: Ranking) -> DataFrame:
+    """Each seeker's `id` with the best `ids` and `scores` among the offers whose `cell` is in its `cells`.
+
+    A cell's offers are split into tiles and its seekers into groups, so a task's input is bounded however
+    crowded the cell is. Both inputs are read twice; seekers whose cells hold no offer give no row.
+    """
+
+    def match_tile(group: pa.Table, tile: pa.Table) -> pa.Table:
+        matches = match_batch(group, Vectors.of(tile.sort_by("id"), width), ranking)
+        return pa.table({"id": group["id"]} | matches.as_lists(len(group)))
+
+    visits = seekers.select(*VECTOR_COLUMNS, "excluded", F.explode("cells").alias("cell"))
+    layout = _cell_layout(visits, offers)
+    tasks = _seekers_by_task(visits, layout).cogroup(_offers_by_task(offers, layout))
+    partial_lists = tasks.applyInArrow(match_tile, "id bigint, ids array<bigint>, scores array<double>")
+    return _merged_lists(partial_lists, ranking.length)
+
+
 class Matcher:
     """Offers made ready for ranking: broadcast if they are within the limit, otherwise shuffled in tiles."""
 

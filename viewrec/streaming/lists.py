@@ -42,13 +42,19 @@ def start_list_uptake(
     """Count per day the `viewings` after a week, and those `recommended` by the stored table `lists`.
 
     A batch is reduced to counts per pair and day before it meets the lists, so a busy account stays small.
+    The join is an inner one, which lets Spark send a small batch to the lists instead of shuffling them.
     """
     later = events.where(is_watched() & (F.col("log_week") > after_week))
     viewings = later.select(*PAIR, F.to_date("log_dt").alias("log_date"))
 
     def compare(batch: DataFrame) -> DataFrame:
-        counted = batch.groupBy(*PAIR, "log_date").agg(F.count("*").alias("viewings"))
-        followed = F.when(F.array_contains("program_ids", F.col("program_id")), F.col("viewings")).otherwise(0)
-        return counted.join(lists, "subsr_id", "left").withColumn("recommended", followed)
+        followed = (
+            batch.groupBy(*PAIR, "log_date")
+            .agg(F.count("*").alias("recommended"))
+            .join(lists, "subsr_id")
+            .where(F.array_contains("program_ids", F.col("program_id")))
+            .select("log_date", F.lit(0).alias("viewings"), "recommended")
+        )
+        return batch.select("log_date", F.lit(1).alias("viewings"), F.lit(0).alias("recommended")).unionByName(followed)
 
     return upsert_batches(viewings, list_uptake_table(events.sparkSession, output), interval, compare)
