@@ -163,6 +163,12 @@ def test_an_absurd_rating_leaves_every_model_finite(spark, planted):
         assert np.isfinite([[bias, *factors] for *_, bias, factors in rows(model.stacked())]).all()
 
 
+def test_factors_of_another_width_than_declared_are_refused(awkward):
+    model = FactorModel(awkward.subscriber_factors, awkward.program_factors, components=20)
+    with pytest.raises(Exception, match="must have 20 elements"):
+        rows(model.score(awkward.watches.select("subsr_id", "program_id")))
+
+
 def test_learners_refuse_impossible_settings():
     for learner, setting in [(Warp, {"components": 0}), (Logistic, {"epochs": -1}), (ImplicitLeastSquares, {"l2": 0})]:
         with pytest.raises(ValueError, match="needs a component"):

@@ -15,7 +15,8 @@ from viewrec.operators.pairs import is_watched, pair_totals, watched_pairs
 from viewrec.operators.recommend import Recommender, list_entries
 from viewrec.plans.prepare import source_events
 from viewrec.plans.serving import stored_model_lists
-from viewrec.schemas import PAIR
+from viewrec.schemas import PAIR, WATCHES
+from viewrec.sources import Store
 from viewrec.sources.scratch import materialize
 from viewrec.sources.store import Change
 from viewrec.streaming import landing, lists, totals
@@ -104,3 +105,11 @@ def test_uptake_adds_each_batch_once(spark, awkward, replay, output):
         .agg(F.count("*").alias("viewings"), F.count("rank").alias("recommended"))
     )
     assert_same_rows(lists.list_uptake_table(spark, output).read(), expected)
+
+
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream(spark, awkward, tmp_path, output):
+    awkward.watches.write.parquet(f"{tmp_path}/vods_sumut/2023-10-01")
+    Store(spark, output).change().commit(last_batch=5)
+    viewings = watch_events(arriving_rows(spark, str(tmp_path), WATCHES))
+    with pytest.raises(Exception, match="checkpoint is at batch 0, but table pair_ratings is at batch 5"):
+        totals.start_pair_ratings(viewings, output).awaitTermination()

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 MAX_UNROLLED_WIDTH = 32
 
 
+def of_width(vector: str, width: int) -> Column:
+    """The vector column itself; a row with any other number of elements fails the job."""
+    complaint = F.raise_error(f"every vector must have {width} elements")
+    return F.when(F.array_size(vector) != width, complaint).otherwise(F.col(vector))
+
+
 def dot(left: str, right: str, width: int | None = None) -> Column:
     """The dot product of two vector columns, null if either is null. Giving their `width` makes it faster."""
     if width and width <= MAX_UNROLLED_WIDTH:

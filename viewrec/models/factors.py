@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.functions.numbers import clip
-from viewrec.functions.vectors import dot
+from viewrec.functions.vectors import dot, of_width
 from viewrec.sources import Sources, Store
 
 RATING_RANGE = (0.0, 1.0)
@@ -75,8 +75,9 @@ class FactorModel:
         Subscribers are joined first, while the rows are narrow. The programme table is broadcast when its
         size allows; beyond that, adaptive execution splits the partitions of popular programmes.
         """
-        subscribers = self.subscribers.select("subsr_id", "bias", "factors").toDF("subsr_id", "own_bias", "taste")
-        programs = self.programs.select("program_id", "bias", "factors").toDF("program_id", "appeal", "traits")
+        factors = of_width("factors", self.components)
+        subscribers = self.subscribers.select("subsr_id", "bias", factors).toDF("subsr_id", "own_bias", "taste")
+        programs = self.programs.select("program_id", "bias", factors).toDF("program_id", "appeal", "traits")
         score = F.lit(self.global_mean)
         for term in (F.col("own_bias"), F.col("appeal"), dot("taste", "traits", self.components)):
             score += F.coalesce(term.cast("double"), F.lit(0.0))

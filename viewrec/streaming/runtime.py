@@ -45,15 +45,19 @@ def upsert_batches(
     """Start a query that upserts `to_rows` of each batch of `updates` into `table`.
 
     The batch number is committed with the rows. If Spark replays a batch after a stop, it is still computed,
-    so that the streaming state catches up, but not applied again.
+    so that the streaming state catches up, but not applied again. Any other gap between the two means that the
+    checkpoint or the table was replaced, and stops the query rather than lose or double rows.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number > table.store.state.get("last_batch", -1):
+        applied = table.store.state.get("last_batch", -1)
+        if number == applied + 1:
             table.upsert(to_rows(batch), last_batch=number)
-        else:
+        elif number == applied:
             logger.info("batch %d is already in %s", number, table.name)
             batch.count()
+        else:
+            raise RuntimeError(f"the checkpoint is at batch {number}, but table {table.name} is at batch {applied}")
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
     with _state_defaults(updates.sparkSession):
