@@ -20,6 +20,7 @@ from viewrec.models import (
     fit_ranking,
 )
 from viewrec.models.blocks import Layout
+from viewrec.models.training import continue_training
 from viewrec.operators.holdout import mark_holdout, masked_pairs
 from viewrec.operators.metrics import list_quality
 from viewrec.operators.pairs import is_watched
@@ -258,6 +259,21 @@ def test_a_warm_start_improves_the_stored_model_and_stays_near_it(spark, medium_
     assert np.mean(cosines) > 0.7
 
 
+def test_damping_keeps_the_drift_of_a_warm_start_about_the_same_in_fuller_blocks(planted, monkeypatch):
+    first = fit_ranking(planted, is_watched(), Warp(epochs=1))
+    tenfold = planted.withColumn("subsr_id", F.explode(F.sequence("subsr_id", F.lit(3999), F.lit(400))))
+
+    def drift(pairs):
+        updated = continue_training(first, pairs, is_watched(), Warp(epochs=1))
+        before, after = (np.array([row[-1] for row in rows(model.programs)]) for model in (first, updated))
+        return np.linalg.norm(after - before)
+
+    usual, undamped = drift(planted), drift(tenfold)
+    monkeypatch.setattr(blocks, "UNDAMPED_BLOCK_EXAMPLES", planted.count() / blocks.MIN_BLOCKS)
+    assert drift(tenfold) == pytest.approx(usual, rel=0.2)
+    assert undamped > 1.2 * usual
+
+
 def test_genres_rank_programmes_whose_viewing_was_withheld(spark, medium_dir, grid, output):
     sources = Sources.from_parquet(spark, medium_dir)
     is_kept = F.col("program_id") % 5 != 0

@@ -35,6 +35,7 @@ logger = logging.getLogger(__name__)
 
 MIN_BLOCKS = 4
 SMALL_BLOCK_EXAMPLES = 30_000
+UNDAMPED_BLOCK_EXAMPLES = 100_000
 MAX_BLOCK_EXAMPLES = 2_000_000
 PROGRAMS_PER_BLOCK = 50_000
 EXAMPLES_PER_ROW = 50_000
@@ -55,6 +56,7 @@ class Layout:
     """How training is divided. It follows from the data alone, so every cluster trains the same model."""
 
     blocks: int
+    examples: int
     programs: int
 
     @classmethod
@@ -62,13 +64,18 @@ class Layout:
         """Blocks grow in both number and size until they are full, since tiny blocks learn poorly."""
         balanced = 2 ** math.ceil(math.log2(max(1, examples / SMALL_BLOCK_EXAMPLES)) / 2)
         needed = math.ceil(max(examples / MAX_BLOCK_EXAMPLES, programs / PROGRAMS_PER_BLOCK))
-        return cls(max(MIN_BLOCKS, balanced, needed), programs)
+        return cls(max(MIN_BLOCKS, balanced, needed), examples, programs)
 
     @property
     def stride(self) -> int:
         """A programme is offered to every `stride`-th block; 1 while a block can hold the whole catalogue."""
         return max(1, math.ceil(self.programs / PROGRAMS_PER_BLOCK))
 
+    @property
+    def damping(self) -> float:
+        """How much smaller a warm start's programme steps begin, because a fuller block takes more of them."""
+        return max(1.0, self.examples / self.blocks / UNDAMPED_BLOCK_EXAMPLES)
+
     @property
     def tasks(self) -> int:
         """The number of tasks that share the blocks."""
@@ -124,13 +131,16 @@ def _pack_examples(rows: pa.Table) -> pa.Table:
     return pa.table({"home": rows["group"][: len(starts)], "start": starts, "chunk": chunks})
 
 
-def _first_reports(learner: GradientLearner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_reports(
+    learner: GradientLearner, program_damping: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for side in _sides(batch):
             rows = batch.filter(pc.equal(batch["side"], side))
             ids, known = to_vector(rows["id"]), to_vector(rows["vector"].is_valid())
             states = learner.fresh_states(ids, side)
-            states[known] = learner.resumed_states(to_matrix(rows["vector"], 1 + learner.components)[known])
+            vectors = to_matrix(rows["vector"].drop_null(), 1 + learner.components)
+            states[known] = learner.resumed_states(vectors, program_damping if side == "program" else 1.0)
             zeros = np.zeros(len(ids), np.int64)
             yield _Reports(side, ids, zeros, zeros, learner.report(states, states)).as_rows()
 
@@ -215,7 +225,7 @@ def train_in_blocks(examples: DataFrame, ids: DataFrame, learner: GradientLearne
     blocks = layout.group(by_home.applyInArrow(_pack_examples, "home int, start bigint, chunk binary"), F.col("home"))
 
     # Left alone, the few programmes would share one task, which would then copy them all to every block.
-    reports = ids.repartition(layout.tasks, "id").mapInArrow(partial(_first_reports, learner), _REPORTS)
+    reports = ids.repartition(layout.tasks, "id").mapInArrow(partial(_first_reports, learner, layout.damping), _REPORTS)
     for step in range(steps):
         if step:
             reports = _sum_reports(reports, layout, REPORTS_PER_BLOCK)

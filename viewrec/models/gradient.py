@@ -104,9 +104,10 @@ class GradientLearner(ABC):
         factors = _id_noise(ids, self.components, 2 * self.seed + (side == "program")) / self.components
         return np.float32(np.column_stack([np.zeros(len(ids)), factors, np.tile(FRESH_SUMS, (len(ids), 1))]))
 
-    def resumed_states(self, vectors: np.ndarray) -> np.ndarray:
-        """States that go on from trained biases and factors, in smaller steps than fresh ones."""
-        return np.float32(np.column_stack([vectors, np.tile(TRAINED_SUMS, (len(vectors), 1))]))
+    def resumed_states(self, vectors: np.ndarray, damping: float = 1.0) -> np.ndarray:
+        """States that go on from trained vectors in small steps; `damping` divides the factors' first step."""
+        sums = np.multiply(TRAINED_SUMS, [1, damping**2])
+        return np.float32(np.column_stack([vectors, np.tile(sums, (len(vectors), 1))]))
 
     def learn(self, block: Block, passes: int, random: np.random.Generator) -> None:
         """Pass over the block's examples in random mini-batches, updating its states in place."""
