@@ -32,7 +32,7 @@ class Unit:
 PARAGRAPHS = Unit(r"\n\s*\n", 20)
 LINES = Unit(r"\n", 20)
 # Splits before a line break, so that removing a line's last sentence does not join two lines.
-SENTENCES = Unit(r"[.!?][ \t]+|\n|(?=\n)", 40)
+SENTENCES = Unit(r"[.!?][ \t]+|(?=\n)|\n", 40)
 
 _UNITS = f"rank double, document {DOCUMENT_KEY}, start int, end int, high bigint, low bigint"
 _DIGEST = ["high", "low"]
