@@ -18,6 +18,6 @@ def nest(frame: DataFrame, **working: Column) -> DataFrame:
 
 
 def unnest(frame: DataFrame, *results: str) -> DataFrame:
-    """The caller's columns again, followed by the named results, which replace columns of the same name."""
-    names = [name for name in frame.schema["row"].dataType.names if name.lower() not in results]
-    return frame.select(*(F.col("row").getField(name).alias(name) for name in names), *results)
+    """The caller's columns again, with the named results; these replace columns of the same name, in any case."""
+    own = {name.lower(): F.col("row").getField(name).alias(name) for name in frame.schema["row"].dataType.names}
+    return frame.select(*(own | {name: F.col(name) for name in results}).values())
