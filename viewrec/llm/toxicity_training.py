@@ -87,7 +87,7 @@ def _lexicon(neighbours: DataFrame, base_rate: float, min_strength: float) -> To
     by_length = (F.length("term") >= 4).cast("int") + (F.length("term") >= 7).cast("int")
     kept = judged.where(F.col("best.strength") >= min_strength)
     terms = kept.select("term", "best.weight", F.least("safe_edits", by_length)).collect()
-    harmless = neighbours.where(is_harmless).select("word", "clean").distinct()
+    harmless = neighbours.where(is_harmless).join(kept, "term", "left_semi").select("word", "clean").distinct()
     harmless = harmless.orderBy(F.desc("clean"), "word").limit(MAX_HARMLESS_WORDS).collect()
     return ToxicityModel(
         {term: Term(weight, edits) for term, weight, edits in sorted(terms)}, frozenset(row.word for row in harmless)
