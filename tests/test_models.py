@@ -13,6 +13,7 @@ from viewrec.models import (
     FactorModel,
     ImplicitLeastSquares,
     Logistic,
+    SquaredError,
     Warp,
     blocks,
     fit_explicit,
@@ -20,6 +21,7 @@ from viewrec.models import (
     fit_ranking,
 )
 from viewrec.models.blocks import Layout
+from viewrec.models.gradient import IDLE_WEIGHT, States
 from viewrec.models.training import continue_training
 from viewrec.operators.holdout import mark_holdout, masked_pairs
 from viewrec.operators.metrics import list_quality
@@ -107,7 +109,7 @@ def test_blocks_stay_bounded_at_any_size():
 def test_both_ranking_models_find_planted_tastes(planted, monkeypatch, programs_per_block):
     """Lists that ignore taste would reach a recall of about 0.055 here, and perfect ones about 0.25."""
     monkeypatch.setattr(blocks, "PROGRAMS_PER_BLOCK", programs_per_block)
-    monkeypatch.setattr("viewrec.models.least_squares.MAX_BROADCAST_PROGRAMS", programs_per_block)
+    monkeypatch.setattr("viewrec.models.least_squares.PROGRAMS_PER_PART", programs_per_block)
     assert held_out_recall(planted, lambda pairs: fit_ranking(pairs, is_watched(), Warp())) > 0.2
     least_squares = ImplicitLeastSquares(components=4, epochs=4)
     assert held_out_recall(planted, lambda pairs: fit_implicit(pairs, least_squares)) > 0.2
@@ -131,13 +133,27 @@ def test_reports_summed_in_a_tree_mix_like_reports_summed_by_the_blocks(planted,
     assert trained(REPORTS_PER_BLOCK=1, REPORTS_PER_SUM=2, MAX_TASKS=3) == pytest.approx(directly, abs=1e-5)
 
 
-def test_a_million_like_blocks_leave_the_same_state_and_step_size_as_one():
-    learner = Warp()
-    before = learner.fresh_states(np.arange(5), "program")
-    after = before + np.float32(np.random.default_rng(0).random(before.shape))
-    assert learner.mix(10**6 * learner.report(after, before)) == pytest.approx(after, rel=1e-5)
-    idle = 10**5 * learner.report(before, before)
-    assert learner.mix(learner.report(after, before) + idle) == pytest.approx(after, rel=1e-3)
+def test_many_like_blocks_leave_the_same_state_and_step_size_as_one_and_idle_ones_do_not_count():
+    random = np.random.default_rng(0)
+    after_and_before = States(np.float32(random.random((2, 4))), random.random((2, 2)), np.zeros((2, 0)))
+
+    def mixed(versions):
+        weights = np.array([[0.3, 0.3], [IDLE_WEIGHT, IDLE_WEIGHT]])[versions]
+        return np.hstack(States(*(part[versions] for part in after_and_before)).mixed(weights, np.array([0]))[0])
+
+    assert mixed([0] * 10**6) == pytest.approx(mixed([0]), rel=1e-5)
+    assert mixed([0, *[1] * 10**5]) == pytest.approx(mixed([0]), rel=1e-3)
+
+
+def test_a_divided_catalogue_offers_each_programme_as_a_negative_equally_often(planted, monkeypatch):
+    class CountingPools(Warp):
+        def learn(self, block, passes, random):
+            assert block.catalog_size == 200
+            block.programs.vectors[block.pool, 0] += 1
+
+    monkeypatch.setattr(blocks, "PROGRAMS_PER_BLOCK", 50)
+    model = fit_ranking(planted, is_watched(), CountingPools(epochs=1))
+    assert rows(model.programs.select("bias").distinct()) == [(0.25,)]
 
 
 def test_planted_tastes_are_also_found_by_many_small_blocks(planted, monkeypatch):
@@ -153,8 +169,9 @@ def test_a_divided_catalogue_keeps_the_programmes_that_nobody_watched(spark, mon
     assert rows(model.programs.select("program_id", "examples")) == [(n, int(n < 5)) for n in range(80)]
 
 
-def test_an_absurd_rating_leaves_every_model_finite(spark, planted):
-    pairs = planted.drop("is_test").union(frame(spark, RATINGS, [(0, 1000, 1e200), (1000, 0, 1e30), (1, 1001, -1e99)]))
+@pytest.mark.parametrize("ratings", [(1e7, 1e7, -1e7), (1e200, 1e30, -1e99)])
+def test_an_absurd_rating_leaves_every_model_finite(spark, planted, caplog, ratings):
+    pairs = planted.drop("is_test").union(frame(spark, RATINGS, list(zip((0, 1000, 1), (1000, 0, 1001), ratings))))
     fits = [
         partial(fit_explicit, pairs),
         partial(fit_implicit, pairs, ImplicitLeastSquares(epochs=3)),
@@ -162,6 +179,29 @@ def test_an_absurd_rating_leaves_every_model_finite(spark, planted):
     ]
     for model in concurrently(spark, fits):
         assert np.isfinite([[bias, *factors] for *_, bias, factors in rows(model.stacked())]).all()
+    assert "most predictions will be clipped" in caplog.text
+
+
+def test_ratings_reach_the_learners_unchanged(spark):
+    def reporting(learner):
+        class Reporting(learner):
+            def learn(self, block, passes, random):
+                block.subscribers.vectors[block.rows, 0] = block.values
+
+        return Reporting(components=1, epochs=1)
+
+    def values(model):
+        return [bias + model.global_mean for _, bias in rows(model.subscribers.select("subsr_id", "bias"))]
+
+    pairs = frame(spark, RATINGS, [(1, 1, 1e7), (2, 1, 1e30)])
+    assert values(fit_ranking(pairs, is_watched(), reporting(Warp))) == pytest.approx([1e7, 1e30])
+    assert values(fit_explicit(pairs, reporting(SquaredError))) == pytest.approx([1e7, 1e30], abs=1e23)
+
+
+def test_the_unit_of_the_gradients_changes_no_learnt_value(planted, monkeypatch):
+    usual = rows(fit_ranking(planted, is_watched(), Warp(epochs=2)).stacked())
+    monkeypatch.setattr("viewrec.models.training.gradient_unit", lambda largest: 2.0**300)
+    assert rows(fit_ranking(planted, is_watched(), Warp(epochs=2)).stacked()) == usual
 
 
 def test_factors_of_another_width_than_declared_are_refused(awkward):
@@ -176,11 +216,22 @@ def test_learners_refuse_impossible_settings():
             learner(**setting)
 
 
-@pytest.mark.parametrize("limits", [{}, {"MIN_BLOCKS": 7, "MAX_TASKS": 3}], ids=["a task per block", "shared tasks"])
-def test_least_squares_programmes_solve_the_dense_problem(planted, monkeypatch, limits):
+LOWERED_LIMITS = {
+    "blocks.MAX_TASKS": 3,
+    "blocks.PROGRAMS_PER_BLOCK": 30,
+    "blocks.EXAMPLES_PER_ROW": 70,
+    "least_squares.SHARES_PER_BLOCK": 190,
+    "least_squares.SHARES_PER_SUM": 5,
+    "least_squares.PROGRAMS_PER_PART": 40,
+    "least_squares.EXAMPLES_PER_STEP": 16,
+}
+
+
+@pytest.mark.parametrize("limits", [{}, LOWERED_LIMITS], ids=["usual limits", "every limit lowered"])
+def test_least_squares_programmes_solve_the_dense_problem(spark, planted, monkeypatch, limits):
     for name, value in limits.items():
-        monkeypatch.setattr(blocks, name, value)
-    pairs = planted.drop("is_test")
+        monkeypatch.setattr(f"viewrec.models.{name}", value)
+    pairs = planted.drop("is_test").union(frame(spark, RATINGS, [(1000, 0, 1e7), (1001, 0, 1e8)]))
     ratings = pairs.toPandas().pivot(index="subsr_id", columns="program_id", values="rating")
     model = fit_implicit(pairs, ImplicitLeastSquares(components=5, epochs=2, l2=0.5)).stacked().toArrow().to_pandas()
     tastes, traits = side_of(model, "subscriber", ratings.index)[1], side_of(model, "program", ratings.columns)[1]
@@ -259,19 +310,18 @@ def test_a_warm_start_improves_the_stored_model_and_stays_near_it(spark, medium_
     assert np.mean(cosines) > 0.7
 
 
-def test_damping_keeps_the_drift_of_a_warm_start_about_the_same_in_fuller_blocks(planted, monkeypatch):
+def test_the_anchor_bounds_the_drift_of_a_warm_start_however_much_data_there_is(planted):
     first = fit_ranking(planted, is_watched(), Warp(epochs=1))
     tenfold = planted.withColumn("subsr_id", F.explode(F.sequence("subsr_id", F.lit(3999), F.lit(400))))
 
-    def drift(pairs):
-        updated = continue_training(first, pairs, is_watched(), Warp(epochs=1))
+    def drift(pairs, **settings):
+        updated = continue_training(first, pairs, is_watched(), Warp(epochs=6, **settings))
         before, after = (np.array([row[-1] for row in rows(model.programs)]) for model in (first, updated))
         return np.linalg.norm(after - before)
 
-    usual, undamped = drift(planted), drift(tenfold)
-    monkeypatch.setattr(blocks, "UNDAMPED_BLOCK_EXAMPLES", planted.count() / blocks.MIN_BLOCKS)
-    assert drift(tenfold) == pytest.approx(usual, rel=0.2)
-    assert undamped > 1.2 * usual
+    anchored = drift(tenfold)
+    assert anchored < 1.2 * drift(planted)
+    assert drift(tenfold, anchoring=0.0) > 1.2 * anchored
 
 
 def test_genres_rank_programmes_whose_viewing_was_withheld(spark, medium_dir, grid, output):

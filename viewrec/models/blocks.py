@@ -1,10 +1,10 @@
 """The distributed training loop of the gradient models: local passes, then parameter mixing.
 
 Subscribers are hashed into blocks of a bounded number of examples. The model travels between steps as a
-table of *reports*, vectors that can be added up and whose sum gives an id's state. In each step:
+table of *reports*, weighted states whose mean gives an id's state. In each step:
 
 1. A block is cogrouped with the reports on its subscribers and on the programmes, and trains on them.
-2. The blocks' new reports are summed per programme, in a tree where blocks are very many.
+2. The blocks' new reports are averaged per programme, in a tree where blocks are very many.
 
 A programme that everybody watches is thus spread over all blocks and costs one report from each. Nothing is
 collected or broadcast. Tasks sort their input and draw from seeded generators, so a task that is run again
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from viewrec.functions.batches import from_matrix, pack, run_starts, to_matrix, to_vector, unpack
 from viewrec.functions.numbers import bucket_of
-from viewrec.models.gradient import Block, GradientLearner
+from viewrec.models.gradient import IDLE_WEIGHT, Block, GradientLearner, States
 from viewrec.schemas import PAIR
 from viewrec.sources.scratch import materialize
 
@@ -35,7 +35,6 @@ logger = logging.getLogger(__name__)
 
 MIN_BLOCKS = 4
 SMALL_BLOCK_EXAMPLES = 30_000
-UNDAMPED_BLOCK_EXAMPLES = 100_000
 MAX_BLOCK_EXAMPLES = 2_000_000
 PROGRAMS_PER_BLOCK = 50_000
 EXAMPLES_PER_ROW = 50_000
@@ -46,8 +45,8 @@ MAX_TASKS = 20_000
 REPORTS_PER_SUM = 1024
 REPORTS_PER_BLOCK = 4
 
-_EXAMPLE = np.dtype([("subsr_id", np.int64), ("program_id", np.int64), ("value", np.float32)])
-_REPORTS = "side string, id bigint, block int, examples bigint, report binary"
+_EXAMPLE = np.dtype([("subsr_id", np.int64), ("program_id", np.int64), ("value", np.float64)])
+_REPORTS = "side string, id bigint, block int, examples bigint, vectors binary, sums binary"
 _FITTED = "side string, id bigint, examples bigint, bias float, factors array<float>"
 
 
@@ -71,21 +70,30 @@ class Layout:
         """A programme is offered to every `stride`-th block; 1 while a block can hold the whole catalogue."""
         return max(1, math.ceil(self.programs / PROGRAMS_PER_BLOCK))
 
-    @property
-    def damping(self) -> float:
-        """How much smaller a warm start's programme steps begin, because a fuller block takes more of them."""
-        return max(1.0, self.examples / self.blocks / UNDAMPED_BLOCK_EXAMPLES)
-
     @property
     def tasks(self) -> int:
         """The number of tasks that share the blocks."""
         return min(self.blocks, MAX_TASKS)
 
+    def home(self, key: str = "subsr_id") -> Column:
+        """The block of a subscriber."""
+        return bucket_of(self.blocks, key)
+
     def group(self, rows: DataFrame, number: Column) -> GroupedData:
         """Groups dealt evenly to the tasks by their number; hashing so few keys would leave some tasks idle."""
         return rows.withColumn("group", number).repartitionById(self.tasks, "group").groupBy("group")
 
 
+@dataclass(frozen=True)
+class Training:
+    """One run of a learner: its layout, the unit of its gradients, and whether it goes on from a stored model."""
+
+    learner: GradientLearner
+    layout: Layout
+    unit: float
+    is_warm_start: bool = False
+
+
 class _Reports(NamedTuple):
     """Inside a task: one report per id of a side, with the block it came from and the examples behind it."""
 
@@ -93,27 +101,34 @@ class _Reports(NamedTuple):
     ids: np.ndarray
     blocks: np.ndarray
     examples: np.ndarray
-    vectors: np.ndarray
+    states: States
+    weights: np.ndarray
 
     @classmethod
-    def summed(cls, rows: pa.Table, side: str) -> Self:
-        """Add up the rows of each id in order of block, which makes the sum repeatable."""
+    def mixed(cls, rows: pa.Table, side: str, components: int) -> Self:
+        """Average the rows of each id in order of block, which makes the result repeatable."""
         rows = rows.filter(pc.equal(rows["side"], side)).sort_by([("id", "ascending"), ("block", "ascending")])
         ids, blocks, examples = (to_vector(rows[name]) for name in ("id", "block", "examples"))
-        elements, lengths = unpack(rows["report"], np.float32)
+        elements, lengths = unpack(rows["vectors"], np.float32)
+        vectors, anchors = np.hsplit(elements.reshape(-1, lengths.max(initial=1 + components)), [1 + components])
+        sums, weights = np.hsplit(unpack(rows["sums"], np.float64)[0].reshape(-1, 4), 2)
         starts = run_starts(ids)
-        vectors = np.add.reduceat(elements.reshape(len(ids), lengths.max(initial=0)), starts)
-        return cls(side, ids[starts], blocks[starts], np.add.reduceat(examples, starts), vectors)
+        means = States(vectors, sums, anchors).mixed(weights, starts)
+        return cls(side, ids[starts], blocks[starts], np.add.reduceat(examples, starts), *means)
 
     def as_rows(self) -> pa.RecordBatch:
-        count, width = self.vectors.shape
+        def packed(*parts: np.ndarray) -> pa.Array:
+            matrix = np.hstack(parts)
+            return pack(matrix.ravel(), np.full(*matrix.shape))
+
         return pa.record_batch(
             {
-                "side": pa.repeat(self.side, count),
+                "side": pa.repeat(self.side, len(self.ids)),
                 "id": self.ids,
                 "block": self.blocks.astype(np.int32),
                 "examples": self.examples,
-                "report": pack(self.vectors.ravel(), np.full(count, width)),
+                "vectors": packed(self.states.vectors, self.states.anchors),
+                "sums": packed(self.states.sums, self.weights),
             }
         )
 
@@ -131,106 +146,131 @@ def _pack_examples(rows: pa.Table) -> pa.Table:
     return pa.table({"home": rows["group"][: len(starts)], "start": starts, "chunk": chunks})
 
 
-def _first_reports(
-    learner: GradientLearner, program_damping: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def packed_blocks(examples: DataFrame, layout: Layout) -> GroupedData:
+    """The pairs with their `value`, grouped by their subscriber's block; read a group with `block_examples`."""
+    by_home = layout.group(examples.select(*PAIR, F.col("value").cast("double")), layout.home())
+    return layout.group(by_home.applyInArrow(_pack_examples, "home int, start bigint, chunk binary"), F.col("home"))
+
+
+def block_examples(packed: pa.Table) -> np.ndarray:
+    """A block's records of `subsr_id`, `program_id` and `value`, sorted by both ids."""
+    return unpack(packed.sort_by("start")["chunk"], _EXAMPLE)[0]
+
+
+def program_homes(examples: DataFrame, layout: Layout) -> DataFrame:
+    """A scratch table of each programme's `side` and `id` with the blocks, its `homes`, that have examples of it."""
+    by_program = examples.groupBy(F.lit("program").alias("side"), F.col("program_id").alias("id"))
+    return materialize(by_program.agg(F.collect_set(layout.home()).alias("homes")))
+
+
+def _first_reports(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for side in _sides(batch):
             rows = batch.filter(pc.equal(batch["side"], side))
             ids, known = to_vector(rows["id"]), to_vector(rows["vector"].is_valid())
-            states = learner.fresh_states(ids, side)
-            vectors = to_matrix(rows["vector"].drop_null(), 1 + learner.components)
-            states[known] = learner.resumed_states(vectors, program_damping if side == "program" else 1.0)
+            stored = to_matrix(rows["vector"].drop_null(), 1 + training.learner.components)
+            states = training.learner.first_states(ids, side, known, stored, training.unit)
+            if not (training.is_warm_start and side == "program"):
+                states = states._replace(anchors=states.anchors[:, :0])
             zeros = np.zeros(len(ids), np.int64)
-            yield _Reports(side, ids, zeros, zeros, learner.report(states, states)).as_rows()
+            yield _Reports(side, ids, zeros, zeros, states, np.ones_like(states.sums)).as_rows()
 
 
-def _train_block(learner: GradientLearner, step: int, packed: pa.Table, rows: pa.Table) -> pa.Table:
-    number = rows["group"][0].as_py()
-    examples, _ = unpack(packed.sort_by("start")["chunk"], _EXAMPLE)
-    received = [_Reports.summed(rows, side) for side in ("subscriber", "program")]
+def _train_block(training: Training, step: int, packed: pa.Table, rows: pa.Table) -> pa.Table:
+    learner, number, examples = training.learner, rows["group"][0].as_py(), block_examples(packed)
+    received = [_Reports.mixed(rows, side, learner.components) for side in ("subscriber", "program")]
     positions = [np.searchsorted(reports.ids, examples[key]) for reports, key in zip(received, PAIR)]
-    before = [learner.mix(reports.vectors) for reports in received]
-    after = [states.copy() for states in before]
+    after = [States(*(np.array(part, order="C") for part in reports.states)) for reports in received]
+    pool = np.searchsorted(received[1].ids, np.unique(to_vector(rows["id"].filter(rows["in_pool"]))))
 
-    random = np.random.default_rng([learner.seed, step, number])
-    learner.learn(Block(*after, *positions, examples["value"].copy()), learner.schedule()[step], random)
+    block = Block(*after, *positions, examples["value"].copy(), pool, training.layout.programs, training.unit)
+    with np.errstate(over="raise", invalid="raise"):
+        learner.learn(block, learner.schedule()[step], np.random.default_rng([learner.seed, step, number]))
 
     return pa.Table.from_batches(
         reports._replace(
-            blocks=np.full(len(new), number),
-            examples=np.bincount(used, minlength=len(new)),
-            vectors=learner.report(new, old),
+            blocks=np.full(len(reports.ids), number),
+            examples=np.bincount(used, minlength=len(reports.ids)),
+            states=new,
+            weights=new.sums - reports.states.sums + IDLE_WEIGHT / training.unit**2,
         ).as_rows()
-        for reports, used, old, new in zip(received, positions, before, after)
+        for reports, used, new in zip(received, positions, after)
     )
 
 
-def _add_up(rows: pa.Table) -> pa.Table:
-    return pa.Table.from_batches(_Reports.summed(rows, side).as_rows() for side in _sides(rows))
+def _fitted_rows(components: int, rows: pa.Table) -> pa.Table:
+    def fitted(reports: _Reports) -> pa.RecordBatch:
+        keys = {"side": pa.repeat(reports.side, len(reports.ids)), "id": reports.ids, "examples": reports.examples}
+        vectors = reports.states.vectors
+        return pa.record_batch(keys | {"bias": vectors[:, 0], "factors": from_matrix(vectors[:, 1:])})
+
+    return pa.Table.from_batches(fitted(_Reports.mixed(rows, side, components)) for side in _sides(rows))
 
 
-def _fitted_rows(learner: GradientLearner, rows: pa.Table) -> pa.Table:
-    totals = _add_up(rows)
-    states = learner.mix(unpack(totals["report"], np.float32)[0])
-    keys = {name: totals[name] for name in ("side", "id", "examples")}
-    return pa.table(keys | {"bias": states[:, 0], "factors": from_matrix(states[:, 1 : 1 + learner.components])})
+def _mix_programs(reports: DataFrame, training: Training, at_most: int) -> DataFrame:
+    """Average the reports of neighbouring blocks, level by level, until a programme has no more than `at_most`.
+
+    A subscriber has one report, which waits in a stored table meanwhile instead of passing through every level.
+    """
+    layout, components, span = training.layout, training.learner.components, 1
+    if layout.blocks <= at_most:
+        return reports
 
+    def mix(rows: pa.Table) -> pa.Table:
+        return pa.table(_Reports.mixed(rows, "program", components).as_rows())
 
-def _sum_reports(reports: DataFrame, layout: Layout, at_most: int) -> DataFrame:
-    """Sum the reports of neighbouring blocks, level by level, until a programme has no more than `at_most`."""
-    span = 1
+    reports, is_program = materialize(reports), F.col("side") == "program"
+    programs = reports.where(is_program)
     while layout.blocks > span * at_most:
         span *= REPORTS_PER_SUM
         task = F.col("block") - F.col("block") % span + bucket_of(min(span, layout.blocks), "id")
-        reports = layout.group(reports, task).applyInArrow(_add_up, _REPORTS)
-    return reports
+        programs = layout.group(programs, task).applyInArrow(mix, _REPORTS)
+    return programs.unionByName(reports.where(~is_program))
 
 
 def _route(reports: DataFrame, layout: Layout, homes: DataFrame | None, step: int) -> GroupedData:
-    """Copy each report to the blocks that train its id.
+    """Copy each report to the blocks that train its id, and mark the programmes that are `in_pool` there.
 
-    Where the catalogue is too large for one block, a block gets the programmes of its own examples, which
-    `homes` lists, plus a share of the others that changes with every step, to draw negatives from.
+    Every programme is in the pool of every `stride`-th block, from a start that is drawn anew in each step,
+    so a negative is equally likely to be any programme. `homes` adds the blocks with examples of a programme.
     """
     first = bucket_of(layout.stride, "id", F.lit(step)) if layout.stride > 1 else F.lit(0)
     offered = F.sequence(first, F.lit(layout.blocks - 1), F.lit(layout.stride))
     if homes is not None:
         reports = reports.join(homes, ["side", "id"], "left")
         offered = F.array_distinct(F.flatten(F.array_compact(F.array(offered, "homes"))))
-    targets = F.when(F.col("side") == "program", offered).otherwise(F.array(bucket_of(layout.blocks, "id")))
-    return layout.group(reports.withColumn("group", F.explode(targets)).drop("homes"), F.col("group"))
+    is_program = F.col("side") == "program"
+    targets = F.when(is_program, offered).otherwise(F.array(layout.home("id")))
+    copies = reports.withColumn("group", F.explode(targets)).drop("homes")
+    in_pool = is_program & (F.col("group") % layout.stride == first)
+    return layout.group(copies.withColumn("in_pool", in_pool), F.col("group"))
 
 
-def _train_step(blocks: GroupedData, reports: GroupedData, learner: GradientLearner, step: int) -> DataFrame:
+def _train_step(blocks: GroupedData, reports: GroupedData, training: Training, step: int) -> DataFrame:
     def train(packed: pa.Table, rows: pa.Table) -> pa.Table:
-        return _train_block(learner, step, packed, rows)
+        return _train_block(training, step, packed, rows)
 
     return blocks.cogroup(reports).applyInArrow(train, _REPORTS)
 
 
-def train_in_blocks(examples: DataFrame, ids: DataFrame, learner: GradientLearner, layout: Layout) -> DataFrame:
+def train_in_blocks(examples: DataFrame, ids: DataFrame, training: Training) -> DataFrame:
     """Train and return a scratch table of `side`, `id`, the id's number of `examples`, `bias` and `factors`.
 
     `examples` has one `value` per pair. `ids` has the `side` and `id` of everything to train, at least those
     of the examples, and the `vector` of bias and factors to go on from, or null for a random start.
     """
+    learner, layout = training.learner, training.layout
     steps = len(learner.schedule())
     logger.info("training %s in %d steps over %d blocks", learner, steps, layout.blocks)
-    home, homes = bucket_of(layout.blocks, "subsr_id"), None
-    if layout.stride > 1:
-        by_program = examples.groupBy(F.lit("program").alias("side"), F.col("program_id").alias("id"))
-        homes = materialize(by_program.agg(F.collect_set(home).alias("homes")))
-    by_home = layout.group(examples.select(*PAIR, F.col("value").cast("float")), home)
-    blocks = layout.group(by_home.applyInArrow(_pack_examples, "home int, start bigint, chunk binary"), F.col("home"))
+    blocks, homes = packed_blocks(examples, layout), program_homes(examples, layout) if layout.stride > 1 else None
 
     # Left alone, the few programmes would share one task, which would then copy them all to every block.
-    reports = ids.repartition(layout.tasks, "id").mapInArrow(partial(_first_reports, learner, layout.damping), _REPORTS)
+    reports = ids.repartition(layout.tasks, "id").mapInArrow(partial(_first_reports, training), _REPORTS)
     for step in range(steps):
         if step:
-            reports = _sum_reports(reports, layout, REPORTS_PER_BLOCK)
+            reports = _mix_programs(reports, training, REPORTS_PER_BLOCK)
             reports = materialize(reports) if step % STEPS_PER_CHECKPOINT == 0 else reports
-        reports = _train_step(blocks, _route(reports, layout, homes, step), learner, step)
+        reports = _train_step(blocks, _route(reports, layout, homes, step), training, step)
 
-    by_id = layout.group(_sum_reports(reports, layout, REPORTS_PER_SUM), bucket_of(layout.blocks, "id"))
-    return materialize(by_id.applyInArrow(lambda rows: _fitted_rows(learner, rows), _FITTED))
+    by_id = layout.group(_mix_programs(reports, training, REPORTS_PER_SUM), layout.home("id"))
+    return materialize(by_id.applyInArrow(lambda rows: _fitted_rows(learner.components, rows), _FITTED))

@@ -1,7 +1,7 @@
 """A model as two tables: a `bias` and `factors` for each subscriber and for each programme."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -65,6 +65,10 @@ class FactorModel:
         factors = dict(zip(MODEL_TABLES, (self.subscribers, self.programs)))
         store.publish(factors | (tables or {}), model=settings, **state)
 
+    def trained_through(self, week: int, year: int | None = None) -> Self:
+        """The same model, noting as its `cut` the last week that it has learnt from."""
+        return replace(self, parameters=self.parameters | {"cut": [week, year]})
+
     def stacked(self) -> DataFrame:
         """Both tables as one, keyed by `side` and `id`."""
         return stack_sides(self.subscribers, self.programs)

@@ -4,11 +4,15 @@ An id's state is its bias, its factors, and two sums of squared gradients: one f
 factors share. Blocks are mixed by an average weighted with the gradient each has seen, so a rare programme
 keeps all that its one block learnt and a popular one does not overshoot. The sums are averaged too: added up,
 they would shrink the steps with every further block, until a large cluster learnt nothing.
+
+Ratings are taken as they are. An Adagrad step is bounded however large its gradient, so vectors stay in single
+precision; only the sizes of gradients are kept in doubles, in a unit that follows the largest rating.
 """
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 
@@ -25,32 +29,70 @@ TRAINED_SUMS = (2.0, 0.25)
 IDLE_WEIGHT = 1e-12
 
 
+def gradient_unit(largest_value: float) -> float:
+    """A power of two in which the squares of the largest and of ordinary gradients both fit a double.
+
+    Adagrad's steps do not depend on the unit, and dividing by a power of two is exact.
+    """
+    return 2.0 ** (math.frexp(max(1.0, largest_value))[1] // 2)
+
+
+class States(NamedTuple):
+    """Per id: its bias and factors, its two sums of squared gradients, and the factors it is anchored to.
+
+    `anchors` has no columns outside a warm start, and zeros for an id that is free to move.
+    """
+
+    vectors: np.ndarray
+    sums: np.ndarray
+    anchors: np.ndarray
+
+    def mixed(self, weights: np.ndarray, starts: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The mean of each run of rows under the `weights` of bias and factors, and each run's total weights."""
+        if len(starts) == len(weights):
+            return self, weights
+        totals = np.add.reduceat(weights, starts)
+        shares = weights / np.repeat(totals, np.diff(starts, append=len(weights)), axis=0)
+        per_element = np.float32(shares).take([0, *[1] * (self.vectors.shape[1] - 1)], axis=1)
+        means = np.add.reduceat(self.vectors * per_element, starts), np.add.reduceat(self.sums * shares, starts)
+        return type(self)(*means, self.anchors[starts]), totals
+
+
 @dataclass
 class Block:
     """One task's share of training. Example `n` links state `rows[n]` to state `columns[n]` with `values[n]`.
 
-    Examples are sorted by row, then column, so their `cells` in the row-major matrix ascend.
+    Examples are sorted by row, then column, so their `cells` in the row-major matrix ascend. `pool` holds the
+    columns of a uniformly random share of the catalogue's `catalog_size` programmes, to draw negatives from.
     """
 
-    subscribers: np.ndarray
-    programs: np.ndarray
+    subscribers: States
+    programs: States
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    pool: np.ndarray
+    catalog_size: int
+    unit: float
 
     def __post_init__(self) -> None:
-        self.cells = self.rows * len(self.programs) + self.columns
+        self.cells = self.cells_at(self.rows, self.columns)
+
+    def cells_at(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Positions in the row-major matrix of the block's subscribers and programmes."""
+        return rows * len(self.programs.vectors) + columns
 
 
 class Slopes(NamedTuple):
-    """Gradients of bias and factors for the states at `positions`, which may repeat."""
+    """Gradients for the states at `positions`, which may repeat: `scale` times `bias` and times `factors`."""
 
     positions: np.ndarray
+    scale: np.ndarray
     bias: np.ndarray
     factors: np.ndarray
 
 
-def _id_noise(ids: np.ndarray, width: int, salt: int) -> np.ndarray:
+def id_noise(ids: np.ndarray, width: int, salt: int) -> np.ndarray:
     """Uniform numbers in [-0.5, 0.5) that depend only on the id and not on its task (SplitMix64)."""
     streams = np.random.default_rng(salt).integers(2**63, size=width, dtype=np.uint64)
     mixed = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + streams
@@ -59,11 +101,6 @@ def _id_noise(ids: np.ndarray, width: int, salt: int) -> np.ndarray:
     return (mixed >> np.uint64(11)) / 2.0**53 - 0.5
 
 
-def _vectors(states: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """A copy of the bias and factors at these positions."""
-    return states.take(positions, axis=0)[..., :-2]
-
-
 def _add_rows(states: np.ndarray, positions: np.ndarray, first_column: int, amounts: np.ndarray) -> None:
     cells = (positions * states.shape[1])[:, None] + np.arange(first_column, first_column + amounts.shape[1])
     np.add.at(states.reshape(-1), cells.ravel(), amounts.ravel())
@@ -71,7 +108,11 @@ def _add_rows(states: np.ndarray, positions: np.ndarray, first_column: int, amou
 
 @dataclass(frozen=True)
 class GradientLearner(ABC):
-    """The settings and optimiser that the losses share. `l2` is charged on the factors per example."""
+    """The settings and optimiser that the losses share.
+
+    `l2` is charged on the factors and, in a warm start, `anchoring` on a programme's distance from its stored
+    factors. Both are charged per example, so they weigh the same against the loss at any amount of data.
+    """
 
     loss: ClassVar[str]
 
@@ -83,6 +124,7 @@ class GradientLearner(ABC):
     min_local_epochs: int = 5
     max_local_epochs: int = 5
     seed: int = 0
+    anchoring: float = 0.3
 
     def __post_init__(self) -> None:
         if self.components < 1 or self.epochs < 0 or self.seed < 0:
@@ -99,15 +141,13 @@ class GradientLearner(ABC):
             steps.append(min(max(self.min_local_epochs, done), self.max_local_epochs, self.epochs - done))
         return steps or [0]
 
-    def fresh_states(self, ids: np.ndarray, side: str) -> np.ndarray:
-        """States with no bias and small random factors."""
-        factors = _id_noise(ids, self.components, 2 * self.seed + (side == "program")) / self.components
-        return np.float32(np.column_stack([np.zeros(len(ids)), factors, np.tile(FRESH_SUMS, (len(ids), 1))]))
-
-    def resumed_states(self, vectors: np.ndarray, damping: float = 1.0) -> np.ndarray:
-        """States that go on from trained vectors in small steps; `damping` divides the factors' first step."""
-        sums = np.multiply(TRAINED_SUMS, [1, damping**2])
-        return np.float32(np.column_stack([vectors, np.tile(sums, (len(vectors), 1))]))
+    def first_states(self, ids: np.ndarray, side: str, known: np.ndarray, stored: np.ndarray, unit: float) -> States:
+        """The `known` ids go on from their `stored` vectors; the others get no bias and small random factors."""
+        factors = id_noise(ids, self.components, 2 * self.seed + (side == "program")) / self.components
+        vectors = np.float32(np.column_stack([np.zeros(len(ids)), factors]))
+        vectors[known] = stored
+        sums = np.where(known[:, None], TRAINED_SUMS, FRESH_SUMS) / unit**2
+        return States(vectors, sums, vectors[:, 1:] * known[:, None])
 
     def learn(self, block: Block, passes: int, random: np.random.Generator) -> None:
         """Pass over the block's examples in random mini-batches, updating its states in place."""
@@ -116,30 +156,20 @@ class GradientLearner(ABC):
             order = random.permutation(len(block.values))
             for start in range(0, len(order), size):
                 for_subscribers, for_programs = self.slopes(block, np.sort(order[start : start + size]), random)
-                self._descend(block.subscribers, for_subscribers)
-                self._descend(block.programs, for_programs)
-
-    def report(self, after: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Per id, what a block adds to the mix: its weighted state, then the weights of bias and factors."""
-        weights = after[:, -2:] - before[:, -2:] + np.float32(IDLE_WEIGHT)
-        return np.column_stack([after * self._per_element(weights), weights])
-
-    def mix(self, totals: np.ndarray) -> np.ndarray:
-        """States from the sums of their reports."""
-        weighted, weights = np.hsplit(totals.reshape(-1, self.components + 5), [-2])
-        return weighted / self._per_element(weights)
-
-    def _per_element(self, weights: np.ndarray) -> np.ndarray:
-        """The weights of bias and factors, widened to one column per element of a state."""
-        return weights.take([0, *[1] * self.components, 0, 1], axis=1)
-
-    def _descend(self, states: np.ndarray, slopes: Slopes) -> None:
-        positions, bias, factors = slopes
+                self._descend(block.subscribers, for_subscribers, block.unit)
+                self._descend(block.programs, for_programs, block.unit)
+
+    def _descend(self, states: States, slopes: Slopes, unit: float) -> None:
+        positions, scale, bias, factors = slopes
+        if states.anchors.size:
+            anchors = states.anchors[positions]
+            factors += self.anchoring * (states.vectors[positions, 1:] - anchors) * anchors.any(axis=1, keepdims=True)
         squares = np.column_stack([bias**2, np.einsum("ij,ij->i", factors, factors) / self.components])
-        _add_rows(states, positions, 1 + self.components, squares)
-        rates = np.float32([-self.bias_rate, -self.factor_rate]) / np.sqrt(states[positions, -2:])
-        _add_rows(states, positions, 0, rates[:, :1] * bias[:, None])
-        _add_rows(states, positions, 1, np.multiply(factors, rates[:, 1:], out=factors))
+        scale = (scale / unit)[:, None] * (squares > 0)
+        _add_rows(states.sums, positions, 0, scale**2 * squares)
+        rates = np.float32(scale * [-self.bias_rate, -self.factor_rate] / np.sqrt(states.sums.take(positions, axis=0)))
+        _add_rows(states.vectors, positions, 0, rates[:, :1] * bias[:, None])
+        _add_rows(states.vectors, positions, 1, np.multiply(factors, rates[:, 1:], out=factors))
 
 
 class PointwiseLearner(GradientLearner):
@@ -151,13 +181,15 @@ class PointwiseLearner(GradientLearner):
 
     def slopes(self, block: Block, batch: np.ndarray, random: np.random.Generator) -> tuple[Slopes, Slopes]:
         rows, columns = block.rows[batch], block.columns[batch]
-        subscribers, programs = _vectors(block.subscribers, rows), _vectors(block.programs, columns)
+        subscribers, programs = block.subscribers.vectors.take(rows, 0), block.programs.vectors.take(columns, 0)
         tastes, traits = subscribers[:, 1:], programs[:, 1:]
         scores = subscribers[:, 0] + programs[:, 0] + np.einsum("ij,ij->i", tastes, traits)
         error = self.derivative(scores, block.values[batch])
+        scale = np.maximum(1.0, np.abs(error))
+        error, l2 = np.float32(error / scale), np.float32(self.l2 / scale)[:, None]
         return (
-            Slopes(rows, error, error[:, None] * traits + self.l2 * tastes),
-            Slopes(columns, error, error[:, None] * tastes + self.l2 * traits),
+            Slopes(rows, scale, error, error[:, None] * traits + l2 * tastes),
+            Slopes(columns, scale, error, error[:, None] * tastes + l2 * traits),
         )
 
 
@@ -217,23 +249,24 @@ class Warp(GradientLearner):
     max_sampled: int = 10
 
     def slopes(self, block: Block, batch: np.ndarray, random: np.random.Generator) -> tuple[Slopes, Slopes]:
-        catalog_size = len(block.programs)
-        rows, liked = block.rows[batch], block.columns[batch]
-        tastes = _vectors(block.subscribers, rows)[:, 1:]
-        drawn = random.integers(catalog_size, size=(len(batch), self.max_sampled))
-        contest = _vectors(block.programs, np.column_stack([liked, drawn]))
+        rows, liked, traits = block.rows[batch], block.columns[batch], block.programs.vectors
+        tastes = block.subscribers.vectors.take(rows, axis=0)[:, 1:]
+        drawn = np.repeat(liked[:, None], self.max_sampled, axis=1)
+        if len(block.pool):
+            drawn = block.pool.take(random.integers(len(block.pool), size=drawn.shape))
+        contest = traits.take(np.column_stack([liked, drawn]), axis=0)
         scores = contest[:, :, 0] + np.einsum("ij,ikj->ik", tastes, contest[:, :, 1:])
         is_rival = scores[:, 1:] > scores[:, :1] - self.margin
-        is_rival[is_rival] = ~locate(block.cells, (rows[:, None] * catalog_size + drawn)[is_rival])[1]
+        is_rival[is_rival] = ~locate(block.cells, block.cells_at(rows[:, None], drawn)[is_rival])[1]
 
         beaten = np.flatnonzero(is_rival.any(axis=1))
         draws = is_rival.argmax(axis=1)[beaten] + 1
-        estimated_rank = np.maximum(1, (catalog_size - 1) // draws)
-        weight = np.float32(block.values[batch[beaten]] * np.log1p(estimated_rank) / np.log1p(catalog_size))
+        estimated_rank = np.maximum(1, (block.catalog_size - 1) // draws)
+        weight = block.values[batch[beaten]] * (np.log1p(estimated_rank) / np.log1p(block.catalog_size))
         programs = np.stack([liked[beaten], drawn[beaten, draws - 1]])
-        tastes, (winners, rivals) = tastes.take(beaten, axis=0), _vectors(block.programs, programs)[:, :, 1:]
+        tastes, (winners, rivals) = tastes.take(beaten, axis=0), traits.take(programs, axis=0)[:, :, 1:]
         pushes = np.concatenate([self.l2 * winners - tastes, self.l2 * rivals + tastes])
         return (
-            Slopes(rows[beaten], np.zeros_like(weight), weight[:, None] * (rivals - winners + self.l2 * tastes)),
-            Slopes(programs.ravel(), np.concatenate([-weight, weight]), np.tile(weight, 2)[:, None] * pushes),
+            Slopes(rows[beaten], weight, np.zeros(len(beaten), np.float32), rivals - winners + self.l2 * tastes),
+            Slopes(programs.ravel(), np.tile(weight, 2), np.float32([-1, 1]).repeat(len(beaten)), pushes),
         )

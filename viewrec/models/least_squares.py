@@ -3,32 +3,38 @@
 A watched pair has target 1 and weight 1 plus its rating; every other combination has target 0 and weight 1.
 The unwatched combinations enter only through the Gram matrix of the other side, so they are never listed.
 
-MLlib's solver gathers all viewers of a programme in one task, which a hit programme would overflow. Here each
-partition solves its own subscribers and emits only its share of every programme's normal equations. The
-shares add up, so the result is that of one undivided solver. MLlib serves a catalogue too large to broadcast.
+Gathering all viewers of a programme in one task would overflow it for a hit. Instead each block of subscribers
+is sent the factors of its own programmes, solves its subscribers, and emits its share of those programmes'
+normal equations. The shares are added up in a tree, so the result is that of one undivided solver at any size.
+The Gram matrices travel the same way, as rows whose `side` is "gram". Nothing is collected or broadcast.
 """
 
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from functools import partial
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.recommendation import ALS
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.functions.batches import from_matrix, offsets, pack, to_matrix, to_ragged, to_vector, unpack
+from viewrec.functions.batches import from_matrix, offsets, pack, run_starts, to_matrix, to_vector, unpack
 from viewrec.functions.numbers import bucket_of
-from viewrec.models.blocks import Layout
-from viewrec.models.factors import SIDES, FactorModel
-from viewrec.operators.matrices import indexed_matrix, sparse_rows
-from viewrec.operators.pairs import is_watched, trainable_rating
-from viewrec.sources.scratch import cached, materialize, materialize_all
+from viewrec.models.blocks import Layout, block_examples, packed_blocks, program_homes
+from viewrec.models.factors import SIDE_AND_ID, SIDES, FactorModel
+from viewrec.models.gradient import id_noise
+from viewrec.operators.pairs import is_watched
+from viewrec.sources.scratch import materialize, materialize_all
 
-MAX_BROADCAST_PROGRAMS = 50_000
 EXAMPLES_PER_STEP = 8192
+SHARES_PER_BLOCK = 100_000
+SHARES_PER_SUM = 32
+PROGRAMS_PER_PART = 1000
+EPOCHS_PER_CHECKPOINT = 3
+
+_TERMS = "side string, id bigint, block int, terms binary"
+_FACTORS = "id bigint, factors array<float>"
 
 
 @dataclass(frozen=True)
@@ -65,6 +71,13 @@ def _watched_terms(
 
 
 def _solve(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a stack of normal equations.
+
+    Beside an enormous weight the penalty is lost to rounding, which would leave `left` singular. Raising its
+    diagonal by the size of that rounding keeps it solvable and changes no other solution noticeably.
+    """
+    diagonal = np.einsum("nii->ni", left)
+    diagonal += 4 * np.finfo(float).eps * diagonal.sum(axis=1, keepdims=True)
     return np.linalg.solve(left, right[:, :, None])[:, :, 0]
 
 
@@ -78,109 +91,137 @@ def _best_factors(
     return solved
 
 
-def _tastes(rows: pa.RecordBatch, ids: np.ndarray, traits: np.ndarray, l2: float) -> np.ndarray:
-    """The best factors for a batch of sparse subscriber rows, given the `traits` of the sorted programme `ids`."""
-    (watched, counts), (ratings, _) = to_ragged(rows["program_ids"]), to_ragged(rows["ratings"])
-    gram = traits.T @ traits + l2 * np.eye(traits.shape[1])
-    return _best_factors(gram, counts, np.searchsorted(ids, watched), traits, ratings)
-
-
-def _subscriber_factors(programs: Broadcast, l2: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        factors = from_matrix(np.float32(_tastes(rows, *programs.value, l2)))
-        yield pa.record_batch({"subsr_id": rows["subsr_id"], "factors": factors})
-
-
-def _equation_shares(programs: Broadcast, l2: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per programme, a partition's share of its equations: the right side, then the left side's upper triangle."""
-    ids, traits = programs.value
-    width = traits.shape[1]
-    upper = np.triu_indices(width)
-    shares, gram = np.zeros((len(ids), width + len(upper[0]))), np.zeros((width, width))
-    for rows in batches:
-        tastes = _tastes(rows, ids, traits, l2)
-        (watched, counts), (ratings, _) = to_ragged(rows["program_ids"]), to_ragged(rows["ratings"])
-        by_program = np.argsort(watched, kind="stable")
-        viewers = np.repeat(np.arange(len(rows)), counts)[by_program]
-        audiences = np.bincount(np.searchsorted(ids, watched[by_program]), minlength=len(ids))
-        for owners, left, right in _watched_terms(audiences, viewers, tastes, ratings[by_program]):
-            shares[owners] += np.column_stack([right, left[:, *upper]])
-        gram += tastes.T @ tastes
-    shares[:, width:] += gram[upper]
-    packed = pack(np.float32(shares).ravel(), np.full(len(ids), shares.shape[1]))
-    yield pa.record_batch({"program_id": ids, "share": packed})
-
-
-def _solve_programs(shares: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> pa.Table:
-    """Add up the shares and solve; the result is no larger than the programme table that was broadcast."""
-    width = learner.components
-    upper = np.triu_indices(width)
-    left_side = np.zeros((width, width), int)
-    left_side[upper] = left_side.T[upper] = width + np.arange(len(upper[0]))
-
-    def solve(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("program_id")
-        ids = rows["program_id"].unique()
-        elements, lengths = unpack(rows["share"], np.float32)
-        totals = elements.reshape(len(ids), -1, lengths[0]).sum(axis=1, dtype=np.float64)
-        factors = _solve(totals.take(left_side, axis=1) + learner.l2 * np.eye(width), totals[:, :width])
-        return pa.table({"program_id": ids, "factors": from_matrix(np.float32(factors))})
-
-    groups = layout.group(shares, bucket_of(layout.tasks, "program_id"))
-    return groups.applyInArrow(solve, "program_id bigint, factors array<float>").toArrow().sort_by("program_id")
-
-
-def _alternate(watched: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
-    """The `factors` of the viewers and of their programmes, which have been counted and may be broadcast."""
-    spark = watched.sparkSession
-    ids = np.sort(to_vector(watched.select("program_id").distinct().toArrow()["program_id"]))
-    traits = np.random.default_rng(learner.seed).uniform(-0.5, 0.5, (len(ids), learner.components))
-    traits /= np.sqrt(learner.components)
-    with cached(sparse_rows(watched.repartition(layout.tasks, "subsr_id"))) as rows:
-        for _ in range(learner.epochs):
-            shared = spark.sparkContext.broadcast((ids, traits))
-            shares = rows.mapInArrow(partial(_equation_shares, shared, learner.l2), "program_id bigint, share binary")
-            programs = _solve_programs(shares, learner, layout)
-            traits = to_matrix(programs["factors"], learner.components)
-        last_tastes = partial(_subscriber_factors, shared, learner.l2)
-        subscribers = materialize(rows.mapInArrow(last_tastes, "subsr_id bigint, factors array<float>"))
-    return [subscribers, spark.createDataFrame(programs)]
-
-
-def _alternate_with_mllib(watched: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
-    """Like `_alternate`. MLlib needs 32-bit indexes, and multiplies its penalty by an id's number of pairs."""
-    matrix = indexed_matrix(watched, is_watched())
-    solved = ALS(
-        userCol="user_index",
-        itemCol="item_index",
-        ratingCol="weight",
-        implicitPrefs=True,
-        rank=learner.components,
-        maxIter=learner.epochs,
-        regParam=learner.l2 * matrix.subscriber_index.count() / matrix.interactions.count(),
-        numUserBlocks=layout.tasks,
-        numItemBlocks=layout.tasks,
-        seed=learner.seed,
-    ).fit(matrix.interactions)
+def _term_rows(side: str, ids: np.ndarray, block: int, terms: np.ndarray) -> pa.RecordBatch:
+    keys = {"side": pa.repeat(side, len(ids)), "id": ids, "block": np.full(len(ids), block, np.int32)}
+    return pa.record_batch(keys | {"terms": pack(terms.ravel(), np.full(*terms.shape))})
+
+
+def _summed_terms(rows: pa.Table, side: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a side, ascending, with their terms added up in order of block."""
+    rows = rows.filter(pc.equal(rows["side"], side)).sort_by("block")
+    ids, places = np.unique(to_vector(rows["id"]), return_inverse=True)
+    terms, totals = unpack(rows["terms"], np.float64)[0].reshape(-1, width), np.zeros((len(ids), width))
+    cuts = run_starts(to_vector(rows["block"]))[1:]
+    for own_places, own_terms in zip(np.split(places, cuts), np.split(terms, cuts)):
+        totals[own_places] += own_terms
+    return ids, totals
+
+
+@dataclass(frozen=True)
+class _Solver:
+    """The work inside the tasks. Programmes are hashed into `parts`, each of which one task solves.
+
+    A programme's share is the right side of its equations followed by the upper triangle of the left side.
+    """
+
+    learner: ImplicitLeastSquares
+    parts: int
+
+    @property
+    def _width(self) -> int:
+        return self.learner.components
+
+    @property
+    def _share_width(self) -> int:
+        return self._width * (self._width + 3) // 2
+
+    def _gram(self, rows: pa.Table) -> np.ndarray:
+        total = _summed_terms(rows, "gram", self._width**2)[1].sum(axis=0)
+        return total.reshape(self._width, -1) + self.learner.l2 * np.eye(self._width)
+
+    def _trait_rows(self, rows: pa.Table, ids: np.ndarray, traits: np.ndarray) -> pa.Table:
+        gram = _term_rows("gram", np.array([rows["group"][0].as_py()]), 0, (traits.T @ traits).reshape(1, -1))
+        return pa.Table.from_batches([_term_rows("program", ids, 0, traits), gram])
+
+    def first_traits(self, rows: pa.Table) -> pa.Table:
+        ids = np.sort(to_vector(rows["id"]))
+        return self._trait_rows(rows, ids, id_noise(ids, self._width, self.learner.seed) / math.sqrt(self._width))
+
+    def _tastes(self, examples: np.ndarray, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        programs, traits = _summed_terms(rows, "program", self._width)
+        subscribers, counts = np.unique(examples["subsr_id"], return_counts=True)
+        watched = np.searchsorted(programs, examples["program_id"])
+        return subscribers, _best_factors(self._gram(rows), counts, watched, traits, examples["value"])
+
+    def subscriber_factors(self, packed: pa.Table, rows: pa.Table) -> pa.Table:
+        ids, tastes = self._tastes(block_examples(packed), rows)
+        return pa.table({"id": ids, "factors": from_matrix(np.float32(tastes))})
+
+    def equation_shares(self, packed: pa.Table, rows: pa.Table) -> pa.Table:
+        examples, block, upper = block_examples(packed), rows["group"][0].as_py(), np.triu_indices(self._width)
+        subscribers, tastes = self._tastes(examples, rows)
+        examples = examples.take(np.argsort(examples["program_id"], kind="stable"))
+        programs, audiences = np.unique(examples["program_id"], return_counts=True)
+        viewers = np.searchsorted(subscribers, examples["subsr_id"])
+        shares = np.empty((len(programs), self._share_width))
+        for owners, left, right in _watched_terms(audiences, viewers, tastes, examples["value"]):
+            shares[owners] = np.column_stack([right, left[:, *upper]])
+        grams = _term_rows("gram", np.arange(self.parts), block, np.tile((tastes.T @ tastes).ravel(), (self.parts, 1)))
+        return pa.Table.from_batches([_term_rows("program", programs, block, shares), grams])
+
+    def add_up(self, rows: pa.Table) -> pa.Table:
+        block = rows["block"][0].as_py() // SHARES_PER_SUM
+        widths = {"program": self._share_width, "gram": self._width**2}
+        sums = ((side, *_summed_terms(rows, side, width)) for side, width in widths.items())
+        return pa.Table.from_batches(_term_rows(side, ids, block, totals) for side, ids, totals in sums)
+
+    def next_traits(self, rows: pa.Table) -> pa.Table:
+        ids, totals = _summed_terms(rows, "program", self._share_width)
+        upper, left_side = np.triu_indices(self._width), np.zeros((self._width, self._width), int)
+        left_side[upper] = left_side.T[upper] = np.arange(self._width, self._share_width)
+        traits = _solve(totals.take(left_side, axis=1) + self._gram(rows), totals[:, : self._width])
+        return self._trait_rows(rows, ids, traits)
+
+    def program_factors(self, rows: pa.Table) -> pa.Table:
+        ids, traits = _summed_terms(self.next_traits(rows), "program", self._width)
+        return pa.table({"id": ids, "factors": from_matrix(np.float32(traits))})
+
+
+def _alternate(examples: DataFrame, learner: ImplicitLeastSquares, layout: Layout) -> list[DataFrame]:
+    """The `id` and `factors` of the viewers, and of their programmes."""
+    parts = max(1, min(layout.tasks, layout.programs), math.ceil(layout.programs / PROGRAMS_PER_PART))
+    solver, blocks, homes = _Solver(learner, parts), packed_blocks(examples, layout), program_homes(examples, layout)
+    part = F.when(F.col("side") == "gram", F.col("id").cast("int")).otherwise(bucket_of(parts, "id"))
+
+    def in_blocks(traits: DataFrame, work: Callable, schema: str) -> DataFrame:
+        targets = F.coalesce("homes", F.sequence(F.lit(0), F.lit(layout.blocks - 1)))
+        copies = traits.join(homes, SIDE_AND_ID, "left").withColumn("group", F.explode(targets)).drop("homes")
+        paired = blocks.cogroup(layout.group(copies, F.col("group")))
+        return paired.applyInArrow(lambda packed, rows: work(packed, rows), schema)
+
+    def in_parts(shares: DataFrame, work: Callable, schema: str) -> DataFrame:
+        senders = layout.blocks
+        while senders > SHARES_PER_SUM:
+            senders = math.ceil(senders / SHARES_PER_SUM)
+            branch = F.floor(F.col("block") / SHARES_PER_SUM).cast("int") * parts + part
+            shares = layout.group(shares, branch).applyInArrow(lambda rows: solver.add_up(rows), _TERMS)
+        return layout.group(shares, part).applyInArrow(lambda rows: work(rows), schema)
+
+    traits = layout.group(homes.drop("homes"), part).applyInArrow(lambda rows: solver.first_traits(rows), _TERMS)
+    for remaining in reversed(range(learner.epochs - 1)):
+        traits = in_parts(in_blocks(traits, solver.equation_shares, _TERMS), solver.next_traits, _TERMS)
+        traits = materialize(traits) if remaining % EPOCHS_PER_CHECKPOINT == 0 else traits
     return materialize_all(
-        matrix.subscriber_index.join(solved.userFactors.toDF("user_index", "factors"), "user_index"),
-        matrix.program_index.join(solved.itemFactors.toDF("item_index", "factors"), "item_index"),
+        in_blocks(traits, solver.subscriber_factors, _FACTORS),
+        in_parts(in_blocks(traits, solver.equation_shares, _TERMS), solver.program_factors, _FACTORS),
     )
 
 
 def fit_implicit(pairs: DataFrame, learner: ImplicitLeastSquares = ImplicitLeastSquares()) -> FactorModel:
     """Fit the watched ones of the stored table `pairs` by alternating least squares; other ids get zero factors."""
-    watched = pairs.where(is_watched()).withColumn("rating", trainable_rating(F.col("rating")))
-    layout = Layout.of(*watched.agg(F.count("*"), F.count_distinct("program_id")).first())
-    solver = _alternate if layout.programs <= MAX_BROADCAST_PROGRAMS else _alternate_with_mllib
+    examples = pairs.where(is_watched()).withColumn("value", F.col("rating"))
+    layout = Layout.of(*examples.agg(F.count("*"), F.count_distinct("program_id")).first())
+    if layout.programs > SHARES_PER_BLOCK:
+        # A block emits a share for each programme that it touches. The number of blocks changes no result.
+        layout = replace(layout, blocks=max(layout.blocks, math.ceil(layout.examples / SHARES_PER_BLOCK)))
     zero = F.lit(0.0).cast("float")
     factors = F.coalesce("factors", F.array_repeat(zero, learner.components)).alias("factors")
     sides = (
         pairs.groupBy(key)
         .agg(F.count_if(is_watched()).alias("examples"))
-        .join(solved, key, "left")
+        .join(solved.withColumnRenamed("id", key), key, "left")
         .select(key, "examples", zero.alias("bias"), factors)
-        for key, solved in zip(SIDES.values(), solver(watched, learner, layout))
+        for key, solved in zip(SIDES.values(), _alternate(examples, learner, layout))
     )
     return FactorModel(*sides, learner.components, parameters={"loss": "implicit"} | asdict(learner))
 

@@ -4,22 +4,26 @@ Each function reads its pairs more than once, so pass a stored or materialised t
 the real 64-bit ids, and their tables also give each id's number of training `examples`.
 """
 
+import logging
 from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.models.blocks import Layout, train_in_blocks
+from viewrec.models.blocks import Layout, Training, train_in_blocks
 from viewrec.models.factors import RATING_RANGE, SIDE_AND_ID, SIDES, FactorModel, split_sides, stack_sides
-from viewrec.models.gradient import GradientLearner, SquaredError
+from viewrec.models.gradient import GradientLearner, SquaredError, gradient_unit
 from viewrec.operators.logs import distinct_ids
 from viewrec.operators.matrices import weighted_interactions
-from viewrec.operators.pairs import is_rated, trainable_rating
+from viewrec.operators.pairs import is_rated
 
+logger = logging.getLogger(__name__)
 
-def _layout(pairs: DataFrame, observed: Column) -> Layout:
-    examples, programs = pairs.agg(F.count_if(observed), F.count_distinct("program_id")).first()
-    return Layout.of(examples, programs)
+
+def _ranking_run(pairs: DataFrame, observed: Column, learner: GradientLearner, is_warm_start: bool = False) -> Training:
+    largest = F.max(F.when(observed, F.col("rating")))
+    examples, programs, largest = pairs.agg(F.count_if(observed), F.count_distinct("program_id"), largest).first()
+    return Training(learner, Layout.of(examples, programs), gradient_unit(largest or 0.0), is_warm_start)
 
 
 def _ids(pairs: DataFrame) -> DataFrame:
@@ -31,8 +35,7 @@ def _untrained_ids(pairs: DataFrame) -> DataFrame:
 
 
 def _positive_examples(pairs: DataFrame, observed: Column) -> DataFrame:
-    weight = trainable_rating(F.greatest("weight", F.lit(0.0)))
-    return weighted_interactions(pairs, observed).withColumn("value", weight)
+    return weighted_interactions(pairs, observed).withColumn("value", F.greatest("weight", F.lit(0.0)))
 
 
 def _as_model(fitted: DataFrame, learner: GradientLearner) -> FactorModel:
@@ -42,10 +45,13 @@ def _as_model(fitted: DataFrame, learner: GradientLearner) -> FactorModel:
 def fit_explicit(pairs: DataFrame, learner: SquaredError = SquaredError()) -> FactorModel:
     """Fit all ratings around their mean. Ids without a rating get no row, and so add zeros to a score."""
     rated = pairs.where(is_rated())
-    count, programs, mean = rated.agg(F.count("*"), F.count_distinct("program_id"), F.avg("rating")).first()
+    figures = F.count("*"), F.count_distinct("program_id"), F.avg("rating"), F.max(F.abs("rating"))
+    count, programs, mean, largest = rated.agg(*figures).first()
     mean = round(mean or 0.0, 12)
-    examples = rated.withColumn("value", trainable_rating(F.col("rating") - mean))
-    fitted = train_in_blocks(examples, _untrained_ids(rated), learner, Layout.of(count, programs))
+    if not RATING_RANGE[0] <= mean <= RATING_RANGE[1]:
+        logger.warning("ratings up to %g put the mean at %g, so most predictions will be clipped", largest, mean)
+    training = Training(learner, Layout.of(count, programs), gradient_unit(largest or 0.0))
+    fitted = train_in_blocks(rated.withColumn("value", F.col("rating") - mean), _untrained_ids(rated), training)
     return replace(_as_model(fitted, learner), global_mean=mean, rating_range=RATING_RANGE)
 
 
@@ -55,15 +61,19 @@ def fit_ranking(pairs: DataFrame, observed: Column, learner: GradientLearner) ->
     Every id of `pairs` gets a row, and every programme can be drawn as a negative.
     """
     examples = _positive_examples(pairs, observed)
-    return _as_model(train_in_blocks(examples, _untrained_ids(pairs), learner, _layout(pairs, observed)), learner)
+    return _as_model(train_in_blocks(examples, _untrained_ids(pairs), _ranking_run(pairs, observed, learner)), learner)
 
 
 def continue_training(model: FactorModel, pairs: DataFrame, observed: Column, learner: GradientLearner) -> FactorModel:
-    """Like `fit_ranking`, but known ids go on from `model` in smaller steps; ids outside `pairs` stay as they are."""
+    """Like `fit_ranking`, but known ids go on from `model`, and its programmes stay anchored to their vectors.
+
+    Ids outside `pairs` stay as they are.
+    """
     if learner.components != model.components:
         raise ValueError(f"the model has {model.components} components, the learner {learner.components}")
     known = model.stacked().withColumn("examples", F.lit(0))
     vectors = known.select(*SIDE_AND_ID, F.concat(F.array("bias"), "factors").alias("vector"))
     ids = _ids(pairs).join(vectors, SIDE_AND_ID, "left")
-    fitted = train_in_blocks(_positive_examples(pairs, observed), ids, learner, _layout(pairs, observed))
+    training = _ranking_run(pairs, observed, learner, is_warm_start=True)
+    fitted = train_in_blocks(_positive_examples(pairs, observed), ids, training)
     return _as_model(fitted.unionByName(known.join(fitted, SIDE_AND_ID, "left_anti")), learner)

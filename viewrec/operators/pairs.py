@@ -7,16 +7,13 @@ most one row per programme, however much of the log they hold, which bounds ever
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.functions.numbers import cap_at, clip
+from viewrec.functions.numbers import cap_at
 from viewrec.functions.times import whole_days_between
 from viewrec.operators.logs import dated, through_week
 from viewrec.operators.quantiles import CAP_PERCENT, count_quantile
 from viewrec.schemas import PAIR
 from viewrec.sources.scratch import materialize
 
-# Only a broken running time gives a rating this far from 0, and beyond it the sums of training could overflow.
-LARGEST_TRAINED_RATING = 1e6
-
 
 def is_rated() -> Column:
     """Whether a pair or event has a rating at all, even zero or negative."""
@@ -28,11 +25,6 @@ def is_watched() -> Column:
     return is_rated() & (F.col("rating") > 0)
 
 
-def trainable_rating(rating: Column) -> Column:
-    """A non-null rating as a model may take it, so that one absurd row cannot turn every factor into NaN."""
-    return clip(rating, -LARGEST_TRAINED_RATING, LARGEST_TRAINED_RATING)
-
-
 def watched_flag() -> Column:
     """The `watched` column of stored ratings: 1 for a positive rating, otherwise null."""
     return F.when(is_watched(), 1).alias("watched")
@@ -58,13 +50,13 @@ def watched_pairs(events: DataFrame) -> DataFrame:
     return pair_ratings(events.where(is_watched()))
 
 
-def pair_totals(events: DataFrame) -> DataFrame:
+def pair_totals(events: DataFrame, *also_by: str) -> DataFrame:
     """Every pair's rating, counts and latest times, from a table or a stream of events.
 
     `watch_cnt` counts viewings with a rating and `click_cnt` clicks with a title. Each is null, not 0,
     for a pair that is absent from that log.
     """
-    return events.groupBy(PAIR).agg(
+    return events.groupBy(*PAIR, *also_by).agg(
         F.max("rating").alias("rating"),
         F.sum(F.when(F.col("is_watch"), is_rated().cast("long"))).alias("watch_cnt"),
         F.sum(F.col("titled").cast("long")).alias("click_cnt"),
