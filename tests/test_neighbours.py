@@ -48,12 +48,27 @@ def test_cowatching_is_the_same_through_a_merge_tree(spark, small_dir, monkeypat
 
 @pytest.mark.parametrize(("tables", "long_history"), [("small_dir", 60), ("small_dir", 1), ("awkward_dir", 12)])
 def test_cowatching_is_the_same_with_long_histories_set_aside(spark, request, monkeypatch, tables, long_history):
-    monkeypatch.setattr(cowatch, "LONG_HISTORY", long_history)
+    monkeypatch.setattr(shared_viewers, "LONG_HISTORY", long_history)
+    monkeypatch.setattr(shared_viewers, "PROGRAMS_PER_BAND", 20)
     data_dir = request.getfixturevalue(tables)
     expected = duckdb_result(data_dir, neighbours_sql.COWATCH_NEIGHBOURS)
     assert_same_rows(neighbours.cowatch_neighbours(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("accounts_per_block", [shared_viewers.LONG_HISTORIES_PER_BLOCK, 16])
+def test_cowatching_stays_exact_with_two_hundred_accounts_that_watch_nearly_all(spark, monkeypatch, accounts_per_block):
+    limits = {"LONG_HISTORY": 30, "PROGRAMS_PER_BAND": 40, "MERGE_FAN_IN": 3, "PAIRS_PER_BLOCK": 1200}
+    for name, value in (limits | {"LONG_HISTORIES_PER_BLOCK": accounts_per_block}).items():
+        monkeypatch.setattr(shared_viewers, name, value)
+    watched = np.random.default_rng(0).random((500, 120)) < np.repeat([0.8, 0.05], [200, 300])[:, None]
+    shared = watched.T.astype(int) @ watched
+    cosines = np.round(shared / np.sqrt(np.outer(shared.diagonal(), shared.diagonal())), 9) - 2 * np.eye(120)
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :10]
+    expected = [(own, place + 1, other, shared[own, other]) for (own, place), other in np.ndenumerate(best)]
+    pairs = frame(spark, RATINGS, [(*pair, 1.0) for pair in np.argwhere(watched).tolist()])
+    assert rows(cowatch.nearest_by_viewers(pairs).drop("similarity")) == expected
+
+
 def test_long_chains_are_found_when_no_task_may_hold_the_edges(spark, monkeypatch):
     monkeypatch.setattr(graph, "MAX_EDGES_PER_TASK", 20)
     chains = np.random.default_rng(0).permutation(160).reshape(2, 80).tolist()
@@ -115,6 +130,12 @@ def test_segments_are_settled_and_named_by_their_lowest_member(spark, vectors):
     assert (found.distance <= distances.min(axis=1, initial=np.inf) + 1e-9).sum() >= 0.98 * len(found)
 
 
+def test_segments_that_have_not_settled_are_not_returned(spark):
+    table = factor_table(spark, np.random.default_rng(0).normal(size=(900, 30)))
+    with pytest.raises(RuntimeError, match="not settled after 2 passes"):
+        segment_subscribers(table, 30, tolerance=0, max_passes=2)
+
+
 def test_a_sample_is_full_although_nearly_all_vectors_are_copies(spark):
     different = np.random.default_rng(0).normal(size=(6, 3))
     points = unit_vectors(factor_table(spark, different[[*range(6), *[0] * 600]]), "subsr_id")

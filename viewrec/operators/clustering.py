@@ -133,20 +133,23 @@ def segment_subscribers(
     """Each subscriber with non-zero factors, their `segment` and their squared `distance` from its mean.
 
     A segment is named by its lowest subscriber id. Passes end when no segment is empty and at most the
-    share `tolerance` of subscribers lies nearer to another segment's mean.
+    share `tolerance` of subscribers lies nearer to another segment's mean; if `max_passes` do not get there,
+    the job fails.
     """
     points = unit_vectors(subscribers, "subsr_id")
     sample = distinct_sample(points, width, PILOT_PER_CENTRE * segments)
     centres = pilot_centres(sample, segments) if len(sample) else np.zeros((1, width))
     current = tally(points, centres)
-    for _ in range(max_passes if len(sample) else 0):
+    for _ in range(max_passes):
         proposed = current.means.copy()
-        for empty in np.flatnonzero(current.counts == 0):
+        for empty in np.flatnonzero(current.counts == 0) if len(sample) else ():
             proposed[empty] = sample[_gaps(sample, proposed).argmax()]
         following = tally(points, proposed, earlier=centres)
         if following.moved <= tolerance * current.counts.sum() * current.counts.all():
             break
         centres, current = proposed, following
+    else:
+        raise RuntimeError(f"the segments have not settled after {max_passes} passes")
     means = current.means
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

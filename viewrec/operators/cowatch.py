@@ -1,11 +1,5 @@
-"""Programmes that the same subscribers watch, and recommendations from that alone.
+"""Programmes that the same subscribers watch, and recommendations from that alone."""
 
-An account that has watched much of the catalogue would link every programme to every other, so the longest
-histories are set aside before shared viewers are counted. Each programme carries one bit of `marks` per such
-account, and two programmes share as many of them as they have bits in common. The result is exact either way.
-"""
-
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,79 +7,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrec.functions.batches import places_in_runs, to_vector
-from viewrec.operators import shared_viewers
 from viewrec.operators.links import spread_by_subscriber
-from viewrec.operators.matching import Matcher, Ranking
 from viewrec.operators.recommend import LIST_LENGTH
+from viewrec.operators.shared_viewers import Band, reduce_tiles
 from viewrec.operators.similarity import NEIGHBOURS, SIMILARITY_DECIMALS
 from viewrec.schemas import PAIR
-from viewrec.session import concurrently
 from viewrec.sources.scratch import materialize
 
-LONG_HISTORY = 1000
-MARK_BITS = 63
 SIMILARITY_SCALE = 10**SIMILARITY_DECIMALS
 
-_NEIGHBOUR_ROWS = "program_id bigint, rank int, neighbour_id bigint, shared_viewers bigint, similarity double"
-
-
-def _longest_histories(watched: DataFrame) -> list[int]:
-    lengths = watched.groupBy("subsr_id").count().where(F.col("count") > LONG_HISTORY)
-    return [row.subsr_id for row in lengths.orderBy(F.desc("count"), "subsr_id").take(MARK_BITS)]
-
-
-def _program_figures(watched: DataFrame, set_aside: list[int]) -> DataFrame:
-    bits = (F.when(F.col("subsr_id") == subscriber, 1 << bit) for bit, subscriber in enumerate(set_aside))
-    marks = F.bit_or(F.coalesce(*bits, F.lit(0).cast("long")))
-    return watched.groupBy("program_id").agg(F.count("*").alias("viewers"), marks.alias("marks"))
-
-
-def _rows_from_marks(programs: DataFrame, accounts: int, count: int) -> DataFrame:
-    """Blank cells for the neighbours that a programme may owe to the set-aside accounts alone.
-
-    Other viewers only add to a similarity, so such a neighbour must already be among the best by marks.
-    Programmes with equal figures tie, which leaves only their lowest ids in the running.
-    """
-    vector = F.array(*(F.getbit("marks", F.lit(bit)) / F.sqrt("viewers") for bit in range(accounts)))
-    marked = programs.where(F.col("marks") != 0).withColumns(
-        {"id": F.col("program_id"), "bias": F.lit(0.0), "factors": vector, "excluded": F.array("program_id")}
+_CONTENDERS = "program_id bigint, neighbour_id bigint, shared_viewers bigint, similarity double"
+
+
+def _best_in_tile(count: int, programs: Band, neighbours: Band, shared: np.ndarray) -> pa.RecordBatch:
+    """For each of the `programs`, the `count` most similar of those `neighbours` that share a viewer with it."""
+    cosine = shared / np.sqrt(np.outer(programs.viewers.astype(np.float64), neighbours.viewers))
+    scaled = np.floor(cosine * SIMILARITY_SCALE + 0.5)
+    width = len(neighbours.ids)
+    merit, kept = (scaled + (shared > 0)) * width - np.arange(width), min(count, width)
+    rows, columns = np.nonzero((merit >= np.partition(merit, -kept, axis=1)[:, [-kept]]) & (shared > 0))
+    return pa.record_batch(
+        {
+            "program_id": programs.ids[rows],
+            "neighbour_id": neighbours.ids[columns],
+            "shared_viewers": shared[rows, columns],
+            "similarity": scaled[rows, columns] / SIMILARITY_SCALE,
+        }
     )
-    copy = F.row_number().over(Window.partitionBy("marks", "viewers").orderBy("id"))
-    offers = marked.withColumn("copy", copy).where(F.col("copy") <= count + 1)
-    best = Matcher(offers, accounts, Ranking(2 * count, decimals=SIMILARITY_DECIMALS)).match(marked)
-    wanted = best.select("id", F.explode(F.array_append("ids", F.col("id"))).alias("program_id"))
-
-    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield shared_viewers.product_rows(to_vector(batch["id"]), shared_viewers.blank_cells(batch))
-
-    return wanted.join(programs, "program_id").mapInArrow(as_rows, shared_viewers.PRODUCT_ROWS)
-
-
-def _best_neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rank each programme's cells. Its own figures come from the cell in which it is its own neighbour."""
-    for gathered in batches:
-        programs = to_vector(gathered["program_id"])
-        rows, cells = shared_viewers.summed_cells(gathered)
-        is_own = cells["neighbour"] == programs[rows]
-        own = cells.compress(is_own)
-        shared = cells["shared"] + np.bitwise_count(cells["marks"] & own["marks"][rows])
-        cosine = shared / np.sqrt(own["viewers"][rows].astype(np.float64) * cells["viewers"])
-        scaled = np.floor(cosine * SIMILARITY_SCALE + 0.5).astype(np.int64)
-
-        linked = np.flatnonzero(~is_own & (shared > 0))
-        ranked = linked[np.argsort((rows * (SIMILARITY_SCALE + 1) - scaled)[linked], kind="stable")]
-        best = ranked[places_in_runs(rows[ranked]) < count]
-        yield pa.record_batch(
-            {
-                "program_id": programs[rows[best]],
-                "rank": places_in_runs(rows[best]).astype(np.int32) + 1,
-                "neighbour_id": cells["neighbour"][best],
-                "shared_viewers": shared[best],
-                "similarity": scaled[best] / SIMILARITY_SCALE,
-            }
-        )
 
 
 def nearest_by_viewers(watched: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
@@ -93,13 +41,10 @@ def nearest_by_viewers(watched: DataFrame, count: int = NEIGHBOURS) -> DataFrame
 
     `watched` is a stored table of watched pairs. Similarities have nine decimals; ties go to the lower id.
     """
-    pair_count, set_aside = concurrently(watched.sparkSession, [watched.count, partial(_longest_histories, watched)])
-    programs = materialize(_program_figures(watched, set_aside))
-    ordinary = watched.select(PAIR).where(~F.col("subsr_id").isin(set_aside)).join(programs, "program_id")
-    rows = shared_viewers.partial_products(ordinary, pair_count)
-    if set_aside:
-        rows = rows.unionByName(_rows_from_marks(programs, len(set_aside), count))
-    return shared_viewers.gather(rows).mapInArrow(partial(_best_neighbours, count), _NEIGHBOUR_ROWS)
+    contenders = reduce_tiles(watched, partial(_best_in_tile, count), _CONTENDERS)
+    rank = F.row_number().over(Window.partitionBy("program_id").orderBy(F.desc("similarity"), "neighbour_id"))
+    ranked = contenders.select("program_id", rank.alias("rank"), "neighbour_id", "shared_viewers", "similarity")
+    return ranked.where(F.col("rank") <= count)
 
 
 def lists_from_neighbours(watched: DataFrame, neighbours: DataFrame, length: int = LIST_LENGTH) -> DataFrame:

@@ -1,105 +1,194 @@
-"""How many subscribers watched both of two programmes: the sparse watch matrix times its transpose.
+"""How many subscribers watched both of two programmes: the watch matrix times its transpose, tile by tile.
 
-A self-join would emit a row for every two programmes of every subscriber. Instead each block of subscribers
-multiplies its own part of the matrix and emits one summed row per programme. These rows are merged in a tree,
-so a programme that everybody watches reaches no task more than `MERGE_FAN_IN` times.
+A self-join would emit a row for every two programmes of every subscriber. Instead the programmes are hashed
+into *bands*, and the product of two bands is a *tile* that one task adds up from two kinds of parts:
+
+- Blocks of subscribers with short histories multiply their own sparse rows and send the counts.
+- Long histories, whose squares would be huge, are cut into one bit matrix per band, and the tile's task
+  multiplies two of those. An account thus costs a tile one matrix row, however much it has watched.
+
+Parts are merged in a tree, so no task gets more than `MERGE_FAN_IN` blocks' worth. The product is symmetric,
+and only the tiles and cells on or above the diagonal are computed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrec.functions.batches import offsets, pack, run_starts, to_vector, unpack
+from viewrec.functions.numbers import bucket_of
+from viewrec.schemas import PAIR
+from viewrec.session import concurrently
+from viewrec.sources.scratch import materialize
 
+LONG_HISTORY = 500
+PROGRAMS_PER_BAND = 512
 PAIRS_PER_BLOCK = 4_000_000
+LONG_HISTORIES_PER_BLOCK = 4096
 PRODUCTS_PER_STEP = 500_000
 MERGE_FAN_IN = 64
 
-# A row of the product is a programme with its packed cells. A cell holds a neighbour, the two figures of that
-# neighbour which a similarity needs, and the number of viewers that the two programmes share.
-PRODUCT_ROWS = "program_id bigint, cells binary"
-_CELL = np.dtype([("neighbour", np.int64), ("viewers", np.int64), ("marks", np.int64), ("shared", np.int64)])
+_TILE = ["row_band", "column_band"]
+_COUNTS = "row_band int, column_band int, cells binary"
+_CELL = np.dtype([("row", np.int16), ("column", np.int16), ("shared", np.int64)])
+
+
+class Band(NamedTuple):
+    """The programmes of a band, ascending, and their numbers of viewers."""
 
+    ids: np.ndarray
+    viewers: np.ndarray
 
-def blank_cells(programs: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """For each row of `program_id`, `viewers` and `marks`: a cell with it as the neighbour and nothing shared."""
-    figures = [to_vector(programs[name]) for name in ("program_id", "viewers", "marks")]
-    return np.asarray(np.rec.fromarrays([*figures, np.zeros(len(programs))], _CELL))
 
+Reduction = Callable[[Band, Band, np.ndarray], pa.RecordBatch]
 
-def product_rows(owners: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    """Cells packed into one row for each run of the programmes that own them."""
-    starts = run_starts(owners)
-    return pa.record_batch({"program_id": owners[starts], "cells": pack(cells, np.diff(starts, append=len(owners)))})
+
+def _cells(rows: np.ndarray, columns: np.ndarray, shared: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pack(np.rec.fromarrays([rows, columns, shared], _CELL), lengths)
 
 
 def _multiply_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count shared viewers within one block, a bounded slice of programmes at a time (Gustavson 1978).
 
-    A programme's row is the sum of its viewers' histories, and each history is a span of the sorted block.
+    A programme's row is the sum of what follows it in its viewers' sorted histories.
     """
     if not (batches := list(batches)):
         return
-    block = pa.Table.from_batches(batches).sort_by("subsr_id")
-    programs, first, columns = np.unique(to_vector(block["program_id"]), return_index=True, return_inverse=True)
-    blanks = blank_cells(block.take(first))
-    starts = run_starts(to_vector(block["subsr_id"]))
-    lengths = np.diff(starts, append=len(block))
+    block = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("subsr_id", "band", "place")])
+    keys = to_vector(block["band"]).astype(np.int64) << 16 | to_vector(block["place"])
+    programs, columns = np.unique(keys, return_inverse=True)
+    bands, places = np.int32(programs >> 16), programs & 0xFFFF
+    lengths = np.diff(run_starts(to_vector(block["subsr_id"])), append=len(block))
 
     by_program = np.argsort(columns)
-    owners = columns[by_program]
-    history_start, history_length = (np.repeat(values, lengths)[by_program] for values in (starts, lengths))
+    owners, following = columns[by_program], np.repeat(np.cumsum(lengths), lengths)[by_program] - by_program - 1
     owner_starts = run_starts(owners)
-    cuts = owner_starts[run_starts(offsets(history_length)[owner_starts] // PRODUCTS_PER_STEP)]
-
-    for low, high in pairwise([*cuts, len(owners)]):
-        spans = history_length[low:high]
-        entries = np.repeat(history_start[low:high] - offsets(spans)[:-1], spans) + np.arange(spans.sum())
-        products = np.repeat(owners[low:high] * len(programs), spans) + columns[entries]
-        places, shared = np.unique(products, return_counts=True)
-        own, other = np.divmod(places, len(programs))
-        cells = blanks.take(other)
-        cells["shared"] = shared
-        yield product_rows(programs[own], cells)
-
-
-def gather(rows: DataFrame, *also_by: Column) -> DataFrame:
-    """Each programme with its few partial rows as `parts`."""
-    return rows.groupBy("program_id", *also_by).agg(F.collect_list("cells").alias("parts"))
-
-
-def summed_cells(gathered: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row in the batch and the added-up cell for each programme and neighbour, ascending by both."""
-    parts, lengths = unpack(gathered["parts"].flatten(), _CELL)
-    rows = np.repeat(to_vector(gathered["parts"].value_parent_indices()), lengths)
-    neighbours, columns = np.unique(parts["neighbour"], return_inverse=True)
-    _, first, places = np.unique(rows * len(neighbours) + columns, return_index=True, return_inverse=True)
-    cells = parts.take(first)
-    cells["shared"] = np.bincount(places, parts["shared"])
-    return rows[first], cells
-
-
-def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for gathered in batches:
-        rows, cells = summed_cells(gathered)
-        yield gathered.select(["program_id", "block"]).append_column("cells", pack(cells, np.bincount(rows)))
-
-
-def partial_products(pairs: DataFrame, pair_count: int) -> DataFrame:
-    """At most `MERGE_FAN_IN` rows per programme that add up to its row of the product.
-
-    `pairs` has at most `pair_count` watched pairs, each with the `viewers` and `marks` of its programme.
+    cuts = owner_starts[run_starts(offsets(following)[owner_starts] // PRODUCTS_PER_STEP)]
+
+    for low, high in pairwise([*np.union1d(cuts, run_starts(bands[owners])), len(owners)]):
+        spans = following[low:high]
+        entries = np.repeat(by_program[low:high] + 1 - offsets(spans)[:-1], spans) + np.arange(spans.sum())
+        products = columns[entries] * len(programs) + np.repeat(owners[low:high], spans)
+        cells, shared = np.unique(products, return_counts=True)
+        other, own = np.divmod(cells, len(programs))
+        starts = run_starts(bands[other])
+        packed = _cells(places[own], places[other], shared, np.diff(starts, append=len(cells)))
+        yield pa.record_batch({"row_band": bands[own[starts]], "column_band": bands[other[starts]], "cells": packed})
+
+
+def _bit_matrix(rows: pa.Table) -> pa.Table:
+    """One block's long histories within one band: the accounts, ascending, and a row of bits for each."""
+    accounts, owners = np.unique(to_vector(rows["subsr_id"]), return_inverse=True)
+    places = to_vector(rows["place"])
+    watched = np.zeros((len(accounts), places.max() + 1), bool)
+    watched[owners, places] = True
+    packed = {"accounts": [accounts.tobytes()], "bits": [np.packbits(watched, axis=1).tobytes()]}
+    return pa.table({"band": rows["band"][:1], "block": rows["block"][:1]} | packed)
+
+
+def _sent_to_tiles(of_bands: DataFrame, bands: int) -> DataFrame:
+    copies = of_bands.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    tile = {"row_band": F.least("band", "other"), "column_band": F.greatest("band", "other")}
+    return copies.withColumns(tile).drop("other")
+
+
+class _Tile:
+    """Inside a task: the sum of a tile's parts as `shared`, and the figures of its bands if they came along."""
+
+    def __init__(self, key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch], size: int):
+        self.row_band, self.column_band = key[0].as_py(), key[1].as_py()
+        self.shared, self.bands, matrices = np.zeros((size, size), np.int64), {}, {}
+        for batch in parts:
+            cells, _ = unpack(batch["cells"].drop_null(), _CELL)
+            np.add.at(self.shared.reshape(-1), cells["row"].astype(np.int64) * size + cells["column"], cells["shared"])
+            for part in batch.filter(batch["cells"].is_null()).to_pylist():
+                if part.get("programs"):
+                    self.bands[part["band"]] = Band(*np.array(part["programs"]).T)
+                else:
+                    matrices.setdefault(part["block"], {})[part["band"]] = part
+        for block in matrices.values():
+            if self.row_band in block and self.column_band in block:
+                self._add_product(block[self.row_band], block[self.column_band])
+
+    def _add_product(self, *sides: dict) -> None:
+        accounts = [np.frombuffer(side["accounts"], np.int64) for side in sides]
+        _, *in_both = np.intersect1d(*accounts, assume_unique=True, return_indices=True)
+        bits = (np.frombuffer(side["bits"], np.uint8).reshape(len(own), -1) for side, own in zip(sides, accounts))
+        left, right = (np.unpackbits(side[rows], axis=1, count=len(self.shared)) for side, rows in zip(bits, in_both))
+        product = (np.float32(left).T @ np.float32(right)).astype(np.int64)
+        self.shared += np.triu(product, 1) if self.row_band == self.column_band else product
+
+
+def _merged(parts: DataFrame, size: int) -> DataFrame:
+    """One part per tile in place of those of `MERGE_FAN_IN` neighbouring blocks."""
+
+    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = _Tile(key, batches, size).shared
+        rows, columns = np.nonzero(shared)
+        cells = _cells(rows, columns, shared[rows, columns], np.array([len(rows)]))
+        yield pa.record_batch([*(pa.repeat(value, 1) for value in key), cells], [*_TILE, "block", "cells"])
+
+    branches = parts.withColumn("branch", F.floor(F.col("block") / MERGE_FAN_IN).cast("int")).groupBy(*_TILE, "branch")
+    return branches.applyInArrow(merge, "row_band int, column_band int, block int, cells binary")
+
+
+def _placed_programs(watched: DataFrame) -> tuple[DataFrame, int, int]:
+    """A scratch table of each programme's `viewers`, `band` and `place` in it; the numbers of bands and pairs."""
+    programs, pairs = watched.agg(F.count_distinct("program_id"), F.count("*")).first()
+    bands = max(1, math.ceil(programs / PROGRAMS_PER_BAND))
+    counted = watched.groupBy("program_id").agg(F.count("*").alias("viewers"))
+    place = F.row_number().over(Window.partitionBy("band").orderBy("program_id")) - 1
+    placed = counted.withColumn("band", bucket_of(bands, "program_id")).withColumn("place", place)
+    return materialize(placed), bands, pairs
+
+
+def _long_histories(watched: DataFrame) -> tuple[DataFrame, int]:
+    """A scratch table of the subscribers with long histories, and the number of blocks that they fill."""
+    accounts = materialize(watched.groupBy("subsr_id").count().where(F.col("count") > LONG_HISTORY).drop("count"))
+    return accounts, math.ceil(accounts.count() / LONG_HISTORIES_PER_BLOCK)
+
+
+def reduce_tiles(watched: DataFrame, reduction: Reduction, schema: str) -> DataFrame:
+    """The rows that `reduction` makes of each two bands, in both orders, and their matrix of shared viewers.
+
+    `watched` is a stored table of watched pairs. A programme shares 0 viewers with itself.
     """
-    blocks = max(pairs.sparkSession.sparkContext.defaultParallelism, math.ceil(pair_count / PAIRS_PER_BLOCK))
-    rows = pairs.repartition(blocks, "subsr_id").mapInArrow(_multiply_block, PRODUCT_ROWS)
-    rows = rows.withColumn("block", F.spark_partition_id())
-    while blocks > MERGE_FAN_IN:
-        blocks = math.ceil(blocks / MERGE_FAN_IN)
-        neighbouring = gather(rows, F.floor(F.col("block") / MERGE_FAN_IN).alias("block"))
-        rows = neighbouring.mapInArrow(_merge_parts, "program_id bigint, block bigint, cells binary")
-    return rows.drop("block")
+    spark = watched.sparkSession
+    (programs, bands, pair_count), (long, long_blocks) = concurrently(
+        spark, [lambda: _placed_programs(watched), lambda: _long_histories(watched)]
+    )
+    size = (programs.agg(F.max("place")).first()[0] or 0) + 1
+    placed = watched.select(PAIR).join(programs, "program_id").select("subsr_id", "band", "place")
+
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(pair_count / PAIRS_PER_BLOCK))
+    short = placed.repartition(blocks, "subsr_id").join(long, "subsr_id", "left_anti")
+    parts = short.mapInArrow(_multiply_block, _COUNTS).withColumn("block", F.spark_partition_id())
+    in_blocks = placed.join(long, "subsr_id", "left_semi").withColumn("block", bucket_of(long_blocks or 1, "subsr_id"))
+    matrices = in_blocks.groupBy("band", "block").applyInArrow(
+        _bit_matrix, "band int, block int, accounts binary, bits binary"
+    )
+    # The bit matrices join the tree as late as they can, because the sums that they enter become dense.
+    while blocks > max(MERGE_FAN_IN, long_blocks):
+        parts, blocks = _merged(parts, size), math.ceil(blocks / MERGE_FAN_IN)
+    parts = parts.unionByName(_sent_to_tiles(matrices, bands), allowMissingColumns=True)
+    while long_blocks > MERGE_FAN_IN:
+        parts, long_blocks = _merged(parts, size), math.ceil(long_blocks / MERGE_FAN_IN)
+
+    def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _Tile(key, batches, size)
+        rows, columns = tile.bands[tile.row_band], tile.bands[tile.column_band]
+        shared = tile.shared[: len(rows.ids), : len(columns.ids)]
+        if rows is columns:
+            yield reduction(rows, columns, shared + shared.T)
+        else:
+            yield from (reduction(rows, columns, shared), reduction(columns, rows, shared.T))
+
+    members = F.sort_array(F.collect_list(F.array("program_id", "viewers"))).alias("programs")
+    parts = parts.unionByName(_sent_to_tiles(programs.groupBy("band").agg(members), bands), allowMissingColumns=True)
+    return parts.groupBy(_TILE).applyInArrow(finish, schema)
