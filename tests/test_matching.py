@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows, duckdb_result, rows
 from viewrec.operators import matching, shortlists
-from viewrec.operators.matching import Matcher, Ranking, Vectors, match_batch
+from viewrec.operators.matching import Matcher, Ranking, Vectors, best_seekers, match_batch
 from viewrec.queries import fragments_sql, lists, lists_sql, quality, quality_sql
 
 
@@ -81,6 +81,19 @@ def test_tiles_give_the_same_lists_as_brute_force(spark, tiny_limits):
     assert [ids for _, ids in rows(found.select("id", "ids"))] == brute_force(seekers, excluded, offers, Ranking(10))
 
 
+@pytest.mark.parametrize("seekers_per_group", [1000, 7])
+def test_the_best_seekers_of_each_offer_are_those_of_brute_force(spark, tiny_limits, monkeypatch, seekers_per_group):
+    monkeypatch.setattr(matching, "SEEKERS_PER_GROUP", seekers_per_group)
+    monkeypatch.setattr(matching, "LISTS_PER_MERGE", 3)
+    random = np.random.default_rng(3)
+    seekers, offers = random_vectors(random, 80, 5), random_vectors(random, 30, 5)
+    excluded = random_exclusions(random, seekers, offers)
+    tables = map(spark.createDataFrame, (as_table(seekers, excluded), as_table(offers)))
+    found = best_seekers(*tables, 5, Ranking(12))
+    excluding = [[key for key, banned in zip(seekers.ids, excluded) if offer in banned] for offer in offers.ids]
+    assert [ids for _, ids in rows(found.select("id", "ids"))] == brute_force(offers, excluding, seekers, Ranking(12))
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 
 from viewrec.functions.batches import from_ragged, locate, places_in_runs, to_matrix, to_ragged, to_vector
 from viewrec.functions.numbers import bucket_of
-from viewrec.sources.scratch import materialize
+from viewrec.sources.scratch import materialize, materialize_all
 
 MAX_BROADCAST_VALUES = 8_000_000
 OFFERS_PER_TILE = 50_000
 SEEKERS_PER_GROUP = 50_000
 COPIES_PER_TASK = 500_000
+LISTS_PER_MERGE = 256
 SCORES_PER_STEP = 1_000_000
 MIN_SEEKERS_PER_STEP = 32
 RESCORED_PER_STEP = 20_000
@@ -158,7 +159,7 @@ def match_batch(batch: Rows, offers: Vectors, ranking: Ranking) -> Matches:
     return Matches.joined(found)
 
 
-def with_matches(seekers: DataFrame, match: Callable[[pa.RecordBatch], Matches]) -> DataFrame:
+def _with_matches(seekers: DataFrame, match: Callable[[pa.RecordBatch], Matches]) -> DataFrame:
     """Run `match` on every batch; `ids` and `scores` take the place of the scoring columns."""
     kept = [field for field in seekers.schema if field.name not in ("bias", "factors", "excluded")]
     names = [field.name for field in kept]
@@ -221,12 +222,12 @@ def _seekers_by_task(visits: DataFrame, layout: DataFrame) -> GroupedData:
     )
 
 
-def _merged_lists(partial_lists: DataFrame, length: int) -> DataFrame:
+def _merged_lists(partial_lists: DataFrame, length: int, *also_by: str) -> DataFrame:
     entries = F.arrays_zip(F.transform("scores", lambda score: -score).alias("cost"), "ids")
     best = F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, length)
-    merged = partial_lists.groupBy("id").agg(best.alias("best"))
+    merged = partial_lists.groupBy("id", *also_by).agg(best.alias("best"))
     scores = F.transform("best.cost", lambda cost: -cost)
-    return merged.select("id", F.col("best.ids").alias("ids"), scores.alias("scores"))
+    return merged.select("id", *also_by, F.col("best.ids").alias("ids"), scores.alias("scores"))
 
 
 def match_within_cells(seekers: DataFrame, offers: DataFrame, width: int, ranking: Ranking) -> DataFrame:
@@ -247,6 +248,33 @@ def match_within_cells(seekers: DataFrame, offers: DataFrame, width: int, rankin
     return _merged_lists(partial_lists, ranking.length)
 
 
+def best_seekers(seekers: DataFrame, offers: DataFrame, width: int, ranking: Ranking) -> DataFrame:
+    """The other way round: each offer's `id` with the best `ids` and `scores` of the seekers who do not exclude it.
+
+    Exclusions stay with the seekers, since a third of them may exclude the same offer. Each bounded group of
+    seekers nominates its best, and the groups' lists are merged in a tree.
+    """
+
+    def match_tile(key: tuple, group: pa.Table, tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        rows, columns = _excluded_cells(group, Vectors.of(tile, width)) if len(tile) else np.empty((2, 0), int)
+        excluding = to_vector(group["id"])[rows[np.argsort(columns)]]
+        turned = tile.append_column("excluded", from_ragged(excluding, np.bincount(columns, minlength=len(tile))))
+        lists = match_batch(turned, Vectors.of(group.sort_by("id"), width), ranking).as_lists(len(tile))
+        return pa.table({"id": tile["id"], "branch": pa.repeat(key[-1], len(tile))} | lists)
+
+    seekers, offers = materialize_all(*(side.withColumn("cell", F.lit(0)) for side in (seekers, offers)))
+    layout = _cell_layout(seekers, offers)
+    tasks = _seekers_by_task(seekers, layout).cogroup(_offers_by_task(offers, layout))
+    lists = tasks.applyInArrow(match_tile, "id bigint, branch int, ids array<bigint>, scores array<double>")
+    branches = layout.agg(F.max("groups")).first()[0] or 0
+    while branches > 1:
+        branches = math.ceil(branches / LISTS_PER_MERGE)
+        joined = lists.withColumn("branch", F.floor(F.col("branch") / LISTS_PER_MERGE))
+        lists = _merged_lists(joined, ranking.length, "branch")
+    return lists.drop("branch")
+
+
 class Matcher:
     """Offers made ready for ranking: broadcast if they are within the limit, otherwise shuffled in tiles."""
 
@@ -261,7 +289,7 @@ class Matcher:
         """One row per seeker: its `id`, which may repeat, and extra columns, with the best `ids` and `scores`."""
         shared, ranking = self._broadcast, self._ranking
         if shared is not None:
-            return with_matches(seekers, lambda batch: match_batch(batch, Vectors(*shared.value), ranking))
+            return _with_matches(seekers, lambda batch: match_batch(batch, Vectors(*shared.value), ranking))
         seekers = materialize(seekers.withColumn("_row", F.monotonically_increasing_id()))
         by_row = seekers.withColumns({"id": F.col("_row"), "cells": F.lit([0])})
         lists = match_within_cells(by_row, self._table, self._width, ranking).withColumnRenamed("id", "_row")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewrec.models.factors import FactorModel
 from viewrec.operators.logs import distinct_ids
-from viewrec.operators.matching import Matcher, Ranking
+from viewrec.operators.matching import Matcher, Ranking, best_seekers
 from viewrec.operators.matrices import single_history
 from viewrec.operators.shortlists import match_shortlists
 
@@ -61,6 +61,14 @@ def approximate_lists(
     return _as_lists(match_shortlists(seekers, offers, tastes, model.components, Ranking(length, model.rating_range)))
 
 
+def target_audiences(model: FactorModel, programs: DataFrame, histories: DataFrame, size: int) -> DataFrame:
+    """For each of the `programs`, the `size` best-scoring subscribers of `histories` who have not `seen` it."""
+    matches = best_seekers(_seekers(model, histories), _offers(model, programs), model.components, Ranking(size))
+    entries = matches.select("id", F.posexplode(F.arrays_zip("ids", "scores")).alias("place", "entry"))
+    entries = entries.select("id", F.col("place") + 1, "entry.ids", "entry.scores")
+    return entries.toDF("program_id", "rank", "subsr_id", "pred_rating")
+
+
 def list_entries(lists: DataFrame) -> DataFrame:
     """One row per entry: `subsr_id`, `rank` from 1, `program_id` and `pred_rating`."""
     entries = lists.select("subsr_id", "scores", F.posexplode("program_ids").alias("place", "program_id"))

@@ -2,105 +2,94 @@
 
 A small pilot of seekers supplies the tastes and decides how long the shortlists must be to hold nearly all
 of the pilot's exact matches. Where tastes have no structure, the shortlists grow to the whole table, so
-accuracy does not depend on the data; only the saving does.
+accuracy does not depend on the data; only the saving does. Offers stay in tables, whatever their number.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.functions.batches import from_matrix, from_ragged, to_matrix, to_ragged
+from viewrec.functions.batches import from_matrix, from_ragged, to_matrix, to_vector
 from viewrec.operators.clustering import nearest_centre, pilot_centres
-from viewrec.operators.matching import (
-    VECTOR_COLUMNS,
-    Matcher,
-    Matches,
-    Ranking,
-    Vectors,
-    broadcast_limit,
-    collect_if_small,
-    match_batch,
-    with_matches,
-)
+from viewrec.operators.matching import VECTOR_COLUMNS, Matcher, Ranking, Vectors, match_within_cells
+from viewrec.operators.numbering import number_rows
 from viewrec.session import concurrently
-from viewrec.sources.scratch import materialize_all
+from viewrec.sources.scratch import materialize
 
 PILOT_SIZE = 512
 TASTES = 24
 PILOT_RECALL = 0.98
 
 
-def _as_seekers(factors: np.ndarray) -> pa.Table:
-    count = len(factors)
-    nothing = from_ragged(np.empty(0, np.int64), np.zeros(count, int))
-    vectors = {"id": np.arange(count), "bias": np.zeros(count), "factors": from_matrix(factors)}
-    return pa.table(vectors | {"excluded": nothing})
-
+def _taste_orders(offers: DataFrame, count: int, centres: np.ndarray) -> DataFrame:
+    """For each `taste`, the `place` of each of the `count` offers' `id` in that taste's order of preference."""
 
-def _needed_depth(pilot: np.ndarray, centres: np.ndarray, orders: np.ndarray, offers: Vectors, length: int) -> int:
-    """How far down their taste's order the pilot's best offers lie, allowing for some being excluded."""
-    exact = match_batch(_as_seekers(pilot), offers, Ranking(2 * length))
-    if not len(exact.rows):
-        return len(offers.ids)
-    tastes = nearest_centre(pilot, centres)
-    places = np.argsort(orders, axis=1)[tastes[exact.rows], np.searchsorted(offers.ids, exact.ids)]
-    return max(length, int(np.quantile(places, PILOT_RECALL, method="higher")) + 1)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, bias, factors = Vectors.of(batch, centres.shape[1])
+            for taste, centre in enumerate(centres):
+                cost = -bias - (factors * centre).sum(axis=1)
+                yield pa.record_batch({"taste": np.full(len(ids), taste), "cost": cost, "id": ids})
 
+    scored = offers.mapInArrow(score, "taste bigint, cost double, id bigint")
+    numbered = number_rows(scored, scored.columns, "number")
+    return numbered.select("taste", "id", (F.col("number") - F.col("taste") * count).alias("place"))
 
-def _match_bounded(
-    seekers: DataFrame, offers: Vectors, centres: np.ndarray, pilot: np.ndarray, ranking: Ranking
-) -> DataFrame:
-    orders = np.argsort(-(centres @ offers.factors.T + offers.bias), axis=1, kind="stable").astype(np.int32)
-    depth = max(1, _needed_depth(pilot, centres, orders, offers, ranking.length))
-    shared = seekers.sparkSession.sparkContext.broadcast((tuple(offers), orders))
-
-    def match(batch: pa.RecordBatch) -> Matches:
-        table, by_taste = Vectors(*shared.value[0]), shared.value[1]
-        taste = nearest_centre(to_matrix(batch["factors"], centres.shape[1]), centres)
-        reach = 2 ** np.ceil(np.log2(depth + to_ragged(batch["excluded"])[1])).astype(np.int64)
-        shortlist = reach * len(centres) + taste
-        parts = []
-        for number in np.unique(shortlist):
-            rows = np.flatnonzero(shortlist == number)
-            listed = table.take(np.sort(by_taste[taste[rows[0]], : reach[rows[0]]]))
-            found = match_batch(batch.take(rows), listed, ranking)
-            parts.append(found._replace(rows=rows[found.rows]))
-        return Matches.joined(parts).best(ranking.length)
 
-    return with_matches(seekers, match)
+def _pilot_matches(pilot: np.ndarray, centres: np.ndarray, offers: DataFrame, length: int) -> DataFrame:
+    """The `taste` of each pilot seeker with the `id` of each of their best offers, allowing for exclusions."""
+    count = len(pilot)
+    seekers = {
+        "id": np.arange(count),
+        "bias": np.zeros(count),
+        "factors": from_matrix(pilot),
+        "excluded": from_ragged(np.empty(0, np.int64), np.zeros(count, int)),
+        "taste": nearest_centre(pilot, centres),
+    }
+    exact = Matcher(offers, centres.shape[1], Ranking(2 * length))
+    lists = exact.match(offers.sparkSession.createDataFrame(pa.table(seekers)).coalesce(1))
+    return lists.select("taste", F.explode("ids").alias("id"))
 
 
-def _favourites(offers: DataFrame, centres: np.ndarray, per_taste: int) -> Vectors:
-    """The offers among the best `per_taste` of any centre."""
-    width = centres.shape[1]
-    lists = Matcher(offers, width, Ranking(per_taste)).match(offers.sparkSession.createDataFrame(_as_seekers(centres)))
-    return collect_if_small(offers.join(lists.select(F.explode("ids").alias("id")), "id", "left_semi"), width)
+def _level(length: Column) -> Column:
+    """Shortlists are as long as a power of two; this is the lowest exponent that gives `length` places."""
+    return F.length(F.bin(length - 1))
 
 
 def match_shortlists(
     seekers: DataFrame, offers: DataFrame, tastes: DataFrame, width: int, ranking: Ranking
 ) -> DataFrame:
-    """Near-best offers with their true scores; the pilot is drawn from the vectors in `tastes`.
+    """Each seeker's `id` with near-best `ids` and their true `scores`; the pilot is drawn from `tastes`.
 
-    Each seeker's shortlist is lengthened by their number of exclusions, so every list is full. If the offers
-    exceed the broadcast limit, Spark first narrows them to the favourites of each taste. Seekers who exclude
-    too many for that are matched exactly, and so is everyone if the favourites fail the pilot.
+    Each seeker's shortlist is lengthened by their number of exclusions, so every list is full.
     """
     spark = seekers.sparkSession
     drawn = tastes.select(VECTOR_COLUMNS).orderBy(F.xxhash64("id")).limit(PILOT_SIZE)
-    sample, small = concurrently(spark, [drawn.toArrow, lambda: collect_if_small(offers, width)])
-    factors = to_matrix(sample["factors"], width)
+    sample, offers = concurrently(spark, [drawn.toArrow, lambda: materialize(offers.select(VECTOR_COLUMNS))])
+    factors, count = to_matrix(sample["factors"], width), offers.count()
     centres, pilot = np.vstack([np.zeros(width), pilot_centres(factors[::2], TASTES)]), factors[1::2]
-    if small is not None:
-        return _match_bounded(seekers, small, centres, pilot, ranking)
-
-    seekers, offers = materialize_all(seekers, offers)
-    per_taste = broadcast_limit(width) // len(centres)
-    exact, narrowed = Matcher(offers, width, ranking), _favourites(offers, centres, per_taste)
-    wanted, _ = to_ragged(exact.match(spark.createDataFrame(_as_seekers(pilot))).toArrow()["ids"])
-    if np.isin(wanted, narrowed.ids).sum() < PILOT_RECALL * len(wanted):
-        return exact.match(seekers)
-    fits = 2 * (F.coalesce(F.array_size("excluded"), F.lit(0)) + ranking.length) <= per_taste
-    approximate = _match_bounded(seekers.where(fits), narrowed, centres, pilot, ranking)
-    return approximate.unionByName(exact.match(seekers.where(~fits)))
+    taste = F.arrow_udf(lambda vectors: pa.array(nearest_centre(to_matrix(vectors, width), centres)), "bigint")
+    orders, wanted, seekers = concurrently(
+        spark,
+        [
+            lambda: _taste_orders(offers, count, centres),
+            lambda: _pilot_matches(pilot, centres, offers, ranking.length),
+            lambda: materialize(seekers.withColumn("taste", taste("factors"))),
+        ],
+    )
+    places = to_vector(wanted.join(orders, ["taste", "id"]).toArrow()["place"])
+    depth = max(ranking.length, int(np.quantile(places, PILOT_RECALL, method="higher")) + 1 if len(places) else count)
+
+    whole = _level(F.lit(max(1, count)))
+    own_level = F.least(_level(depth + F.coalesce(F.array_size("excluded"), F.lit(0))), whole)
+    levels = F.sequence(F.least(_level(F.greatest(F.col("place") + 1, F.lit(depth))), whole), whole)
+    listed = orders.withColumn("level", F.explode(levels)).join(offers, "id")
+    return match_within_cells(
+        seekers.withColumn("cells", F.array(own_level * len(centres) + F.col("taste"))),
+        listed.withColumn("cell", F.col("level") * len(centres) + F.col("taste")),
+        width,
+        ranking,
+    )
