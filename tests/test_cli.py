@@ -34,7 +34,10 @@ def test_every_job_accepts_its_options_and_keeps_its_defaults(name):
 
 def test_model_settings_reach_the_learner():
     options = parsed_options("weekly", "--first-week", "35", "--components", "8", "--seed", "3")
-    assert options == {"first_week": 35, "learner": Warp(components=8, seed=3)}
+    cursor = {"week": None, "year": None, "logs_complete": False}
+    assert options == {"first_week": 35, "learner": Warp(components=8, seed=3)} | cursor
+    options = parsed_options("weekly", "--week", "53", "--year", "2023", "--logs-complete")
+    assert [options[name] for name in cursor] == [53, 2023, True]
 
 
 def test_a_report_is_stored_under_its_name_and_shown_in_the_status(spark, awkward_dir, output, capsys):
@@ -61,14 +64,21 @@ def test_new_subscribers_are_added_to_an_otherwise_unchanged_model(spark, awkwar
     assert [row[1:2] for row in rows(after.exceptAll(before))] == rows(newcomers) != []
 
 
-def test_a_landed_log_prepares_the_same_week_as_the_source(spark, awkward, awkward_dir, tmp_path):
+def test_a_landed_log_gives_the_same_results_as_the_source(spark, awkward, awkward_dir, tmp_path):
     inbox, landed, direct, indirect = (str(tmp_path / name) for name in ("inbox", "landed", "direct", "indirect"))
     for log in landing.LOGS:
         awkward.read(log).write.parquet(f"{inbox}/{log.name}")
     cli.main(["stream-landing", "--inbox", inbox, "--output", landed])
-    cli.main(["prepare-week", "--sources", awkward_dir, "--week", "40", "--output", direct])
-    cli.main(["prepare-week", "--sources", awkward_dir, "--week", "40", "--output", indirect, "--landed", landed])
-    assert_same_rows(Store(spark, indirect).read("ratings"), Store(spark, direct).read("ratings"))
+    jobs = {
+        "ratings": ["prepare-week", "--week", "40"],
+        "train": ["prepare-split"],
+        "weeks": ["extract-week", "--logs-complete"],
+        "report": ["validate"],
+    }
+    for table, job in jobs.items():
+        cli.main([*job, "--sources", awkward_dir, "--output", direct])
+        cli.main([*job, "--sources", awkward_dir, "--output", indirect, "--landed", landed])
+        assert_same_rows(Store(spark, indirect).read(table), Store(spark, direct).read(table))
 
 
 def test_a_trained_model_can_be_bundled_and_followed(spark, awkward, awkward_dir, tmp_path, capsys):

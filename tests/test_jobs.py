@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows, duckdb_result, rows
 from tests.tables import frame
 from viewrec import schemas
 from viewrec.models import Warp
+from viewrec.operators.metrics import RANKING_METRICS
 from viewrec.plans import explicit, incremental, ingest, prepare
 from viewrec.plans.bundle import Bundle, publish_stored_model
 from viewrec.plans.logistic import run_logistic_snapshot
@@ -70,9 +71,13 @@ def test_the_weekly_model_beats_most_watched_lists_and_is_published_whole(spark,
     assert result.recall > 1.1 * recall_of_most_watched(medium_dir, FIRST_CUT)
 
     bundle = job.bundle()
-    assert (bundle.run_week, tuple(bundle.metrics.values()), job.next_week()) == (40, result[3:], 41)
+    assert (bundle.run_week, tuple(bundle.metrics.values()), job.next_week().week) == (40, result[3:], 41)
     assert bundle.seen_pairs.count() == result.watched_pairs
     assert "click_cnt" in bundle.catalog.columns
+    means = bundle.subscriber_metrics.agg(F.sum("targets"), *map(F.avg, RANKING_METRICS)).first()
+    assert means == pytest.approx(result[2:7], abs=5e-6)
+    targets = statement(FIRST_CUT, split(), f"SELECT subsr_id, count(*) AS targets FROM {TESTED} GROUP BY 1")
+    assert_same_rows(bundle.subscriber_metrics.select("subsr_id", "targets"), duckdb_result(medium_dir, targets))
     assert bundle.lists().where(F.size("program_ids") == 10).count() == bundle.subscribers.count()
     for name, value in zip(DASHBOARD_NAMES, result[3:]):
         series = document(output, "metrics", f"{name.lower()}.json")
@@ -80,7 +85,8 @@ def test_the_weekly_model_beats_most_watched_lists_and_is_published_whole(spark,
 
 
 def test_a_weekly_run_that_stops_between_series_is_repeated_once(awkward, tmp_path, monkeypatch):
-    steady, stopped = (WeeklyJob(awkward, str(tmp_path / name), learner=Warp(epochs=1)) for name in "ab")
+    settings = {"learner": Warp(epochs=1), "logs_complete": True}
+    steady, stopped = (WeeklyJob(awkward, str(tmp_path / name), **settings) for name in "ab")
     concurrently(awkward.spark, [lambda: (steady.run(), steady.run()), stopped.run])
     write_json = files.write_json
 
@@ -92,7 +98,7 @@ def test_a_weekly_run_that_stops_between_series_is_repeated_once(awkward, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(OSError, match="unavailable"):
         patch.setattr(files, "write_json", fail_at_third_series)
         stopped.run()
-    assert (stopped.next_week(), stopped.bundle().run_week, stopped.history().read().count()) == (41, 41, 6)
+    assert (stopped.next_week().week, stopped.bundle().run_week, stopped.history().read().count()) == (41, 41, 6)
 
     stopped.run()
     assert rows(stopped.history().read()) == rows(steady.history().read())
@@ -168,6 +174,8 @@ def test_model_jobs_report_nulls_when_there_is_nothing_to_learn_from(spark, empt
         training.explicit_quality_run: [(0, 0, *[None] * 4)],
         training.explicit_recommend_run: [],
         training.fold_in_subscribers: [],
+        training.trained_subscriber_metrics: [],
+        training.model_promotion_run: [(0, None, None, False, None)],
     }
     results = concurrently(spark, [partial(query, spark, empty_dir) for query in [*expected, training.model_selection]])
     assert [rows(result) for result in results[:-1]] == list(expected.values())
@@ -176,7 +184,7 @@ def test_model_jobs_report_nulls_when_there_is_nothing_to_learn_from(spark, empt
 
 def test_a_job_fails_on_a_missing_column_before_it_writes(awkward, output):
     with pytest.raises(schemas.SchemaError, match="vodinfo: column ct_cl is missing"):
-        WeeklyJob(awkward.replacing({"vodinfo": awkward.catalog.drop("ct_cl")}), output).run()
+        WeeklyJob(awkward.replacing({"vodinfo": awkward.catalog.drop("ct_cl")}), output, logs_complete=True).run()
     assert not Path(output).exists()
 
 

@@ -45,7 +45,10 @@ def events(spark, watches):
 
 def test_cuts_pool_the_years_unless_one_is_named(watches):
     assert logs.through_week(watches, 40).count() == 7
-    assert logs.through_week(watches, 40, year=2023).count() == 6
+    assert logs.through_week(watches, 39).count() == 1
+    assert logs.through_week(watches, 39, year=2023).count() == 2
+    assert logs.through_week(watches, 53, year=2022).count() == 1
+    assert logs.through_week(watches, 0, year=2024).count() == 8
     assert logs.single_week(watches, 40).count() == 6
     assert logs.single_week(watches, 40, year=2022).count() == 1
 

@@ -14,9 +14,11 @@ from tests.tables import HUGE_ID, TITLES, frame
 from viewrec import schemas
 from viewrec.operators.logs import through_week
 from viewrec.plans.extract import DATABASE_TABLES, export_csv, export_query, extract_database
-from viewrec.sources import Sources, Store, keyed, list_documents, scratch
+from viewrec.sources import Sources, Store, files, keyed, list_documents, scratch
+from viewrec.sources.csv_files import write_csv
 from viewrec.sources.dashboard import MetricHistory
 from viewrec.sources.database import Database
+from viewrec.sources.feeds import Feed
 from viewrec.sources.store import IncompleteStoreError
 
 
@@ -81,7 +83,7 @@ def test_csv_gives_awkward_text_back_to_spark_and_to_other_readers(spark, output
     returned = export_csv(frame(spark, "text string, n bigint, at timestamp_ntz", original), output)
     assert sorted(rows(returned), key=lambda row: row[1]) == [(text or None, *rest) for text, *rest in original]
     records = []
-    for path in Path(Store(spark, output).paths("export")[0]).glob("*.csv"):
+    for path in Path(output).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             records += csv.reader(file)
     assert {int(number): text for text, number, _ in records} == {n: text or "" for n, text in enumerate(texts)}
@@ -94,6 +96,30 @@ def test_an_export_replaces_the_earlier_one_and_keeps_lone_nulls(awkward, output
     assert not awkward.spark.catalog.tableExists("userinfo")
 
 
+def test_a_feed_holds_only_the_current_run_and_leaves_other_files_alone(spark, output, monkeypatch):
+    def plainly_read():
+        return sorted(int(row[0]) for path in Path(output).rglob("*.csv") for row in csv.reader(path.open()))
+
+    def fail_after_two_files(spark, source, target):
+        if target.startswith(f"{output}/part-") and len(list(Path(output).glob("part-*"))) == 2:
+            raise OSError("storage is unavailable")
+        move(spark, source, target)
+
+    feed, move, notes, marker = Feed(spark, output), files.move, Path(output, "notes.md"), Path(output, "_SUCCESS")
+    feed.replace(spark.range(5, numPartitions=3), write_csv)
+    notes.write_text("kept by someone else")
+    feed.replace(spark.range(10, 12, numPartitions=1), write_csv)
+    feed.write(spark.range(20, 30), write_csv)
+    assert plainly_read() == [10, 11] and marker.exists()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="unavailable"):
+        patch.setattr(files, "move", fail_after_two_files)
+        feed.replace(spark.range(30, 34, numPartitions=4), write_csv)
+    assert not marker.exists()
+    feed.replace(spark.range(40, 42), write_csv)
+    assert plainly_read() == [40, 41] and marker.exists() and notes.exists()
+
+
 def test_list_documents_keep_ids_and_scores_exactly(spark, output):
     scores = [1 / 3, -1e-20]
     schema = "subsr_id bigint, program_ids array<bigint>, scores array<double>"
@@ -112,7 +138,7 @@ def test_a_series_is_continued_and_keeps_one_point_per_week_in_order(spark, tmp_
     for week, value in [(41, 0.5), (40, None), (41, 0.25)]:
         MetricHistory(spark, str(tmp_path)).record(week, {"map_at_k": value})
     assert json.loads(series.read_text()) == {"columns": [["MAP(2023.08.01)"]], "values": [[0.9], [None], [0.25]]}
-    assert MetricHistory(spark, str(tmp_path)).next_week(first_week=1) == 42
+    assert MetricHistory(spark, str(tmp_path)).last_finished() == (41, None)
 
 
 @pytest.fixture(scope="module")
@@ -133,14 +159,14 @@ def database(spark, storable):
     return Database(url, connections=3)
 
 
-@pytest.mark.parametrize("week", [None, 0, 40])
-def test_a_database_extract_holds_exactly_the_rows_of_its_cut(spark, storable, database, output, week):
-    extract_database(spark, database, output, week)
+@pytest.mark.parametrize(("week", "year"), [(None, None), (0, None), (40, None), (33, 2023)])
+def test_a_database_extract_holds_exactly_the_rows_of_its_cut(spark, storable, database, output, week, year):
+    extract_database(spark, database, output, week, year)
     extracted = Sources.from_store(Store(spark, output))
     for table in DATABASE_TABLES:
         source = storable.read(table)
         is_cut = week is not None and "log_dt" in table.columns
-        assert_same_rows(extracted.read(table), through_week(source, week) if is_cut else source)
+        assert_same_rows(extracted.read(table), through_week(source, week, year) if is_cut else source)
 
 
 def test_a_database_table_with_other_columns_is_rejected(spark, database):
@@ -151,8 +177,20 @@ def test_a_database_table_with_other_columns_is_rejected(spark, database):
 def test_a_database_query_can_be_exported(spark, database, storable, output):
     exported = export_csv(database.query(spark, "SELECT COUNT(*) AS n FROM userinfo"), output)
     assert rows(exported) == [(storable.subscribers.count(),)]
+    divided = database.split_query(spark, "SELECT * FROM userinfo", by="subsr_id")
+    assert divided.rdd.getNumPartitions() == 3
+    assert rows(export_csv(divided, output)) == rows(storable.subscribers)
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     root = scratch.checkpoint_root(spark).removeprefix("file:")
     assert all(root in path for path in scratch.materialize(spark.range(3)).inputFiles())
+
+
+def test_a_step_releases_its_own_scratch_tables_and_no_others(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.releasing_scratch(spark):
+        passing = scratch.materialize(lasting).inputFiles()
+        assert all(files.exists(spark, path) for path in passing)
+    assert not any(files.exists(spark, path) for path in passing)
+    assert scratch.materialize(lasting).count() == 3

@@ -15,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewrec.operators.logs import log_events, watch_events
 from viewrec.plans import bundle, evaluation, explicit, extract, incremental, ingest, prepare, serving, training, weekly
+from viewrec.plans.feeds import publish_feeds
 from viewrec.plans.logistic import run_logistic_snapshot
+from viewrec.plans.promotion import promote_if_better
 from viewrec.queries.index import reports
 from viewrec.schemas import CLICKS, WATCHES, Table
 from viewrec.session import build_session
@@ -51,8 +53,11 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "train-genres": training.train_genre_model,
     "update-model": training.update_stored_model,
     "add-subscribers": training.add_new_subscribers,
+    "promote-model": promote_if_better,
     "publish-bundle": bundle.publish_stored_model,
     "publish-documents": serving.publish_list_documents,
+    "publish-feeds": publish_feeds,
+    "publish-audiences": serving.publish_target_audiences,
     "publish-titled-lists": serving.publish_titled_lists,
     "publish-discovery-lists": serving.publish_discovery_lists,
     "publish-refitted-lists": weekly.publish_refitted_lists,
@@ -72,6 +77,9 @@ _JOB_OPTIONS: dict[str, dict[str, Any]] = {
     "week": {"type": int, "help": "the last week of the cut"},
     "weeks": {"type": int, "nargs": "+", "help": "the weeks to take"},
     "first_week": {"type": int, "help": "the week of the first run; later runs follow the stored cursor"},
+    "year": {"type": int, "help": "the year of that week; without it, equal weeks of all years count as one"},
+    "logs_complete": {"action": "store_true", "help": "take the week even if the logs do not reach past it"},
+    "audience_size": {"type": int, "help": "the number of subscribers per programme"},
     "query": {"help": "Spark SQL over the source tables"},
     "subscriber": {"type": int, "help": "the subscriber's id"},
     "fraction": {"type": float, "help": "the share of ratings to hold out"},
@@ -105,7 +113,7 @@ def job_options(job: Callable, arguments: Namespace) -> dict[str, Any]:
 def _open_sources(spark: SparkSession, arguments: Namespace) -> Sources:
     sources = Sources.from_parquet(spark, arguments.sources)
     if arguments.landed:
-        logs = {log.name: landing.landed_log(spark, log, arguments.landed) for log in landing.LOGS}
+        logs = {log.name: landing.whole_log(spark, log, arguments.landed) for log in landing.LOGS}
         sources = sources.replacing(logs)
     for folder in arguments.stored:
         sources = sources.preferring(Store(spark, folder))
@@ -130,8 +138,10 @@ def _run_database_job(spark: SparkSession, arguments: Namespace) -> DataFrame:
     given = {key: value for key, value in credentials.items() if value}
     database = Database(arguments.url, given, arguments.connections)
     if arguments.query:
-        return extract.export_csv(database.query(spark, arguments.query), arguments.output)
-    return extract.extract_database(spark, database, arguments.output, arguments.week)
+        if not arguments.split_by:
+            raise ValueError("--query needs --split-by, so that its result is read over all connections")
+        return extract.export_csv(database.split_query(spark, arguments.query, arguments.split_by), arguments.output)
+    return extract.extract_database(spark, database, arguments.output, arguments.week, arguments.year)
 
 
 def _show_status(spark: SparkSession, arguments: Namespace) -> None:
@@ -193,6 +203,8 @@ def _add_database_job(add: AddCommand) -> None:
     selection = command.add_mutually_exclusive_group()
     selection.add_argument("--week", type=int, help="the last week of the logs to take")
     selection.add_argument("--query", help="export the result of this SQL as CSV instead")
+    command.add_argument("--split-by", help="a whole-number column of the query by which the reads are divided")
+    _add_option(command, "year", None)
 
 
 def _add_stream_jobs(add: AddCommand) -> None:

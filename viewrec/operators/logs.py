@@ -45,12 +45,11 @@ def _log_week(log: DataFrame) -> Column:
 def through_week(log: DataFrame, week: int, year: int | None = None) -> DataFrame:
     """The cumulative cut: dated rows of `week` or lower, in any year.
 
-    Naming a `year` keeps only that year, as a time range that files and databases can filter by.
+    With a `year`, it is all rows up to the end of that year's week, a bound that files and databases can filter by.
     """
-    cut = log.where(_log_week(log) <= week)
     if year is None:
-        return cut
-    return cut.where(_during(week_bounds(year, 0)[0].isoformat(), week_bounds(year, week)[1].isoformat()))
+        return log.where(_log_week(log) <= week)
+    return log.where(F.col("log_dt") <= F.lit(week_bounds(year, week)[1].isoformat()).cast("timestamp_ntz"))
 
 
 def single_week(log: DataFrame, week: int, year: int | None = None) -> DataFrame:
@@ -89,10 +88,10 @@ def click_events(clicks: DataFrame) -> DataFrame:
     return _events(clicks, False, rating=F.lit(None).cast("double"), titled=F.col("program_name").isNotNull())
 
 
-def log_events(watches: DataFrame, clicks: DataFrame, week: int | None = None) -> DataFrame:
+def log_events(watches: DataFrame, clicks: DataFrame, week: int | None = None, year: int | None = None) -> DataFrame:
     """The events of both logs: all of them, or the cumulative cut at `week`."""
     events = watch_events(watches).unionByName(click_events(clicks))
-    return events if week is None else through_week(events, week)
+    return events if week is None else through_week(events, week, year)
 
 
 def with_watch_ratios(watches: DataFrame) -> DataFrame:

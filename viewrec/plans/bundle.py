@@ -18,7 +18,10 @@ _TABLES = ("catalog", "subscribers", "seen_pairs")
 
 @dataclass(frozen=True)
 class Bundle:
-    """A model with the catalogue, subscriber list, seen pairs and metrics of the week it was published for."""
+    """A model with the catalogue, subscriber list, seen pairs and metrics of the week it was published for.
+
+    A model that was evaluated also has the `subscriber_metrics` whose means its ranking metrics are.
+    """
 
     model: FactorModel
     catalog: DataFrame
@@ -26,24 +29,30 @@ class Bundle:
     seen_pairs: DataFrame
     run_week: int
     metrics: dict[str, float | None] = field(default_factory=dict)
+    run_year: int | None = None
+    subscriber_metrics: DataFrame | None = None
 
     def publish(self, folder: str) -> None:
         """Replace the bundle in `folder` in one commit; until then the earlier bundle stays loadable."""
-        tables = {name: getattr(self, name) for name in _TABLES}
-        self.model.save(Store(self.catalog.sparkSession, folder), tables, run_week=self.run_week, metrics=self.metrics)
+        names = _TABLES if self.subscriber_metrics is None else (*_TABLES, "subscriber_metrics")
+        state = {"run_week": self.run_week, "run_year": self.run_year, "metrics": self.metrics, "bundled": names}
+        store = Store(self.catalog.sparkSession, folder)
+        self.model.save(store, {name: getattr(self, name) for name in names}, **state)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The bundle last published to `folder`; raises `IncompleteStoreError` if any part is missing."""
         store = Store(spark, folder)
-        store.verify(_TABLES)
-        return cls(FactorModel.load(store), *map(store.read, _TABLES), store.state["run_week"], store.state["metrics"])
+        names = store.state.get("bundled", _TABLES)
+        store.verify(names)
+        state = {name: store.state.get(name) for name in ("run_week", "run_year", "metrics")}
+        return cls(FactorModel.load(store), **{name: store.read(name) for name in names}, **state)
 
     def lists(self) -> DataFrame:
-        """The list of every subscriber in the bundle, among the model's programmes; nothing else is read."""
+        """Every bundled subscriber's list, among the model's programmes in the catalogue; nothing else is read."""
         listed = distinct_ids(self.subscribers, "subsr_id")
         seen = listed.join(histories(self.seen_pairs, F.lit(True)), "subsr_id", "left")
-        return Recommender(self.model).lists(seen)
+        return Recommender(self.model, self.model.programs.join(self.catalog, "program_id", "left_semi")).lists(seen)
 
     def inventory(self) -> DataFrame:
         """Each factor row with the `run_week`, its number of `seen_pairs`, and whether its id is `listed`."""
@@ -58,8 +67,8 @@ class Bundle:
         )
 
 
-def publish_stored_model(sources: Sources, output: str, week: int) -> None:
+def publish_stored_model(sources: Sources, output: str, week: int, year: int | None = None) -> None:
     """Publish the stored model as a bundle whose seen pairs are those watched through `week`."""
-    seen = pair_universe(through_week(watch_events(sources.watches), week).where(is_watched()))
+    seen = pair_universe(through_week(watch_events(sources.watches), week, year).where(is_watched()))
     model = FactorModel.from_sources(sources)
-    Bundle(model, valid_rows(sources.catalog), sources.subscribers, seen, week).publish(output)
+    Bundle(model, valid_rows(sources.catalog), sources.subscribers, seen, week, run_year=year).publish(output)

@@ -13,7 +13,13 @@ from viewrec.models.gradient import GradientLearner
 from viewrec.operators.holdout import mark_holdout, masked_pairs
 from viewrec.operators.logs import watch_events
 from viewrec.operators.matrices import histories, holdout_histories, next_week_histories
-from viewrec.operators.metrics import RANKING_METRICS, list_diversity, list_quality, quality_by_group
+from viewrec.operators.metrics import (
+    RANKING_METRICS,
+    list_diversity,
+    list_quality,
+    quality_by_group,
+    with_ranking_metrics,
+)
 from viewrec.operators.pairs import is_watched, pair_first_weeks
 from viewrec.operators.recommend import LIST_LENGTH, Recommender
 from viewrec.plans.prepare import ratings_table, source_events
@@ -28,12 +34,21 @@ SNAPSHOT_FILE = "metrics.json"
 
 @dataclass(frozen=True)
 class Assessment:
-    """A model fitted on all observed pairs, with the six rounded metrics and the pair counts behind them."""
+    """A model fitted on all observed pairs, with the six rounded metrics and the pair counts behind them.
+
+    `tested` holds the test subscribers' lists, with their `targets`, from the fit that did not see those.
+    """
 
     model: FactorModel
     observed_pairs: int
     test_pairs: int
     metrics: dict[str, float | None]
+    tested: DataFrame
+
+    def subscriber_metrics(self) -> DataFrame:
+        """Each test subscriber's number of `targets`, `recommended` programmes and four ranking metrics."""
+        figures = F.size("targets").cast("long").alias("targets"), F.col("program_ids").alias("recommended")
+        return with_ranking_metrics(self.tested).select("subsr_id", *figures, *RANKING_METRICS)
 
     def as_row(self, observed_name: str) -> DataFrame:
         """The counts and metrics as a one-row table; `observed_name` says what kind of pairs were observed."""
@@ -74,30 +89,41 @@ def _rounded(quality: DataFrame, metrics: Sequence[str], *counts: str) -> dict:
     return quality.select(*counts, *(round_metric(F.col(name)).alias(name) for name in metrics)).first().asDict()
 
 
+def _test_metrics(lists: DataFrame) -> dict:
+    return _rounded(list_quality(lists), [*RANKING_METRICS, "test_diversity"], "test_pairs")
+
+
+def _all_diversity(lists: DataFrame) -> dict:
+    return _rounded(list_diversity(lists).withColumnRenamed("diversity", "all_diversity"), ["all_diversity"])
+
+
 def evaluate_and_refit(pairs: DataFrame, observed: Column, subscribers: DataFrame, fit: Fit) -> Assessment:
     """Fit without a test quarter for five metrics, and afresh on everything for serving and `all_diversity`.
 
     The two fits do not depend on each other, so they run side by side over the stored table `pairs`.
     """
 
-    def evaluate() -> dict:
-        quality = list_quality(trial_lists(mark_holdout(pairs, observed), observed, fit))
-        return _rounded(quality, [*RANKING_METRICS, "test_diversity"], "test_pairs")
+    def evaluate() -> tuple[DataFrame, dict]:
+        lists = materialize(trial_lists(mark_holdout(pairs, observed), observed, fit).drop("scores"))
+        return lists, _test_metrics(lists)
 
     def refit() -> tuple[FactorModel, dict]:
         model = fit(pairs)
-        diversity = list_diversity(served_lists(model, pairs, observed, subscribers))
-        return model, _rounded(diversity.withColumnRenamed("diversity", "all_diversity"), ["all_diversity"])
+        return model, _all_diversity(served_lists(model, pairs, observed, subscribers))
 
-    tested, (model, overall), count = concurrently(pairs.sparkSession, [evaluate, refit, pairs.where(observed).count])
-    return Assessment(model, count, tested.pop("test_pairs"), tested | overall)
+    actions = [evaluate, refit, pairs.where(observed).count]
+    (lists, tested), (model, overall), count = concurrently(pairs.sparkSession, actions)
+    return Assessment(model, count, tested.pop("test_pairs"), tested | overall, lists)
 
 
 def publish_metrics_snapshot(sources: Sources, output: str) -> DataFrame:
     """Score the stored model on all six metrics, overwrite the dashboard's snapshot, and read it back."""
-    model = FactorModel.from_sources(sources)
-    assessment = evaluate_and_refit(ratings_table(sources), is_watched(), sources.subscribers, lambda _: model)
-    dashboard.write_snapshot(sources.spark, f"{output}/{SNAPSHOT_FILE}", assessment.metrics)
+    pairs = ratings_table(sources)
+    recommender, tested = holdout_setup(FactorModel.from_sources(sources), pairs, is_watched())
+    served = histories(pairs, is_watched()).join(sources.subscribers, "subsr_id", "left_semi")
+    measures = [lambda: _test_metrics(recommender.lists(tested)), lambda: _all_diversity(recommender.lists(served))]
+    of_tested, of_all = concurrently(sources.spark, measures)
+    dashboard.write_snapshot(sources.spark, f"{output}/{SNAPSHOT_FILE}", of_tested | of_all)
     return dashboard.read_snapshot(sources.spark, f"{output}/{SNAPSHOT_FILE}")
 
 
@@ -117,18 +143,26 @@ def track_stored_model(sources: Sources, output: str, weeks: Sequence[int]) -> D
     measured = dict(zip(cuts, concurrently(sources.spark, [partial(measure, week) for week in cuts])))
     for week in weeks:
         dashboard.MetricHistory(sources.spark, output).record(week, measured[week])
-    return dashboard.MetricHistory(sources.spark, output).read().drop("watched_pairs")
+    return dashboard.MetricHistory(sources.spark, output).read().select("run_week", "metric", "value")
 
 
 def backtest_stored_model(sources: Sources, first_week: int) -> DataFrame:
     """For every cut from `first_week` up: how well the stored model's lists foretold the next week's new pairs.
 
-    A random test set lets later viewing explain earlier viewing; this test only ever looks forward. Candidates
-    are the model's own programmes, and the columns are those of the popularity backtest, for comparison.
+    A random test set lets later viewing explain earlier viewing; this test only ever looks forward. It starts
+    no earlier than the cut that the model was trained on, and refuses a model that was trained on whole logs.
+    Candidates are the model's own programmes, and the columns are those of the popularity backtest.
     """
-    first_weeks = pair_first_weeks(watch_events(sources.watches).where(is_watched()))
-    lists = Recommender(FactorModel.from_sources(sources)).lists(next_week_histories(first_weeks, first_week))
-    return quality_by_group(lists, ["run_week"])
+    model, viewings = FactorModel.from_sources(sources), watch_events(sources.watches).where(is_watched())
+    if model.parameters and "cut" not in model.parameters:
+        raise ValueError("this model was trained on whole logs, so no week is new to it")
+    last_trained, year = model.parameters.get("cut", (0, None))
+    if year is not None:
+        # Earlier years are history, whatever their week numbers.
+        week = F.when(F.year("log_dt") == year, F.col("log_week")).otherwise(0)
+        viewings = viewings.where(F.year("log_dt") <= year).withColumn("log_week", week)
+    tested = next_week_histories(pair_first_weeks(viewings), max(first_week, last_trained))
+    return quality_by_group(Recommender(model).lists(tested), ["run_week"])
 
 
 def compare_learners(sources: Sources, learners: Sequence[GradientLearner]) -> DataFrame:

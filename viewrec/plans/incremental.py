@@ -10,20 +10,29 @@ from viewrec.operators.pairs import pair_totals
 from viewrec.plans.prepare import source_events
 from viewrec.schemas import PAIR
 from viewrec.sources import Sources, Store
-from viewrec.sources.keyed import TotalsTable
 
 _PAIR_TOTALS = {"rating": F.max, "watch_cnt": F.sum, "click_cnt": F.sum, "last_click": F.max}
 
 
 def merge_pair_totals(sources: Sources, output: str, weeks: Collection[int]) -> DataFrame:
-    """Add these weeks to the stored per-pair `totals` and return them. Weeks merged before are ignored."""
-    totals = TotalsTable(Store(sources.spark, output), "totals", PAIR, _PAIR_TOTALS)
-    merged = set(totals.store.state.get("merged_weeks", []))
-    new_weeks = sorted(set(weeks) - merged)
-    if new_weeks or not totals.exists:
-        added = pair_totals(source_events(sources).where(F.col("log_week").isin(new_weeks)))
-        totals.upsert(added.fillna(0, ["watch_cnt", "click_cnt"]), merged_weeks=sorted(merged.union(new_weeks)))
-    return totals.read()
+    """Merge these weeks into the stored per-pair `totals`, and return the totals over all merged weeks.
+
+    Each week is a segment that holds only the pairs it touches, and segments are added up when they are read.
+    A merge neither reads nor rewrites another week. A week that is given again replaces its own segment, so a
+    repeat changes nothing and rows that came late are taken in. A week without rows is not recorded as merged.
+    """
+    store = Store(sources.spark, output)
+    added = pair_totals(source_events(sources).where(F.col("log_week").isin(list(weeks))), "log_week")
+    change = store.change()
+    segments = added.fillna(0, ["watch_cnt", "click_cnt"]).drop("last_seen")
+    arrived = change.replace_parts("totals", segments, F.col("log_week"))
+    change.commit(merged_weeks=sorted({*store.state.get("merged_weeks", []), *arrived}))
+    return stored_pair_totals(store)
+
+
+def stored_pair_totals(store: Store) -> DataFrame:
+    """One row per pair of the table that `merge_pair_totals` keeps."""
+    return store.read("totals").groupBy(PAIR).agg(*(total(name).alias(name) for name, total in _PAIR_TOTALS.items()))
 
 
 def update_audience_summaries(sources: Sources, output: str, weeks: Collection[int] | None = None) -> DataFrame:

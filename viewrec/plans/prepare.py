@@ -13,14 +13,14 @@ from viewrec.sources import Sources, Store
 from viewrec.sources.scratch import materialize
 
 
-def source_events(sources: Sources, week: int | None = None) -> DataFrame:
+def source_events(sources: Sources, week: int | None = None, year: int | None = None) -> DataFrame:
     """The events of both source logs: all of them, or the cumulative cut at `week`."""
-    return log_events(sources.watches, sources.clicks, week)
+    return log_events(sources.watches, sources.clicks, week, year)
 
 
-def ratings_table(sources: Sources, week: int | None = None) -> DataFrame:
+def ratings_table(sources: Sources, week: int | None = None, year: int | None = None) -> DataFrame:
     """Every logged pair with its rating, computed once into a scratch table for the steps that share it."""
-    return materialize(pair_ratings(source_events(sources, week)))
+    return materialize(pair_ratings(source_events(sources, week, year)))
 
 
 def serving_tables(sources: Sources, ratings: DataFrame) -> dict[str, DataFrame]:
@@ -31,13 +31,13 @@ def serving_tables(sources: Sources, ratings: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def prepare_week(sources: Sources, output: str, week: int) -> DataFrame:
+def prepare_week(sources: Sources, output: str, week: int, year: int | None = None) -> DataFrame:
     """Replace the `ratings`, `catalog` and `subscribers` of a weekly cut in `output`; return the ratings."""
     change = Store(sources.spark, output).change()
-    change.replace("ratings", pair_ratings(source_events(sources, week)).select("*", watched_flag()))
+    change.replace("ratings", pair_ratings(source_events(sources, week, year)).select("*", watched_flag()))
     ratings = change.read("ratings")
     change.replace_all(serving_tables(sources, ratings))
-    change.commit(run_week=week)
+    change.commit(run_week=week, run_year=year)
     return ratings
 
 

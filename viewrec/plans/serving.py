@@ -12,21 +12,23 @@ from viewrec.operators.logs import distinct_ids, watch_events
 from viewrec.operators.matrices import histories
 from viewrec.operators.pairs import is_rated, is_watched, pair_first_weeks, watched_pairs
 from viewrec.operators.popularity import chart_lists, viewer_counts
-from viewrec.operators.recommend import Recommender, changed_entries, list_entries
+from viewrec.operators.recommend import Recommender, changed_entries, list_entries, target_audiences
 from viewrec.operators.subscribers import below_largest_logged
 from viewrec.plans.evaluation import served_lists
 from viewrec.plans.prepare import ratings_table, source_events
 from viewrec.session import concurrently
 from viewrec.sources import Sources, Store
+from viewrec.sources.feeds import Feed
 from viewrec.sources.list_documents import read_list_documents, write_list_documents
 from viewrec.sources.scratch import materialize, materialize_all
 
 FEW_VIEWERS = 3
+AUDIENCE_SIZE = 100
 
 
-def stored_model_lists(sources: Sources, seen: Column, week: int | None = None) -> DataFrame:
+def stored_model_lists(sources: Sources, seen: Column, week: int | None = None, year: int | None = None) -> DataFrame:
     """The stored model's list for every subscriber in the logs, or in their cut at `week`."""
-    events = source_events(sources, week)
+    events = source_events(sources, week, year)
     return Recommender(FactorModel.from_sources(sources), events).lists(histories(events, seen))
 
 
@@ -87,15 +89,27 @@ def publish_discovery_lists(sources: Sources, output: str, max_viewers: int = FE
 
 
 def publish_list_documents(sources: Sources, output: str) -> DataFrame:
-    """Replace the JSON `documents`, one line per subscriber, and return their entries as read back.
+    """Replace the JSON files in `output`, one line per subscriber, and return their entries as read back.
 
     A programme counts as seen here once it has any rating, even zero.
     """
+    Feed(sources.spark, output).replace(stored_model_lists(sources, is_rated()), write_list_documents)
+    return read_list_documents(sources.spark, [output])
+
+
+def publish_target_audiences(sources: Sources, output: str, audience_size: int = AUDIENCE_SIZE) -> DataFrame:
+    """Replace the `audiences` for campaigns: per catalogue programme, the listed subscribers likeliest to want it.
+
+    Only ids that the stored model knows take part, and nobody is chosen for a programme they have watched.
+    """
+    model = FactorModel.from_sources(sources)
+    programs = model.programs.join(valid_catalog(sources.catalog), "program_id", "left_semi")
+    listed = model.subscribers.select("subsr_id").join(sources.subscribers, "subsr_id", "left_semi")
+    watched = histories(watch_events(sources.watches).where(is_watched()), is_watched())
+    audiences = target_audiences(model, programs, listed.join(watched, "subsr_id", "left"), audience_size)
     store = Store(sources.spark, output)
-    change = store.change()
-    change.replace("documents", stored_model_lists(sources, is_rated()), writer=write_list_documents)
-    change.commit()
-    return read_list_documents(sources.spark, store.paths("documents"))
+    store.publish({"audiences": audiences})
+    return store.read("audiences")
 
 
 def publish_titled_lists(sources: Sources, output: str) -> DataFrame:

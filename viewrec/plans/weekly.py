@@ -13,9 +13,11 @@ from viewrec.operators.pairs import is_watched
 from viewrec.operators.recommend import list_entries
 from viewrec.operators.subscribers import below_largest_logged
 from viewrec.plans.bundle import Bundle
+from viewrec.plans.cursor import Cursor
 from viewrec.plans.evaluation import Assessment, evaluate_and_refit, served_lists
-from viewrec.plans.prepare import ratings_table, serving_tables
+from viewrec.plans.prepare import ratings_table, serving_tables, source_events
 from viewrec.schemas import PAIR
+from viewrec.session import concurrently
 from viewrec.sources import Sources, Store
 from viewrec.sources.dashboard import MetricHistory
 
@@ -32,12 +34,17 @@ class WeeklyJob:
     All state is in `output`. A week counts as finished only when its metrics are recorded, which is the
     last thing a run does, so a retry repeats an unfinished week and never skips or doubles one. Each cut is
     recomputed whole, because its test set depends on all its pairs and late rows must count.
+
+    With a `year`, a cut holds everything up to that year's week, and the cursor runs on into later years. A
+    week is taken only once the watch log reaches past it, unless `logs_complete` says that no more rows will come.
     """
 
     sources: Sources
     output: str
     first_week: int = FIRST_WEEK
     learner: GradientLearner = Warp()
+    year: int | None = None
+    logs_complete: bool = False
 
     def history(self) -> MetricHistory:
         """The metric history as it is stored now."""
@@ -47,43 +54,65 @@ class WeeklyJob:
         """The model bundle as it is stored now."""
         return Bundle.load(self.sources.spark, f"{self.output}/model")
 
-    def next_week(self) -> int:
+    def next_week(self) -> Cursor:
         """The week that the next run takes."""
-        return self.history().next_week(self.first_week)
-
-    def publish_model(self, week: int) -> Assessment:
-        """Evaluate and refit the model on the cut at `week` and replace the bundle; the cursor stays."""
-        ratings = ratings_table(self.sources, week)
+        if (last := self.history().last_finished()) is None:
+            return Cursor(self.first_week, self.year)
+        week, year = last
+        return Cursor(week, year or self.year).following()
+
+    def publish_model(self, cursor: Cursor) -> Assessment:
+        """Evaluate and refit the model on the cut at `cursor` and replace the bundle; the stored cursor stays."""
+        ratings = ratings_table(self.sources, *cursor)
         tables = serving_tables(self.sources, ratings)
         fit = partial(fit_ranking, observed=is_watched(), learner=self.learner)
         result = evaluate_and_refit(ratings, is_watched(), tables["subscribers"], fit)
-        seen = ratings.where(is_watched()).select(PAIR)
-        bundle = Bundle(result.model, **tables, seen_pairs=seen, run_week=week, metrics=result.metrics)
-        bundle.publish(f"{self.output}/model")
+        Bundle(
+            result.model.trained_through(*cursor),
+            **tables,
+            seen_pairs=ratings.where(is_watched()).select(PAIR),
+            run_week=cursor.week,
+            run_year=cursor.year,
+            metrics=result.metrics,
+            subscriber_metrics=result.subscriber_metrics(),
+        ).publish(f"{self.output}/model")
         return result
 
-    def run(self) -> DataFrame:
-        """Finish the next week and return one row: `run_week`, its pair counts and its six metrics."""
-        week = self.next_week()
-        logger.info("starting week %d", week)
-        result = self.publish_model(week)
-        self.history().record(week, result.metrics, result.observed_pairs)
-        logger.info("finished week %d with %d watched pairs: %s", week, result.observed_pairs, result.metrics)
-        return result.as_row("watched_pairs").select(F.lit(week).alias("run_week"), "*")
+    def run(self, cursor: Cursor | None = None) -> DataFrame:
+        """Finish the given or else the next week; return one row: `run_week`, its pair counts and its six metrics."""
+        cursor = cursor or self.next_week()
+        if not self.logs_complete:
+            cursor.require_arrived(self.sources.watches)
+        logger.info("starting %s", cursor)
+        actions = [partial(self.publish_model, cursor), source_events(self.sources, *cursor).count]
+        result, log_rows = concurrently(self.sources.spark, actions)
+        sizes = {"log_rows": log_rows, "watched_pairs": result.observed_pairs}
+        self.history().record(cursor.week, result.metrics, cursor.year, **sizes)
+        logger.info("finished %s with %s: %s", cursor, sizes, result.metrics)
+        return result.as_row("watched_pairs").select(F.lit(cursor.week).alias("run_week"), "*")
 
 
 def run_weekly(
-    sources: Sources, output: str, first_week: int = FIRST_WEEK, learner: GradientLearner = Warp()
+    sources: Sources,
+    output: str,
+    first_week: int = FIRST_WEEK,
+    learner: GradientLearner = Warp(),
+    week: int | None = None,
+    year: int | None = None,
+    logs_complete: bool = False,
 ) -> DataFrame:
-    """Take the next week: evaluate and refit the ranking model, and publish it with its metrics."""
-    return WeeklyJob(sources, output, first_week, learner).run()
+    """Take the next week, or the given one: evaluate and refit the ranking model, and publish it with its metrics."""
+    job = WeeklyJob(sources, output, first_week, learner, year, logs_complete)
+    return job.run(None if week is None else Cursor(week, year))
 
 
-def publish_refitted_lists(sources: Sources, output: str, week: int, learner: GradientLearner = Warp()) -> DataFrame:
+def publish_refitted_lists(
+    sources: Sources, output: str, week: int, year: int | None = None, learner: GradientLearner = Warp()
+) -> DataFrame:
     """Fit the whole cut at `week` and replace the stored `lists` of its eligible subscribers."""
-    ratings = ratings_table(sources, week)
+    ratings = ratings_table(sources, week, year)
     model = fit_ranking(ratings, is_watched(), learner)
     lists = served_lists(model, ratings, is_watched(), below_largest_logged(sources.subscribers, ratings))
     store = Store(sources.spark, output)
-    store.publish({"lists": list_entries(lists)}, run_week=week)
+    store.publish({"lists": list_entries(lists)}, run_week=week, run_year=year)
     return store.read("lists")

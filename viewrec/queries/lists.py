@@ -68,6 +68,11 @@ def titled_lists_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.publish_titled_lists(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "lists"))
 
 
+def program_target_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For campaigns: each catalogue programme's hundred best-scoring subscribers who have not watched it."""
+    return serving.publish_target_audiences(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "audiences"))
+
+
 def bundle_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed subscriber's top ten, served from a published bundle without reading the logs again."""
     output = scratch_folder(spark, "bundle")

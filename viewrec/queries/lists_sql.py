@@ -73,7 +73,8 @@ TITLED_LISTS = statement(
     "SELECT subsr_id, rank, program_id, program_name, source, score FROM lists JOIN titles USING (program_id)",
 )
 
-BUNDLE_LISTS = statement(FIRST_CUT, model_lists(audience=_LISTED, candidates="program_factors"), _ENTRIES)
+_CATALOGUED = "(FROM program_factors WHERE program_id IN (SELECT program_id FROM vodinfo WHERE e_bool = 0))"
+BUNDLE_LISTS = statement(FIRST_CUT, model_lists(audience=_LISTED, candidates=_CATALOGUED), _ENTRIES)
 
 BIAS_BASELINE_LISTS = statement(
     logs(),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewrec.plans import ingest
 from viewrec.plans.bundle import Bundle, publish_stored_model
 from viewrec.plans.extract import WeekExtractJob, export_query
+from viewrec.plans.feeds import FeedJob
 from viewrec.plans.incremental import merge_pair_totals
 from viewrec.plans.weekly import FIRST_WEEK
 from viewrec.schemas import PAIR
@@ -16,7 +17,7 @@ VALID_WATCH_ROWS = "SELECT * FROM vods_sumut WHERE e_bool = 0"
 
 def week_cursor_extract_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of three weekly extracts, of which the second stops after writing and is started again."""
-    job = WeekExtractJob(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "weeks"))
+    job = WeekExtractJob(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "weeks"), logs_complete=True)
     job.run()
     job.write_next_week()
     job.run()
@@ -28,6 +29,15 @@ def query_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_query(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "csv"), VALID_WATCH_ROWS)
 
 
+def consumer_feed_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What outside readers find in both feeds after two weekly runs and a third that stops before publishing."""
+    job = FeedJob(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "csv"), scratch_folder(spark, "json"))
+    job.run(FIRST_WEEK)
+    job.run(FIRST_WEEK + 1)
+    job.write(FIRST_WEEK + 2)
+    return job.contents()
+
+
 def watch_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered text lines and return each with its status and typed values."""
     return ingest.ingest_lines(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "ingested"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrec.functions.times import LAST_WEEK
 from viewrec.models import FactorModel, Logistic, Warp
 from viewrec.models.biases import fit_biases
 from viewrec.models.least_squares import fold_in
@@ -10,31 +11,59 @@ from viewrec.operators.logs import watch_events
 from viewrec.operators.pairs import rated_pairs, watched_pairs
 from viewrec.operators.recommend import list_entries
 from viewrec.plans import explicit, training, weekly
+from viewrec.plans.cursor import Cursor
 from viewrec.plans.evaluation import compare_learners
 from viewrec.plans.logistic import run_logistic_snapshot
+from viewrec.plans.promotion import promote_if_better
 from viewrec.plans.serving import discovery_lists
 from viewrec.queries.lists import SAMPLE_SUBSCRIBER
 from viewrec.sources import Sources, Store
 from viewrec.sources.scratch import scratch_folder
 
 BIAS_PASSES = 10
+FIRST_YEAR = 2023
+
+
+def _weekly_job(spark: SparkSession, data_dir: str) -> weekly.WeeklyJob:
+    return weekly.WeeklyJob(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "weekly"), logs_complete=True)
 
 
 def weekly_warp_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run of the weekly job: evaluate and refit the ranking model, publish it and its metrics."""
-    return weekly.run_weekly(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "weekly"))
+    return _weekly_job(spark, data_dir).run()
 
 
 def weekly_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of three weekly runs, of which the second stops after storing its model and is started again."""
-    job = weekly.WeeklyJob(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "weekly"))
+    job = _weekly_job(spark, data_dir)
     job.run()
     job.publish_model(job.next_week())
     job.run()
     job.run()
+    return job.history().read().drop("run_year", "log_rows")
+
+
+def year_rollover_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the weekly job's first week, its year's last week, and the week that it then takes by itself."""
+    job = _weekly_job(spark, data_dir)
+    job.run(Cursor(weekly.FIRST_WEEK, FIRST_YEAR))
+    job.run(Cursor(LAST_WEEK, FIRST_YEAR))
+    job.run()
     return job.history().read()
 
 
+def trained_subscriber_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test subscriber's list and ranking metrics, as the weekly job stores them with its model."""
+    job = _weekly_job(spark, data_dir)
+    job.run()
+    return job.bundle().subscriber_metrics
+
+
+def model_promotion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model of the first weekly cut foretells the next week better than the stored one, and replaces it."""
+    return promote_if_better(Sources.from_parquet(spark, data_dir), scratch_folder(spark, "model"), weekly.FIRST_WEEK)
+
+
 def warp_refit_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible subscribers' lists from a ranking model fitted on the whole first weekly cut."""
     sources = Sources.from_parquet(spark, data_dir)

@@ -32,4 +32,4 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Read files written by `write_csv`; a damaged record is an error, not a row of nulls."""
-    return spark.read.options(**DIALECT).csv(paths, schema, multiLine=True, mode="FAILFAST")
+    return spark.read.options(**DIALECT).csv(paths, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)

@@ -23,7 +23,14 @@ SERIES_START = "2023.08.01"
 Metrics = Mapping[str, float | None]
 
 _POINT = pa.schema(
-    {"run_week": pa.int32(), "metric": pa.string(), "watched_pairs": pa.int64(), "value": pa.float64()}
+    {
+        "run_year": pa.int32(),
+        "run_week": pa.int32(),
+        "metric": pa.string(),
+        "log_rows": pa.int64(),
+        "watched_pairs": pa.int64(),
+        "value": pa.float64(),
+    }
 )
 
 
@@ -40,7 +47,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 class MetricHistory:
-    """One point per week and metric, kept in a store and mirrored to one series document per metric.
+    """One point per year, week and metric, kept in a store and mirrored to one series document per metric.
 
     The history also serves as the week cursor: a week is finished once its points are committed. At six
     numbers a week it is small enough to live in the commit itself. Series documents that are already in the
@@ -55,24 +62,24 @@ class MetricHistory:
     def _points(self) -> list[dict]:
         return self._store.state.get("points", [])
 
-    def next_week(self, first_week: int) -> int:
-        """The week after the last finished one, or `first_week` while there is none."""
-        return max((point["run_week"] + 1 for point in self._points), default=first_week)
+    def last_finished(self) -> tuple[int, int | None] | None:
+        """The latest recorded week and its year, if there is one."""
+        return (self._points[-1]["run_week"], self._points[-1].get("run_year")) if self._points else None
 
-    def record(self, run_week: int, metrics: Metrics, watched_pairs: int | None = None) -> None:
-        """Add a week's points, replacing any it already has.
+    def record(self, run_week: int, metrics: Metrics, run_year: int | None = None, **sizes: int) -> None:
+        """Add a week's points, replacing any it already has; `sizes` may give `log_rows` and `watched_pairs`.
 
         The documents are rebuilt from the committed points and the commit comes last, so a run that
         stops in between is repeated and still leaves one point per week.
         """
         if "inherited" not in self._store.state:
             self._store.change().commit(inherited=self._existing_series())
-        points = [point for point in self._points if point["run_week"] != run_week]
+        points = [old for old in self._points if (old["run_week"], old.get("run_year")) != (run_week, run_year)]
         points += [
-            {"run_week": run_week, "metric": METRIC_NAMES[column], "watched_pairs": watched_pairs, "value": value}
+            {"run_year": run_year, "run_week": run_week, "metric": METRIC_NAMES[column], "value": value} | sizes
             for column, value in metrics.items()
         ]
-        points.sort(key=lambda point: point["run_week"])
+        points.sort(key=lambda point: (point.get("run_year") or 0, point["run_week"]))
         for name in dict.fromkeys(point["metric"] for point in points):
             values = [[point["value"]] for point in points if point["metric"] == name]
             series = {
@@ -83,7 +90,7 @@ class MetricHistory:
         self._store.change().commit(points=points)
 
     def read(self) -> DataFrame:
-        """The committed points: `run_week`, `metric`, `watched_pairs`, `value`."""
+        """The committed points: `run_year`, `run_week`, `metric`, `log_rows`, `watched_pairs`, `value`."""
         return self._store.spark.createDataFrame(pa.Table.from_pylist(self._points, _POINT))
 
     def _series_path(self, name: str) -> str:

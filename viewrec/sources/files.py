@@ -1,6 +1,8 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -59,6 +61,16 @@ def _rename_over(spark: SparkSession, draft, location) -> None:
     contexts.getFileContext(location.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, location, options)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a path that is not taken yet, within one file system."""
+    (file_system, origin), (_, location) = _open(spark, source), _open(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(origin, location):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*", last: int | None = None) -> list[str]:
     """The names in a folder that match a glob pattern, ascending; only the `last` few, if given."""
     file_system, location = _open(spark, f"{folder}/{pattern}")
@@ -81,3 +93,15 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def transient_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new, uniquely named folder under `parent` that is removed again at the end of a `with` block."""
+    path = f"{parent}/{prefix}-{uuid4().hex}"
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

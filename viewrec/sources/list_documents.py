@@ -41,9 +41,14 @@ def write_list_document(single_list: DataFrame, path: str) -> None:
     files.write_json(single_list.sparkSession, path, json.loads(text))
 
 
+def read_documents(spark: SparkSession, paths: list[str], one_per_file: bool = False) -> DataFrame:
+    """Every document under these paths; a damaged one is an error."""
+    return spark.read.json(paths, DOCUMENT_SCHEMA, multiLine=one_per_file, mode="FAILFAST", recursiveFileLookup=True)
+
+
 def read_list_documents(spark: SparkSession, paths: list[str], one_per_file: bool = False) -> DataFrame:
     """The entries of written documents: `subsr_id`, `list_index`, `program_id`, `pred_rating`."""
-    documents = spark.read.json(paths, DOCUMENT_SCHEMA, multiLine=one_per_file, mode="FAILFAST")
+    documents = read_documents(spark, paths, one_per_file)
     return documents.select("subsr_id", F.inline(F.arrays_zip("index", "data"))).select(
         "subsr_id",
         F.col("index").alias("list_index"),

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from uuid import uuid4
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from viewrec.session import concurrently
 from viewrec.sources import files
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -31,7 +34,18 @@ def _session_folder(spark: SparkSession, root: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared checkpoint folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, checkpoint_root(spark))}/{label}-{uuid4().hex}"
+    return f"{_step_folder.get() or _session_folder(spark, checkpoint_root(spark))}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that this thread makes in a `with` block at its end, for applications that never end."""
+    with files.transient_folder(spark, _session_folder(spark, checkpoint_root(spark)), "step") as folder:
+        before = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(before)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

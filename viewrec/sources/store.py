@@ -144,14 +144,15 @@ class Change:
         """Add the rows of `frame` to the table."""
         self.replace(table, frame, keep=self.store.segments(table))
 
-    def replace_parts(self, table: str, frame: DataFrame, by: Column) -> None:
-        """Replace the partitions for which `frame` has rows. `by` is a non-null integer expression."""
+    def replace_parts(self, table: str, frame: DataFrame, by: Column) -> list[int]:
+        """Replace the partitions for which `frame` has rows, and name them. `by` is a non-null integer expression."""
         folder = self._new_folder(table)
         path = f"{self.store.root}/{folder}"
         frame.withColumn("part", by).hint("rebalance", "part").write.partitionBy("part").parquet(path)
         parts = [int(name.removeprefix("part=")) for name in files.list_names(self.store.spark, path, "part=*")]
         kept = [segment for segment in self.store.segments(table) if segment.part not in parts]
         self._stage(table, frame.schema, kept + [self._segment(f"{folder}/part={part}", part) for part in parts])
+        return parts
 
     def commit(self, **state: Any) -> None:
         """Make the writes visible; raises `FileExistsError` if another writer committed in the meantime."""

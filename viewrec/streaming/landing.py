@@ -1,7 +1,7 @@
 """Landing arriving log rows, each exactly once, in a layout from which weekly cuts are cheap to read.
 
-    <output>/<log name>/status=ok/log_week=<week>/    the log itself
-    <output>/<log name>/status=<reason>/              its quarantine
+    <output>/<log name>/status=ok/log_week=<week>/          the log itself
+    <output>/<log name>/status=<reason>/log_week=<week>/    its quarantine
 """
 
 from functools import reduce
@@ -32,8 +32,7 @@ def row_status() -> Column:
 
 def start_landing(rows: DataFrame, log: Table, output: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream of log rows, unchanged and without a shuffle, to the log or its quarantine."""
-    judged = rows.withColumn("status", row_status())
-    placed = judged.withColumn("log_week", F.when(F.col("status") == OK, sunday_week("log_dt")))
+    placed = rows.withColumns({"status": row_status(), "log_week": sunday_week("log_dt")})
     writer = placed.writeStream.format("parquet").partitionBy("status", "log_week")
     return triggered(writer, f"{output}/_checkpoints/{log.name}", interval).start(f"{output}/{log.name}")
 
@@ -43,8 +42,13 @@ def _all_rows(spark: SparkSession, log: Table, output: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{output}/{log.name}")
 
 
+def whole_log(spark: SparkSession, log: Table, output: str) -> DataFrame:
+    """Every row that has arrived, with the partition column `log_week`; it can stand in for the source table."""
+    return _all_rows(spark, log, output).drop("status")
+
+
 def landed_log(spark: SparkSession, log: Table, output: str) -> DataFrame:
-    """The usable rows, with the partition column `log_week`; pass them to `Sources.replacing`."""
+    """The usable, dated rows, with the partition column `log_week`."""
     return _all_rows(spark, log, output).where(F.col("status") == OK).drop("status")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewrec.schemas import Table
 from viewrec.sources.keyed import KeyedTable
+from viewrec.sources.scratch import releasing_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +53,8 @@ def upsert_batches(
     def apply(batch: DataFrame, number: int) -> None:
         applied = table.store.state.get("last_batch", -1)
         if number == applied + 1:
-            table.upsert(to_rows(batch), last_batch=number)
+            with releasing_scratch(updates.sparkSession):
+                table.upsert(to_rows(batch), last_batch=number)
         elif number == applied:
             logger.info("batch %d is already in %s", number, table.name)
             batch.count()
