@@ -13,7 +13,7 @@ from tests.llm.corpus import bag, lowest_reachable, odd_rows, prose, table, with
 from viewrec.llm.components import EDGES, connected_components
 from viewrec.llm.embedding_dedup import Hyperplanes, near_duplicate_vectors
 from viewrec.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_groups
-from viewrec.llm.tiles import TILE, bucket_tiles
+from viewrec.llm.tiles import TILE, bucket_tiles, tiles_around_crowds
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -27,8 +27,8 @@ def plain_fingerprint(text):
 
 def plain_groups(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
-    roots = lowest_reachable(prints, (pair for pair in combinations(set(prints), 2) if (pair[0] ^ pair[1]).bit_count() <= 4))
-    ids = {}
+    links = (pair for pair in combinations(set(prints), 2) if (pair[0] ^ pair[1]).bit_count() <= 4)
+    roots, ids = lowest_reachable(prints, links), {}
     for (doc_id, _), value in zip(rows, prints):
         ids.setdefault(roots[value], set()).add(doc_id)
     return [(row[0], value, min(ids[roots[value]] - {None}, default=None)) for row, value in zip(rows, prints)]
@@ -78,6 +78,14 @@ def test_a_crowded_bucket_is_divided_into_small_tiles_in_which_every_pair_meets(
     assert len({pair for tile in tiles for pair in combinations(sorted(tile), 2)}) == math.comb(200, 2)
 
 
+def test_a_crowd_meets_the_other_rows_of_its_bucket_but_not_itself(spark):
+    node, crowd = F.col("id").alias("node"), F.when(F.col("id") >= 10, 1).alias("crowd")
+    members = spark.range(2010).select(node, crowd, F.lit(0).alias("table"), F.lit(5).alias("bucket"))
+    tiles = [row[-1] for row in tiles_around_crowds(members, 20).groupBy(*TILE).agg(F.collect_list("node")).collect()]
+    assert all(set(range(10)) <= set(tile) and len(tile) < 55 for tile in tiles)
+    assert sorted(node for tile in tiles for node in tile if node >= 10) == list(range(10, 2010))
+
+
 def test_components_of_a_long_path_a_hub_and_loose_edges(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     random = np.random.default_rng(0)
@@ -101,7 +109,7 @@ def test_vector_links_are_those_of_all_pairs(spark, block_rows):
     random = np.random.default_rng(1)
     centres = random.normal(size=(30, 24))
     around_the_threshold = np.repeat(centres, 6, axis=0) + 0.33 * random.normal(size=(180, 24))
-    crowd = centres[0] + 0.05 * random.normal(size=(120, 24))
+    crowd = centres[0] + np.repeat([0.05, 0.2], 90)[:, None] * random.normal(size=(180, 24))
     vectors = random.permutation(np.vstack([around_the_threshold, crowd, *[centres[1]] * 40, 3 * centres[1]]))
     embeddings = with_clashing_columns(table(spark, list(enumerate(vectors.tolist())), VECTORS), "vector", "node")
     found = near_duplicate_vectors(embeddings, miss_rate=1e-7, block_rows=block_rows)

@@ -1,8 +1,14 @@
-"""Near-duplicate vectors: random-hyperplane hashing proposes pairs, exact cosines confirm them (Charikar 2002)."""
+"""Near-duplicate vectors: random-hyperplane hashing proposes pairs, exact cosines confirm them (Charikar 2002).
+
+Masses of copies are settled without comparing their members with each other. Equal vectors become one node.
+Vectors within half the linking angle of one direction form a *crowd*, in which every two are linked by the
+triangle inequality.
+"""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Self
 
 import numpy as np
@@ -12,13 +18,15 @@ from pyspark.sql import functions as F
 
 from viewrec.functions.batches import from_matrix, to_matrix, to_vector
 from viewrec.llm.components import EDGES, Forest, connected_components
-from viewrec.llm.tiles import BLOCK_ROWS, TILE, bucket_tiles, tile_bounds, whole_groups
+from viewrec.llm.tiles import BLOCK_ROWS, TILE, tile_bounds, tiles_around_crowds, whole_groups
 from viewrec.sources.scratch import materialize
 
 MIN_COSINE = 0.9
 MISS_RATE = 0.001
 BUCKET_ROWS = 256
 MIN_BITS = 4
+MAX_CROWDS = 256
+SAMPLES_PER_CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -62,11 +70,57 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _directions(vectors: pa.Array) -> np.ndarray:
+    matrix = _scaled(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _crowd_centres(hashed: DataFrame, block_rows: int) -> list[np.ndarray]:
+    """The median direction of a few members of each of the first table's fullest buckets.
+
+    A crowd that this misses is only slower to settle, because its members are then compared in tiles.
+    """
+    first = hashed.select("node", "vector", F.col("buckets")[0].alias("bucket"))
+    full = first.groupBy("bucket").count().where(F.col("count") > block_rows)
+    fullest = F.broadcast(full.orderBy(F.desc("count"), "bucket").limit(MAX_CROWDS))
+    slots = first.join(fullest, "bucket").groupBy("count", "bucket", F.pmod(F.hash("node"), F.lit(SAMPLES_PER_CROWD)))
+    samples = sorted(slots.agg(F.min_by("vector", F.xxhash64("node")).alias("vector")).collect(), reverse=True)
+    members = ([row.vector for row in rows] for _, rows in groupby(samples, lambda row: row.bucket))
+    medians = (np.median(_directions(pa.array(vectors)), axis=0) for vectors in members)
+    return [median / np.linalg.norm(median) for median in medians if median.any()]
+
+
+def _with_crowds(hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    """Each vector with its `crowd`: the number of the first centre within half the linking angle, or null."""
+    centres, reach = _crowd_centres(hashed, block_rows), math.cos(math.acos(min_cosine) / 2) + 1e-9
+    if not centres:
+        return hashed.withColumn("crowd", F.lit(None).cast("bigint"))
+
+    def assign(vectors: pa.Array) -> pa.Array:
+        widths, crowds = to_vector(vectors.value_lengths()), np.full(len(vectors), -1)
+        for width in {len(centre) for centre in centres} & set(widths.tolist()):
+            numbers = np.flatnonzero([len(centre) == width for centre in centres])
+            rows = np.flatnonzero(widths == width)
+            near = _directions(vectors.take(rows)) @ np.column_stack([centres[number] for number in numbers]) >= reach
+            crowds[rows] = np.where(near.any(axis=1), numbers[near.argmax(axis=1)], -1)
+        return pa.array(crowds, mask=crowds < 0)
+
+    return materialize(hashed.withColumn("crowd", F.arrow_udf(assign, "bigint")("vector")))
+
+
+def _links_within_crowds(hashed: DataFrame) -> DataFrame:
+    crowds = hashed.groupBy("crowd").agg(F.min("node").alias("parent"), F.sum("copies").alias("members"))
+    others = (F.col("members") - F.col("copies")).alias("links")
+    return hashed.join(F.broadcast(crowds), "crowd").select("node", "parent", others)
+
+
 def _new_links(tile: pa.RecordBatch, second: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's pairs of rows that reach the cosine and shared no bucket in an earlier table."""
+    """The tile's pairs of rows that reach the cosine and share neither a crowd nor a bucket of an earlier table."""
     vectors = _scaled(tile["vector"])
     norms, first = np.linalg.norm(vectors, axis=1), slice(second or None)
     close = vectors[first] @ vectors[second:].T / np.outer(norms[first], norms[second:]) >= min_cosine
+    crowds = to_vector(tile["crowd"].cast(pa.float64()))
+    close &= crowds[first, None] != crowds[second:]
     left, right = np.nonzero(close if second else np.triu(close, 1))
     right += second
     for buckets in to_matrix(tile["earlier"], dtype=np.int64).T if len(left) else ():
@@ -75,10 +129,9 @@ def _new_links(tile: pa.RecordBatch, second: int, min_cosine: float) -> tuple[np
     return left, right
 
 
-def _verified(distinct: DataFrame, planes: Hyperplanes, min_cosine: float, block_rows: int) -> DataFrame:
+def _links_in_buckets(hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """Partial results per `node`: how many vectors it `links` to, and a `parent` that it can reach."""
-    hashed = distinct.withColumn("buckets", F.arrow_udf(lambda rows: planes.buckets(rows), "array<bigint>")("vector"))
-    members = materialize(hashed).select("*", F.posexplode("buckets").alias("table", "bucket"))
+    members = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
     members = members.withColumn("earlier", F.slice("buckets", 1, F.col("table"))).drop("buckets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +146,7 @@ def _verified(distinct: DataFrame, planes: Hyperplanes, min_cosine: float, block
             found = {"node": forest.nodes, "parent": forest.nodes[forest.roots], "links": links}
             yield pa.record_batch(found).filter(links > 0)
 
-    return bucket_tiles(members, block_rows).mapInArrow(compare, f"{EDGES}, links bigint")
+    return tiles_around_crowds(members, block_rows).mapInArrow(compare, f"{EDGES}, links bigint")
 
 
 def near_duplicate_vectors(
@@ -106,7 +159,7 @@ def near_duplicate_vectors(
     """One row per `vec_id`: its `n_links`, the smallest id it can reach as `component_id`, and `kept` for that one.
 
     No pair below `min_cosine` is linked. A pair exactly at it is missed with probability `miss_rate`, and
-    closer ones far less often. Equal vectors are compared once, on behalf of all their copies.
+    closer ones far less often.
 
     An `embedding` that is null, empty or zero, or holds a null or non-finite component, links with nothing,
     and so does a row without an id. Vectors of different lengths do not link. Rows that share an id count
@@ -118,7 +171,9 @@ def near_duplicate_vectors(
     equal = vectors.where(F.col("vector").isNotNull()).groupBy("vector")
     distinct = materialize(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     planes = Hyperplanes.for_corpus(distinct.count(), min_cosine, miss_rate, seed)
-    verified = materialize(_verified(distinct, planes, min_cosine, block_rows))
+    buckets = F.arrow_udf(lambda rows: planes.buckets(rows), "array<bigint>")("vector")
+    hashed = _with_crowds(materialize(distinct.withColumn("buckets", buckets)), min_cosine, block_rows)
+    verified = materialize(_links_in_buckets(hashed, min_cosine, block_rows).union(_links_within_crowds(hashed)))
     roots = connected_components(verified.where(F.col("node") != F.col("parent")).select("node", "parent"))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "node", "left").join(roots, "node", "left")

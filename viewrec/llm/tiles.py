@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.functions.batches import to_vector
@@ -16,7 +16,15 @@ from viewrec.sources.scratch import materialize
 
 BLOCK_ROWS = 1024
 
-TILE = ("table", "bucket", "first_block", "second_block")
+_BUCKET = ["table", "bucket"]
+TILE = (*_BUCKET, "first_block", "second_block")
+
+
+def _dealt(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Each row in the tiles of its `block` with the blocks numbered below `partners`."""
+    copies = members.where(partners > 0).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tile = {"first_block": F.least(block, "other"), "second_block": F.greatest(block, "other"), "block": block}
+    return copies.withColumns(tile).drop("layout", "other").repartition(*TILE).sortWithinPartitions(*TILE, "block")
 
 
 def bucket_tiles(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -24,12 +32,32 @@ def bucket_tiles(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
     Rows that are alone in their bucket have nothing to meet and are left out.
     """
-    sizes = members.groupBy("table", "bucket").count().where(F.col("count") > 1)
-    shared = materialize(sizes.select("table", "bucket", F.ceil(F.col("count") / block_rows).alias("blocks")))
-    blocked = members.join(shared, ["table", "bucket"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    copies = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = copies.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-    return tiled.drop("blocks", "other").repartition(*TILE).sortWithinPartitions(*TILE, "block")
+    sizes = members.groupBy(_BUCKET).count().where(F.col("count") > 1)
+    layout = F.struct(F.ceil(F.col("count") / block_rows).alias("blocks")).alias("layout")
+    shared, blocks = materialize(sizes.select(*_BUCKET, layout)), F.col("layout.blocks")
+    return _dealt(members.join(shared, _BUCKET), F.pmod(F.xxhash64("node"), blocks), blocks)
+
+
+def tiles_around_crowds(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Like `bucket_tiles`, for rows that need not meet if they have the same non-null `crowd`.
+
+    A full bucket's largest crowd gets blocks of its own, which meet only the blocks of the other rows. The
+    work for a crowd then grows with its size and not with the square of it.
+    """
+    crowd = F.when(F.col("crowd").isNotNull(), F.struct("count", "crowd"))
+    sizes = members.groupBy(*_BUCKET, "crowd").count().groupBy(_BUCKET)
+    full = sizes.agg(F.sum("count").alias("rows"), F.max(crowd).alias("largest")).where(F.col("rows") > block_rows)
+    inside = F.coalesce("largest.count", F.lit(0))
+    layout = F.struct(
+        "largest.crowd",
+        F.ceil(inside / block_rows).alias("inner_blocks"),
+        F.ceil((F.col("rows") - inside) / block_rows).alias("outer_blocks"),
+    )
+    laid_out = members.join(materialize(full.select(*_BUCKET, layout.alias("layout"))), _BUCKET, "left")
+    inner, outer = F.coalesce("layout.inner_blocks", F.lit(0)), F.coalesce("layout.outer_blocks", F.lit(1))
+    is_inside, draw = F.col("crowd") == F.col("layout.crowd"), F.xxhash64("node")
+    block = F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    return _dealt(laid_out, block, F.when(is_inside, outer).otherwise(outer + inner))
 
 
 def _group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
