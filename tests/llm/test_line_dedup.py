@@ -12,9 +12,8 @@ PASSAGE = "This long sentence was pasted into the middle of a line. "
 
 
 def cleaned(documents, **options):
-    return {
-        row.doc_id: (row.text, list(map(tuple, row.removed))) for row in remove_repeated_units(documents, **options).collect()
-    }
+    result = remove_repeated_units(documents, **options).collect()
+    return {row.doc_id: (row.text, list(map(tuple, row.removed))) for row in result}
 
 
 def test_the_earliest_occurrence_stays_and_offsets_point_into_the_original(spark):

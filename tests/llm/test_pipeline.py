@@ -27,7 +27,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, output):
     documents = {tuple(row.values()) for row in sample_rows(medium_dir, "documents")}
     assert set(bag(mixed)) < set(bag(clean)) < set(bag(single)) < set(bag(identified)) < documents
     assert len(identified) > 0.98 * len(documents)
-    assert bag([row.doc_id] for row in single) == bag({(group,) for *_, group in plain_groups([row[:2] for row in identified])})
+    leaders = {group for *_, group in plain_groups([row[:2] for row in identified])}
+    assert sorted(row.doc_id for row in single) == sorted(leaders)
 
     items = [plain_words(item["text"]) for item in sample_rows(medium_dir, "benchmark")]
     assert bag(clean) == bag(row for row in single if not any(map(plain_words(row.text).count, items)))
@@ -37,13 +38,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, output):
     encode = library(BYTE_LEVEL)
     ids = {row.doc_id: [*encode(row.text), 0] for row in clean}
     checksums = {doc_id: zlib.crc32(struct.pack(f"<{len(own)}I", *own)) for doc_id, own in ids.items()}
-    assert bag((row.doc_id, row.ids_crc32) for row in result) == bag((row.doc_id, checksums[row.doc_id]) for row in mixed)
+    expected = [(row.doc_id, checksums[row.doc_id]) for row in mixed]
+    assert bag((row.doc_id, row.ids_crc32) for row in result) == bag(expected)
     assert read_token_files(spark, store.state["tokens"]).count() == len(mixed)
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, output, monkeypatch, rows):
-    extra = {"lang": F.when(F.col("doc_id") > 1004, "xx"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")}
+    extra = {"lang": F.when(F.col("doc_id") > 1004, "xx"), "source": F.lit(None).cast("string"), "n_chars": F.lit(0)}
     clashing = {name: F.lit(True) for name in ("rejected", "contaminated", "copies")}
     table(spark, rows).withColumns(extra | clashing).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [(1, None)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -56,6 +58,7 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, ou
         corpus_pipeline.run(spark, str(tmp_path), output)
     monkeypatch.setattr(corpus_pipeline, "with_languages", unavailable)
     assert corpus_pipeline.run(spark, str(tmp_path), output).isEmpty() == (not rows)
+    assert set(bag(Store(spark, output).read("source_mix").select(*clashing))) <= {(True, True, True)}
     with pytest.raises(ValueError, match="made from"):
         corpus_pipeline.run(spark, "elsewhere", output)
 

@@ -31,8 +31,8 @@ def assert_even_and_gapless(placed, shards, rows):
 
 def test_rows_land_where_the_swaps_of_fisher_yates_put_them(spark):
     index, seed = F.col("id"), F.lit(11)
-    steps = spark.range(200).select(F.pmod(F.xxhash64(seed, index), index + 1), fisher_yates_place(index, F.lit(200), seed))
-    draws, places = zip(*steps.collect())
+    draw, place = F.pmod(F.xxhash64(seed, index), index + 1), fisher_yates_place(index, F.lit(200), seed)
+    draws, places = zip(*spark.range(200).select(draw, place).collect())
     elements = list(range(200))
     for step, drawn in enumerate(draws):
         elements[step], elements[drawn] = elements[drawn], elements[step]
@@ -46,7 +46,8 @@ def test_all_orders_of_a_bucket_are_equally_likely(spark):
 
 def test_the_order_follows_the_seed_and_not_the_partitions(spark):
     first, same, other = (
-        assign_shards(numbered(spark, 1003, partitions), 7, seed, bucket_rows=20) for partitions, seed in ((1, 0), (5, 0), (5, 1))
+        assign_shards(numbered(spark, 1003, partitions), 7, seed, bucket_rows=20)
+        for partitions, seed in ((1, 0), (5, 0), (5, 1))
     )
     assert_even_and_gapless(first, 7, 1003)
     assert bag(first) == bag(same) != bag(other)
@@ -112,11 +113,11 @@ def test_sources_get_their_targets_and_documents_their_expected_copies(spark, so
 def test_the_mix_repeats_rows_alike_under_any_partitioning(spark, sourced_rows):
     weights = table(spark, [("big", 1.0), (None, 2.0), (None, 2.0), ("a", -1.0)], "source string, weight double")
     first, same, other = (
-        bag(mix_sources(table(spark, sourced_rows, SOURCED, count), weights, Recipe(0.5, 3, seed)).select("doc_id", "source", "copy"))
+        bag(mix_sources(table(spark, sourced_rows, SOURCED, count), weights, Recipe(0.5, 3, seed)))
         for count, seed in ((1, 0), (6, 0), (6, 1))
     )
     assert first == same != other
-    assert {row[1:] for row in first} == {("big", 0), (None, 0), (None, 1), (None, 2)}
+    assert {(row[2], row[-1]) for row in first} == {("big", 0), (None, 0), (None, 1), (None, 2)}
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

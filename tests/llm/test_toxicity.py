@@ -10,7 +10,7 @@ from viewrec.llm.toxicity import Term, ToxicityModel, score_toxicity
 from viewrec.llm.toxicity_training import fit_toxicity
 
 # The insults in this file are made up for the tests.
-LEXICON = ToxicityModel({"snorgle": Term(edits=1), "blatherwump": Term(edits=2)}, harmless=frozenset({"snuggle", "snorkle"}))
+LEXICON = ToxicityModel({"snorgle": Term(edits=1), "blatherwump": Term(edits=2)}, harmless=frozenset({"snorkle"}))
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -24,7 +24,10 @@ def edit_distance(left, right):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.sets(st.text("abé😀", max_size=9)))
+@given(
+    terms=st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)),
+    words=st.sets(st.text("abé😀", max_size=9)),
+)
 def test_the_automata_find_exactly_the_terms_within_their_edits(terms, words):
     pairs = ((word, term, edit_distance(word, term)) for word in words for term in terms)
     assert bag(FuzzyTrie(terms).matches(list(words))) == bag(pair for pair in pairs if pair[2] <= terms[pair[1]])

@@ -185,10 +185,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     includes one with a null or empty text, has similarity 0 and nulls. Repeated rows each get their result.
     Items that are null or shorter than a seed are too short to be recognised and match nothing.
     """
-    sections = _sections(benchmark, matching.seed_words).groupBy("section")
-    sections = materialize(
-        sections.agg(F.min("item_id").alias("item_id"), F.first("words").alias("words"), F.first("grams").alias("grams"))
-    )
+    equal_sections = _sections(benchmark, matching.seed_words).groupBy("section", "words", "grams")
+    sections = materialize(equal_sections.agg(F.min("item_id").alias("item_id")))
     seeds = materialize(_seeds(documents, sections, matching))
     passages = materialize(_passages(documents, BloomFilter.of(seeds.select("gram")), matching.seed_words))
     hits = passages.select("document", "number", F.explode("grams").alias("gram"))

@@ -88,14 +88,15 @@ def _links(fingerprints: DataFrame, radius: int, block_rows: int) -> DataFrame:
     return bucket_tiles(members, block_rows).mapInArrow(compare, EDGES)
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int, block_rows: int) -> DataFrame:
+def _groups(documents: DataFrame, shingle_words: int, max_distance: int, block_rows: int) -> list[DataFrame]:
+    """Each `document` with its fingerprint as `node`, each node with its `root`, and each root with its `leader`."""
     node = fingerprint("text", shingle_words).alias("node")
     printed = materialize(documents.select(document_key().alias("document"), node))
     distinct = materialize(printed.groupBy("node").agg(F.min("document").alias("leader")))
     roots = connected_components(_links(distinct, max_distance, block_rows))
     rooted = materialize(distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     leaders = materialize(rooted.groupBy("root").agg(F.min("leader").alias("leader")))
-    return printed.join(rooted.drop("leader").join(leaders, "root"), "node")
+    return [printed, rooted.drop("leader"), leaders]
 
 
 def near_duplicate_groups(
@@ -110,7 +111,8 @@ def near_duplicate_groups(
     other. Repeated rows each get their result. Rows without an id link too, and a group without any id has
     a null `component_id`. Columns other than `doc_id` and `text` are ignored.
     """
-    groups = _groups(documents, shingle_words, max_distance, block_rows)
+    printed, rooted, leaders = _groups(documents, shingle_words, max_distance, block_rows)
+    groups = printed.join(rooted.join(leaders, "root"), "node")
     return groups.select("document.doc_id", "node", "leader.doc_id").toDF("doc_id", "fingerprint", "component_id")
 
 
@@ -118,7 +120,6 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest id, then the lowest text hash."""
-    groups = _groups(documents, shingle_words, max_distance, BLOCK_ROWS)
-    leaders = groups.where(F.col("document") == F.col("leader")).select("document").distinct()
+    *_, leaders = _groups(documents, shingle_words, max_distance, BLOCK_ROWS)
     single = nest(documents, document=document_key()).dropDuplicates(["document"])
-    return unnest(single.join(leaders, "document", "left_semi"))
+    return unnest(single.join(leaders, F.col("document") == F.col("leader"), "left_semi"))
