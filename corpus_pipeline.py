@@ -4,7 +4,8 @@
 """
 
 import argparse
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +21,43 @@ from viewrec.sources.store import Store
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def returns_documents(stage: Stage) -> Stage:
+    """Make a stage return exactly its input's columns. Extra ones pass under names that no operator uses."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [name if name in DOCUMENT_COLUMNS else f"extra_{place}" for place, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(names).toDF(*docs.columns)
+
+    return apply
+
+
+@returns_documents
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or in which no language wins by a clear margin."""
-    return with_languages(docs).where(~F.col("rejected")).select(DOCUMENT_COLUMNS)
+    return with_languages(docs).where(~F.col("rejected"))
 
 
+@returns_documents
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+@returns_documents
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the `benchmark` table."""
     flagged = flag_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return flagged.where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
+    return flagged.where(~F.col("contaminated"))
 
 
+@returns_documents
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's weight calls for; copies keep their id."""
-    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).select(DOCUMENT_COLUMNS)
+    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
