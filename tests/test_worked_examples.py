@@ -46,8 +46,9 @@ def test_the_landing_summary_counts_each_row_under_its_first_fault(spark, tmp_pa
 
 
 def test_an_extract_is_described_in_rows_distinct_ids_and_bytes(spark, tmp_path, output):
+    viewings = [watch(1, 5, WEEK_40, title="한글"), watch(1, None, WEEK_41, title="é"), watch(2, 5, None, title=None)]
     tables = {
-        "vods_sumut": [watch(1, 5, WEEK_40, title="한글"), watch(1, None, WEEK_41, title="é"), watch(2, 5, None, title=None)],
+        "vods_sumut": viewings,
         "vodinfo": [entry(5, title="ab"), entry(5, title=" ")],
         "userinfo": [(1,), (1,), (None,)],
     }
