@@ -68,6 +68,14 @@ def test_a_lexicon_is_learnt_without_the_bystanders(spark):
     assert model.harmless == {"snorkle"}
 
 
+def test_near_copies_of_one_toxic_text_do_not_make_all_its_words_toxic(spark):
+    copies = [f"{prose(0, 30, 'zhu wei qiang xo fen')} snorgle blatherwump {number}" for number in range(20)]
+    texts = [*copies, *(prose(seed, 30) + " snorgle blatherwump" * (seed < 5) for seed in range(150))]
+    labels = [(number, int(number < 25)) for number in range(len(texts))]
+    model = fit_toxicity(table(spark, list(enumerate(texts))), table(spark, labels, LABELS))
+    assert set(model.terms) == {"snorgle", "blatherwump"}
+
+
 def test_without_labels_of_both_kinds_nothing_is_toxic(spark):
     documents = table(spark, [(1, "snorgle"), (2, None)])
     for labels in ([], [(1, 0), (2, 0)], [(1, 1), (2, 0)]):

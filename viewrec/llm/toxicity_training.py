@@ -19,7 +19,7 @@ MAX_EXAMPLES = 30_000
 MAX_TERMS = 2_000
 MAX_HARMLESS_WORDS = 50_000
 MIN_PRECISION = 0.6
-NOMINATIONS_PER_TEXT = 3
+LEADING_WORDS, NOMINATED_WORDS = 2, 6
 
 _PRIOR_STRENGTH = 0.1
 
@@ -41,12 +41,18 @@ def _strength(toxic: Column, clean: Column, base_rate: float) -> Column:
 
 
 def _candidates(uses: DataFrame, vocabulary: DataFrame, base_rate: float) -> list[str]:
-    """Each toxic text nominates its most telling words, so that its other words are not blamed along with them."""
+    """Each toxic text nominates its most telling words, so that its other words are not blamed along with them.
+
+    A word that never leads a text needs nominations by texts with different leaders, which near copies of
+    one text cannot give it.
+    """
     strength = _strength(F.col("toxic"), F.col("clean"), base_rate).alias("strength")
     suspects = vocabulary.where(F.col("toxic") > 1).select("word", strength).where(F.col("strength") > 0)
-    place = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("strength"), "word"))
-    ranked = uses.join(suspects, "word").withColumn("place", place)
-    nominated = ranked.where(F.col("place") <= NOMINATIONS_PER_TEXT).select("word", "strength").distinct()
+    telling_first = Window.partitionBy("example").orderBy(F.desc("strength"), "word")
+    leaders = F.slice(F.collect_list("word").over(telling_first.rowsBetween(1 - NOMINATED_WORDS, 0)), 1, LEADING_WORDS)
+    ranked = uses.join(suspects, "word").withColumns({"place": F.row_number().over(telling_first), "leaders": leaders})
+    stands = ((F.min("place") <= LEADING_WORDS) | (F.min("leaders") != F.max("leaders"))).alias("stands")
+    nominated = ranked.where(F.col("place") <= NOMINATED_WORDS).groupBy("word", "strength").agg(stands).where("stands")
     return [row.word for row in nominated.orderBy(F.desc("strength"), "word").limit(MAX_TERMS).collect()]
 
 
@@ -132,6 +138,6 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     vocabulary = materialize(examples.select("is_toxic", word).groupBy("word").agg(*counts))
     toxic_uses = examples.where("is_toxic").select(F.xxhash64("text").alias("example"), word)
     neighbours = materialize(_neighbours(vocabulary, _candidates(toxic_uses, vocabulary, toxic / total)))
-    # Among this many words, about one reaches such a likelihood ratio by chance.
-    min_strength = math.log(vocabulary.count() + 1)
+    # Among the words that recur, about one reaches such a likelihood ratio by chance.
+    min_strength = math.log(vocabulary.where(F.col("toxic") + F.col("clean") > 2).count() + 1)
     return _calibrated(_lexicon(neighbours, toxic / total, min_strength), examples)
