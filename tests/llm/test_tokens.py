@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -43,6 +43,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     encoder, whole = TextEncoder(TokenizerFile.load(name)), library(name)
 
     @settings(max_examples=400, deadline=None)
+    @example(["ends in\n\n", "word"])
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1))
     def agrees(texts):
         assert encoded(encoder, texts) == list(map(whole, texts))

@@ -112,6 +112,8 @@ def _word_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     safe = _WHITE_SPACE.take(here) & ~_MAY_JOIN_SPACE.take(after) | _STOP.take(here) & _LETTER.take(before)
     is_start = np.zeros(len(content) + 1, bool)
     is_start[1:][places] = safe
+    # What follows a text's last byte belongs to the next text, and says nothing about this one.
+    is_start[text_starts - 1] = False
     is_start[text_starts] = True
     return np.flatnonzero(is_start)
 
