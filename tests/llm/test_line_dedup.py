@@ -32,6 +32,13 @@ def test_the_earliest_occurrence_stays_and_offsets_point_into_the_original(spark
     }
 
 
+def test_short_sentences_go_only_with_the_passage_they_were_copied_with(spark):
+    other = PASSAGE.replace("long", "second")
+    texts = [f"One. {PASSAGE}Yes. No. {other}", f"Two. {PASSAGE}Yes. No. {other}End.", f"{PASSAGE}No. Yes. {other}"]
+    found = cleaned(table(spark, list(enumerate(texts))))
+    assert [found[doc_id][0] for doc_id in range(3)] == [texts[0], "Two. End.", "No. Yes. "]
+
+
 def test_a_rank_decides_before_the_id_and_paragraphs_can_be_the_unit(spark):
     rows = [(1, f"{FOOTER}\nand more\n\nend", None), (2, f"{FOOTER} and more", 5.0), (3, f"{FOOTER}\nand less", 1.0)]
     found = cleaned(table(spark, rows, "doc_id bigint, text string, age double"), units=[PARAGRAPHS], rank=F.col("age"))

@@ -16,23 +16,40 @@ from viewrec.llm.texts import chunks
 from viewrec.sources.scratch import materialize
 
 
+def _normalised(piece: str) -> str:
+    return " ".join(unicodedata.normalize("NFKC", piece).casefold().split())
+
+
 @dataclass(frozen=True)
 class Unit:
-    """A kind of piece that is compared whole. Pieces under `min_characters` recur by chance and always stay."""
+    """A kind of piece that is compared whole.
+
+    Pieces under `min_characters` recur by chance and are not compared alone. With `joins_short_pieces`, those
+    that lead up to a longer one are compared together with it, so that a copied passage leaves no crumbs.
+    """
 
     ends_with: str
     min_characters: int
-
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """The start and end of each piece, with the separator that follows it."""
-        ends = [separator.end() for separator in re.finditer(self.ends_with, text)]
-        return zip([0, *ends], [*ends, len(text)])
+    joins_short_pieces: bool = False
+
+    def pieces(self, text: str) -> Iterator[tuple[int, int, str]]:
+        """The start, end and normalised form of each piece to compare; it includes the separator after it."""
+        ends, lead = [separator.end() for separator in re.finditer(self.ends_with, text)], 0
+        for start, end in zip([0, *ends], [*ends, len(text)]):
+            piece = _normalised(text[start:end])
+            if piece and len(piece) < self.min_characters:
+                continue
+            if piece:
+                yield start, end, piece
+                if self.joins_short_pieces and lead < start:
+                    yield lead, end, _normalised(text[lead:end])
+            lead = end
 
 
 PARAGRAPHS = Unit(r"\n\s*\n", 20)
 LINES = Unit(r"\n", 20)
 # Splits before a line break, so that removing a line's last sentence does not join two lines.
-SENTENCES = Unit(r"[.!?][ \t]+|(?=\n)|\n", 40)
+SENTENCES = Unit(r"[.!?][ \t]+|(?=\n)|\n", 40, joins_short_pieces=True)
 
 _UNITS = f"rank double, document {DOCUMENT_KEY}, start int, end int, high bigint, low bigint"
 _DIGEST = ["high", "low"]
@@ -41,11 +58,8 @@ _CUT = "text string, removed array<struct<start: int, end: int>>, removed_chars
 
 def _digests(text: str, units: Sequence[Unit]) -> Iterator[tuple[int, int, bytes]]:
     for kind, unit in enumerate(units):
-        for start, end in unit.spans(text):
-            if end > start:
-                piece = " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split())
-                if piece and len(piece) >= unit.min_characters:
-                    yield start, end, xxhash.xxh3_128_digest(piece.encode(), kind)
+        for start, end, piece in unit.pieces(text):
+            yield start, end, xxhash.xxh3_128_digest(piece.encode(), kind)
 
 
 def _occurrences(documents: DataFrame, units: Sequence[Unit], rank: Column) -> DataFrame:

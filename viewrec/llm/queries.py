@@ -20,6 +20,7 @@ from viewrec.sources.scratch import materialize, scratch_folder
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+PASSAGE_WORDS = 25
 SHARDS = 16
 SOURCE_WEIGHTS = (3, 1, 2)
 
@@ -84,9 +85,9 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines and sentences that came earlier, and where those stood."""
+    """Every document without the lines and sentences that came earlier, where those stood, and if they form a passage."""
     cleaned = remove_repeated_units(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return cleaned.withColumn("changed", F.col("removed_chars") > 0)
+    return cleaned.withColumn("repeats_passage", F.col("longest_removed_words") >= PASSAGE_WORDS)
 
 
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
