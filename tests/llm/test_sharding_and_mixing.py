@@ -120,6 +120,12 @@ def test_the_mix_repeats_rows_alike_under_any_partitioning(spark, sourced_rows):
     assert {(row[2], row[-1]) for row in first} == {("big", 0), (None, 0), (None, 1), (None, 2)}
 
 
+def test_a_mass_of_identical_rows_is_mixed_to_its_target(spark, monkeypatch):
+    monkeypatch.setattr("viewrec.llm.mixing.ROWS_PER_CELL", 20)
+    documents = numbered(spark, 1000).withColumns({"doc_id": F.lit(7), "source": F.lit("a")})
+    assert bag(plan_mix(documents, cyclic_weights(documents, (1,))).select("copies")) == {(1,): 500, (2,): 500}
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     documents = table(spark, [], SOURCED)
     assert mix_sources(documents, cyclic_weights(documents, (1,))).collect() == []

@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` but the lowest of its component, that lowest node as `root`.
 
     Edges lead from a `node` to a lower `parent` and come from forests, so that a node has few parents,
-    though a parent may have any number of children. Rounds alternate two steps until only stars are left
+    though a parent may have any number of children. Two steps alternate until only stars are left
     (after Kiveris et al. 2014): tasks contract the edges of their share of the nodes, and every edge moves
     on to its parent's lowest parent. The second step is a join that Spark can split for a crowded parent.
     """

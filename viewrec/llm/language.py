@@ -56,7 +56,7 @@ def fit_dictionaries(
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.length("word"), "word")
     ranked = counts.withColumn("filled", F.sum(F.length("word") + 1).over(commonest_first))
     chosen = ranked.where(F.col("filled") <= dictionary_bytes).select("lang", "filled", "word").collect()
-    # The commonest words go last, where a reference to them is shortest.
+    # The commonest words go last, where a match costs the fewest bits.
     by_language = groupby(sorted(chosen, reverse=True), itemgetter("lang"))
     return {language: _spaced(row.word for row in rows) for language, rows in by_language}
 

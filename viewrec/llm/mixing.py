@@ -63,6 +63,15 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         per_weight, was_open = max(per_weight, (recipe.share * total - filled) / open_weight), now_open
 
 
+def _in_cells(documents: DataFrame, size: Column, draw: Column, lanes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their cell, and a stored table of each cell's number of `documents` and total `size`."""
+    rows = nest(documents, origin=_origin(), size=size, draw=draw).withColumns({
+        "size_class": -F.coalesce(F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING), F.lit(0)),
+        "lane": F.pmod("draw", F.lit(lanes)),
+    })
+    return rows, materialize(rows.groupBy(_CELL).agg(F.count("*").alias("documents"), F.sum("size").alias("size")))
+
+
 def plan_mix(
     documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), size: Column | None = None
 ) -> DataFrame:
@@ -75,15 +84,15 @@ def plan_mix(
 
     `size` is the word count of `text` unless given; null counts as 0. Null is a source of its own. A source
     without words or without a positive `weight` gets nothing, and weights given twice add up. Repeated rows
-    count as separate documents. The result depends on the seed and `doc_id`, not on the partitioning.
+    count as separate documents. The result depends on the seed and `doc_id`, not on the partitioning; equal
+    or null ids are ordered by their text. Should they overfill a cell, their places in the input spread them.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
     lanes = max(MIN_LANES, ceil(documents.count() / ROWS_PER_CELL))
-    rows = nest(documents, origin=_origin(), size=size, draw=F.xxhash64(F.lit(recipe.seed), "doc_id")).withColumns({
-        "size_class": -F.coalesce(F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING), F.lit(0)),
-        "lane": F.pmod("draw", F.lit(lanes)),
-    })
-    cells = materialize(rows.groupBy(_CELL).agg(F.count("*").alias("documents"), F.sum("size").alias("size")))
+    draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
+    rows, cells = _in_cells(documents, size, draw, lanes)
+    if cells.where(F.col("documents") > 2 * ROWS_PER_CELL).count():
+        rows, cells = _in_cells(documents, size, F.xxhash64(draw, F.monotonically_increasing_id()), lanes)
     given = weights.groupBy(_origin()).agg(F.sum(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight"))
     sources = cells.groupBy("origin").agg(F.sum("size").alias("source_size")).join(given, "origin", "left")
     sources = _with_targets(materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))), recipe)
@@ -94,7 +103,8 @@ def plan_mix(
     offset = F.pmod(F.xxhash64(F.lit(recipe.seed), "origin"), F.lit(1 << _FRACTION_BITS))
     before = offset + F.sum(in_cell).over(Window.partitionBy("origin").orderBy("size_class", "lane")) - in_cell
     starts = cells.join(sources, "origin").select(*_CELL, "source_size", "target", "expected", before.alias("before"))
-    along = Window.partitionBy(_CELL).orderBy(F.desc("size"), "draw").rowsBetween(Window.unboundedPreceding, 0)
+    ties = [F.xxhash64("row.text")] if "text" in documents.columns else []
+    along = Window.partitionBy(_CELL).orderBy(F.desc("size"), "draw", *ties).rowsBetween(Window.unboundedPreceding, 0)
     summed = rows.join(starts, _CELL).withColumn("reached", F.col("before") + F.sum("expected").over(along))
     started = F.col("reached") - F.col("expected")
     copies = F.shiftright("reached", _FRACTION_BITS) - F.shiftright(started, _FRACTION_BITS)
