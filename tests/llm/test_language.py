@@ -32,19 +32,19 @@ def test_the_smallest_code_wins_and_a_narrow_margin_rejects(spark, labelled):
         "",
         None,
     ]
-    documents = with_clashing_columns(table(spark, [*enumerate(texts), *odd_rows()]), "verdict", "score")
+    documents = with_clashing_columns(table(spark, [*enumerate(texts), *odd_rows()]), "decision", "score")
     judged = identify_languages(documents, fit_dictionaries(table(spark, labelled, LABELLED))).collect()
-    verdicts = {row.doc_id: (row.lang_pred, row.rejected) for row in judged}
+    decisions = {row.doc_id: (row.lang_pred, row.rejected) for row in judged}
     expected = [("zh", False), ("ru", False), ("ka", False), ("ka", True), *[("und", True)] * 3]
-    assert [verdicts[number] for number in range(7)] == expected
+    assert [decisions[number] for number in range(7)] == expected
     assert len(judged) == documents.count() and all(0 <= row.score <= 1 for row in judged)
 
 
 def test_one_language_or_none(spark):
     documents = table(spark, [(1, prose(1, 50))])
-    for rows, verdict in ([("ka", prose(2, 900))], ("ka", False)), ([], ("und", True)):
+    for rows, decision in ([("ka", prose(2, 900))], ("ka", False)), ([], ("und", True)):
         judged = identify_languages(documents, fit_dictionaries(table(spark, rows, LABELLED)))
-        assert bag(judged.select("lang_pred", "rejected")) == {verdict: 1}
+        assert bag(judged.select("lang_pred", "rejected")) == {decision: 1}
     assert identify_languages(table(spark, []), {}).collect() == []
 
 

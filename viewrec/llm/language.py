@@ -106,7 +106,7 @@ def identify_languages(
     `score` is the margin, the share of the runner-up's size that it saves, and below `min_margin` the row is
     rejected. A text that is null or has no letter, and any text if no language was learnt, is `und` with score 0.
     """
-    verdict = text_function("lang_pred string, score double", lambda: _classifier(dictionaries))
-    judged = nest(documents, verdict=verdict("text")).select("row", "verdict.*")
+    decision = text_function("lang_pred string, score double", lambda: _classifier(dictionaries))
+    judged = nest(documents, decision=decision("text")).select("row", "decision.*")
     rejected = (F.col("score") < min_margin) | (F.col("lang_pred") == UNDETERMINED)
     return unnest(judged.withColumn("rejected", rejected), "lang_pred", "score", "rejected")

@@ -85,7 +85,7 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines and sentences that came earlier, where those stood, and if they form a passage."""
+    """Every document without its repeated lines and sentences, where those stood, and if they form a passage."""
     cleaned = remove_repeated_units(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return cleaned.withColumn("repeats_passage", F.col("longest_removed_words") >= PASSAGE_WORDS)
 
