@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrec.llm.rows import nest, unnest
+from viewrec.llm.rows import nest, unnest, with_distinct_draws
 from viewrec.operators.numbering import number_rows
 from viewrec.sources.scratch import materialize
 
@@ -63,9 +63,9 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         per_weight, was_open = max(per_weight, (recipe.share * total - filled) / open_weight), now_open
 
 
-def _in_cells(documents: DataFrame, size: Column, draw: Column, lanes: int) -> tuple[DataFrame, DataFrame]:
+def _in_cells(drawn: DataFrame, lanes: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their cell, and a stored table of each cell's number of `documents` and total `size`."""
-    rows = nest(documents, origin=_origin(), size=size, draw=draw).withColumns({
+    rows = drawn.withColumns({
         "size_class": -F.coalesce(F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING), F.lit(0)),
         "lane": F.pmod("draw", F.lit(lanes)),
     })
@@ -89,10 +89,10 @@ def plan_mix(
     """
     size = word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
     lanes = max(MIN_LANES, ceil(documents.count() / ROWS_PER_CELL))
-    draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
-    rows, cells = _in_cells(documents, size, draw, lanes)
+    drawn = nest(documents, origin=_origin(), size=size, draw=F.xxhash64(F.lit(recipe.seed), "doc_id"))
+    rows, cells = _in_cells(drawn, lanes)
     if cells.where(F.col("documents") > 2 * ROWS_PER_CELL).count():
-        rows, cells = _in_cells(documents, size, F.xxhash64(draw, F.monotonically_increasing_id()), lanes)
+        rows, cells = _in_cells(with_distinct_draws(drawn), lanes)
     given = weights.groupBy(_origin()).agg(F.sum(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight"))
     sources = cells.groupBy("origin").agg(F.sum("size").alias("source_size")).join(given, "origin", "left")
     sources = _with_targets(materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))), recipe)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewrec.sources.scratch import materialize
+
 DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 
@@ -12,6 +14,11 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def with_distinct_draws(rows: DataFrame) -> DataFrame:
+    """The rows with their place in the input hashed into their `draw`. They are stored, so that the places hold."""
+    return materialize(rows.withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id())))
+
+
 def nest(frame: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns tucked into one struct, `row`, beside the operator's working columns."""
     return frame.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

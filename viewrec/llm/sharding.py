@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrec.llm.rows import nest, unnest
+from viewrec.llm.rows import nest, unnest, with_distinct_draws
 from viewrec.sources.scratch import materialize
 
 BUCKET_ROWS = 1024
@@ -32,9 +32,9 @@ def fisher_yates_place(index: Column, size: Column, seed: Column) -> Column:
     return F.aggregate(F.sequence(index.cast("bigint"), size - 1), index.cast("bigint"), swap)
 
 
-def _scatter(documents: DataFrame, draw: Column, buckets: int) -> tuple[DataFrame, DataFrame]:
+def _scatter(drawn: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their `bucket`, and the stored `count` of each bucket."""
-    scattered = nest(documents, draw=draw).withColumn("bucket", F.pmod("draw", F.lit(buckets)))
+    scattered = drawn.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
     return scattered, materialize(scattered.groupBy("bucket").count())
 
 
@@ -52,10 +52,10 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     rows, size = documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     buckets = max(1, ceil(rows / bucket_rows), ceil(size / BUCKET_BYTES))
-    draw = F.xxhash64(F.lit(seed), *key)
-    scattered, counts = _scatter(documents, draw, buckets)
+    drawn = nest(documents, draw=F.xxhash64(F.lit(seed), *key))
+    scattered, counts = _scatter(drawn, buckets)
     if counts.where(F.col("count") > 2 * bucket_rows + 32).count():
-        scattered, counts = _scatter(documents, F.xxhash64(draw, F.monotonically_increasing_id()), buckets)
+        scattered, counts = _scatter(with_distinct_draws(drawn), buckets)
 
     # A task takes consecutive buckets, so that it writes one stretch of the order to a file or two.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
