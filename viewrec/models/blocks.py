@@ -207,25 +207,18 @@ def _fitted_rows(components: int, rows: pa.Table) -> pa.Table:
     return pa.Table.from_batches(fitted(_Reports.mixed(rows, side, components)) for side in _sides(rows))
 
 
-def _mix_programs(reports: DataFrame, training: Training, at_most: int) -> DataFrame:
-    """Average the reports of neighbouring blocks, level by level, until a programme has no more than `at_most`.
-
-    A subscriber has one report, which waits in a stored table meanwhile instead of passing through every level.
-    """
+def _mix_reports(reports: DataFrame, training: Training, at_most: int) -> DataFrame:
+    """Average the reports of neighbouring blocks, level by level, until a programme has no more than `at_most`."""
     layout, components, span = training.layout, training.learner.components, 1
-    if layout.blocks <= at_most:
-        return reports
 
     def mix(rows: pa.Table) -> pa.Table:
-        return pa.table(_Reports.mixed(rows, "program", components).as_rows())
+        return pa.Table.from_batches(_Reports.mixed(rows, side, components).as_rows() for side in _sides(rows))
 
-    reports, is_program = materialize(reports), F.col("side") == "program"
-    programs = reports.where(is_program)
     while layout.blocks > span * at_most:
         span *= REPORTS_PER_SUM
         task = F.col("block") - F.col("block") % span + bucket_of(min(span, layout.blocks), "id")
-        programs = layout.group(programs, task).applyInArrow(mix, _REPORTS)
-    return programs.unionByName(reports.where(~is_program))
+        reports = layout.group(reports, task).applyInArrow(mix, _REPORTS)
+    return reports
 
 
 def _route(reports: DataFrame, layout: Layout, homes: DataFrame | None, step: int) -> GroupedData:
@@ -268,9 +261,9 @@ def train_in_blocks(examples: DataFrame, ids: DataFrame, training: Training) ->
     reports = ids.repartition(layout.tasks, "id").mapInArrow(partial(_first_reports, training), _REPORTS)
     for step in range(steps):
         if step:
-            reports = _mix_programs(reports, training, REPORTS_PER_BLOCK)
+            reports = _mix_reports(reports, training, REPORTS_PER_BLOCK)
             reports = materialize(reports) if step % STEPS_PER_CHECKPOINT == 0 else reports
         reports = _train_step(blocks, _route(reports, layout, homes, step), training, step)
 
-    by_id = layout.group(_mix_programs(reports, training, REPORTS_PER_SUM), layout.home("id"))
+    by_id = layout.group(_mix_reports(reports, training, REPORTS_PER_SUM), layout.home("id"))
     return materialize(by_id.applyInArrow(lambda rows: _fitted_rows(learner.components, rows), _FITTED))
