@@ -128,7 +128,10 @@ def test_odd_vectors_link_with_nothing(spark):
 def test_the_miss_rate_holds_at_every_size():
     for vectors in (0, 10**3, 10**6, 10**10):
         planes = Hyperplanes.for_corpus(vectors, 0.9, 0.001)
-        assert (1 - (1 - math.acos(0.9) / math.pi) ** planes.bits) ** planes.tables <= 0.001
+        parted, too_far = math.acos(0.9) / math.pi, range(planes.sketch_distance + 1, 257)
+        screened_out = sum(math.comb(256, bits) * parted**bits * (1 - parted) ** (256 - bits) for bits in too_far)
+        assert (1 - (1 - parted) ** planes.bits) ** planes.tables + screened_out <= 0.001
+        assert planes.sketch_distance < 70
         assert vectors / 2**planes.bits <= 256
 
 

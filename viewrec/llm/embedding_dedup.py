@@ -1,5 +1,8 @@
 """Near-duplicate vectors: random-hyperplane hashing proposes pairs, exact cosines confirm them (Charikar 2002).
 
+Only a 32-byte sketch of a vector goes to its bucket in every table. The vector itself follows just to those
+buckets in which some other sketch is close to its own.
+
 Masses of copies are settled without comparing their members with each other. Equal vectors become one node.
 Vectors within half the linking angle of one direction form a *crowd*, in which every two are linked by the
 triangle inequality.
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.functions.batches import from_matrix, to_matrix, to_vector
+from viewrec.functions.batches import from_matrix, pack, to_matrix, to_vector, unpack
 from viewrec.llm.components import EDGES, Forest, connected_components
 from viewrec.llm.tiles import BLOCK_ROWS, TILE, tile_bounds, tiles_around_crowds, whole_groups
 from viewrec.sources.scratch import materialize
@@ -25,38 +28,52 @@ MIN_COSINE = 0.9
 MISS_RATE = 0.001
 BUCKET_ROWS = 256
 MIN_BITS = 4
+SKETCH_BITS = 256
 MAX_CROWDS = 256
 SAMPLES_PER_CROWD = 32
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """`tables` independent hashes, each made of a vector's side of `bits` random hyperplanes."""
+    """`tables` independent hashes, each made of a vector's side of `bits` random hyperplanes.
+
+    Its sides of `SKETCH_BITS` more are its sketch; two sketches are close within `sketch_distance` bits.
+    """
 
     bits: int
     tables: int
+    sketch_distance: int
     seed: int = 0
 
     @classmethod
     def for_corpus(cls, vectors: int, min_cosine: float, miss_rate: float, seed: int = 0) -> Self:
-        """Enough bits for buckets of about `BUCKET_ROWS`, and enough tables to keep the miss rate at any size."""
+        """Enough bits for buckets of about `BUCKET_ROWS`, and enough tables to keep the miss rate at any size.
+
+        The sketches may cause a hundredth of the misses, and the tables the rest.
+        """
         if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
             raise ValueError("the cosine and the miss rate must lie strictly between 0 and 1")
-        bits = max(MIN_BITS, (vectors // BUCKET_ROWS).bit_length())
-        collision = (1 - math.acos(min_cosine) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-collision)), seed)
-
-    def buckets(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table. Vectors of different lengths never share one."""
+        bits, parted = max(MIN_BITS, (vectors // BUCKET_ROWS).bit_length()), math.acos(min_cosine) / math.pi
+        tables = math.ceil(math.log(0.99 * miss_rate) / math.log1p(-((1 - parted) ** bits)))
+        distance_chances = np.polynomial.polynomial.polypow([1 - parted, parted], SKETCH_BITS)
+        at_least = np.cumsum(distance_chances[::-1])[::-1]
+        return cls(bits, tables, int((at_least > 0.01 * miss_rate).sum()) - 1, seed)
+
+    def hashes(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's `buckets`, one per table, and its `sketch`. Vectors of different lengths share no bucket."""
         widths = to_vector(vectors.value_lengths())
-        buckets = np.empty((len(vectors), self.tables), np.int64)
+        buckets, sketches = np.empty((len(vectors), self.tables), np.int64), np.empty((len(vectors), SKETCH_BITS), bool)
         for width in np.unique(widths).tolist():
             rows = np.flatnonzero(widths == width)
             matrix, generator = _scaled(vectors.take(rows)), np.random.default_rng(self.seed)
+            sketches[rows] = matrix @ generator.standard_normal((width, SKETCH_BITS)) > 0
             for table in range(self.tables):
                 sides = matrix @ generator.standard_normal((width, self.bits)) > 0
                 buckets[rows, table] = sides @ (1 << np.arange(self.bits)) + (width << self.bits)
-        return from_matrix(buckets)
+        packed = pack(np.packbits(sketches), np.full(len(vectors), SKETCH_BITS // 8))
+        return pa.StructArray.from_arrays([from_matrix(buckets), packed], ["buckets", "sketch"])
 
 
 def _scaled(vectors: pa.Array) -> np.ndarray:
@@ -114,25 +131,47 @@ def _links_within_crowds(hashed: DataFrame) -> DataFrame:
     return hashed.join(F.broadcast(crowds), "crowd").select("node", "parent", others)
 
 
-def _new_links(tile: pa.RecordBatch, second: int, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """The tile's pairs of rows that reach the cosine and share neither a crowd nor a bucket of an earlier table."""
-    vectors = _scaled(tile["vector"])
+def _close_pairs(vectors: np.ndarray, crowds: pa.Array, second: int, min_cosine: float) -> Pairs:
+    """A tile's pairs of rows that reach the cosine and are not in one crowd; its `second` block may start at 0."""
     norms, first = np.linalg.norm(vectors, axis=1), slice(second or None)
     close = vectors[first] @ vectors[second:].T / np.outer(norms[first], norms[second:]) >= min_cosine
-    crowds = to_vector(tile["crowd"].cast(pa.float64()))
-    close &= crowds[first, None] != crowds[second:]
+    crowd_or_nan = to_vector(crowds.cast(pa.float64()))
+    close &= crowd_or_nan[first, None] != crowd_or_nan[second:]
     left, right = np.nonzero(close if second else np.triu(close, 1))
-    right += second
+    return left, right + second
+
+
+def _promising_tables(hashed: DataFrame, planes: Hyperplanes, block_rows: int) -> DataFrame:
+    """For each `node`, the `tables` in which it shares a bucket with a close sketch."""
+    min_agreement = 1 - (2 * planes.sketch_distance + 1) / SKETCH_BITS
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in whole_groups(batches, TILE):
+            signs = np.unpackbits(unpack(tiles["sketch"], np.uint8)[0]).reshape(len(tiles), -1) - np.float32(0.5)
+            promising = np.zeros(len(tiles), bool)
+            for start, second, end in zip(*tile_bounds(tiles)):
+                for rows in _close_pairs(signs[start:end], tiles["crowd"][start:end], second - start, min_agreement):
+                    promising[start + rows] = True
+            yield tiles.select(["node", "table"]).filter(promising)
+
+    members = hashed.select("node", "crowd", "sketch", F.posexplode("buckets").alias("table", "bucket"))
+    screened = tiles_around_crowds(members, block_rows).mapInArrow(screen, "node bigint, table int")
+    return screened.groupBy("node").agg(F.collect_set("table").alias("tables"))
+
+
+def _new_links(tile: pa.RecordBatch, second: int, min_cosine: float) -> Pairs:
+    """The tile's close pairs, less those that shared a bucket in an earlier table and were counted there."""
+    left, right = _close_pairs(_scaled(tile["vector"]), tile["crowd"], second, min_cosine)
     for buckets in to_matrix(tile["earlier"], dtype=np.int64).T if len(left) else ():
         apart = buckets[left] != buckets[right]
         left, right = left[apart], right[apart]
     return left, right
 
 
-def _links_in_buckets(hashed: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+def _links_in_buckets(candidates: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """Partial results per `node`: how many vectors it `links` to, and a `parent` that it can reach."""
-    members = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    members = members.withColumn("earlier", F.slice("buckets", 1, F.col("table"))).drop("buckets")
+    members = candidates.select("node", "crowd", "copies", "vector", "buckets", F.explode("tables").alias("table"))
+    own = {"bucket": F.get("buckets", F.col("table")), "earlier": F.slice("buckets", 1, F.col("table"))}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, TILE):
@@ -146,7 +185,8 @@ def _links_in_buckets(hashed: DataFrame, min_cosine: float, block_rows: int) ->
             found = {"node": forest.nodes, "parent": forest.nodes[forest.roots], "links": links}
             yield pa.record_batch(found).filter(links > 0)
 
-    return tiles_around_crowds(members, block_rows).mapInArrow(compare, f"{EDGES}, links bigint")
+    tiled = tiles_around_crowds(members.withColumns(own).drop("buckets"), block_rows)
+    return tiled.mapInArrow(compare, f"{EDGES}, links bigint")
 
 
 def near_duplicate_vectors(
@@ -171,9 +211,11 @@ def near_duplicate_vectors(
     equal = vectors.where(F.col("vector").isNotNull()).groupBy("vector")
     distinct = materialize(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     planes = Hyperplanes.for_corpus(distinct.count(), min_cosine, miss_rate, seed)
-    buckets = F.arrow_udf(lambda rows: planes.buckets(rows), "array<bigint>")("vector")
-    hashed = _with_crowds(materialize(distinct.withColumn("buckets", buckets)), min_cosine, block_rows)
-    verified = materialize(_links_in_buckets(hashed, min_cosine, block_rows).union(_links_within_crowds(hashed)))
+    hashes = F.arrow_udf(lambda rows: planes.hashes(rows), "buckets array<bigint>, sketch binary")
+    hashed = distinct.withColumn("hashes", hashes.asNondeterministic()("vector")).select(*distinct.columns, "hashes.*")
+    hashed = _with_crowds(materialize(hashed), min_cosine, block_rows)
+    candidates = materialize(hashed.join(_promising_tables(hashed, planes, block_rows), "node"))
+    verified = materialize(_links_in_buckets(candidates, min_cosine, block_rows).union(_links_within_crowds(hashed)))
     roots = connected_components(verified.where(F.col("node") != F.col("parent")).select("node", "parent"))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "node", "left").join(roots, "node", "left")
