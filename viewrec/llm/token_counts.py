@@ -1,6 +1,7 @@
 """Token counts behind a digest cache, so that no text is encoded twice, within a run or across runs."""
 
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +14,9 @@ from viewrec.llm.tokenizing import ENCODE_BYTES, TextEncoder, TokenizerFile
 from viewrec.sources import files
 from viewrec.sources.scratch import materialize
 
+# Tasks are large, because each has to encode every distinct word that it meets.
+BYTES_PER_TASK = 256 << 20
+
 _COUNTS = "digest binary, n_tokens bigint"
 
 
@@ -54,15 +58,18 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile, cache: str) ->
     fetched and encoded for each digest that it lacks, and the new counts are appended to it. A null text
     counts as empty, repeated rows each get their count, and columns other than `doc_id` and `text` are ignored.
     """
+    spark = documents.sparkSession
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
     key, digest = document_key().alias("document"), content_digest(F.col("text"), tokenizer).alias("digest")
     digests = materialize(documents.select(key, n_bytes, digest))
-    contents = digests.groupBy("digest").agg(F.min("document").alias("document"))
-    stored = cached_counts(documents.sparkSession, cache, tokenizer)
+    contents = digests.groupBy("digest").agg(F.min("document").alias("document"), F.max("n_bytes").alias("size"))
+    stored = cached_counts(spark, cache, tokenizer)
     looked_up = materialize(contents.join(stored, "digest", "left").distinct())
     # Stored apart, so that Spark sees when the misses are few and then leaves the texts unshuffled.
-    misses = materialize(looked_up.where(F.col("n_tokens").isNull()).select("document", "digest"))
-    fresh = materialize(_encode(documents.select(key, "text").join(misses, "document"), tokenizer))
+    misses = materialize(looked_up.where(F.col("n_tokens").isNull()).drop("n_tokens"))
+    tasks = ceil((misses.agg(F.sum("size")).first()[0] or 0) / BYTES_PER_TASK)
+    texts = documents.select(key, "text").join(misses, "document")
+    fresh = materialize(_encode(texts.coalesce(max(tasks, spark.sparkContext.defaultParallelism)), tokenizer))
     fresh.withColumn("tokenizer", F.lit(tokenizer.digest)).write.partitionBy("tokenizer").parquet(cache, mode="append")
     hits = looked_up.where(F.col("n_tokens").isNotNull()).select("digest", "n_tokens", F.lit(True).alias("was_cached"))
     counts = hits.unionByName(fresh.withColumn("was_cached", F.lit(False)))

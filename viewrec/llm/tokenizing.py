@@ -126,7 +126,7 @@ class TextEncoder:
     """
 
     def __init__(self, file: TokenizerFile):
-        self._token_bytes = None
+        self._byte_level, self._by_words = file.has_layout(_BYTE_LEVEL), False
         if file.library == "sentencepiece":
             model = sentencepiece.SentencePieceProcessor(model_proto=file.content)
             self.vocabulary = model.vocab_size()
@@ -141,9 +141,10 @@ class TextEncoder:
             self._library_ids = lambda texts: [
                 encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)
             ]
-            if file.has_layout(_BYTE_LEVEL):
-                self._token_bytes = np.array([len(model.id_to_token(n) or "") for n in range(self.vocabulary)])
-        self._by_words = self._token_bytes is not None or file.drops_white_space
+            # How far each token advances through a string of words: in bytes, or else in finished words.
+            tokens = [model.id_to_token(number) or "" for number in range(self.vocabulary)]
+            self._advance = np.array([len(token) if self._byte_level else token.endswith("</w>") for token in tokens])
+            self._by_words = self._byte_level or file.drops_white_space
         self._id_type = np.min_scalar_type(self.vocabulary)
         self._forget()
 
@@ -171,7 +172,6 @@ class TextEncoder:
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         joinable = to_vector(pc.match_substring_regex(words.cast(pa.string()), r"^ \p{L}+$"))
-        joinable = joinable & (self._token_bytes is not None)
         joined, single = np.flatnonzero((places < 0) & joinable), np.flatnonzero((places < 0) & ~joinable)
         new = np.concatenate([joined, single])
         places[new] = len(self._words) + np.arange(len(new))
@@ -187,10 +187,12 @@ class TextEncoder:
         return pa.chunked_array(encoded, id_lists).combine_chunks()
 
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
-        """Encode space-led words many to a string, and divide the byte-level tokens by the bytes they stand for."""
-        if not len(words):
-            return self._encode_each(words)
+        """Encode space-led words many to a string, which is faster, and divide the ids among them again."""
         content, sizes = unpack(words, np.uint8)
         strings = pack(content, np.add.reduceat(sizes, np.arange(0, len(sizes), _WORDS_PER_CALL)))
         ids = to_vector(self._encode_each(strings, per_call=4).flatten())
-        return from_ragged(ids, np.diff(np.searchsorted(offsets(self._token_bytes[ids]), offsets(sizes))))
+        reached, ends = offsets(self._advance[ids]), offsets(sizes if self._byte_level else np.ones_like(sizes))
+        # Normalising can split a word in two, and then the ids cannot be told apart.
+        if reached[-1] != ends[-1]:
+            return self._encode_each(words)
+        return from_ragged(ids, np.diff(np.searchsorted(reached, ends)))
