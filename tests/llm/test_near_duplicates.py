@@ -71,6 +71,14 @@ def test_exactly_one_row_of_each_group_stays(spark, edited_rows):
     assert bag(kept.select("doc_id")) == bag([*{(group,) for *_, group in plain_groups(edited_rows)}, (2001,)])
 
 
+def test_dropping_copies_shuffles_texts_and_leaders_once_each(spark, setting, output):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table(spark, [(1, prose(1, 20)), (2, prose(1, 20))]).write.parquet(output)
+    kept = drop_near_duplicates(spark.read.parquet(output))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert bag(kept) == bag([(1, prose(1, 20))])
+
+
 def test_a_crowded_bucket_is_divided_into_small_tiles_in_which_every_pair_meets(spark):
     members = spark.range(200).select(F.col("id").alias("node"), F.lit(0).alias("table"), F.lit(5).alias("bucket"))
     tiles = [row[-1] for row in bucket_tiles(members, 20).groupBy(*TILE).agg(F.collect_list("node")).collect()]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewrec.functions.batches import to_vector
 from viewrec.llm.components import EDGES, Forest, connected_components
-from viewrec.llm.rows import document_key, nest, unnest
+from viewrec.llm.rows import DOCUMENT_KEY, document_key, nest, unnest
 from viewrec.llm.texts import text_function
 from viewrec.llm.tiles import BLOCK_ROWS, TILE, bucket_tiles, tile_bounds, whole_groups
 from viewrec.sources.scratch import materialize
@@ -121,5 +121,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest id, then the lowest text hash."""
     *_, leaders = _groups(documents, shingle_words, max_distance, BLOCK_ROWS)
-    single = nest(documents, document=document_key()).dropDuplicates(["document"])
-    return unnest(single.join(leaders, F.col("document") == F.col("leader"), "left_semi"))
+    # The join keeps the aggregate's partitioning only if the key has its stored type, and only as an inner join:
+    # Spark would move a semi join below the aggregate. Leaders are distinct, so no row is multiplied.
+    single = nest(documents, document=document_key().cast(DOCUMENT_KEY)).dropDuplicates(["document"])
+    return unnest(single.join(leaders, F.col("document") == F.col("leader")))
