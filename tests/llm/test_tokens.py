@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, bag, odd_rows, prose, table, with_clashing_columns
-from viewrec.llm import token_counts, tokenizing
+from viewrec.llm import token_counts, token_files, tokenizing
 from viewrec.llm.range_coder import LANE_LENGTH, MAX_VOCABULARY, CorruptBlockError, decode_block, encode_block
 from viewrec.llm.token_counts import cached_counts, count_tokens
 from viewrec.llm.token_files import read_token_files, write_token_files
@@ -106,6 +106,16 @@ def test_token_files_hold_every_row_in_order_of_id(spark, output):
         read_token_files(spark, output)
 
 
+@pytest.mark.parametrize(("count", "text"), [(400, prose(0, 200)), (2000, None)], ids=["long", "empty"])
+def test_token_files_multiply_with_the_bytes_and_the_rows(spark, output, monkeypatch, count, text):
+    cores, size = spark.sparkContext.defaultParallelism, count * max(len(text or ""), 256)
+    monkeypatch.setattr(token_files, "BYTES_PER_FILE", size // (cores + 3))
+    write_token_files(table(spark, list(enumerate([text] * count))), output, TokenizerFile.load(PIECES))
+    assert len(list(Path(output, "blocks").glob("part-*"))) > cores
+    written = read_token_files(spark, output).collect()
+    assert len(written) == count and all(row.start == row.doc_id * row.n_tokens for row in written)
+
+
 def test_an_empty_table_gives_empty_token_files(spark, output):
     write_token_files(table(spark, []), output, TokenizerFile.load(BYTE_LEVEL))
     assert read_token_files(spark, output).collect() == []

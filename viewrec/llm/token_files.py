@@ -21,11 +21,13 @@ from viewrec.llm.tokenizing import ENCODE_BYTES, TextEncoder, TokenizerFile
 from viewrec.sources import files
 
 BLOCK_TOKENS = 1 << 22
-DOCUMENTS_PER_FILE = 100_000
+BYTES_PER_FILE = 256 << 20
 MAX_FILES = 1_000_000
 
 _BLOCKS = "file int, start bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, code binary"
 _INDEX = "file int, file_start bigint"
+# What a row weighs in a task beside its text, so that a mass of empty texts is divided too.
+_ROW_BYTES = 256
 # The blocks are compressed already, and so large that the writer has to check its row group after each.
 _BLOCK_OPTIONS = {
     "compression": "none",
@@ -57,6 +59,13 @@ def _filled(documents: Iterable[Encoded], block_tokens: int) -> Iterator[list[En
         yield block
 
 
+def _file_count(documents: DataFrame) -> int:
+    """Enough files, and so tasks, to keep every core busy and to give each about `BYTES_PER_FILE` of text at most."""
+    rows, size = documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    by_size = ceil((size + rows * _ROW_BYTES) / BYTES_PER_FILE)
+    return min(max(documents.sparkSession.sparkContext.defaultParallelism, by_size), MAX_FILES)
+
+
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer: TokenizerFile, end_id: int = 0, block_tokens: int = BLOCK_TOKENS
 ) -> None:
@@ -67,11 +76,10 @@ def write_token_files(
     Other columns are ignored, and an empty table gives a complete folder without blocks.
     """
     spark = documents.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, ceil(documents.count() / DOCUMENTS_PER_FILE))
     # The input partition comes last in the order only so that a mass of identical rows can be divided.
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("origin"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("origin")]
-    ordered = rows.repartitionByRange(min(wanted, MAX_FILES), *order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(_file_count(documents), *order).sortWithinPartitions(*order)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = TextEncoder(tokenizer), 0
