@@ -1,17 +1,19 @@
 """Working through whole texts inside a task, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from viewrec.functions.batches import offsets, run_starts, to_vector
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -22,6 +24,20 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+@contextmanager
+def batches_of(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Have the actions of a `with` block hand Python about `limit` bytes of rows at a time.
+
+    An executor holds several copies of each batch outside its heap, so one that is larger than a chunk is waste.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def plain_words(texts: pa.Array) -> Iterator[list[bytes]]:
     """Each text's runs of letters and digits, in lower case and as UTF-8; a null text has none."""
     lowered = pc.utf8_lower(texts.fill_null(""))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viewrec.functions.batches import offsets, pack, to_vector
 from viewrec.llm.range_coder import CorruptBlockError, decode_block, encode_block
-from viewrec.llm.texts import chunks
+from viewrec.llm.texts import batches_of, chunks
 from viewrec.llm.tokenizing import ENCODE_BYTES, TextEncoder, TokenizerFile
 from viewrec.sources import files
 
@@ -97,7 +97,9 @@ def write_token_files(
             start += len(ids)
 
     blocks = ordered.drop("origin").mapInArrow(code, _BLOCKS.removeprefix("file int, "))
-    blocks.select(F.spark_partition_id().alias("file"), "*").write.options(**_BLOCK_OPTIONS).parquet(f"{folder}/blocks")
+    numbered = blocks.select(F.spark_partition_id().alias("file"), "*")
+    with batches_of(spark, ENCODE_BYTES):
+        numbered.write.options(**_BLOCK_OPTIONS).parquet(f"{folder}/blocks")
     stored = _stored_blocks(spark, folder)
     sizes = stored.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     file_start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
