@@ -137,6 +137,9 @@ class TextEncoder:
             model = tokenizers.Tokenizer.from_buffer(file.content)
             model.no_truncation()
             model.no_padding()
+            if isinstance(model.model, tokenizers.models.BPE):
+                # The library never frees its cache of words, so a worker would grow with every task that it runs.
+                model.model._resize_cache(0)
             self.vocabulary = max(model.get_vocab().values()) + 1
             self._library_ids = lambda texts: [
                 encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)
