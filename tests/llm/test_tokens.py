@@ -11,7 +11,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import ODD_TEXTS, bag, odd_rows, prose, table, with_clashing_columns
 from viewrec.llm import token_counts, token_files, tokenizing
@@ -52,6 +52,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     assert encoded(encoder, ODD_TEXTS) == list(map(whole, ODD_TEXTS))
 
 
+def test_a_merge_across_two_words_is_not_applied():
+    model = Tokenizer(models.BPE({"a": 0, "Ġ": 1, "aĠ": 2, "Ġa": 3}, [("a", "Ġ"), ("Ġ", "a")]))
+    model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert encoded(TextEncoder(TokenizerFile("tokenizers", model.to_str().encode())), [" a aa"]) == [[3, 3, 0]]
+
+
 def test_an_encoder_that_runs_out_of_memory_for_words_stays_exact(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 2000)
     encoder, whole = TextEncoder(TokenizerFile.load(BYTE_LEVEL)), library(BYTE_LEVEL)

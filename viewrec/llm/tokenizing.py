@@ -3,8 +3,11 @@
 import hashlib
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from importlib.metadata import version
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -19,7 +22,8 @@ from viewrec.functions.batches import from_ragged, offsets, pack, to_ragged, to_
 ENCODE_BYTES = 8 << 20
 MAX_REMEMBERED_BYTES = 64 << 20
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_STRING = 32
+_STRINGS_PER_CALL = 64
 
 # Two layouts of a tokenizer file under which no token reaches across the start of a word: byte-level
 # BPE, and lower-casing BPE that drops white space.
@@ -89,7 +93,7 @@ class TokenizerFile:
         return self.has_layout(_WORD_LEVEL)
 
     def has_layout(self, layout: dict) -> bool:
-        """Whether the file has these steps before a deterministic model, and only plain `<|name|>` specials."""
+        """Whether the file has these steps before deterministic BPE, and only plain `<|name|>` specials."""
         if self.library != "tokenizers":
             return False
         settings = json.loads(self.content)
@@ -99,7 +103,9 @@ class TokenizerFile:
             and not any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
             for token in settings["added_tokens"]
         )
-        return plain_specials and not settings["model"].get("dropout") and layout.items() <= settings.items()
+        model = settings["model"]
+        plain_merges = "merges" in model and not model.get("dropout") and not model.get("ignore_merges")
+        return plain_specials and plain_merges and layout.items() <= settings.items()
 
 
 def _word_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -118,6 +124,17 @@ def _word_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def _id_lists(model: tokenizers.Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _without_splitting(model: tokenizers.Tokenizer) -> tokenizers.Tokenizer:
+    """A byte-level model that skips the search for words. Its ids are the same unless a token spans two words."""
+    unsplit = tokenizers.Tokenizer(model.model)
+    unsplit.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return unsplit
+
+
 class TextEncoder:
     """Gives exactly the library's ids for whole texts, without added special tokens, truncation or padding.
 
@@ -141,9 +158,8 @@ class TextEncoder:
                 # The library never frees its cache of words, so a worker would grow with every task that it runs.
                 model.model._resize_cache(0)
             self.vocabulary = max(model.get_vocab().values()) + 1
-            self._library_ids = lambda texts: [
-                encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)
-            ]
+            self._library_ids = partial(_id_lists, model)
+            self._joined_ids = partial(_id_lists, _without_splitting(model) if self._byte_level else model)
             # How far each token advances through a string of words: in bytes, or else in finished words.
             tokens = [model.id_to_token(number) or "" for number in range(self.vocabulary)]
             self._advance = np.array([len(token) if self._byte_level else token.endswith("</w>") for token in tokens])
@@ -183,19 +199,22 @@ class TextEncoder:
         self._ids = pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(places)
 
-    def _encode_each(self, texts: pa.Array, per_call: int = _WORDS_PER_CALL) -> pa.ListArray:
-        id_lists = pa.list_(pa.from_numpy_dtype(self._id_type))
-        calls = (texts[start : start + per_call].cast(pa.string()) for start in range(0, len(texts), per_call))
-        encoded = [pa.array(self._library_ids(call.to_pylist()), id_lists) for call in calls]
-        return pa.chunked_array(encoded, id_lists).combine_chunks()
+    def _encode_each(self, texts: pa.Array, to_ids: Callable | None = None) -> pa.ListArray:
+        to_ids, ids, lengths = to_ids or self._library_ids, [np.empty(0, self._id_type)], []
+        for start in range(0, len(texts), _STRINGS_PER_CALL):
+            id_lists = to_ids(texts[start : start + _STRINGS_PER_CALL].cast(pa.string()).to_pylist())
+            ids.append(np.fromiter(chain.from_iterable(id_lists), self._id_type))
+            lengths += map(len, id_lists)
+        return from_ragged(np.concatenate(ids), np.array(lengths, np.int64))
 
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
         """Encode space-led words many to a string, which is faster, and divide the ids among them again."""
         content, sizes = unpack(words, np.uint8)
-        strings = pack(content, np.add.reduceat(sizes, np.arange(0, len(sizes), _WORDS_PER_CALL)))
-        ids = to_vector(self._encode_each(strings, per_call=4).flatten())
+        strings = pack(content, np.add.reduceat(sizes, np.arange(0, len(sizes), _WORDS_PER_STRING)))
+        ids = to_vector(self._encode_each(strings, self._joined_ids).flatten())
         reached, ends = offsets(self._advance[ids]), offsets(sizes if self._byte_level else np.ones_like(sizes))
-        # Normalising can split a word in two, and then the ids cannot be told apart.
-        if reached[-1] != ends[-1]:
+        bounds = np.searchsorted(reached, ends)
+        # If normalising splits a word in two, or a token spans two words, the ids cannot be told apart.
+        if reached[-1] != ends[-1] or (reached[bounds] != ends).any():
             return self._encode_each(words)
-        return from_ragged(ids, np.diff(np.searchsorted(reached, ends)))
+        return from_ragged(ids, np.diff(bounds))
