@@ -1,6 +1,7 @@
 """Benchmark copies: alignment against the textbook recurrence, and planted copies among clean documents."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -71,6 +72,19 @@ def test_a_mass_leak_is_caught_and_a_stock_phrase_is_not_even_with_a_full_filter
     assert bag(flagged.where("contaminated").select("doc_id", "item_id")) == bag(expected)
 
 
+@pytest.mark.parametrize("verbatim_copies", [0, 1])
+def test_a_reworded_item_is_found_however_often_it_leaked(spark, verbatim_copies):
+    item = prose(1, 40)
+    # A made-up leak, in which every fifth word is changed.
+    reworded = " ".join(f"other{place}" if place % 5 == 4 else word for place, word in enumerate(item.split()))
+    texts = [f"{prose(number + 10, 20)} {reworded}" for number in range(300)] + [item] * verbatim_copies
+    flagged = flag_contaminated(table(spark, list(enumerate(texts))), table(spark, [(7, item)], ITEMS))
+    found = bag(flagged.where("contaminated").select(RESULT))
+    expected = [(number, 7, (2 * 32 - 7) / 80, 20, 59) for number in range(300)]
+    assert found.total() == len(texts)
+    assert found == bag(expected + [(300, 7, 1.0, 0, 40)] * verbatim_copies)
+
+
 def test_empty_tables_contaminate_nothing(spark):
     assert flag_contaminated(table(spark, []), table(spark, [(1, prose(1, 20))], ITEMS)).collect() == []
     flagged = flag_contaminated(table(spark, [(1, prose(1, 20))]), table(spark, [], ITEMS))

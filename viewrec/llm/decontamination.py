@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, copied, edited or loosely reworded.
 
-Rare word n-grams of the items are the seeds. A join on them pairs passages with the items that they may
+The word n-grams of the items are the seeds. A join on them pairs passages with the items that they may
 hold, and Smith-Waterman alignment then scores each pair. Case, punctuation and spacing are ignored.
 """
 
@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.functions.batches import from_ragged, offsets, pack, run_starts, to_vector, unpack
@@ -34,9 +34,8 @@ _PAIRS_AT_ONCE = 128
 class Matching:
     """What counts as a seed, and what as a copy.
 
-    An n-gram of `seed_words` is a seed unless it pairs passages with items over `common_ratio` times as often
-    as is usual for its item, as stock phrases do. Rarity is relative, so an item that leaked a million times
-    keeps its seeds. The rarest of any `seed_spacing` successive n-grams is a seed regardless.
+    Every run of `seed_words` words in an item is a seed, however common it is: its count cannot tell a stock
+    phrase from all that is left unchanged in a widely copied rewording. Only the alignment can.
 
     An alignment is a copy if it scores `min_similarity` of a perfect match with the item (or section), or as
     much as `sure_words` matching words. It must also score as much as `min_words` words, or match a shorter
@@ -44,8 +43,6 @@ class Matching:
     """
 
     seed_words: int = 4
-    seed_spacing: int = 5
-    common_ratio: float = 32
     min_similarity: float = 0.5
     min_words: int = 8
     sure_words: int = 13
@@ -104,32 +101,6 @@ class _Hits:
         self.places = places[within] - self.bounds[self.rows]
 
 
-def _corpus_counts(documents: DataFrame, wanted: BloomFilter, seed_words: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
-            counted = np.unique(_Hits(texts, wanted, seed_words).grams, return_counts=True)
-            yield pa.record_batch(list(counted), ["gram", "in_corpus"])
-
-    counts = documents.select("text").mapInArrow(count, "gram bigint, in_corpus bigint")
-    return counts.groupBy("gram").agg(F.sum("in_corpus").alias("in_corpus"))
-
-
-def _seeds(documents: DataFrame, sections: DataFrame, matching: Matching) -> DataFrame:
-    """The rare `gram`s of each `section`, by their counts in all documents and all sections."""
-    grams = sections.select("section", F.posexplode("grams").alias("place", "gram"))
-    in_corpus = _corpus_counts(documents, BloomFilter.of(grams.select("gram")), matching.seed_words)
-    counts = grams.groupBy("gram").count().join(in_corpus, "gram")
-    pairings = materialize(counts.select("gram", (F.col("count") * F.col("in_corpus")).alias("pairings")))
-    section, reach = Window.partitionBy("section"), matching.seed_spacing - 1
-    judged = grams.join(pairings, "gram", "left").fillna(0, ["pairings"]).withColumns({
-        "usual": F.median("pairings").over(section),
-        "rarest_ahead": F.min("pairings").over(section.orderBy("place").rowsBetween(0, reach)),
-    })
-    rarest_of_a_run = F.col("pairings") == F.max("rarest_ahead").over(section.orderBy("place").rowsBetween(-reach, 0))
-    is_rare = rarest_of_a_run | (F.col("pairings") <= matching.common_ratio * (F.col("usual") + 1))
-    return judged.withColumn("is_seed", is_rare & (F.col("pairings") > 0)).where("is_seed").select("gram", "section")
-
-
 def _passages(documents: DataFrame, seeds: BloomFilter, seed_words: int) -> DataFrame:
     """The passages that may hold a seed: their `document`, `number`, `first_word`, `words` and those `grams`."""
 
@@ -187,9 +158,9 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
     """
     equal_sections = _sections(benchmark, matching.seed_words).groupBy("section", "words", "grams")
     sections = materialize(equal_sections.agg(F.min("item_id").alias("item_id")))
-    seeds = materialize(_seeds(documents, sections, matching))
+    seeds = materialize(sections.select(F.explode(F.array_distinct("grams")).alias("gram"), "section"))
     passages = materialize(_passages(documents, BloomFilter.of(seeds.select("gram")), matching.seed_words))
-    hits = passages.select("document", "number", F.explode("grams").alias("gram"))
+    hits = passages.select("document", "number", F.explode(F.array_distinct("grams")).alias("gram"))
     candidates = hits.join(seeds, "gram").select("document", "number", "section").distinct()
     section_words = sections.select("section", "item_id", F.col("words").alias("section_words"))
     copies = _copies(candidates.join(section_words, "section").join(passages, ["document", "number"]), matching)
