@@ -25,8 +25,8 @@ def test_the_earliest_occurrence_stays_and_offsets_point_into_the_original(spark
         5: f"Second! {PASSAGE.strip()}\nNext line",
     }
     assert cleaned(table(spark, list(texts.items()))) == {
-        1: (f"Yes.\n{FOOTER}\nYes.\n", [(49, 87)]),
-        3: ("😀 Yes.\nYes.", [(7, 88)]),
+        1: (f"Yes.\n{FOOTER}\n", [(44, 87)]),
+        3: ("😀 Yes.\n", [(7, 92)]),
         4: (texts[4], []),
         5: ("Second! \nNext line", [(8, 64)]),
     }
@@ -39,6 +39,22 @@ def test_short_sentences_go_only_with_the_passage_they_were_copied_with(spark):
     assert [found[doc_id][0] for doc_id in range(3)] == [texts[0], "Two. End.", "No. Yes. "]
 
 
+def test_repeated_lines_go_however_short_and_blank_ones_stay(spark):
+    texts = ["Home\n\nx\nFirst", "Second\nHOME\n\nThird\nx"]
+    found = cleaned(table(spark, list(enumerate(texts))))
+    assert found == {0: (texts[0], []), 1: ("Second\n\nThird\n", [(7, 12), (19, 20)])}
+
+
+def test_a_passage_of_short_sentences_goes_whole_wherever_its_lines_break(spark):
+    short = [f"{prose(seed, 2)}." for seed in range(20)]
+    inline, verse = " ".join(short), "\n".join(short)
+    texts = [f"One. {inline} Two.", f"Three. {inline} Four.", f"Five. {verse} Six."]
+    texts += [f"{PASSAGE}Yes. No. Seven.", f"Eight. {PASSAGE}Yes.\nNo. Nine."]
+    found = cleaned(table(spark, list(enumerate(texts))))
+    expected = [texts[0], "Three. Four.", "Five. Six.", texts[3], "Eight. Nine."]
+    assert [found[doc_id][0] for doc_id in range(5)] == expected
+
+
 def test_a_rank_decides_before_the_id_and_paragraphs_can_be_the_unit(spark):
     rows = [(1, f"{FOOTER}\nand more\n\nend", None), (2, f"{FOOTER} and more", 5.0), (3, f"{FOOTER}\nand less", 1.0)]
     found = cleaned(table(spark, rows, "doc_id bigint, text string, age double"), units=[PARAGRAPHS], rank=F.col("age"))
@@ -52,14 +68,16 @@ def test_lines_are_removed_as_in_one_pass_over_the_corpus(spark):
     for doc_id, text in rows:
         expected[doc_id] = ""
         for line in text.splitlines(keepends=True):
-            expected[doc_id] += "" if line in seen and len(line.strip()) >= LINES.min_characters else line
+            expected[doc_id] += "" if line in seen else line
             seen.add(line)
     assert {doc_id: text for doc_id, (text, _) in cleaned(table(spark, rows), units=[LINES]).items()} == expected
 
 
-def test_odd_rows_and_extra_columns_pass_unchanged(spark):
+def test_odd_rows_and_extra_columns_pass_unchanged_but_for_a_repeated_word(spark):
     documents = with_clashing_columns(table(spark, odd_rows()), "spans", "rank", "cut")
     result = remove_repeated_units(documents)
-    assert bag(row[: len(documents.columns)] for row in result.collect()) == bag(documents)
-    assert result.where("removed_chars > 0 OR size(removed) > 0").count() == 0
+    expected = documents.withColumn("text", F.when(F.col("text") == "one", "").otherwise(F.col("text")))
+    assert bag(row[: len(documents.columns)] for row in result.collect()) == bag(expected)
+    changed = result.where("removed_chars > 0 OR size(removed) > 0")
+    assert bag(changed.select("doc_id", "removed_chars")) == {(1005, 3): 1}
     assert remove_repeated_units(table(spark, [])).collect() == []

@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,32 +25,44 @@ def _normalised(piece: str) -> str:
 class Unit:
     """A kind of piece that is compared whole.
 
-    Pieces under `min_characters` recur by chance and are not compared alone. With `joins_short_pieces`, those
-    that lead up to a longer one are compared together with it, so that a copied passage leaves no crumbs.
+    A piece under `min_characters` is compared together with its neighbours, in the shortest runs of that length
+    that start and that end with it. These cover every repeated run of pieces that is as long, leaving no crumbs.
     """
 
     ends_with: str
-    min_characters: int
-    joins_short_pieces: bool = False
+    min_characters: int = 1
 
     def pieces(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """The start, end and normalised form of each piece to compare; it includes the separator after it."""
-        ends, lead = [separator.end() for separator in re.finditer(self.ends_with, text)], 0
-        for start, end in zip([0, *ends], [*ends, len(text)]):
-            piece = _normalised(text[start:end])
-            if piece and len(piece) < self.min_characters:
-                continue
-            if piece:
-                yield start, end, piece
-                if self.joins_short_pieces and lead < start:
-                    yield lead, end, _normalised(text[lead:end])
-            lead = end
-
-
-PARAGRAPHS = Unit(r"\n\s*\n", 20)
-LINES = Unit(r"\n", 20)
+        """The start, end and normalised form of each piece or run to compare; it includes the separator after it."""
+        bounds = [0, *(separator.end() for separator in re.finditer(self.ends_with, text)), len(text)]
+        found = [(start, end, form) for start, end in pairwise(bounds) if (form := _normalised(text[start:end]))]
+        for place, piece in enumerate(found):
+            if len(piece[2]) >= self.min_characters:
+                yield piece
+            else:
+                yield from self._runs(found, place)
+
+    def _runs(self, pieces: list[tuple[int, int, str]], place: int) -> Iterator[tuple[int, int, str]]:
+        start, end, form = pieces[place]
+        last, ahead = place, form
+        while len(ahead) < self.min_characters and last + 1 < len(pieces):
+            last += 1
+            ahead = f"{ahead} {pieces[last][2]}"
+        if len(ahead) >= self.min_characters:
+            yield start, pieces[last][1], ahead
+        first, behind = place, form
+        while len(behind) < self.min_characters and first > 0:
+            first -= 1
+            behind = f"{pieces[first][2]} {behind}"
+        # A run that needs this piece to be long enough was already given for its first piece.
+        if len(behind) - len(form) > self.min_characters:
+            yield pieces[first][0], end, behind
+
+
+PARAGRAPHS = Unit(r"\n\s*\n")
+LINES = Unit(r"\n")
 # Splits before a line break, so that removing a line's last sentence does not join two lines.
-SENTENCES = Unit(r"[.!?][ \t]+|(?=\n)|\n", 40, joins_short_pieces=True)
+SENTENCES = Unit(r"[.!?][ \t]+|(?=\n)|\n", 40)
 
 _UNITS = f"rank double, document {DOCUMENT_KEY}, start int, end int, high bigint, low bigint"
 _DIGEST = ["high", "low"]
@@ -113,6 +126,7 @@ def remove_repeated_units(
 
     Pieces are equal if they are after NFKC, case folding and collapsing white space. The default compares
     lines, and also sentences, because a passage pasted into the middle of a line changes that line's digest.
+    Every line that is not blank counts. Short sentences count in runs, which may cross line breaks.
     Earlier means a lower numeric `rank`, then a lower `doc_id`, nulls last in both, then a lower offset.
 
     Every row stays and gains `removed`, the cut stretches as character offsets into the original text (end
