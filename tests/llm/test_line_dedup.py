@@ -55,6 +55,14 @@ def test_a_passage_of_short_sentences_goes_whole_wherever_its_lines_break(spark)
     assert [found[doc_id][0] for doc_id in range(5)] == expected
 
 
+def test_a_removed_stretch_is_measured_across_short_and_blank_pieces_only(spark):
+    first, second = prose(1, 15), prose(2, 14)
+    between = [prose(3, 12), "Own words", "", prose(4, 12)]
+    rows = [(number, f"{first}\n{line}\n{second}") for number, line in enumerate(between)]
+    result = remove_repeated_units(table(spark, rows)).select("doc_id", "text", "longest_removed_words")
+    assert bag(result) == bag([(*rows[0], 0), (1, "Own words\n", 29), (2, "\n", 29), (3, f"{between[3]}\n", 15)])
+
+
 def test_a_rank_decides_before_the_id_and_paragraphs_can_be_the_unit(spark):
     rows = [(1, f"{FOOTER}\nand more\n\nend", None), (2, f"{FOOTER} and more", 5.0), (3, f"{FOOTER}\nand less", 1.0)]
     found = cleaned(table(spark, rows, "doc_id bigint, text string, age double"), units=[PARAGRAPHS], rank=F.col("age"))

@@ -93,6 +93,17 @@ def _occurrences(documents: DataFrame, units: Sequence[Unit], rank: Column) -> D
     return documents.select(order, document_key().alias("document"), "text").mapInArrow(digest, _UNITS)
 
 
+def _longest_stretch(text: str | None, removed: list[dict[str, int]]) -> int:
+    """The most words removed in one stretch, which runs on over kept text that is blank or short."""
+    longest = words = end = 0
+    for span in removed:
+        if words and len(_normalised(text[end : span["start"]])) >= SENTENCES.min_characters:
+            words = 0
+        words += len(text[span["start"] : span["end"]].split())
+        longest, end = max(longest, words), span["end"]
+    return longest
+
+
 def _without(text: str | None, spans: list[dict[str, int]] | None) -> dict:
     """A text without the given spans, which are sorted and may overlap."""
     removed: list[dict[str, int]] = []
@@ -101,13 +112,12 @@ def _without(text: str | None, spans: list[dict[str, int]] | None) -> dict:
             removed[-1]["end"] = max(removed[-1]["end"], span["end"])
         else:
             removed.append(span)
-    pieces = [text[span["start"] : span["end"]] for span in removed]
     gaps = zip([0, *(span["end"] for span in removed)], [*(span["start"] for span in removed), None])
     return {
         "text": text and "".join(text[start:end] for start, end in gaps),
         "removed": removed,
-        "removed_chars": sum(map(len, pieces)),
-        "longest_removed_words": max((len(piece.split()) for piece in pieces), default=0),
+        "removed_chars": sum(span["end"] - span["start"] for span in removed),
+        "longest_removed_words": _longest_stretch(text, removed),
     }
 
 
@@ -131,6 +141,7 @@ def remove_repeated_units(
 
     Every row stays and gains `removed`, the cut stretches as character offsets into the original text (end
     excluded), `removed_chars`, and `longest_removed_words`, which tells a copied passage from boilerplate.
+    It adds up the words of successive cuts that have at most a short sentence's length of text between them.
     Null and empty texts stay as they are. Rows with the same id and text are one document and get one result.
     """
     occurrences = materialize(_occurrences(documents, units, F.lit(0) if rank is None else rank))
