@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from viewrec.models import (
     fit_ranking,
 )
 from viewrec.models.blocks import Layout
-from viewrec.models.gradient import IDLE_WEIGHT, States
+from viewrec.models.gradient import IDLE_WEIGHT, Block, SplitStates, States
 from viewrec.models.training import continue_training
 from viewrec.operators.holdout import mark_holdout, masked_pairs
 from viewrec.operators.metrics import list_quality
@@ -122,6 +123,42 @@ def test_training_repeats_exactly_however_rows_lie_and_lineage_is_cut(planted, m
     assert rows(fit_ranking(pairs.orderBy(F.desc("rating")).repartition(5), is_watched(), learner).stacked()) == first
 
 
+def test_subscribers_travel_many_to_a_row_and_programmes_one_by_one():
+    random, ids = np.random.default_rng(0), np.arange(2500) * 3 - 7
+    states = States(random.random((2500, 4), np.float32), random.random((2500, 2)), np.empty((2500, 0), np.float32))
+    for side, row_count in (("subscriber", 3), ("program", 2500)):
+        sent = blocks._Reports(side, ids, np.full(2500, 2), ids % 5, states, random.random((2500, 2)))
+        shuffled = pa.table(sent.as_rows()).sort_by([("id", "descending")])
+        assert len(shuffled) == row_count
+        np.testing.assert_equal(blocks._Reports.mixed(shuffled, side, 3), sent)
+
+
+def test_the_model_does_not_depend_on_how_many_subscribers_share_a_row(planted, monkeypatch):
+    first = rows(fit_ranking(planted, is_watched(), Warp(epochs=2)).stacked())
+    monkeypatch.setattr(blocks, "SUBSCRIBERS_PER_ROW", 7)
+    assert rows(fit_ranking(planted, is_watched(), Warp(epochs=2)).stacked()) == first
+
+
+@pytest.mark.parametrize(("pool_size", "max_sampled"), [(300, 10), (300, 3), (20, 10), (0, 10)])
+def test_each_rival_is_the_first_unwatched_draw_within_the_margin(pool_size, max_sampled):
+    random, learner = np.random.default_rng(0), Warp(components=3, max_sampled=max_sampled)
+    tastes, traits = (np.float32(random.integers(-3, 4, (count, 4))) for count in (200, 300))
+    watched = random.random((200, 300)) < np.where(np.arange(300) < 20, 0.3, 0.002)
+    sides = [SplitStates.of(States(side, np.ones((len(side), 2)), side[:, :0])) for side in (tastes, traits)]
+    block = Block(*sides, *watched.nonzero(), np.ones(watched.sum()), np.arange(pool_size), 300, 1.0)
+
+    scores, expected = traits[:, 0] + tastes[:, 1:] @ traits[:, 1:].T, []
+    drawn = np.random.default_rng(1).integers(pool_size, size=(watched.sum(), max_sampled)) if pool_size else []
+    for row, liked, columns in zip(block.rows, block.columns, drawn):
+        for draws, column in enumerate(columns, 1):
+            if not watched[row, column] and scores[row, column] > scores[row, liked] - learner.margin:
+                expected.append((row, liked, column, np.log1p(299 // draws) / np.log1p(300)))
+                break
+
+    pulls, pushes = learner.slopes(block, np.arange(watched.sum()), np.random.default_rng(1))
+    np.testing.assert_allclose(list(zip(pulls.positions, *np.split(pushes.positions, 2), pulls.scale)), expected)
+
+
 def test_reports_summed_in_a_tree_mix_like_reports_summed_by_the_blocks(planted, monkeypatch):
     def trained(**limits):
         for name, value in limits.items():

@@ -4,7 +4,8 @@ Subscribers are hashed into blocks of a bounded number of examples. The model tr
 table of *reports*, weighted states whose mean gives an id's state. In each step:
 
 1. A block is cogrouped with the reports on its subscribers and on the programmes, and trains on them.
-2. The blocks' new reports are averaged per programme, in a tree where blocks are very many.
+2. The blocks' new reports are averaged per programme, in a tree where blocks are very many. Subscribers never
+   leave their block, so their reports pass on unopened, many to a row.
 
 A programme that everybody watches is thus spread over all blocks and costs one report from each. Nothing is
 collected or broadcast. Tasks sort their input and draw from seeded generators, so a task that is run again
@@ -14,9 +15,7 @@ after a lost executor, or a whole rerun, gives the same numbers.
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -38,6 +37,7 @@ SMALL_BLOCK_EXAMPLES = 30_000
 MAX_BLOCK_EXAMPLES = 2_000_000
 PROGRAMS_PER_BLOCK = 50_000
 EXAMPLES_PER_ROW = 50_000
+SUBSCRIBERS_PER_ROW = 1_000
 STEPS_PER_CHECKPOINT = 10
 MAX_TASKS = 20_000
 
@@ -46,7 +46,7 @@ REPORTS_PER_SUM = 1024
 REPORTS_PER_BLOCK = 4
 
 _EXAMPLE = np.dtype([("subsr_id", np.int64), ("program_id", np.int64), ("value", np.float64)])
-_REPORTS = "side string, id bigint, block int, examples bigint, vectors binary, sums binary"
+_REPORTS = "side string, id bigint, block int, counts binary, vectors binary, sums binary"
 _FITTED = "side string, id bigint, examples bigint, bias float, factors array<float>"
 
 
@@ -107,33 +107,39 @@ class _Reports(NamedTuple):
     @classmethod
     def mixed(cls, rows: pa.Table, side: str, components: int) -> Self:
         """Average the rows of each id in order of block, which makes the result repeatable."""
-        rows = rows.filter(pc.equal(rows["side"], side)).sort_by([("id", "ascending"), ("block", "ascending")])
-        ids, blocks, examples = (to_vector(rows[name]) for name in ("id", "block", "examples"))
-        elements, lengths = unpack(rows["vectors"], np.float32)
-        vectors, anchors = np.hsplit(elements.reshape(-1, lengths.max(initial=1 + components)), [1 + components])
-        sums, weights = np.hsplit(unpack(rows["sums"], np.float64)[0].reshape(-1, 4), 2)
-        starts = run_starts(ids)
+        rows = rows.filter(pc.equal(rows["side"], side))
+        counts, lengths = unpack(rows["counts"], np.int64)
+        (ids, examples), blocks = counts.reshape(-1, 2).T, to_vector(rows["block"]).repeat(lengths // 2)
+        order = np.lexsort((blocks, ids))
+        elements = unpack(rows["vectors"], np.float32)[0]
+        width = len(elements) // len(ids) if len(ids) else 1 + components
+        vectors, anchors = np.hsplit(elements.reshape(-1, width).take(order, 0), [1 + components])
+        sums, weights = np.hsplit(unpack(rows["sums"], np.float64)[0].reshape(-1, 4).take(order, 0), 2)
+        starts = run_starts(ids[order])
         means = States(vectors, sums, anchors).mixed(weights, starts)
-        return cls(side, ids[starts], blocks[starts], np.add.reduceat(examples, starts), *means)
+        return cls(side, ids[order[starts]], blocks[order[starts]], np.add.reduceat(examples[order], starts), *means)
 
     def as_rows(self) -> pa.RecordBatch:
+        """Rows whose `counts` hold each id with its examples. Subscribers share rows, so they must share a home."""
+        starts = np.arange(0, len(self.ids), SUBSCRIBERS_PER_ROW if self.side == "subscriber" else 1)
+
         def packed(*parts: np.ndarray) -> pa.Array:
-            matrix = np.hstack(parts)
-            return pack(matrix.ravel(), np.full(*matrix.shape))
+            matrix = np.column_stack(parts)
+            return pack(matrix.ravel(), np.diff(starts, append=len(matrix)) * matrix.shape[1])
 
         return pa.record_batch(
             {
-                "side": pa.repeat(self.side, len(self.ids)),
-                "id": self.ids,
-                "block": self.blocks.astype(np.int32),
-                "examples": self.examples,
+                "side": pa.repeat(self.side, len(starts)),
+                "id": self.ids[starts],
+                "block": self.blocks[starts].astype(np.int32),
+                "counts": packed(self.ids, self.examples),
                 "vectors": packed(self.states.vectors, self.states.anchors),
                 "sums": packed(self.states.sums, self.weights),
             }
         )
 
 
-def _sides(rows: pa.Table | pa.RecordBatch) -> list[str]:
+def _sides(rows: pa.Table) -> list[str]:
     return rows["side"].unique().to_pylist()
 
 
@@ -163,17 +169,18 @@ def program_homes(examples: DataFrame, layout: Layout) -> DataFrame:
     return materialize(by_program.agg(F.collect_set(layout.home()).alias("homes")))
 
 
-def _first_reports(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for side in _sides(batch):
-            rows = batch.filter(pc.equal(batch["side"], side))
-            ids, known = to_vector(rows["id"]), to_vector(rows["vector"].is_valid())
-            stored = to_matrix(rows["vector"].drop_null(), 1 + training.learner.components)
-            states = training.learner.first_states(ids, side, known, stored, training.unit)
-            if not (training.is_warm_start and side == "program"):
-                states = states._replace(anchors=states.anchors[:, :0])
-            zeros = np.zeros(len(ids), np.int64)
-            yield _Reports(side, ids, zeros, zeros, states, np.ones_like(states.sums)).as_rows()
+def _first_reports(training: Training, rows: pa.Table) -> pa.Table:
+    def first(side: str) -> pa.RecordBatch:
+        own = rows.filter(pc.equal(rows["side"], side))
+        ids, known = to_vector(own["id"]), to_vector(pc.list_value_length(own["vector"])) > 0
+        stored = to_matrix(own["vector"].filter(known), 1 + training.learner.components)
+        states = training.learner.first_states(ids, side, known, stored, training.unit)
+        if not (training.is_warm_start and side == "program"):
+            states = states._replace(anchors=states.anchors[:, :0])
+        zeros = np.zeros(len(ids), np.int64)
+        return _Reports(side, ids, zeros, zeros, states, np.ones_like(states.sums)).as_rows()
+
+    return pa.Table.from_batches(map(first, _sides(rows)))
 
 
 def _train_block(training: Training, step: int, packed: pa.Table, rows: pa.Table) -> pa.Table:
@@ -212,7 +219,9 @@ def _mix_reports(reports: DataFrame, training: Training, at_most: int) -> DataFr
     layout, components, span = training.layout, training.learner.components, 1
 
     def mix(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_Reports.mixed(rows, side, components).as_rows() for side in _sides(rows))
+        programs = pa.table(_Reports.mixed(rows, "program", components).as_rows())
+        subscribers = rows.filter(pc.equal(rows["side"], "subscriber")).select(programs.column_names)
+        return pa.concat_tables([programs, subscribers.cast(programs.schema)])
 
     while layout.blocks > span * at_most:
         span *= REPORTS_PER_SUM
@@ -257,8 +266,10 @@ def train_in_blocks(examples: DataFrame, ids: DataFrame, training: Training) ->
     logger.info("training %s in %d steps over %d blocks", learner, steps, layout.blocks)
     blocks, homes = packed_blocks(examples, layout), program_homes(examples, layout) if layout.stride > 1 else None
 
+    # Null arrays cross to Python many times slower than empty ones.
+    ids = ids.withColumn("vector", F.coalesce("vector", F.array()))
     # Left alone, the few programmes would share one task, which would then copy them all to every block.
-    reports = ids.repartition(layout.tasks, "id").mapInArrow(partial(_first_reports, training), _REPORTS)
+    reports = layout.group(ids, layout.home("id")).applyInArrow(lambda rows: _first_reports(training, rows), _REPORTS)
     for step in range(steps):
         if step:
             reports = _mix_reports(reports, training, REPORTS_PER_BLOCK)

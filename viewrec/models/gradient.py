@@ -11,15 +11,20 @@ precision; only the sizes of gradients are kept in doubles, in a unit that follo
 
 import math
 from abc import ABC, abstractmethod
+from copy import copy
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
 
-from viewrec.functions.batches import locate
+from viewrec.functions.batches import locate, run_starts
 
 BATCHES_PER_PASS = 8
 MIN_BATCH, MAX_BATCH = 32, 1024
+MARKS_PER_EXAMPLE = 8
+
+# How many draws are scored for every example; the others only for those that have no rival yet.
+EAGER_DRAWS = 4
 
 # Sums of squared gradients, for bias and factors, with which new ids and already trained ids begin.
 FRESH_SUMS = (1.0, 0.01)
@@ -58,16 +63,36 @@ class States(NamedTuple):
         return type(self)(*means, self.anchors[starts]), totals
 
 
+class SplitStates(NamedTuple):
+    """States while they are trained, each part in an array of its own: NumPy is far slower on slices of columns."""
+
+    bias: np.ndarray
+    factors: np.ndarray
+    bias_sums: np.ndarray
+    factor_sums: np.ndarray
+    anchors: np.ndarray
+
+    @classmethod
+    def of(cls, states: States) -> Self:
+        parts = states.vectors[:, 0], states.vectors[:, 1:], *states.sums.T, states.anchors
+        return cls(*(np.array(part, order="C") for part in parts))
+
+    def write_to(self, states: States) -> None:
+        states.vectors[:, 0], states.vectors[:, 1:] = self.bias, self.factors
+        states.sums[:, 0], states.sums[:, 1] = self.bias_sums, self.factor_sums
+
+
 @dataclass
 class Block:
     """One task's share of training. Example `n` links state `rows[n]` to state `columns[n]` with `values[n]`.
 
     Examples are sorted by row, then column, so their `cells` in the row-major matrix ascend. `pool` holds the
     columns of a uniformly random share of the catalogue's `catalog_size` programmes, to draw negatives from.
+    A learner's `learn` is given `States`, and its `slopes` are given `SplitStates`.
     """
 
-    subscribers: States
-    programs: States
+    subscribers: States | SplitStates
+    programs: States | SplitStates
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
@@ -77,18 +102,28 @@ class Block:
 
     def __post_init__(self) -> None:
         self.cells = self.cells_at(self.rows, self.columns)
+        self._marks = np.zeros(1 << (MARKS_PER_EXAMPLE * len(self.cells)).bit_length(), bool)
+        self._marks[self.cells & (len(self._marks) - 1)] = True
 
     def cells_at(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Positions in the row-major matrix of the block's subscribers and programmes."""
-        return rows * len(self.programs.vectors) + columns
+        return rows * len(self.programs.anchors) + columns
+
+    def has_examples(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Whether each of these cells is an example. Only those that share their low bits with one are searched for."""
+        cells = self.cells_at(rows, columns)
+        found = self._marks.take(cells & (len(self._marks) - 1))
+        marked = np.flatnonzero(found)
+        found[marked] = locate(self.cells, cells[marked])[1]
+        return found
 
 
 class Slopes(NamedTuple):
-    """Gradients for the states at `positions`, which may repeat: `scale` times `bias` and times `factors`."""
+    """Gradients for the states at `positions`, which may repeat: `scale` times `bias`, if any, and times `factors`."""
 
     positions: np.ndarray
     scale: np.ndarray
-    bias: np.ndarray
+    bias: np.ndarray | None
     factors: np.ndarray
 
 
@@ -101,11 +136,21 @@ def id_noise(ids: np.ndarray, width: int, salt: int) -> np.ndarray:
     return (mixed >> np.uint64(11)) / 2.0**53 - 0.5
 
 
-def _add_rows(states: np.ndarray, positions: np.ndarray, first_column: int, amounts: np.ndarray) -> None:
-    cells = (positions * states.shape[1])[:, None] + np.arange(first_column, first_column + amounts.shape[1])
+def _add_rows(states: np.ndarray, positions: np.ndarray, amounts: np.ndarray) -> None:
+    """Add rows in their order. Read as complex numbers, two elements are added at a time, with the same result."""
+    if states.shape[1] % 2 == 0:
+        states, amounts = states.view(np.complex64), amounts.view(np.complex64)
+    cells = (positions * states.shape[1])[:, None] + np.arange(states.shape[1])
     np.add.at(states.reshape(-1), cells.ravel(), amounts.ravel())
 
 
+def _step_sizes(sums: np.ndarray, at: np.ndarray, scale: np.ndarray, squares: np.ndarray, rate: float) -> np.ndarray:
+    """Add the squared gradients to their `sums` and return what Adagrad multiplies each gradient by."""
+    scale = scale * (squares > 0)
+    np.add.at(sums, at, scale**2 * squares)
+    return np.float32(scale * -rate / np.sqrt(sums.take(at)))
+
+
 @dataclass(frozen=True)
 class GradientLearner(ABC):
     """The settings and optimiser that the losses share.
@@ -152,24 +197,29 @@ class GradientLearner(ABC):
     def learn(self, block: Block, passes: int, random: np.random.Generator) -> None:
         """Pass over the block's examples in random mini-batches, updating its states in place."""
         size = int(np.clip(len(block.values) // BATCHES_PER_PASS, MIN_BATCH, MAX_BATCH))
+        split = copy(block)
+        split.subscribers, split.programs = SplitStates.of(block.subscribers), SplitStates.of(block.programs)
         for _ in range(passes):
             order = random.permutation(len(block.values))
             for start in range(0, len(order), size):
-                for_subscribers, for_programs = self.slopes(block, np.sort(order[start : start + size]), random)
-                self._descend(block.subscribers, for_subscribers, block.unit)
-                self._descend(block.programs, for_programs, block.unit)
+                for_subscribers, for_programs = self.slopes(split, np.sort(order[start : start + size]), random)
+                self._descend(split.subscribers, for_subscribers, block.unit)
+                self._descend(split.programs, for_programs, block.unit)
+        split.subscribers.write_to(block.subscribers)
+        split.programs.write_to(block.programs)
 
-    def _descend(self, states: States, slopes: Slopes, unit: float) -> None:
+    def _descend(self, states: SplitStates, slopes: Slopes, unit: float) -> None:
         positions, scale, bias, factors = slopes
+        scale = scale / unit
         if states.anchors.size:
             anchors = states.anchors[positions]
-            factors += self.anchoring * (states.vectors[positions, 1:] - anchors) * anchors.any(axis=1, keepdims=True)
-        squares = np.column_stack([bias**2, np.einsum("ij,ij->i", factors, factors) / self.components])
-        scale = (scale / unit)[:, None] * (squares > 0)
-        _add_rows(states.sums, positions, 0, scale**2 * squares)
-        rates = np.float32(scale * [-self.bias_rate, -self.factor_rate] / np.sqrt(states.sums.take(positions, axis=0)))
-        _add_rows(states.vectors, positions, 0, rates[:, :1] * bias[:, None])
-        _add_rows(states.vectors, positions, 1, np.multiply(factors, rates[:, 1:], out=factors))
+            factors += self.anchoring * (states.factors[positions] - anchors) * anchors.any(axis=1, keepdims=True)
+        if bias is not None:
+            steps = _step_sizes(states.bias_sums, positions, scale, bias**2, self.bias_rate)
+            np.add.at(states.bias, positions, steps * bias)
+        squares = np.einsum("ij,ij->i", factors, factors) / self.components
+        steps = _step_sizes(states.factor_sums, positions, scale, squares, self.factor_rate)
+        _add_rows(states.factors, positions, np.multiply(factors, steps[:, None], out=factors))
 
 
 class PointwiseLearner(GradientLearner):
@@ -181,9 +231,8 @@ class PointwiseLearner(GradientLearner):
 
     def slopes(self, block: Block, batch: np.ndarray, random: np.random.Generator) -> tuple[Slopes, Slopes]:
         rows, columns = block.rows[batch], block.columns[batch]
-        subscribers, programs = block.subscribers.vectors.take(rows, 0), block.programs.vectors.take(columns, 0)
-        tastes, traits = subscribers[:, 1:], programs[:, 1:]
-        scores = subscribers[:, 0] + programs[:, 0] + np.einsum("ij,ij->i", tastes, traits)
+        tastes, traits = block.subscribers.factors.take(rows, 0), block.programs.factors.take(columns, 0)
+        scores = block.subscribers.bias[rows] + block.programs.bias[columns] + np.einsum("ij,ij->i", tastes, traits)
         error = self.derivative(scores, block.values[batch])
         scale = np.maximum(1.0, np.abs(error))
         error, l2 = np.float32(error / scale), np.float32(self.l2 / scale)[:, None]
@@ -228,6 +277,22 @@ class Logistic(PointwiseLearner):
         return -values * (1 - np.tanh(scores / 2)) / 2
 
 
+def _draws_to_rival(
+    block: Block, rows: np.ndarray, tastes: np.ndarray, bars: np.ndarray, drawn: np.ndarray
+) -> np.ndarray:
+    """How many of its draws from the pool each row needs to find an unwatched programme above its bar; 0 for none."""
+    columns = block.pool.take(drawn)
+    scores = np.einsum("ij,ikj->ik", tastes, block.programs.factors.take(columns, 0))
+    scores += block.programs.bias.take(columns)
+    above = np.flatnonzero(scores > bars[:, None])
+    rivals = above[~block.has_examples(rows[above // drawn.shape[1]], columns.take(above))]
+    beaten = rivals // drawn.shape[1]
+    first = run_starts(beaten)
+    draws = np.zeros(len(rows), np.int64)
+    draws[beaten[first]] = (rivals - beaten * drawn.shape[1])[first] + 1
+    return draws
+
+
 @dataclass(frozen=True)
 class Warp(GradientLearner):
     """Pushes each watched programme above a sampled one that comes within `margin` of it.
@@ -249,24 +314,28 @@ class Warp(GradientLearner):
     max_sampled: int = 10
 
     def slopes(self, block: Block, batch: np.ndarray, random: np.random.Generator) -> tuple[Slopes, Slopes]:
-        rows, liked, traits = block.rows[batch], block.columns[batch], block.programs.vectors
-        tastes = block.subscribers.vectors.take(rows, axis=0)[:, 1:]
-        drawn = np.repeat(liked[:, None], self.max_sampled, axis=1)
-        if len(block.pool):
-            drawn = block.pool.take(random.integers(len(block.pool), size=drawn.shape))
-        contest = traits.take(np.column_stack([liked, drawn]), axis=0)
-        scores = contest[:, :, 0] + np.einsum("ij,ikj->ik", tastes, contest[:, :, 1:])
-        is_rival = scores[:, 1:] > scores[:, :1] - self.margin
-        is_rival[is_rival] = ~locate(block.cells, block.cells_at(rows[:, None], drawn)[is_rival])[1]
-
-        beaten = np.flatnonzero(is_rival.any(axis=1))
-        draws = is_rival.argmax(axis=1)[beaten] + 1
+        rows, liked, programs = block.rows.take(batch), block.columns.take(batch), block.programs
+        tastes, winners = block.subscribers.factors.take(rows, 0), programs.factors.take(liked, 0)
+        bars = programs.bias.take(liked) + np.einsum("ij,ij->i", tastes, winners) - self.margin
+        drawn = random.integers(len(block.pool), size=(len(batch), self.max_sampled if len(block.pool) else 0))
+        draws = _draws_to_rival(block, rows, tastes, bars, drawn[:, :EAGER_DRAWS])
+        rest = np.flatnonzero(draws == 0)
+        more = _draws_to_rival(block, rows[rest], tastes.take(rest, 0), bars[rest], drawn[rest, EAGER_DRAWS:])
+        draws[rest] = (more + EAGER_DRAWS) * (more > 0)
+
+        beaten = np.flatnonzero(draws)
+        draws = draws[beaten]
         estimated_rank = np.maximum(1, (block.catalog_size - 1) // draws)
         weight = block.values[batch[beaten]] * (np.log1p(estimated_rank) / np.log1p(block.catalog_size))
-        programs = np.stack([liked[beaten], drawn[beaten, draws - 1]])
-        tastes, (winners, rivals) = tastes.take(beaten, axis=0), traits.take(programs, axis=0)[:, :, 1:]
-        pushes = np.concatenate([self.l2 * winners - tastes, self.l2 * rivals + tastes])
+        columns = np.concatenate([liked[beaten], block.pool[drawn[beaten, draws - 1]]])
+        tastes, pushes = tastes.take(beaten, 0), programs.factors.take(columns, 0)
+        winners, rivals = pushes[: len(beaten)], pushes[len(beaten) :]
+        pulls = rivals - winners
+        pulls += self.l2 * tastes
+        pushes *= self.l2
+        winners -= tastes
+        rivals += tastes
         return (
-            Slopes(rows[beaten], weight, np.zeros(len(beaten), np.float32), rivals - winners + self.l2 * tastes),
-            Slopes(programs.ravel(), np.tile(weight, 2), np.float32([-1, 1]).repeat(len(beaten)), pushes),
+            Slopes(rows[beaten], weight, None, pulls),
+            Slopes(columns, np.concatenate([weight, weight]), np.float32([-1, 1]).repeat(len(beaten)), pushes),
         )
