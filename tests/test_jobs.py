@@ -107,6 +107,28 @@ def test_a_weekly_run_that_stops_between_series_is_repeated_once(awkward, tmp_pa
         assert series[0] == series[1] and len(series[0]["values"]) == 2
 
 
+def test_a_weekly_run_reads_the_logs_once(spark, awkward, output):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    sources = awkward.replacing({"vods_sumut": awkward.watches.mapInArrow(counting, awkward.watches.schema)})
+    job = WeeklyJob(sources, output, learner=Warp(epochs=1), logs_complete=True)
+    job.run()
+    assert passed.value == awkward.watches.count()
+    assert job.history().read().first().log_rows == prepare.source_events(awkward, 40).count()
+
+
+def test_stored_ratings_keep_each_subscriber_in_one_file(spark, small_dir, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ratings = prepare.ratings_table(Sources.from_parquet(spark, small_dir))
+    subscribers, paths = zip(*rows(ratings.select("subsr_id", F.input_file_name()).distinct()))
+    assert len(set(paths)) > 1 and len(set(subscribers)) == len(subscribers)
+
+
 def test_three_weeks_with_a_restart_leave_one_point_per_week_and_metric(spark, small_dir):
     history = rows(training.weekly_refresh_restart(spark, small_dir))
     watched = f"SELECT count(*) FROM pairs WHERE {WATCHED}"

@@ -65,6 +65,16 @@ def test_differences_too_small_for_single_precision_still_decide():
     assert match_batch(seeker, offers, Ranking(3)).ids.tolist() == [598, 597, 596]
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e18, 1e60])
+def test_near_ties_at_the_end_of_a_list_are_ranked_exactly_at_any_magnitude(scale):
+    random = np.random.default_rng(0)
+    near_copies = random.normal(size=(200, 30)).repeat(3, axis=0) * (1 + random.normal(size=(600, 30)) * 1e-7)
+    offers = Vectors(np.arange(600), np.zeros(600), near_copies * scale)
+    seekers = Vectors(np.arange(40), np.zeros(40), random.normal(size=(40, 30)) * scale)
+    found = match_batch(as_table(seekers, [[]] * 40), offers, Ranking(10)).as_lists(40)
+    assert found["ids"].to_pylist() == brute_force(seekers, [[]] * 40, offers, Ranking(10))
+
+
 @pytest.fixture
 def tiny_limits(monkeypatch):
     monkeypatch.setattr(matching, "MAX_BROADCAST_VALUES", 200)

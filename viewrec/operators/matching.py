@@ -29,6 +29,9 @@ SCORES_PER_STEP = 1_000_000
 MIN_SEEKERS_PER_STEP = 32
 RESCORED_PER_STEP = 20_000
 
+# Single precision picks the contenders until it lets through more than this many for each place in a list.
+CONTENDERS_PER_PLACE = 4
+
 # A safe bound on the rounding error of a dot product in doubles, relative to the lengths of its vectors.
 PRODUCT_ERROR = 1e-13
 
@@ -121,18 +124,30 @@ def _contenders(batch: Rows, seekers: Vectors, offers: Vectors, ranking: Ranking
     """For a few seekers at a time, the cells of the score matrix that are within rounding error of their best."""
     left = np.column_stack([seekers.bias, np.ones(len(seekers.ids)), seekers.factors])
     right = np.column_stack([np.ones(len(offers.ids)), offers.bias, offers.factors])
-    slack = PRODUCT_ERROR * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max() + ranking.resolution
+    reach = np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
     right = np.ascontiguousarray(right.T)
     excluded_rows, excluded_columns = _excluded_cells(batch, offers)
     step = max(MIN_SEEKERS_PER_STEP, SCORES_PER_STEP // len(offers.ids))
-    for start in range(0, len(left), step):
-        scores = left[start : start + step] @ right
+
+    def near_best(start: int, matrix: np.ndarray, error: float) -> np.ndarray:
+        scores = left[start : start + step].astype(matrix.dtype) @ matrix
         if ranking.clip:
             np.clip(scores, *ranking.clip, out=scores)
         masked = slice(*np.searchsorted(excluded_rows, [start, start + step]))
         scores[excluded_rows[masked] - start, excluded_columns[masked]] = -np.inf
-        floor = _nth_best_floor(scores, ranking.length) - slack[start : start + step]
-        rows, columns = np.divmod(np.flatnonzero(scores > floor[:, None]), len(offers.ids))
+        floor = _nth_best_floor(scores, ranking.length) - (error * reach[start : start + step] + ranking.resolution)
+        return np.flatnonzero(scores > np.nextafter(floor.astype(matrix.dtype), -np.inf)[:, None])
+
+    single = np.finfo(np.float32)
+    rough = np.float32(right) if (reach < single.max / 2).all() and len(left) else None
+    for start in range(0, len(left), step):
+        if rough is not None:
+            cells = near_best(start, rough, 2 * (len(right) + 2) * single.eps)
+            if len(cells) > CONTENDERS_PER_PLACE * ranking.length * min(step, len(left) - start):
+                rough = None
+        if rough is None:
+            cells = near_best(start, right, PRODUCT_ERROR)
+        rows, columns = np.divmod(cells, len(offers.ids))
         yield rows + start, columns
 
 

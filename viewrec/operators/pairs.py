@@ -35,9 +35,12 @@ def pair_universe(events: DataFrame) -> DataFrame:
     return events.select(PAIR).distinct()
 
 
-def pair_ratings(events: DataFrame) -> DataFrame:
-    """Every pair with its `rating`: the best watched fraction over all viewings, or null without one."""
-    return events.groupBy(PAIR).agg(F.max("rating").alias("rating"))
+def pair_ratings(events: DataFrame, *figures: Column) -> DataFrame:
+    """Every pair with its `rating`: the best watched fraction over all viewings, or null without one.
+
+    `figures` are further aggregates over the pair's events.
+    """
+    return events.groupBy(PAIR).agg(F.max("rating").alias("rating"), *figures)
 
 
 def rated_pairs(events: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def evaluate_and_refit(pairs: DataFrame, observed: Column, subscribers: DataFram
     """
 
     def evaluate() -> tuple[DataFrame, dict]:
-        lists = materialize(trial_lists(mark_holdout(pairs, observed), observed, fit).drop("scores"))
+        marked = materialize(mark_holdout(pairs, observed))
+        lists = materialize(trial_lists(marked, observed, fit).drop("scores"))
         return lists, _test_metrics(lists)
 
     def refit() -> tuple[FactorModel, dict]:

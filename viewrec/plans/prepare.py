@@ -1,6 +1,8 @@
 """Preparation jobs: from the raw sources to the tables that training reads."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from viewrec.operators import holdout
 from viewrec.operators.catalog import patch_genres, valid_catalog, with_audience
@@ -18,9 +20,15 @@ def source_events(sources: Sources, week: int | None = None, year: int | None =
     return log_events(sources.watches, sources.clicks, week, year)
 
 
-def ratings_table(sources: Sources, week: int | None = None, year: int | None = None) -> DataFrame:
-    """Every logged pair with its rating, computed once into a scratch table for the steps that share it."""
-    return materialize(pair_ratings(source_events(sources, week, year)))
+def ratings_table(
+    sources: Sources, week: int | None = None, year: int | None = None, figures: Sequence[Column] = ()
+) -> DataFrame:
+    """Every logged pair with its rating and `figures`, computed once into a scratch table for the steps that share it.
+
+    A subscriber's pairs lie together, so a step that groups by subscriber shuffles one row for each.
+    """
+    ratings = pair_ratings(source_events(sources, week, year), *figures)
+    return materialize(ratings.repartition("subsr_id").sortWithinPartitions("subsr_id"))
 
 
 def serving_tables(sources: Sources, ratings: DataFrame) -> dict[str, DataFrame]:

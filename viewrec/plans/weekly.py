@@ -15,7 +15,7 @@ from viewrec.operators.subscribers import below_largest_logged
 from viewrec.plans.bundle import Bundle
 from viewrec.plans.cursor import Cursor
 from viewrec.plans.evaluation import Assessment, evaluate_and_refit, served_lists
-from viewrec.plans.prepare import ratings_table, serving_tables, source_events
+from viewrec.plans.prepare import ratings_table, serving_tables
 from viewrec.schemas import PAIR
 from viewrec.session import concurrently
 from viewrec.sources import Sources, Store
@@ -63,7 +63,9 @@ class WeeklyJob:
 
     def publish_model(self, cursor: Cursor) -> Assessment:
         """Evaluate and refit the model on the cut at `cursor` and replace the bundle; the stored cursor stays."""
-        ratings = ratings_table(self.sources, *cursor)
+        return self._publish(cursor, ratings_table(self.sources, *cursor))
+
+    def _publish(self, cursor: Cursor, ratings: DataFrame) -> Assessment:
         tables = serving_tables(self.sources, ratings)
         fit = partial(fit_ranking, observed=is_watched(), learner=self.learner)
         result = evaluate_and_refit(ratings, is_watched(), tables["subscribers"], fit)
@@ -84,9 +86,10 @@ class WeeklyJob:
         if not self.logs_complete:
             cursor.require_arrived(self.sources.watches)
         logger.info("starting %s", cursor)
-        actions = [partial(self.publish_model, cursor), source_events(self.sources, *cursor).count]
-        result, log_rows = concurrently(self.sources.spark, actions)
-        sizes = {"log_rows": log_rows, "watched_pairs": result.observed_pairs}
+        ratings = ratings_table(self.sources, *cursor, figures=[F.count("*").alias("log_rows")])
+        actions = [partial(self._publish, cursor, ratings.drop("log_rows")), ratings.agg(F.sum("log_rows")).first]
+        result, (log_rows,) = concurrently(self.sources.spark, actions)
+        sizes = {"log_rows": log_rows or 0, "watched_pairs": result.observed_pairs}
         self.history().record(cursor.week, result.metrics, cursor.year, **sizes)
         logger.info("finished %s with %s: %s", cursor, sizes, result.metrics)
         return result.as_row("watched_pairs").select(F.lit(cursor.week).alias("run_week"), "*")
