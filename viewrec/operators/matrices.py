@@ -45,9 +45,12 @@ def programs_where(condition: Column) -> Column:
     return F.sort_array(F.collect_set(F.when(condition, F.col("program_id"))))
 
 
-def histories(rows: DataFrame, seen: Column) -> DataFrame:
-    """Every subscriber of these pairs or events with the programmes they count as having `seen`."""
-    return rows.groupBy("subsr_id").agg(programs_where(seen).alias("seen"))
+def histories(rows: DataFrame, seen: Column, *figures: Column) -> DataFrame:
+    """Every subscriber of these pairs or events with the programmes they count as having `seen`.
+
+    `figures` are further aggregates over the subscriber's rows.
+    """
+    return rows.groupBy("subsr_id").agg(programs_where(seen).alias("seen"), *figures)
 
 
 def single_history(rows: DataFrame, seen: Column, subscriber: int) -> DataFrame:

@@ -9,7 +9,7 @@ from viewrec.models import FactorModel
 from viewrec.models.biases import fit_biases
 from viewrec.operators.catalog import program_titles, valid_catalog
 from viewrec.operators.logs import distinct_ids, watch_events
-from viewrec.operators.matrices import histories
+from viewrec.operators.matrices import histories, programs_where
 from viewrec.operators.pairs import is_rated, is_watched, pair_first_weeks, watched_pairs
 from viewrec.operators.popularity import chart_lists, viewer_counts
 from viewrec.operators.recommend import Recommender, changed_entries, list_entries, target_audiences
@@ -27,9 +27,19 @@ AUDIENCE_SIZE = 100
 
 
 def stored_model_lists(sources: Sources, seen: Column, week: int | None = None, year: int | None = None) -> DataFrame:
-    """The stored model's list for every subscriber in the logs, or in their cut at `week`."""
-    events = source_events(sources, week, year)
-    return Recommender(FactorModel.from_sources(sources), events).lists(histories(events, seen))
+    """The stored model's list for every subscriber in the logs, or in their cut at `week`.
+
+    The candidates of the whole logs take only a narrow scan of ids. A cut has to read and test the rows' times
+    as well, so it is reduced once, to a row per subscriber that gives both the histories and the candidates.
+    """
+    events, model = source_events(sources, week, year), FactorModel.from_sources(sources)
+    if week is None:
+        return Recommender(model, events).lists(histories(events, seen))
+    logged = materialize(histories(events, seen, programs_where(~seen.eqNullSafe(True)).alias("others")))
+    candidates = logged.select(F.explode(F.concat("seen", "others")).alias("program_id"))
+    # Histories are compact, so merging partitions by size would crowd more subscribers into each ranking task.
+    partitions = int(sources.spark.conf.get("spark.sql.shuffle.partitions"))
+    return Recommender(model, candidates).lists(logged.drop("others").repartition(partitions, "subsr_id"))
 
 
 def stored_weekly_lists(sources: Sources, week: int) -> DataFrame:
