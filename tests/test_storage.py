@@ -2,6 +2,8 @@
 
 import csv
 import json
+import re
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
@@ -9,7 +11,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows
+from tests.comparison import assert_same_rows, physical_plan, rows
 from tests.tables import HUGE_ID, TITLES, frame
 from viewrec import schemas
 from viewrec.operators.logs import through_week
@@ -75,6 +77,33 @@ def test_upserts_keep_the_newest_row_while_segments_are_folded(spark, output, mo
     assert table.store.segments("t")[0].path.startswith("t/v1-") == (base_rows > 5)
 
 
+def latest_rows(spark, output, *batches):
+    table = keyed.LatestRowTable(Store(spark, output), "t", ["id"])
+    for batch in batches:
+        table.upsert(frame(spark, "version int, id bigint", [(version, key) for key, version in batch]).coalesce(1))
+    return table
+
+
+def test_large_updates_are_scanned_once_and_take_one_shuffle(spark, output):
+    table = latest_rows(spark, output, *([(key + version, version) for key in range(3)] for version in range(3)))
+    steps = re.findall(r"^\(\d+\) (Scan|\w*Exchange|\w*Join)", physical_plan(table.read()), re.MULTILINE)
+    assert steps == ["Scan", "Scan", "Scan", "Exchange"]
+    assert rows(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 2)]
+
+
+def test_small_updates_are_sent_to_the_base(spark, output):
+    table = latest_rows(spark, output, [(key, 0) for key in range(20_000)], [(1, 1)])
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(table.read())
+
+
+@pytest.mark.parametrize("padding", [0, 20_000], ids=["large updates", "small updates"])
+def test_null_keys_repeats_and_empty_updates_read_alike_at_any_size(spark, output, padding):
+    untouched = [(1, 0), (1, 0), *((key, 0) for key in range(10, 10 + padding))]
+    base = [(None, 0), (2, 0), (2, 0), (3, 0), *untouched]
+    table = latest_rows(spark, output, base, [(None, 1), (2, 1), (2, 1), (3, 1)], [], [(None, 3), (3, None), (4, 3)])
+    assert Counter(rows(table.read())) == Counter([(None, 0), (None, 3), (2, 1), (3, None), (4, 3), *untouched])
+
+
 def test_csv_gives_awkward_text_back_to_spark_and_to_other_readers(spark, output):
     # Made-up text that is meant to break a CSV writer.
     texts = [*TITLES, "\ufeffmark", "nul\0byte", '""', "\n", "\r", " ", "\\N", '\\"', ",", "end\n"]

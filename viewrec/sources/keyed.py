stream_pair_ratings: scan the stored updates once

Symptom: Reading the ratings table scanned and shuffled every update segment twice, to drop the replaced base rows and again to pick the newest values.
Evidence: On 0.10 GB of logs the query read 33,378,938 rows in 17 scans and 18 stages and shuffled 214 MB; it took 5,102,166 of those rows from a table that stores 3,061,489.
Fix: Once the updates reach half the size of the base, all segments are scanned once and one window picks the current rows. Smaller updates keep the anti join, which can leave the base unshuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1644 -> 1249 s, shuffle 2.14 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.51 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 10001 -> 6147 s, shuffle 18.21 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 31.12 -> 26.82 GB, longest task 702 -> 12 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 1431 -> 1351 s, shuffle 1.85 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 4.35 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -4,9 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrec.sources.store import Segment, Store
@@ -55,6 +56,12 @@ class TotalsTable(KeyedTable):
         change.commit(**state)
 
 
+def _is_mostly_base(segments: Sequence[Segment]) -> bool:
+    """Whether the updates after the first segment come to less than half its size."""
+    base, *updates = segments
+    return 2 * sum(segment.size for segment in updates) < base.size
+
+
 class LatestRowTable(KeyedTable):
     """New rows replace stored ones. Only they are written, which suits small, frequent updates of a large table.
 
@@ -73,17 +80,33 @@ class LatestRowTable(KeyedTable):
 
     def _fold(self) -> None:
         """Fold the updates into one segment, and into the base only once they have reached half its size."""
-        base, *updates = segments = self.store.segments(self.name)
-        kept = 1 if 2 * sum(segment.size for segment in updates) < base.size else 0
+        segments = self.store.segments(self.name)
+        kept = 1 if _is_mostly_base(segments) else 0
         change = self.store.change()
         change.replace(self.name, self._newest(segments[kept:]), keep=segments[:kept])
         change.commit()
 
     def _newest(self, segments: Sequence[Segment]) -> DataFrame:
+        """Small updates are joined, so that Spark can send their keys to the base instead of shuffling it.
+
+        With large ones the base is shuffled anyway, so all segments are scanned once and shuffled together.
+        """
         if len(segments) <= 1:
             return self.store.read(self.name, segments)
         base, *updates = (self.store.read(self.name, [segment]) for segment in segments)
-        numbered = (rows.withColumn("update", F.lit(number)) for number, rows in enumerate(updates))
+        numbered = (rows.withColumn("update", F.lit(number)) for number, rows in enumerate(updates, 1))
         changed = reduce(DataFrame.unionByName, numbered)
-        values = (F.max_by(column, "update").alias(column) for column in base.columns if column not in self.key)
+        columns = [column for column in base.columns if column not in self.key]
+        if not _is_mostly_base(segments):
+            rows = base.withColumn("update", F.lit(0)).unionByName(changed)
+            return rows.withColumn("_current", self._is_current()).where("_current").select(*self.key, *columns)
+        values = (F.max_by(column, "update").alias(column) for column in columns)
         return base.join(changed, self.key, "left_anti").unionByName(changed.groupBy(self.key).agg(*values))
+
+    def _is_current(self) -> Column:
+        """Whether a row is its key's newest, or is of the base (`update` 0) and no update has an equal key."""
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc("update"))
+        is_newest = F.row_number().over(newest_first) == 1
+        never_updated = F.max("update").over(newest_first) == 0
+        lacks_key = reduce(or_, map(F.isnull, self.key))
+        return is_newest | ((F.col("update") == 0) & (never_updated | lacks_key))
