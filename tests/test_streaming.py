@@ -1,11 +1,13 @@
 """Streaming jobs must end where their batch counterparts do, across restarts and replayed batches."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tests.tables import frame
 from viewrec.functions.numbers import bucket_of
 from viewrec.functions.times import week_start
 from viewrec.models import FactorModel
@@ -22,6 +24,8 @@ from viewrec.sources.store import Change
 from viewrec.streaming import landing, lists, totals
 from viewrec.streaming.runtime import arriving_rows
 
+MONDAY = datetime(2023, 10, 2, 20)
+
 
 @pytest.fixture
 def replay(spark, awkward, tmp_path, output):
@@ -87,6 +91,44 @@ def test_weekly_audience_counts_each_subscriber_once(spark, awkward, replay, out
     assert_same_rows(totals.weekly_audience_table(spark, output).read(), expected)
 
 
+@pytest.fixture
+def deliver(spark, tmp_path, output):
+    """Deliver viewings, given as subscriber, programme and time, and start the audience job on them."""
+
+    def start(viewings, interval=None):
+        delivery = [(viewer, program, None, None, time, 1.0, 2.0, 1, 10, 0) for viewer, program, time in viewings]
+        frame(spark, WATCHES.schema, delivery).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{WATCHES.name}")
+        events = watch_events(arriving_rows(spark, str(tmp_path), WATCHES))
+        return totals.start_weekly_audience(events, output, interval)
+
+    return start
+
+
+def state_files(output):
+    versions = Path(output, "_checkpoint/state/0/0").glob("[0-9]*")
+    return sorted(path.name for path in versions if path.suffix != ".crc")
+
+
+def test_a_job_that_stops_when_caught_up_leaves_no_changes_to_replay(deliver, output):
+    deliver([(1, 10, MONDAY)]).awaitTermination()
+    assert state_files(output) == ["1.zip"]
+
+
+def test_weekly_audience_resumes_across_both_kinds_of_checkpoint(spark, deliver, output):
+    def keep_running(viewings):
+        query = deliver(viewings, interval="1 second")
+        query.processAllAvailable()
+        query.stop()
+
+    unusable = [(None, 10, MONDAY), (4, None, MONDAY), (5, 10, None)]
+    keep_running([(1, 10, MONDAY), (1, 10, MONDAY)])
+    deliver([(1, 10, MONDAY), (2, 10, MONDAY), *unusable]).awaitTermination()
+    deliver([]).awaitTermination()
+    keep_running([(1, 10, MONDAY), (2, 10, MONDAY), (3, 10, MONDAY)])
+    assert state_files(output) == ["1.changelog", "2.zip", "3.zip", "4.changelog"]
+    assert totals.weekly_audience_table(spark, output).read().collect() == [(date(2023, 10, 1), 10, 3, 7, 0)]
+
+
 def test_refreshed_lists_remember_all_earlier_viewing(spark, awkward, replay, output):
     model = FactorModel.from_sources(awkward)
     replay(lambda watches, _: [lists.start_list_refresh(watch_events(watches), model, output)])

stream_weekly_audience: stop rebuilding the state at every start

Symptom: A stream that stops once it has caught up replayed the change logs of earlier batches at each start, so equally large deliveries cost more and more.
Evidence: On 0.10 GB of logs the state stage took 9, 17 and 20 CPU seconds for three deliveries, and the query 751 CPU s/GB.
Fix: Streams started without an interval checkpoint their new RocksDB files and load those when they resume. Streams that keep running still use change logs, and either kind resumes from the other's checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1614 -> 1458 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 140 -> 140 MB; at 6 GB of input CPU 9112 -> 6474 s, shuffle 5.18 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 23.21 -> 22.40 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1668 -> 1491 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -13,14 +13,14 @@ from viewrec.sources.scratch import releasing_scratch
 
 logger = logging.getLogger(__name__)
 
-# Without a watermark, state outgrows the executors' heap, so it is kept on disk and checkpointed by changes.
+# Without a watermark, state outgrows the executors' heap, so it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CHANGE_LOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def arriving_rows(spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -62,16 +62,21 @@ def upsert_batches(
             raise RuntimeError(f"the checkpoint is at batch {number}, but table {table.name} is at batch {applied}")
 
     writer = updates.writeStream.outputMode("update").foreachBatch(apply)
-    with _state_defaults(updates.sparkSession):
+    with _state_defaults(updates.sparkSession, interval):
         return triggered(writer, f"{table.store.root}/_checkpoint", interval).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for just as long as a query needs to copy them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession, interval: str | None) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for just as long as a query needs to copy them.
+
+    A query that keeps running checkpoints a log of each batch's changes. One that stops when it has caught up
+    would replay those logs row by row at every start, so it checkpoints its new state files instead.
+    """
+    defaults = _STATE_SETTINGS | {_CHANGE_LOGS: "true" if interval else "false"}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
